@@ -20,11 +20,13 @@ def merge(
     how: str = "inner",
     suffixes: tuple[str, str] = ("_x", "_y"),
     match_nulls: bool = False,
+    unique_right: bool = False,
 ) -> DataFrame:
     """An inner, left, right or full join on the given keys, by default on all shared names.
 
     Other shared names get the `suffixes`. Null keys match nothing unless `match_nulls` is set. Adaptive execution
-    picks the algorithm from the measured sizes and splits skewed partitions.
+    picks the algorithm from the measured sizes and splits skewed partitions. For an inner or left join whose right
+    side has one row per key, `unique_right` goes further and never shuffles the left side's heaviest keys.
     """
     shared = [name for name in left.columns if name in right.columns]
     keys = list(on or shared)
@@ -34,6 +36,9 @@ def merge(
         side.withColumnsRenamed({name: name + suffix for name in shared if name not in keys})
         for side, suffix in zip((left, right), suffixes)
     )
+    if unique_right and how in ("inner", "left"):
+        joined = attach(left, right if match_nulls else drop_nulls(right, keys), keys, how)
+        return joined.selectExpr(*map(quote, dict.fromkeys([*keys, *joined.columns])))
     if not match_nulls:
         return left.join(right, keys, how)
     twins = {key: f"_right_{i}" for i, key in enumerate(keys)}

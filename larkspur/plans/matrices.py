@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.arithmetic import as_column
+from larkspur.functions.hashing import random_share, seeded_hash
 from larkspur.plans.layout import partition_count
 
 # How many partial sums one task, or the final merge, adds up.
 _FAN_IN = 32
 
+_MOST_ROWS = 10_000
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of numbers as a vector, or a column of equally long arrays as a matrix. Null becomes NaN."""
@@ -47,18 +50,28 @@ def ragged_to_arrow(vectors: Sequence[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(vectors) if vectors else np.zeros(0)))
 
 
-def map_batches(step: Callable[..., np.ndarray], *columns: Column | str, returns: str = "array<double>") -> Column:
-    """A column computed by `step`, which takes a batch of each input as NumPy and returns one entry per row."""
+def map_batches(
+    step: Callable[..., np.ndarray],
+    *columns: Column | str,
+    returns: str = "array<double>",
+    most_rows: int = _MOST_ROWS,
+    convert: Callable[[pa.Array], object] = to_numpy,
+) -> Column:
+    """A column computed by `step`, which takes up to `most_rows` of each input and returns one entry per row."""
 
     @F.arrow_udf(returns)
     def apply(*batch: pa.Array) -> pa.Array:
-        return to_arrow(step(*map(to_numpy, batch)))
+        return to_arrow(np.concatenate([step(*map(convert, part)) for part in _in_parts(batch, most_rows)]))
 
     return apply(*map(as_column, columns))
 
 
 def sum_over_batches(
-    rows: DataFrame, columns: Sequence[Column | str], partial: Callable[..., Sequence[np.ndarray]]
+    rows: DataFrame,
+    columns: Sequence[Column | str],
+    partial: Callable[..., Sequence[np.ndarray]],
+    most_rows: int = _MOST_ROWS,
+    convert: Callable[[pa.Array], object] = to_numpy,
 ) -> list[np.ndarray] | None:
     """The element-wise sums of the arrays that `partial` returns for each batch; None if there is no row.
 
@@ -67,7 +80,8 @@ def sum_over_batches(
     """
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _packed_sum(partial(*map(to_numpy, batch.columns)) for batch in batches if batch.num_rows)
+        parts = (part for batch in batches for part in _in_parts(batch.columns, most_rows))
+        return _packed_sum(partial(*map(convert, part)) for part in parts)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _packed_sum(_unpack(packed.as_py()) for batch in batches for packed in batch.column(0))
@@ -82,6 +96,13 @@ def sum_over_batches(
     return _add_up(_unpack(row.sums) for row in sums.collect())
 
 
+def sample_matrix(rows: DataFrame, id_column: str, vector: str, size: int, seed: int = 0) -> np.ndarray:
+    """The vectors of up to `size` random rows, from which a fit over all rows can start."""
+    # Thinning first keeps the tasks from each sending `size` rows to the final merge.
+    thinned = rows.where(random_share(seed, id_column) < (2 * size + 64) / max(rows.count(), 1))
+    return to_numpy(thinned.orderBy(seeded_hash(seed, id_column)).limit(size).select(vector).toArrow()[0])
+
+
 def slabs(n_rows: int, values_per_row: int, budget: int = 2_000_000) -> Iterator[slice]:
     """Slices of a batch, each small enough that its working matrix holds about `budget` values."""
     step = max(1, budget // max(values_per_row, 1))
@@ -96,6 +117,10 @@ def squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0, out=squares)
 
 
+def _in_parts(columns: Sequence[pa.Array], most_rows: int) -> Iterator[list[pa.Array]]:
+    return ([column.slice(start, most_rows) for column in columns] for start in range(0, len(columns[0]), most_rows))
+
+
 def _add_up(partials: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray] | None:
     totals = None
     for arrays in partials:

@@ -20,10 +20,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def absolute_path(spark: SparkSession, folder: str) -> str:
-    """The folder's path from the root of its file system, without scheme or host."""
+def qualified_uri(spark: SparkSession, folder: str) -> str:
+    """The folder as a full URI, with the session's default file system and working directory filled in."""
     file_system, path = _locate(spark, folder)
-    return file_system.makeQualified(path).toUri().getPath()
+    return file_system.makeQualified(path).toUri().toASCIIString()
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

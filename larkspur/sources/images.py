@@ -1,10 +1,12 @@
 """Folder trees of image files, in which a file's folder is its label."""
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.strings import parent_folder
-from larkspur.sources.folders import absolute_path
+from larkspur.sources.folders import qualified_uri
 
 
 def read_image_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -16,7 +18,8 @@ def read_image_folders(spark: SparkSession, root: str) -> DataFrame:
     images = spark.read.format("image").option("recursiveFileLookup", True).load(root).select("image.*")
     # Spark reports a file as a URI. A plus sign there is literal, but `url_decode` would read it as a space.
     path = F.url_decode(F.replace(F.regexp_replace("origin", r"\A[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
-    origin = F.substr(path, F.lit(len(absolute_path(spark, root).rstrip("/")) + 2))
+    root_path = unquote(urlparse(qualified_uri(spark, root)).path).rstrip("/")
+    origin = F.substr(path, F.lit(len(root_path) + 2))
     return images.select(
         origin.alias("origin"),
         parent_folder(origin).alias("label"),
