@@ -5,8 +5,8 @@ from itertools import count
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +63,8 @@ def shadow_selection(
     Per `feature`: the `n_rounds` it entered, its `n_hits`, the `decision` of binomial tests with Bonferroni's
     correction, and a `ranking`: 1 if confirmed, 2 if undecided but usually above the best copy, else from 3.
     """
-    forest = forest or RandomForestClassifier(numTrees=24, maxDepth=4, minWeightFractionPerNode=0.02)
+    # On a 0/1 label variance is Gini impurity. MLlib's classifier would prune all splits that leave a rare class rare.
+    forest = forest or RandomForestRegressor(numTrees=24, maxDepth=4, minWeightFractionPerNode=0.02)
     shuffled = _ShuffledRows(rows.where(named(label).isNotNull()), id_column, features, class_label(named(label) == 1), seed)
     decisions, history, best_copies = np.full(len(features), "tentative"), [], []
     level = significance / len(features)

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
 from larkspur.functions.quoting import named, quote
-from larkspur.plans.bounded import single_row
+from larkspur.plans.bounded import collect_bounded, single_row
 from larkspur.plans.workspace import materialize
 from larkspur.settings import BROADCAST_BYTES, GROUP_ROWS, HEAVY_KEYS
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null keys match each other, as they do in `groupBy`."""
+    """An inner, left, semi or anti equi-join in which null keys match each other, as they do in `groupBy`.
+
+    Without keys, `other` is a whole-table aggregate, and its one row is added as constants.
+    """
+    if not keys:
+        return _with_constants(rows, other, how)
     twins = {key: f"_other_{i}" for i, key in enumerate(keys)}
     condition = reduce(and_, (named(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))
     return rows.join(other.withColumnsRenamed(twins), condition, how).drop(*twins.values())
@@ -57,6 +62,14 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return light_part.unionByName(join_null_safe(join_null_safe(rows, heavy, keys, "semi"), heavy_lookup, keys, how))
 
 
+def _with_constants(rows: DataFrame, aggregate: DataFrame, how: str) -> DataFrame:
+    found = collect_bounded(aggregate, 1, "rows in a lookup without keys")
+    if how in ("inner", "left"):
+        values = found[0] if found else [None] * len(aggregate.columns)
+        rows = rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in zip(aggregate.schema, values)})
+    return rows.where(F.lit(how == "left" or bool(found) != (how == "anti")))
+
+
 def _extra_bytes(field: StructField) -> str | None:
     """SQL for the bytes that a value takes beyond its fixed slot in a row."""
     name, kind = quote(field.name), field.dataType
