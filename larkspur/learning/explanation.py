@@ -1,73 +1,124 @@
-"""Why a row got its score: sampled Shapley contributions (Strumbelj and Kononenko, 2014)."""
+"""Why a row got its score: Shapley contributions of its features against background rows.
 
-import json
+For trees, the contributions to the margin against one background row have a closed form per leaf (Lundberg et
+al., 2020). They are rescaled to the change in probability and averaged over the background.
+"""
+
+import math
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from larkspur.functions.quoting import array_of, literal, quote
-from larkspur.learning.features import MISSING, as_vector, with_prediction
+from larkspur.functions.quoting import literals, quote
+from larkspur.learning.features import feature_array
 from larkspur.learning.scoring import ScoringModel
-from larkspur.operators.aggregation import aggregate
-from larkspur.operators.columns import require_columns
-from larkspur.plans.bounded import inline_table
 from larkspur.plans.layout import spread
-from larkspur.plans.matrices import sample_matrix
+from larkspur.plans.matrices import map_batches, sample_matrix
 
 OTHER_FEATURES = "(other)"
 
-_STEPS = "array<struct<background: array<double>, entered: int, entering: int>>"
-
 
 def explain_scores(
-    model: ScoringModel, rows: DataFrame, id_column: str, top: int = 20, n_background: int = 16, seed: int = 0
+    model: ScoringModel, rows: DataFrame, id_column: str, top: int = 20, n_background: int = 100, seed: int = 0
 ) -> DataFrame:
-    """Per row, the `top` features by absolute `contribution` in `place` order, then `OTHER_FEATURES` for the rest.
+    """Per row, the `top` features by absolute `contribution` (ties by name), then `OTHER_FEATURES` for the rest.
 
-    Each background row is turned into the explained row one feature at a time, in a random order, and a feature is
-    credited with the change in probability that its turn brings. `base_value`, the background's mean probability,
-    plus the contributions is therefore exactly the `score`. Features that the model does not use contribute 0.
+    `base_value`, the background's mean probability, plus a row's contributions is its `score`. A feature that the
+    model does not use contributes 0. Every row is explained where it lies, without a shuffle.
     """
-    require_columns(rows, model.features)
-    width, key = len(model.features), quote(id_column)
-    own = f"transform({array_of(model.features)}, value -> coalesce(nanvl(value, NULL), {literal(MISSING)})) AS own"
-    vectors = rows.selectExpr(key, own)
-    background = sample_matrix(vectors, id_column, "own", n_background, seed)
-    used = np.flatnonzero(model.classifier.featureImportances.toArray())
-
-    steps = F.from_json(F.lit(json.dumps(_walks(background, used, width, seed))), _STEPS)
-    mixed = F.expr(f"array({', '.join(f'coalesce(background[{i}], own[{i}])' for i in range(width))})")
-    visits = spread(vectors, id_column).select("*", F.inline(steps))
-    scored = with_prediction(model.classifier, visits.select(key, "entered", "entering", as_vector(mixed, width)), "p")
-
-    def entry(index: int, name: str) -> str:
-        credit = f"sum(CASE {index} WHEN entered THEN p WHEN entering THEN -p ELSE 0D END) / {len(background)}"
-        contribution = credit if index in used else "0D"
-        return f"struct(0 - abs({contribution}) AS size, {literal(name)} AS feature, {contribution} AS contribution)"
-
-    ranked = f"sort_array(array({', '.join(entry(*feature) for feature in enumerate(model.features))}))"
-    explained = aggregate(scored, [id_column], {"ranked": ranked, "score": "max(p) FILTER (WHERE entering IS NULL)"})
-    rest = f"aggregate(slice(ranked, {top + 1}, {width}).contribution, 0D, (total, part) -> total + part)"
-    others = f"struct(0D AS size, {literal(OTHER_FEATURES)} AS feature, {rest} AS contribution)"
-    listed = explained.selectExpr(key, "score", f"posexplode(array_append(slice(ranked, 1, {top}), {others}))")
-    base_value = f"double({literal(_mean_probability(model, rows, background))}) AS base_value"
-    return listed.selectExpr(key, "pos + 1 AS place", "col.feature", "col.contribution", base_value, "score")
-
-
-def _walks(background: np.ndarray, used: np.ndarray, width: int, seed: int) -> list[dict]:
-    """The steps of all walks: the background values still in place, the feature that just entered and the next."""
-    random, steps, order = np.random.default_rng(seed), [], []
-    for number, start in enumerate(background):
-        # Every second walk reverses the one before, which cancels much of the effect of the order.
-        order = order[::-1] if number % 2 else random.permutation(used).tolist()
-        for turn, (entered, entering) in enumerate(zip([None, *order], [*order, None])):
-            in_place = [None if index in order[:turn] else start[index] for index in range(width)]
-            steps.append({"background": in_place, "entered": entered, "entering": entering})
-    return steps
-
-
-def _mean_probability(model: ScoringModel, rows: DataFrame, background: np.ndarray) -> float | None:
-    table = inline_table(rows.sparkSession, ([values] for values in background.tolist()), "own array<double>")
-    scored = with_prediction(model.classifier, table.select(as_vector("own", len(model.features))), "p")
-    return float(np.mean([row.p for row in scored.select("p").collect()])) if len(background) else None
+    vectors = rows.select(quote(id_column), feature_array(rows, model.features).alias("vector"))
+    background = sample_matrix(vectors, id_column, "vector", n_background, seed).reshape(-1, len(model.features))
+    leaves = list(_leaves(model.classifier))
+    credits = [leaf.credits(background) for leaf in leaves]
+    base_margins = sum(leaf.value * leaf.reached(background) for leaf in leaves)
+    by_name, top = np.argsort(model.features), min(top, len(model.features))
+
+    def explain(batch: np.ndarray) -> np.ndarray:
+        """Per row: the score, the listed contributions, and the numbers of their features in name order."""
+        patterns = [leaf.patterns(batch) for leaf in leaves]
+        margins = sum(leaf.value * (pattern == leaf.all_met) for leaf, pattern in zip(leaves, patterns))
+        slopes = _slopes(margins[:, None], base_margins) / len(background)
+        contributions = np.zeros(batch.shape)
+        for leaf, credit, pattern in zip(leaves, credits, patterns):
+            per_pattern = np.tensordot(slopes, credit, axes=1)
+            contributions[:, leaf.features] += per_pattern[np.arange(len(batch)), pattern]
+        order = np.argsort(-np.abs(contributions[:, by_name]), axis=1, kind="stable")
+        ranked = np.take_along_axis(contributions[:, by_name], order, axis=1)
+        others = np.full(len(batch), len(by_name))
+        return np.column_stack([_probability(margins), ranked[:, :top], ranked[:, top:].sum(axis=1), order[:, :top], others])
+
+    names = f"array({literals([*sorted(model.features), OTHER_FEATURES])})"
+    base_value = _probability(base_margins).sum() / max(len(background), 1)
+    explained = spread(vectors, id_column).withColumn("figures", map_batches(explain, "vector", most_rows=1000))
+    return explained.selectExpr("*", f"explode(sequence(1, {top + 1})) AS place").selectExpr(
+        quote(id_column),
+        "place",
+        f"{names}[int(figures[{top + 1} + place])] AS feature",
+        "figures[place] AS contribution",
+        f"{literals([base_value])} AS base_value",
+        "figures[0] AS score",
+    )
+
+
+class _Leaf(NamedTuple):
+    """Adds `value` to the margin of the rows whose `features` all lie above `low` and at most at `high`."""
+
+    value: float
+    features: list[int]
+    low: np.ndarray
+    high: np.ndarray
+
+    @property
+    def all_met(self) -> int:
+        return 2 ** len(self.features) - 1
+
+    def patterns(self, vectors: np.ndarray) -> np.ndarray:
+        """Which of the conditions each row meets, as the bits of a number."""
+        values = vectors[:, self.features]
+        return ((values > self.low) & (values <= self.high)) @ (1 << np.arange(len(self.features)))
+
+    def reached(self, vectors: np.ndarray) -> np.ndarray:
+        return self.patterns(vectors) == self.all_met
+
+    def credits(self, background: np.ndarray) -> np.ndarray:
+        """The features' Shapley values, per background row and pattern of the explained row.
+
+        A mix of the two rows reaches the leaf if it takes the conditions that only one of them meets from that one.
+        """
+        bits = 1 << np.arange(len(self.features))
+        ours, theirs = np.arange(self.all_met + 1)[:, None] & bits > 0, self.patterns(background)[:, None, None] & bits > 0
+        gained, lost = ours & ~theirs, theirs & ~ours
+        n_gained, n_lost = gained.sum(axis=2, keepdims=True), lost.sum(axis=2, keepdims=True)
+        factorials = np.array([math.factorial(n) for n in range(len(bits) + 1)], float)
+        chance = factorials[n_gained] * factorials[n_lost] / factorials[n_gained + n_lost]
+        shares = gained / np.maximum(n_gained, 1) - lost / np.maximum(n_lost, 1)
+        return self.value * chance * shares * (ours | theirs).all(axis=2, keepdims=True)
+
+
+def _leaves(classifier: GBTClassificationModel) -> Iterator[_Leaf]:
+    """MLlib shows its trees to Python only as indented text of 'If (feature 3 <= 0.5)' and 'Predict: 0.1' lines."""
+    for tree, weight in zip(classifier.trees, classifier.treeWeights):
+        path = []
+        for line in tree.toDebugString.splitlines()[1:]:
+            path = path[: len(line) - len(line.lstrip()) - 2]
+            if test := re.search(r"feature (\d+) (<=|>) (\S+)\)", line):
+                path.append((int(test[1]), test[2], float(test[3])))
+                continue
+            features = sorted({feature for feature, _, _ in path})
+            low = [max((cut for f, side, cut in path if (f, side) == (i, ">")), default=-np.inf) for i in features]
+            high = [min((cut for f, side, cut in path if (f, side) == (i, "<=")), default=np.inf) for i in features]
+            yield _Leaf(weight * float(line.split()[-1]), features, np.array(low), np.array(high))
+
+
+def _probability(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins)) / 2
+
+
+def _slopes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The change in probability per unit of margin between two margins."""
+    gaps = np.maximum(np.abs(first - second), 1e-30)
+    return np.sinh(gaps) / gaps / (2 * np.cosh(first) * np.cosh(second))

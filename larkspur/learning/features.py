@@ -23,11 +23,15 @@ def as_vector(values: Column | str, width: int) -> Column:
     return vector.alias("features", metadata={"ml_attr": {"num_attrs": width}})
 
 
-def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
-    """The features in the given order as the column `features`, nulls as `MISSING`. An absent one is an error."""
+def feature_array(rows: DataFrame, features: Sequence[str]) -> Column:
+    """The features in the given order, nulls as `MISSING`. An absent one is an error."""
     require_columns(rows, features)
-    filled = f"transform({array_of(features)}, value -> coalesce(nanvl(value, NULL), {literal(MISSING)}))"
-    return as_vector(F.expr(filled), len(features))
+    return F.expr(f"transform({array_of(features)}, value -> coalesce(nanvl(value, NULL), {literal(MISSING)}))")
+
+
+def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
+    """The `feature_array` as the column `features`."""
+    return as_vector(feature_array(rows, features), len(features))
 
 
 def class_label(index: Column, n_classes: int = 2) -> Column:
@@ -35,10 +39,13 @@ def class_label(index: Column, n_classes: int = 2) -> Column:
     return index.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
 
 
-def training_table(rows: DataFrame, id_column: str, features: Sequence[str], *others: Column | str) -> DataFrame:
+def training_table(
+    rows: DataFrame, id_column: str, features: Sequence[str], *others: Column | str, n_fits: int = 1
+) -> DataFrame:
     """The id, `features` and other columns, computed once and laid out so that seeded fits are repeatable."""
     vectors = rows.select(quote(id_column), feature_vector(rows, features), *others)
-    return materialize(learning_layout(vectors, [id_column], rows.select(quote(id_column)).count() * len(features)))
+    n_values = rows.select(quote(id_column)).count() * len(features)
+    return materialize(learning_layout(vectors, [id_column], n_values, n_fits))
 
 
 def with_prediction(model: Model, rows: DataFrame, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.quoting import literals, named
 from larkspur.functions.tails import binomial_cdf
 from larkspur.learning.boosting import Boosting
-from larkspur.learning.features import as_vector, class_label, feature_vector, training_table, with_prediction
+from larkspur.learning.features import as_vector, class_label, feature_array, training_table, with_prediction
 from larkspur.learning.metrics import REGRESSION_METRICS, auc_by
 from larkspur.operators.custom import Metric
 from larkspur.plans.bounded import inline_table
@@ -128,7 +128,7 @@ class _ShuffledRows:
     """Rows in a random order. Rotating that order is a shuffle of the whole table that needs no further sort."""
 
     def __init__(self, rows: DataFrame, id_column: str, features: Sequence[str], label: Column, seed: int) -> None:
-        own = vector_to_array(feature_vector(rows, features)).alias("own")
+        own = feature_array(rows, features).alias("own")
         numbered = number_rows(rows.select(named(id_column), own, label), [], shuffled_order(seed, [id_column]))
         self.rows = materialize(numbered.select("place", "own", "label"))
         self.n_rows, self.seed = self.rows.count(), seed

@@ -35,12 +35,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if 2 * partition_count(rows) > cores else rows.repartition(cores, *keys)
 
 
-def learning_layout(rows: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
-    """Lay out about `n_values` numbers for a learner, in an order that depends only on the keys.
+def learning_layout(rows: DataFrame, keys: Sequence[str], n_values: int, n_fits: int = 1) -> DataFrame:
+    """Lay out about `n_values` numbers for `n_fits` learners at once, in an order that depends only on the keys.
 
     MLlib draws its random numbers per partition, so a fixed layout is what makes a seeded fit repeatable.
     """
-    partitions = max(math.ceil(n_values / _MOST_VALUES), min(core_count(rows), n_values // _FEWEST_VALUES), 1)
+    cores_per_fit = math.ceil(core_count(rows) / n_fits)
+    partitions = max(math.ceil(n_values / _MOST_VALUES), min(cores_per_fit, n_values // _FEWEST_VALUES), 1)
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
