@@ -15,7 +15,9 @@ from larkspur.sources.tables import write_table
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of (spark, data_dir, ...) in the modules whose name ends in `jobs`."""
-    names = (found.name for found in pkgutil.walk_packages(larkspur.__path__, "larkspur.") if found.name.endswith("jobs"))
+    names = (
+        found.name for found in pkgutil.walk_packages(larkspur.__path__, "larkspur.") if found.name.endswith("jobs")
+    )
     return {
         name: job
         for module in map(import_module, names)

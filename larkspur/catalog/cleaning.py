@@ -33,7 +33,9 @@ def clean_export(spark: SparkSession, export: str, output: str, line_breaks: boo
 
     usable = range_filter(drop_nulls(lines, [CODE]), BOUNDED, 0, 100, keep_nulls=True)
     write_table(project(usable, empty, drop=True), f"{output}/catalog")
-    report = inline_table(spark, [(n_lines, n_without_code, empty)], "n_lines bigint, n_without_code bigint, empty_columns array<string>")
+    report = inline_table(
+        spark, [(n_lines, n_without_code, empty)], "n_lines bigint, n_without_code bigint, empty_columns array<string>"
+    )
     write_table(report, f"{output}/report")
     return usable
 
@@ -43,6 +45,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The `_datetime` columns repeat the epoch fields and are dropped.
     """
-    mended = replace_values(lines, {**dict.fromkeys(columns_of_type(lines, "text"), {"": None}), "ph_100g": {0.0: NEUTRAL_PH}})
+    mended = replace_values(
+        lines, {**dict.fromkeys(columns_of_type(lines, "text"), {"": None}), "ph_100g": {0.0: NEUTRAL_PH}}
+    )
     dated = mended.withColumns({name: from_epoch_text(F.col(f"{name}_t")) for name in ("created", "last_modified")})
     return project(dated, ["created_t", "last_modified_t"], containing="_datetime", drop=True)

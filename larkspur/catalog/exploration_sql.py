@@ -5,7 +5,8 @@ from larkspur.catalog.products import NUTRIENTS
 _NUTRIENTS = ", ".join(NUTRIENTS)
 _VALUES = f"stated AS (FROM food_products UNPIVOT (grams FOR nutrient IN ({_NUTRIENTS})))"
 
-STRENGTH_OF_SIZE = "['none', 'weak', 'medium', 'strong', 'very strong'][1 + (size >= 0.2)::INT + (size >= 0.4)::INT + (size >= 0.6)::INT + (size >= 0.8)::INT]"
+_STRENGTH = """CASE WHEN size >= 0.8 THEN 'very strong' WHEN size >= 0.6 THEN 'strong' WHEN size >= 0.4 THEN 'medium'
+    WHEN size >= 0.2 THEN 'weak' WHEN size >= 0 THEN 'none' END"""
 
 MARKET_RANKING = """
 WITH lines AS (
@@ -15,7 +16,8 @@ WITH lines AS (
 ), listed AS (
     FROM unique_codes WHERE brands IS NOT NULL QUALIFY count(*) OVER (PARTITION BY brands) > 5
 ), rated AS (
-    SELECT *, if(regexp_full_match(serving_size, '[0-9]+([.][0-9]+)?'), TRY_CAST(serving_size AS DOUBLE), NULL) AS portion,
+    SELECT *,
+        if(regexp_full_match(serving_size, '[0-9]+([.][0-9]+)?'), TRY_CAST(serving_size AS DOUBLE), NULL) AS portion,
         coalesce(sugars_100g / 100, median(sugars_100g / 100) OVER ()) AS rate
     FROM listed
 ), filled AS (
@@ -74,8 +76,9 @@ WITH {_VALUES}, classed AS (
     FROM fitted GROUP BY factor, nutrient
 )
 SELECT factor, nutrient, category, count(*) AS n, avg(grams) AS category_mean, size AS eta_squared,
-    {STRENGTH_OF_SIZE} AS strength, mean_eta_squared
-FROM classed JOIN (SELECT *, avg(size) OVER (PARTITION BY factor) AS mean_eta_squared FROM effects) USING (factor, nutrient)
+    {_STRENGTH} AS strength, mean_eta_squared
+FROM classed
+JOIN (SELECT *, avg(size) OVER (PARTITION BY factor) AS mean_eta_squared FROM effects) USING (factor, nutrient)
 WHERE category IS NOT NULL GROUP BY ALL
 """
 

@@ -52,8 +52,12 @@ def _scaled_vectors(spark: SparkSession, data_dir: str, scaling: str = "standard
 
 def _labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product once per `labelling` in which it has a `cluster`."""
-    labelled = melt(_products(spark, data_dir), [ROW, GRADE, *NUTRIENTS], LABELLINGS, "string").where("value IS NOT NULL")
-    return labelled.withColumnsRenamed({"column_name": "labelling", "value": "cluster"}).withColumn("vector", F.expr(_RAW))
+    labelled = melt(_products(spark, data_dir), [ROW, GRADE, *NUTRIENTS], LABELLINGS, "string").where(
+        "value IS NOT NULL"
+    )
+    return labelled.withColumnsRenamed({"column_name": "labelling", "value": "cluster"}).withColumn(
+        "vector", F.expr(_RAW)
+    )
 
 
 def _per_labelling(scores: DataFrame) -> DataFrame:
@@ -110,7 +114,9 @@ def nutrient_nmf(spark: SparkSession, data_dir: str, output: str | None = None)
     write_table(profiles.coalesce(1), f"{output or fresh_folder(spark, 'nutrient-nmf')}/profiles")
     mixes = vectors.select(ROW, F.col("vector").alias("scaled"), model.weights("vector").alias("weights"))
     misses = F.zip_with("scaled", "reconstruction", lambda actual, rebuilt: (actual - rebuilt) ** 2)
-    return mixes.withColumn("reconstruction", model.reconstruction("weights")).withColumn("squared_error", array_sum(misses))
+    return mixes.withColumn("reconstruction", model.reconstruction("weights")).withColumn(
+        "squared_error", array_sum(misses)
+    )
 
 
 def nutrient_kernel_pca(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +168,13 @@ def regression_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = with_prediction(search.model, _energy_table(test), "predicted")
     (test_rmse,) = predicted.agg(REGRESSION_METRICS["rmse"](F.col("label"), F.col("predicted"))).first()
     report = [
-        (number, trial.settings["penalty"], trial.cv_error, trial is search.best, test_rmse if trial is search.best else None)
+        (
+            number,
+            trial.settings["penalty"],
+            trial.cv_error,
+            trial is search.best,
+            test_rmse if trial is search.best else None,
+        )
         for number, trial in enumerate(search.trials, start=1)
     ]
     return inline_table(spark, report, "trial int, penalty double, cv_error double, best boolean, test_rmse double")
@@ -178,7 +190,9 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict grade and score of the products that lack either, from the ten most similar that have both."""
     products, rated = _products(spark, data_dir), F.col(GRADE).isNotNull() & F.col(NUTRITION_SCORE).isNotNull()
-    predictions = knn.knn_predict(products.where(~rated), products.where(rated), ROW, NUTRIENTS, [GRADE], [NUTRITION_SCORE])
+    predictions = knn.knn_predict(
+        products.where(~rated), products.where(rated), ROW, NUTRIENTS, [GRADE], [NUTRITION_SCORE]
+    )
     return predictions.toDF(ROW, "predicted_grade", "predicted_score")
 
 

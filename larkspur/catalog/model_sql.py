@@ -37,7 +37,8 @@ WITH {_PRODUCTS}, splits AS (
     JOIN range(2, 30) t(k) ON place <= k GROUP BY ALL
 ), errors AS (
     SELECT k, r, 100 * count(*) FILTER (grade <> truth) / count(*) AS error
-    FROM (FROM votes QUALIFY row_number() OVER (PARTITION BY k, r, row_id ORDER BY support DESC, grade) = 1) GROUP BY ALL
+    FROM (FROM votes QUALIFY row_number() OVER (PARTITION BY k, r, row_id ORDER BY support DESC, grade) = 1)
+    GROUP BY ALL
 )
 SELECT k::INT AS k, (SELECT count(grade) FROM products) AS n_rows, min(error) AS least_error_pct,
     avg(error) AS mean_error_pct, row_number() OVER (ORDER BY min(error), k) = 1 AS best

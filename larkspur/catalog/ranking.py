@@ -27,7 +27,9 @@ def score_products(products: DataFrame) -> DataFrame:
     listing = drop_small_groups(materialize(unique.select(*LEVELS.values(), *criteria)), ["brands"], at_most=5)
     check_unique(listing, [CODE])
     sugared = simple_impute(listing, ["rate"], "median").where("rate > 0")
-    filled = simple_impute(sugared, ["portion", "proteins_100g"], "median").withColumn("reach", F.expr("portion / rate"))
+    filled = simple_impute(sugared, ["portion", "proteins_100g"], "median").withColumn(
+        "reach", F.expr("portion / rate")
+    )
     scaled = max_normalize(filled, ["reach", "proteins_100g"])
     return drop_nulls(scaled.withColumn("score", F.expr("(reach + proteins_100g + 1 - rate) / 3")), ["score"])
 

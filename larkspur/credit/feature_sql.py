@@ -5,7 +5,13 @@ _KEPT_APPLICATIONS = "applications WHERE code_gender IS DISTINCT FROM 'XNA' AND
 
 def _five_statistics(measures: str) -> str:
     """One row per applicant, scope and statistic of a table `scoped`."""
-    forms = {"min": "min({})", "max": "max({})", "mean": "avg({})", "sum": "coalesce(sum({}), 0)", "var": "var_samp({})"}
+    forms = {
+        "min": "min({})",
+        "max": "max({})",
+        "mean": "avg({})",
+        "sum": "coalesce(sum({}), 0)",
+        "var": "var_samp({})",
+    }
     return " UNION ALL ".join(
         f"""SELECT sk_id_curr, scope, '{stat}' AS stat, count(*) AS n_rows,
             {", ".join(f"{form.format(name)}::DOUBLE AS {name}" for name in measures.split())}

@@ -38,7 +38,9 @@ def reduce_vectors(spark: SparkSession, source: str, output: str, n_components:
     return reduced
 
 
-def classify(spark: SparkSession, source: str, output: str, test_share: float = 0.4, trees: int = 10, seed: int = 0) -> DataFrame:
+def classify(
+    spark: SparkSession, source: str, output: str, test_share: float = 0.4, trees: int = 10, seed: int = 0
+) -> DataFrame:
     """Train a random forest on part of the stored vectors and predict them all.
 
     The test rows are written to `{output}/predictions-accuracy=0.00`, named after the accuracy on them.

@@ -108,7 +108,9 @@ def meet_in_cells(
 
     def tiled(rows: DataFrame, identity: str, own: str, other: str):
         placed = rows.join(F.broadcast(tiling), "cell").selectExpr(
-            *rows.columns, f"pmod(hash({identity}), n_{own}) AS {own}", f"explode(sequence(0, n_{other} - 1)) AS {other}"
+            *rows.columns,
+            f"pmod(hash({identity}), n_{own}) AS {own}",
+            f"explode(sequence(0, n_{other} - 1)) AS {other}",
         )
         tile = ("cell", "slice", "shard")
         # Both sides may stem from one table; `cogroup` needs their columns to be distinct objects.

@@ -49,7 +49,9 @@ def explain_scores(
         order = np.argsort(-np.abs(contributions[:, by_name]), axis=1, kind="stable")
         ranked = np.take_along_axis(contributions[:, by_name], order, axis=1)
         others = np.full(len(batch), len(by_name))
-        return np.column_stack([_probability(margins), ranked[:, :top], ranked[:, top:].sum(axis=1), order[:, :top], others])
+        return np.column_stack(
+            [_probability(margins), ranked[:, :top], ranked[:, top:].sum(axis=1), order[:, :top], others]
+        )
 
     names = f"array({literals([*sorted(model.features), OTHER_FEATURES])})"
     base_value = _probability(base_margins).sum() / max(len(background), 1)
@@ -90,7 +92,8 @@ class _Leaf(NamedTuple):
         A mix of the two rows reaches the leaf if it takes the conditions that only one of them meets from that one.
         """
         bits = 1 << np.arange(len(self.features))
-        ours, theirs = np.arange(self.all_met + 1)[:, None] & bits > 0, self.patterns(background)[:, None, None] & bits > 0
+        ours = (np.arange(self.all_met + 1)[:, None] & bits) > 0
+        theirs = (self.patterns(background)[:, None, None] & bits) > 0
         gained, lost = ours & ~theirs, theirs & ~ours
         n_gained, n_lost = gained.sum(axis=2, keepdims=True), lost.sum(axis=2, keepdims=True)
         factorials = np.array([math.factorial(n) for n in range(len(bits) + 1)], float)

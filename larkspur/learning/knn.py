@@ -37,7 +37,13 @@ def knn_predict(
 
 
 def knn_errors(
-    rows: DataFrame, id_column: str, features: Sequence[str], label: str, tests: Sequence[Column], ks: range, regression: bool = False
+    rows: DataFrame,
+    id_column: str,
+    features: Sequence[str],
+    label: str,
+    tests: Sequence[Column],
+    ks: range,
+    regression: bool = False,
 ) -> DataFrame:
     """Per `k` and `split`, the `error_pct` of predicting the rows that meet that split's condition from the others.
 
@@ -45,7 +51,9 @@ def knn_errors(
     serves all smaller ones through running sums.
     """
     tested = F.posexplode(F.array(*tests)).alias("space", "tested")
-    splits = rows.select(named(id_column).alias("id"), F.expr(array_of(features)).alias("vector"), named(label).alias("truth"), tested)
+    splits = rows.select(
+        named(id_column).alias("id"), F.expr(array_of(features)).alias("vector"), named(label).alias("truth"), tested
+    )
     queries = splits.where("tested").selectExpr("id", "space AS split", "truth", "space", "vector")
     points = splits.where("NOT tested").selectExpr("id AS neighbor", "truth AS label", "space", "vector")
     neighbors = nearest_neighbors(queries, points, max(ks), n_spaces=len(tests)).repartition("id", "split")
@@ -70,7 +78,9 @@ def knn_errors(
 def choose_k(errors: DataFrame) -> DataFrame:
     """Per k, the least and the mean of `knn_errors` over the splits. The smallest k of the least error is `best`."""
     summary = aggregate(errors, ["k"], {"least_error_pct": "min(error_pct)", "mean_error_pct": "avg(error_pct)"})
-    return summary.withColumn("best", F.row_number().over(Window.orderBy(F.asc_nulls_last("least_error_pct"), "k")) == 1)
+    return summary.withColumn(
+        "best", F.row_number().over(Window.orderBy(F.asc_nulls_last("least_error_pct"), "k")) == 1
+    )
 
 
 def knn_imputations(rows: DataFrame, id_column: str, columns: Sequence[str], k: int = 10) -> DataFrame:
@@ -99,6 +109,8 @@ def knn_imputations(rows: DataFrame, id_column: str, columns: Sequence[str], k:
 
 def apply_imputations(rows: DataFrame, id_column: str, columns: Sequence[str], imputations: DataFrame) -> DataFrame:
     """The table with the cells of `knn_imputations` filled in. Known values stay as they are."""
-    fills = aggregate(imputations, [id_column], {"_fills": "map_from_entries(collect_list(struct(column_name, imputed)))"})
+    fills = aggregate(
+        imputations, [id_column], {"_fills": "map_from_entries(collect_list(struct(column_name, imputed)))"}
+    )
     filled = {name: f"coalesce({quote(name)}, _fills[{literals([name])}])" for name in columns}
     return derive(rows.join(fills, id_column, "left"), filled).selectExpr(*map(quote, rows.columns))

@@ -17,7 +17,8 @@ from larkspur.learning.metrics import REGRESSION_METRICS
 from larkspur.plans.bounded import inline_table, single_row
 from larkspur.plans.concurrency import map_together
 
-_BOARD = "model string, n_train bigint, n_test bigint, rmse double, rmsle double, r_squared double, seconds double, place int"
+_BOARD = """model string, n_train bigint, n_test bigint, rmse double, rmsle double, r_squared double, seconds double,
+    place int"""
 
 
 class LinearModel(Model):

@@ -27,9 +27,13 @@ class ScoringModel:
     classifier: GBTClassificationModel
 
     @classmethod
-    def fit(cls, rows: DataFrame, id_column: str, features: Sequence[str], label: str, boosting: Boosting = Boosting()) -> Self:
+    def fit(
+        cls, rows: DataFrame, id_column: str, features: Sequence[str], label: str, boosting: Boosting = Boosting()
+    ) -> Self:
         """Learn a 0/1 label from the rows that have one. Null features drop no row."""
-        table = training_table(rows.where(named(label).isNotNull()), id_column, features, class_label(named(label) == 1))
+        table = training_table(
+            rows.where(named(label).isNotNull()), id_column, features, class_label(named(label) == 1)
+        )
         return cls(list(features), boosting.classifier().fit(table))
 
     def save(self, spark: SparkSession, output: str) -> None:
@@ -69,6 +73,8 @@ class ScoringModel:
             return f"IF(map_contains_key(_edits, {literal(name)}), {limited}, {quote(name)})"
 
         entries = "map_from_entries(collect_set(struct(feature, double(value))) FILTER (WHERE feature IS NOT NULL))"
-        cases = self.score(rows, "base_score").join(aggregate(edits, [id_column, "scenario"], {"_edits": entries}), id_column)
+        cases = self.score(rows, "base_score").join(
+            aggregate(edits, [id_column, "scenario"], {"_edits": entries}), id_column
+        )
         changed = derive(cases, {name: after_edit(name, *limits) for name, limits in zip(names, ranges)}).drop("_edits")
         return self.score(changed, "new_score").withColumn("change_points", F.expr("100 * (new_score - base_score)"))

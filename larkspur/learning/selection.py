@@ -24,7 +24,12 @@ from larkspur.plans.workspace import materialize
 
 
 def iterative_selection(
-    rows: DataFrame, id_column: str, features: Sequence[str], label: str, auc_limit: float = 0.7, boosting: Boosting = Boosting()
+    rows: DataFrame,
+    id_column: str,
+    features: Sequence[str],
+    label: str,
+    auc_limit: float = 0.7,
+    boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Keep the features that a model uses, refit on the others, and drop what is left once that no longer predicts.
 
@@ -65,7 +70,9 @@ def shadow_selection(
     """
     # On a 0/1 label variance is Gini impurity. MLlib's classifier would prune all splits that leave a rare class rare.
     forest = forest or RandomForestRegressor(numTrees=24, maxDepth=4, minWeightFractionPerNode=0.02)
-    shuffled = _ShuffledRows(rows.where(named(label).isNotNull()), id_column, features, class_label(named(label) == 1), seed)
+    shuffled = _ShuffledRows(
+        rows.where(named(label).isNotNull()), id_column, features, class_label(named(label) == 1), seed
+    )
     decisions, history, best_copies = np.full(len(features), "tentative"), [], []
     level = significance / len(features)
 
@@ -93,7 +100,9 @@ def shadow_selection(
 
     entered, ranking = (~np.isnan(history)).sum(axis=0), _ranking(decisions, np.array(history), best_copies)
     report = zip(features, entered.tolist(), hits.tolist(), decisions.tolist(), ranking.tolist())
-    return inline_table(rows.sparkSession, report, "feature string, n_rounds int, n_hits int, decision string, ranking int")
+    return inline_table(
+        rows.sparkSession, report, "feature string, n_rounds int, n_hits int, decision string, ranking int"
+    )
 
 
 def permutation_importance(
@@ -114,13 +123,17 @@ def permutation_importance(
     shuffled = _ShuffledRows(rows, id_column, features, named(label).alias("label"), seed)
     trials = shuffled.paired(range(repeats)).selectExpr("*", f"explode(sequence(-1, {len(features) - 1})) AS swapped")
     mixed = F.expr(f"array({', '.join(f'IF(swapped = {i}, other[{i}], own[{i}])' for i in range(len(features)))})")
-    predicted = with_prediction(model, trials.select("shuffle", "swapped", "label", as_vector(mixed, len(features))), "p")
+    predicted = with_prediction(
+        model, trials.select("shuffle", "swapped", "label", as_vector(mixed, len(features))), "p"
+    )
     scores = np.full((len(features) + 1, repeats), np.nan)
     for row in predicted.groupBy("swapped", "shuffle").agg(score(F.col("label"), F.col("p")).alias("score")).collect():
         scores[row.swapped, row.shuffle] = row.score
     *shuffled_scores, base_score = scores.mean(axis=1).tolist()
     report = [(name, shuffled.n_rows, base_score, base_score - value) for name, value in zip(features, shuffled_scores)]
-    table = inline_table(rows.sparkSession, report, "feature string, n_rows bigint, base_score double, mean_drop double")
+    table = inline_table(
+        rows.sparkSession, report, "feature string, n_rows bigint, base_score double, mean_drop double"
+    )
     return table.replace(np.nan, None).withColumn("importance", F.expr("sqrt(IF(mean_drop < 0, 0, mean_drop))"))
 
 
@@ -137,13 +150,17 @@ class _ShuffledRows:
         """Per `shuffle`, each row's `own` features and label with the features of an `other` row."""
         size = max(self.n_rows, 1)
         turns = [int(np.random.default_rng([self.seed, shuffle]).integers(size)) for shuffle in shuffles]
-        rotated = self.rows.selectExpr("place", "own AS other", f"posexplode(array({literals(turns)})) AS (shuffle, turn)")
+        rotated = self.rows.selectExpr(
+            "place", "own AS other", f"posexplode(array({literals(turns)})) AS (shuffle, turn)"
+        )
         return self.rows.join(rotated.selectExpr(f"(place + turn) % {size} + 1 AS place", "shuffle", "other"), "place")
 
 
 def _pick(indices: dict[str, np.ndarray]) -> Column:
     """A feature vector of chosen elements of array columns."""
-    parts = ", ".join(f"transform(array({literals(chosen.tolist())}), i -> {name}[i])" for name, chosen in indices.items())
+    parts = ", ".join(
+        f"transform(array({literals(chosen.tolist())}), i -> {name}[i])" for name, chosen in indices.items()
+    )
     return as_vector(F.expr(f"concat({parts})"), sum(map(len, indices.values())))
 
 

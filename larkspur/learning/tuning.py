@@ -35,7 +35,9 @@ class Search(NamedTuple):
     model: Model
 
 
-def random_search(estimator: Estimator, grid: Grid, train: DataFrame, error: Metric, n_trials: int = 10, seed: int = 0) -> Search:
+def random_search(
+    estimator: Estimator, grid: Grid, train: DataFrame, error: Metric, n_trials: int = 10, seed: int = 0
+) -> Search:
     """Cross-validate up to `n_trials` different settings drawn from the grid of parameter names and values.
 
     `train` has `features`, `label` and `fold`. A trial's error is the mean over the non-empty folds. Unlike MLlib's
@@ -70,7 +72,8 @@ def one_vs_rest(estimator: Estimator, grid: Grid, train: DataFrame, test: DataFr
     classes = sorted(value for (value,) in found)
 
     def tuned(value: object) -> Model:
-        return random_search(estimator, grid, train.select("features", "fold", class_label(named(label) == value)), log_loss).model
+        against_rest = train.select("features", "fold", class_label(named(label) == value))
+        return random_search(estimator, grid, against_rest, log_loss).model
 
     scored, names = test, [f"_score_{number}" for number in range(len(classes))]
     for model, name in zip(map_together(train.sparkSession, tuned, classes), names):

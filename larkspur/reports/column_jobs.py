@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.catalog.products import GROUP, NUTRIENTS, ROW, load_products
-from larkspur.credit.tables import APPLICANT, BUREAU_LOAN, LOAN
+from larkspur.credit.tables import APPLICANT, BUREAU_LOAN
 from larkspur.functions import arithmetic, arrays, strings, temporal
 from larkspur.functions.bins import band
 from larkspur.operators import custom, rowwise
@@ -60,7 +60,9 @@ def row_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucketize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size band of each application's credit."""
-    banded = load_table(spark, data_dir, "applications").select(APPLICANT, band("amt_credit", CREDIT_BAND_EDGES).alias("band"))
+    banded = load_table(spark, data_dir, "applications").select(
+        APPLICANT, band("amt_credit", CREDIT_BAND_EDGES).alias("band")
+    )
     return banded.select(APPLICANT, "band.*")
 
 

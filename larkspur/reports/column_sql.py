@@ -63,7 +63,8 @@ FROM food_products
 """
 
 ARRAY_FUNCTIONS = """
-SELECT trace_id, if(samples IS NULL, NULL, coalesce(list_sum(steps), 0)) AS path_length, list_max(steps) AS largest_step,
+SELECT trace_id, if(samples IS NULL, NULL, coalesce(list_sum(steps), 0)) AS path_length,
+    list_max(steps) AS largest_step,
     if(samples IS NULL, NULL, coalesce(list_sum([x FOR x IN samples IF x > 0]), 0)) AS area_above_zero
 FROM (SELECT *, [abs(samples[i + 1] - samples[i]) FOR i IN range(1, len(samples))] AS steps FROM motion_traces)
 """

@@ -22,7 +22,8 @@ FROM cells LEFT JOIN fits USING (column_name)
 CATEGORY_ENCODE = f"""
 WITH cells AS (FROM {_APPLICATION_CELLS} WHERE column_type = 'VARCHAR'), codes AS (
     SELECT column_name, text, row_number() OVER (w ORDER BY min(kept_sk_id_curr)) AS by_appearance,
-        dense_rank() OVER (w ORDER BY count(*)) AS by_rarity, row_number() OVER (w ORDER BY count(*) DESC, text) AS by_use
+        dense_rank() OVER (w ORDER BY count(*)) AS by_rarity,
+        row_number() OVER (w ORDER BY count(*) DESC, text) AS by_use
     FROM cells WHERE kept_target IS NOT NULL AND text IS NOT NULL
     GROUP BY column_name, text WINDOW w AS (PARTITION BY column_name)
 )

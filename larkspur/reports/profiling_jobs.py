@@ -67,7 +67,9 @@ def column_compaction(spark: SparkSession, data_dir: str, output: str | None = N
         table = load_table(spark, data_dir, name)
         ranges = column_ranges(table)
         write_table(compact(table, ranges), f"{output}/{name}.parquet")
-        return [(name, column, r.verdict, r.narrow_type if r.verdict == "kept" else None) for column, r in ranges.items()]
+        return [
+            (name, column, r.verdict, r.narrow_type if r.verdict == "kept" else None) for column, r in ranges.items()
+        ]
 
     verdicts = [row for rows in map_together(spark, shrink, ["applications", "food_products"]) for row in rows]
     return inline_table(spark, verdicts, "table_name string, column_name string, verdict string, new_type string")

@@ -51,7 +51,8 @@ DUPLICATE_ROWS = "FROM installment_payments EXCEPT ALL SELECT DISTINCT * FROM in
 COLUMN_COMPACTION = " UNION ALL ".join(
     f"""
 SELECT '{table}' AS table_name, column_name, ['empty', 'constant', 'kept'][1 + least(n_values, 2)] AS verdict,
-    CASE WHEN n_values < 2 THEN NULL WHEN column_type = 'VARCHAR' THEN 'string' WHEN column_type = 'DOUBLE' THEN 'double'
+    CASE WHEN n_values < 2 THEN NULL WHEN column_type = 'VARCHAR' THEN 'string'
+        WHEN column_type = 'DOUBLE' THEN 'double'
         WHEN low > -128 AND high < 127 THEN 'tinyint' WHEN low > -32768 AND high < 32767 THEN 'smallint'
         WHEN low > -2147483648 AND high < 2147483647 THEN 'int' ELSE 'bigint' END AS new_type
 FROM (
@@ -64,10 +65,14 @@ FROM (
 
 FILTER_CHOICES = f"""
 SELECT column_name,
-    CASE WHEN count(DISTINCT text) < 10 THEN 'values' WHEN column_type = 'VARCHAR' THEN 'pattern' ELSE 'range' END AS kind,
+    CASE WHEN count(DISTINCT text) < 10 THEN 'values' WHEN column_type = 'VARCHAR' THEN 'pattern'
+        ELSE 'range' END AS kind,
     if(kind = 'values', coalesce(list(text ORDER BY x, text) FILTER (text IS NOT NULL), []), NULL) AS choices,
     if(kind = 'range', min(x), NULL) AS low, if(kind = 'range', max(x), NULL) AS high
-FROM (SELECT DISTINCT *, if(column_type = 'VARCHAR', NULL, TRY_CAST(text AS DOUBLE)) AS x FROM {cells_of("applications")})
+FROM (
+    SELECT DISTINCT *, if(column_type = 'VARCHAR', NULL, TRY_CAST(text AS DOUBLE)) AS x
+    FROM {cells_of("applications")}
+)
 GROUP BY column_name, column_type
 """
 

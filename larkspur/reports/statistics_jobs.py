@@ -21,7 +21,14 @@ from larkspur.stats.concentration import gini, lorenz_curve
 from larkspur.stats.distributions import histogram, kernel_density
 from larkspur.stats.univariate import segment_report
 
-AMOUNTS_AND_SCORES = ("amt_income_total", "amt_credit", "amt_annuity", "amt_goods_price", "ext_source_2", "ext_source_3")
+AMOUNTS_AND_SCORES = (
+    "amt_income_total",
+    "amt_credit",
+    "amt_annuity",
+    "amt_goods_price",
+    "ext_source_2",
+    "ext_source_3",
+)
 REGION_RATINGS = (1, 2, 3)
 
 
@@ -85,7 +92,9 @@ def payment_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how unequal single payments, loan totals and applicant totals are."""
     paid = load_table(spark, data_dir, "installment_payments").where("amt_payment > 0")
     totals = {"loan": LOAN, "applicant": APPLICANT}
-    scopes = {scope: aggregate(paid, [key], {"amt_payment": "sum(amt_payment)"}).drop(key) for scope, key in totals.items()}
+    scopes = {
+        scope: aggregate(paid, [key], {"amt_payment": "sum(amt_payment)"}).drop(key) for scope, key in totals.items()
+    }
     return gini(union_tagged({"payment": paid.select("amt_payment"), **scopes}, "scope"), ["scope"], "amt_payment")
 
 
@@ -93,7 +102,8 @@ def payment_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many days early or late payments come, in bins whose number is chosen from the data."""
     payments = load_table(spark, data_dir, "installment_payments")
     delays = payments.selectExpr(
-        "IF(num_instalment_version = 0, 'card', 'loan') AS product", "bigint(days_entry_payment) - days_instalment AS delay"
+        "IF(num_instalment_version = 0, 'card', 'loan') AS product",
+        "bigint(days_entry_payment) - days_instalment AS delay",
     )
     return histogram(delays, ["product"], "delay", bins=None)
 

@@ -69,7 +69,8 @@ GROUP BY scope
 
 PAYMENT_DELAY_HISTOGRAM = """
 WITH delays AS (
-    SELECT if(num_instalment_version = 0, 'card', 'loan') AS product, (days_entry_payment - days_instalment)::DOUBLE AS x
+    SELECT if(num_instalment_version = 0, 'card', 'loan') AS product,
+        (days_entry_payment - days_instalment)::DOUBLE AS x
     FROM installment_payments WHERE x IS NOT NULL
 ), ranges AS (
     SELECT product, min(x) AS low, max(x) - low AS span, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr,
@@ -107,7 +108,8 @@ WITH numbers AS (
         coalesce(r * r >= 0.5, false) AS partners, (sum(partners::INT) OVER (PARTITION BY a.name))::INT AS n_partners
     FROM numbers a JOIN numbers b USING (id) WHERE a.name <> b.name GROUP BY a.name, b.name
 ), places AS (
-    SELECT first_name AS name, row_number() OVER (ORDER BY max(n_partners) DESC, first_name) AS place FROM pairs GROUP BY 1
+    SELECT first_name AS name, row_number() OVER (ORDER BY max(n_partners) DESC, first_name) AS place
+    FROM pairs GROUP BY 1
 )
 SELECT pairs.*, bool_or(partners AND b.place > a.place) OVER (PARTITION BY first_name) AS first_dropped
 FROM pairs JOIN places a ON a.name = first_name JOIN places b ON b.name = second_name

@@ -42,7 +42,9 @@ def drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products none of whose stated nutrients is impossible."""
-    return filters.range_filter(load_products(spark, data_dir).select(ROW, *NUTRIENTS), NUTRIENTS, 0, 100, keep_nulls=True)
+    return filters.range_filter(
+        load_products(spark, data_dir).select(ROW, *NUTRIENTS), NUTRIENTS, 0, 100, keep_nulls=True
+    )
 
 
 def replace_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,9 @@ def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's number of loans elsewhere and of earlier applications, side by side."""
     counts = {"bureau": "n_bureau_loans", "previous_applications": "n_earlier_applications"}
-    tables = [load_table(spark, data_dir, name).groupBy(APPLICANT).agg(F.count("*").alias(n)) for name, n in counts.items()]
+    tables = [
+        load_table(spark, data_dir, name).groupBy(APPLICANT).agg(F.count("*").alias(n)) for name, n in counts.items()
+    ]
     return joins.align(tables, [APPLICANT])
 
 
@@ -116,7 +120,10 @@ def max_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments of each loan in eight statistics."""
-    spec = {"amt_payment": ["size", "count", "min", "max", "mean", "sum", "var"], "num_instalment_version": ["distinct"]}
+    spec = {
+        "amt_payment": ["size", "count", "min", "max", "mean", "sum", "var"],
+        "num_instalment_version": ["distinct"],
+    }
     return aggregation.group_aggregate(load_table(spark, data_dir, "installment_payments"), [LOAN], spec)
 
 
@@ -130,7 +137,8 @@ def conditional_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each applicant's loans elsewhere that is in each state, in long form."""
     shares = aggregation.category_shares(load_table(spark, data_dir, "bureau"), [APPLICANT], ["credit_active"])
-    return reshape.unpivot(shares, [APPLICANT], shares.columns[1:]).toDF(APPLICANT, "indicator", "share").where("share > 0")
+    cells = reshape.unpivot(shares, [APPLICANT], shares.columns[1:]).where("value > 0")
+    return cells.toDF(APPLICANT, "indicator", "share")
 
 
 def first_last(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ QUALIFY row_id > min(row_id) OVER (PARTITION BY code)
 """
 
 DEDUP_MOST_COMPLETE = """
-SELECT * EXCLUDE filled FROM (SELECT *, list_count(list_value(UNPACK(COLUMNS(*)::VARCHAR))) AS filled FROM food_products)
+SELECT * EXCLUDE filled
+FROM (SELECT *, list_count(list_value(UNPACK(COLUMNS(*)::VARCHAR))) AS filled FROM food_products)
 WHERE code IS NOT NULL QUALIFY row_number() OVER (PARTITION BY code ORDER BY filled DESC, row_id) = 1
 """
 
@@ -92,7 +93,8 @@ FROM installment_payments GROUP BY sk_id_prev
 def _decided(status: str) -> str:
     name = f"{status.lower()}_amt_credit"
     return f"""(
-    SELECT sk_id_curr, count(*) AS {name}_size, coalesce(sum(amt_credit), 0) AS {name}_sum, avg(amt_credit) AS {name}_mean
+    SELECT sk_id_curr, count(*) AS {name}_size, coalesce(sum(amt_credit), 0) AS {name}_sum,
+        avg(amt_credit) AS {name}_mean
     FROM previous_applications WHERE name_contract_status = '{status}' GROUP BY sk_id_curr)"""
 
 

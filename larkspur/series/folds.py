@@ -77,7 +77,9 @@ def random_origin_folds(
     reach, n_test = share_of("n", train_share), f"({share_of('n', test_share)} - 1)"
     choices = f"(n - 1 - {n_test} - {reach})"
     points = _per_fold(panel.where(f"{n_test} > 0 AND {reach} > {gap} AND {choices} > 0"), n_folds)
-    drawn = points.withColumn("origin", F.expr(reach) + random_below(F.expr(f"greatest({choices}, 1)"), seed, SERIES, "fold"))
+    drawn = points.withColumn(
+        "origin", F.expr(reach) + random_below(F.expr(f"greatest({choices}, 1)"), seed, SERIES, "fold")
+    )
     in_training = f"place >= origin - {reach} AND place < origin - {gap}"
     return _with_roles(drawn, in_training, f"place >= origin AND place < origin + {n_test}")
 
@@ -90,7 +92,9 @@ def fold_windows(folds: DataFrame) -> DataFrame:
         for role in ("train", "test")
         for end, extreme in (("from", "min"), ("to", "max"))
     }
-    return aggregate(folds, [SERIES, "fold", "n"], {**sizes, "origin": "min(place) FILTER (WHERE role = 'test')", **spans})
+    return aggregate(
+        folds, [SERIES, "fold", "n"], {**sizes, "origin": "min(place) FILTER (WHERE role = 'test')", **spans}
+    )
 
 
 def unsplit_series(readings: DataFrame, folds: DataFrame) -> DataFrame:

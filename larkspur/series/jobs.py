@@ -148,7 +148,9 @@ def series_auto_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next day of every positive hourly series, estimating its power transform and its weights."""
     fitted = smooth(_hourly_demand(spark, data_dir), {ADDITIVE: Smoothing(DAILY_SEASON)}, steps=DAY, box_cox=True)
     forecasts = fitted.where("kind = 'forecast'")
-    return forecasts.selectExpr(SERIES, "step", _HOUR, "estimate AS forecast", "box_cox", "model AS season_type", *WEIGHTS)
+    return forecasts.selectExpr(
+        SERIES, "step", _HOUR, "estimate AS forecast", "box_cox", "model AS season_type", *WEIGHTS
+    )
 
 
 def series_forecast_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

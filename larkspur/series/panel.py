@@ -219,5 +219,9 @@ def _hourly_means(readings: DataFrame, variable: str) -> DataFrame:
     too_long = f"raise_error(concat('series ', string({SERIES}), ' spans more than {MOST_HOURS} hours'))"
     held_for = f"IF(n > {MOST_HOURS}, {too_long}, coalesce(_next - _hour - 1, 0))"
     return spans.withColumn("_later", F.expr(f"explode(sequence(0L, {held_for}))")).selectExpr(
-        SERIES, f"timestampadd(HOUR, _later, {TIME}) AS {TIME}", quote(variable), "_hour + _later - _first + 1 AS t", "n"
+        SERIES,
+        f"timestampadd(HOUR, _later, {TIME}) AS {TIME}",
+        quote(variable),
+        "_hour + _later - _first + 1 AS t",
+        "n",
     )

@@ -80,7 +80,8 @@ class Form:
         estimates, states, done = values.copy(), states.copy(), 0
         for end in np.unique(lengths):
             lanes = np.count_nonzero(lengths >= end)
-            (alpha, beta, gamma, phi), (level, trend), seasons = weights[:, :lanes], states[:2, :lanes], states[2:, :lanes]
+            alpha, beta, gamma, phi = weights[:, :lanes]
+            level, trend, *seasons = states[:, :lanes]
             for t in range(done, end):
                 value, season, trend = values[t, :lanes], seasons[t % self.period], damp(trend, phi)
                 expected = add_trend(level, trend)

@@ -103,9 +103,10 @@ def _forecast(models: Sequence[Smoothing]) -> str:
     """SQL for the value `step` points after a run's final state."""
     level, trend, phi = "run.state[0]", "run.state[1]", "run.weights[3]"
     reach = f"coalesce(try_divide({phi} * (1 - pow({phi}, step)), 1 - {phi}), step)"
+    straight, compounded = f"{level} + {trend} * {reach}", f"{level} * pow({trend}, {reach})"
     cases = []
     for number, model in enumerate(models):
-        base = f"{level} * pow({trend}, {reach})" if model.form.trend == MULTIPLICATIVE else f"{level} + {trend} * {reach}"
+        base = compounded if model.form.trend == MULTIPLICATIVE else straight
         season = f"run.state[2 + pmod(step - 1, {model.form.period})]"
         cases.append(f"WHEN {number} THEN ({base}) {'*' if model.form.season == MULTIPLICATIVE else '+'} {season}")
     return f"CASE model {' '.join(cases)} END"

@@ -100,7 +100,9 @@ def apply_lags(panel: Panel, lags: DataFrame, max_lag: int = 10) -> DataFrame:
     candidates = {f"_difference_{lag}": lag for lag in range(1, max_lag + 1)}
     chosen = lags.where("diff_lag IS NOT NULL").select(SERIES, "diff_lag")
     points = attach(with_differences(panel, candidates).rows(), chosen, [SERIES], "inner").where("t > diff_lag")
-    return points.selectExpr(SERIES, TIME, "diff_lag", f"array({panel.value}, {', '.join(candidates)})[diff_lag] AS value")
+    return points.selectExpr(
+        SERIES, TIME, "diff_lag", f"array({panel.value}, {', '.join(candidates)})[diff_lag] AS value"
+    )
 
 
 def heteroskedasticity_tests(panel: Panel, shortest: int = 10) -> DataFrame:

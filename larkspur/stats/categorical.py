@@ -23,11 +23,15 @@ def eta_squared(rows: DataFrame, factors: Sequence[str], columns: Sequence[str])
     One row per `factor`, `column_name` and `category`, with its `n` and `category_mean`, the pair's `eta_squared`
     and `strength`, and the factor's `mean_eta_squared`. Rows with a null category count only in the total variance.
     """
-    by_factor = melt(rows, columns, factors, "string").withColumnsRenamed({"column_name": "factor", "value": "category"})
+    by_factor = melt(rows, columns, factors, "string").withColumnsRenamed(
+        {"column_name": "factor", "value": "category"}
+    )
     values = unpivot(by_factor, ["factor", "category"], columns)
     pair = ["factor", "column_name"]
     moments = {"n": "count(*)", "category_mean": "avg(value)", "scatter": "count(*) * var_pop(value)"}
-    classes = materialize(aggregate(values, [*pair, "category"], {**moments, "low": "min(value)", "high": "max(value)"}))
+    classes = materialize(
+        aggregate(values, [*pair, "category"], {**moments, "low": "min(value)", "high": "max(value)"})
+    )
 
     # Both broadcast tables have one row per factor and column.
     overall = aggregate(classes, pair, {"overall_mean": "sum(n * category_mean) / sum(n)"})

@@ -113,7 +113,9 @@ def mark_redundant(matrix: DataFrame, min_r_squared: float) -> DataFrame:
     """
     pairs = matrix.withColumn("partners", F.expr(f"coalesce(r * r >= {literal(min_r_squared)}, false)"))
     degrees = aggregate(pairs, ["first_name"], {"n_partners": "int(count_if(partners))"})
-    links = pairs.where("partners").join(degrees, "first_name").join(degrees.toDF("second_name", "rival"), "second_name")
+    links = pairs.where("partners").join(degrees, "first_name").join(
+        degrees.toDF("second_name", "rival"), "second_name"
+    )
     has_later = links.where("rival < n_partners OR (rival = n_partners AND second_name > first_name)")
     dropped = has_later.select("first_name", F.lit(True).alias("first_dropped")).distinct()
     return pairs.join(degrees, "first_name").join(dropped, "first_name", "left").fillna(False, ["first_dropped"])

@@ -73,7 +73,9 @@ def kernel_density(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
     if len(columns) not in (1, 2):
         raise ValueError("a density has one or two columns")
     axes = ["x", "y"][: len(columns)]
-    values = rows.select(*map(quote, keys), *(named(c).cast("double").alias(f"{a}_value") for a, c in zip(axes, columns)))
+    values = rows.select(
+        *map(quote, keys), *(named(c).cast("double").alias(f"{a}_value") for a, c in zip(axes, columns))
+    )
     for axis in axes:
         values = values.where(is_finite(f"{axis}_value"))
 

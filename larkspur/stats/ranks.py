@@ -21,7 +21,7 @@ from larkspur.stats.correlation import column_pairs, linear_association
 
 
 def pair_association(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key and pair of columns: `n`, sample `covariance`, and the `pearson`, `spearman` and `kendall` correlations."""
+    """Per key and pair of columns: `n`, the sample `covariance`, `pearson`, `spearman` and `kendall`."""
     pairs = column_pairs(rows, keys, columns)
     keys = [*keys, "first_name", "second_name"]
     linear = linear_association(pairs, keys).selectExpr(*map(quote, keys), "n", "covariance", "r AS pearson")

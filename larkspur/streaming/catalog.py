@@ -16,6 +16,8 @@ def best_records(lines: DataFrame, output: str) -> tuple[StreamTable, StreamTabl
     """
     others = [name for name in lines.columns if name not in (CODE, ROW)]
     candidate = F.struct(null_count(lines.columns).alias("n_nulls"), ROW, *others)
-    merged = lines.where(F.col(CODE).isNotNull()).groupBy(CODE).agg(F.min(candidate).alias("best"), F.count("*").alias("n_lines"))
+    merged = lines.where(F.col(CODE).isNotNull()).groupBy(CODE).agg(
+        F.min(candidate).alias("best"), F.count("*").alias("n_lines")
+    )
     catalog = StreamTable(merged.select(CODE, "best.*", "n_lines"), f"{output}/catalog", [CODE])
     return catalog, StreamTable(lines.where(F.col(CODE).isNull()), f"{output}/quarantine")

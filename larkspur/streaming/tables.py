@@ -16,10 +16,14 @@ from larkspur.sources.tables import write_table
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet", files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """The files of a folder as a stream, oldest first."""
-    return spark.readStream.format(file_format).schema(schema).option("maxFilesPerTrigger", files_per_batch).load(folder)
+    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch)
 
 
 @dataclass(frozen=True)

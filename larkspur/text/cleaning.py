@@ -27,7 +27,9 @@ def tokenize(text: Column | str) -> Column:
 
 def content_words(tokens: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The tokens that are neither short nor stop words, in order and with repeats."""
-    return F.filter(as_column(tokens), lambda token: (F.length(token) >= SHORTEST_CONTENT_WORD) & ~token.isin(*stop_words))
+    return F.filter(
+        as_column(tokens), lambda token: (F.length(token) >= SHORTEST_CONTENT_WORD) & ~token.isin(*stop_words)
+    )
 
 
 def with_tokens(documents: DataFrame, text: str = "text", stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:

@@ -63,7 +63,9 @@ def onnx_encoder(spark: SparkSession, model_path: str, tokenizer_path: str) -> C
     return lambda: OnnxEncoder(*files.value)
 
 
-def encode(text: Column | str, load_encoder: Callable[[], Encoder], max_tokens: int = 64, batch_size: int = 32) -> Column:
+def encode(
+    text: Column | str, load_encoder: Callable[[], Encoder], max_tokens: int = 64, batch_size: int = 32
+) -> Column:
     """A struct of the text's `n_tokens` and their mean `vector`, which is empty if there is no token.
 
     The encoder is loaded once per task. It sees at most `max_tokens` at a time; a longer text takes several inputs
@@ -83,7 +85,9 @@ def encode(text: Column | str, load_encoder: Callable[[], Encoder], max_tokens:
 
 def _mean_states(encoder: Encoder, texts: list[list[Sequence[int]]], batch_size: int) -> tuple[np.ndarray, list]:
     # Inputs of like length share a batch, so that little of it is padding.
-    inputs = sorted(((row, ids) for row, windows in enumerate(texts) for ids in windows if ids), key=lambda i: len(i[1]))
+    inputs = sorted(
+        ((row, ids) for row, windows in enumerate(texts) for ids in windows if ids), key=lambda i: len(i[1])
+    )
     counts, sums = np.zeros(len(texts), np.int32), [0.0] * len(texts)
     for start in range(0, len(inputs), batch_size):
         rows, windows = zip(*inputs[start : start + batch_size])

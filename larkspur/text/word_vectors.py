@@ -21,7 +21,13 @@ _FEWEST_WORDS_PER_TASK = 20_000
 
 
 def train_word_vectors(
-    lemmas: DataFrame, id_column: str, size: int = 300, window: int = 5, passes: int = 2, min_count: int = 1, seed: int = 0
+    lemmas: DataFrame,
+    id_column: str,
+    size: int = 300,
+    window: int = 5,
+    passes: int = 2,
+    min_count: int = 1,
+    seed: int = 0,
 ) -> DataFrame:
     """Skip-gram vectors from `lemma_rows`, each document being one sentence: `lemma`, `occurrences` and `vector`.
 

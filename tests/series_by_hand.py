@@ -63,14 +63,19 @@ def johansen(levels):
     earlier = [changes[5 - lag : -lag] for lag in range(1, 6)]
     first, second = (np.linalg.qr(regress(side, *earlier)[1]).Q for side in (changes[5:], levels[5:-1]))
     eigenvalues = np.linalg.svdvals(first.T @ second) ** 2
-    return [(value, -(len(levels) - 6) * np.log(1 - eigenvalues[rank:]).sum()) for rank, value in enumerate(eigenvalues)]
+    return [
+        (value, -(len(levels) - 6) * np.log(1 - eigenvalues[rank:]).sum()) for rank, value in enumerate(eigenvalues)
+    ]
 
 
 def holt_winters(x, alpha, beta, gamma, phi, period=24, multiply=False, steps=24):
     """The one-step estimates, then the forecasts."""
     combine, remove = (np.multiply, np.divide) if multiply else (np.add, np.subtract)
     head, half = x[: min(5, len(x) // period) * period], period // 2
-    means = {t: (head[t - half : t + half].mean() + head[t - half + 1 : t + half + 1].mean()) / 2 for t in range(half, len(head) - half)}
+    means = {
+        t: (head[t - half : t + half].mean() + head[t - half + 1 : t + half + 1].mean()) / 2
+        for t in range(half, len(head) - half)
+    }
     seasons = np.array([np.mean([remove(x[t], m) for t, m in means.items() if t % period == p]) for p in range(period)])
     seasons = remove(seasons, seasons.mean())
     trend, level = np.polyfit(np.arange(1, 11), list(means.values())[:10], 1)

@@ -45,7 +45,14 @@ def squared_log_error(rows, predicted):
 
 def test_cleaning_an_export(spark, tmp_path):
     lines = [
-        {"row_id": 1, "code": "007", "created_t": "86400", "last_modified_t": "soon", "product_name": "", "ph_100g": 0.0},
+        {
+            "row_id": 1,
+            "code": "007",
+            "created_t": "86400",
+            "last_modified_t": "soon",
+            "product_name": "",
+            "ph_100g": 0.0,
+        },
         {"row_id": 2, "code": "007", "product_name": ' a\t"b"\\', "energy_100g": 9000.0},
         {"row_id": 3, "code": "8", "fat_100g": 100.5},
         {"row_id": 4, "code": "", "brands": "only on a line without a code"},

@@ -34,7 +34,9 @@ def assert_submitted(spark, folder, scores):
 
 
 def test_ingest_stores_the_delivery_and_a_rerun_adds_nothing(spark, tiny_data, tmp_path):
-    tables, delivery, output = load_credit_tables(spark, tiny_data), str(tmp_path / "delivery"), str(tmp_path / "tables")
+    tables, delivery, output = load_credit_tables(spark, tiny_data), str(tmp_path / "delivery"), str(
+        tmp_path / "tables"
+    )
     train, test = (tables["applications"].where(f"target IS {state}") for state in ("NOT NULL", "NULL"))
     for name, rows in (tables | {TRAIN_FILE: train, TEST_FILE: test.drop("target")}).items():
         write_delimited(rows, f"{delivery}/{name}.csv")
@@ -129,7 +131,9 @@ def test_what_if_limits_edits_to_the_observed_range(spark, applications, model):
     riskiest = applications.where("ext_source_2 IS NOT NULL").orderBy("ext_source_2").first()
     best = applications.agg(F.max("ext_source_2")).first()[0]
     changes = [("same", None, None), ("both", "ext_source_2", 9.0), ("both", "amt_credit", None)]
-    edits = inline_table(spark, changes, "scenario string, feature string, value double").withColumn(APPLICANT, F.lit(riskiest[0]))
+    edits = inline_table(spark, changes, "scenario string, feature string, value double").withColumn(
+        APPLICANT, F.lit(riskiest[0])
+    )
     cases = {row.scenario: row for row in model.what_if(applications, APPLICANT, edits).collect()}
     assert (cases["same"].change_points, cases["same"].amt_credit) == (0, riskiest.amt_credit)
     assert (cases["both"].ext_source_2, cases["both"].amt_credit) == (best, None)

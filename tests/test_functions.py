@@ -23,7 +23,9 @@ def evaluate(spark):
     return run
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash", "${spark.app.name}", "tab\tline\n", "é😀", -1.5, 1e300, 7, True])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash", "${spark.app.name}", "tab\tline\n", "é😀", -1.5, 1e300, 7, True]
+)
 def test_literals_keep_their_value(spark, value):
     assert spark.range(1).selectExpr(literal(value)).first()[0] == value
 

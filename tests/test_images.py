@@ -32,8 +32,9 @@ def halved_by_hand(plane):
     def kernel(x):
         return 3 * math.sin(math.pi * x) * math.sin(math.pi * x / 3) / (math.pi * x) ** 2 if abs(x) < 3 else 0
 
+    weights = [[kernel((j - 2 * i - 0.5) / 2) for j in range(100)] for i in range(50)]
     for _ in range(2):
-        plane = np.array([np.average(plane, 0, [kernel((j - 2 * i - 0.5) / 2) for j in range(100)]) for i in range(50)]).T
+        plane = np.array([np.average(plane, 0, row) for row in weights]).T
     return np.floor(plane + 0.500001).clip(0, 255).astype(int)
 
 
@@ -63,13 +64,20 @@ def test_a_folder_tree_is_read_whatever_its_names(spark, tmp_path):
     for name, content in {"Pâle + 5%/a b.bmp": bitmap, "deep/junk/c.jpg": b"made up: no image"}.items():
         (root / name).parent.mkdir(parents=True)
         (root / name).write_bytes(content)
-    expected = [("Pâle + 5%/a b.bmp", "Pâle + 5%", True, 1, 4, 3, 10.0, 20.0, 250.0), ("deep/junk/c.jpg", "junk", False, *[None] * 6)]
+    expected = [
+        ("Pâle + 5%/a b.bmp", "Pâle + 5%", True, 1, 4, 3, 10.0, 20.0, 250.0),
+        ("deep/junk/c.jpg", "junk", False, *[None] * 6),
+    ]
     assert_rows(channel_means(read_image_folders(spark, str(root))), expected)
 
 
 def test_the_reduction_keeps_the_exact_variances(spark, large_data, tmp_path):
     reduced = jobs.image_pca_reduction(spark, large_data, str(tmp_path))
-    assert_rows(read_vectors(spark, str(tmp_path / "reduced"), ["origin"]), rows_of(reduced.select("label", "features", "origin")), 0)
+    assert_rows(
+        read_vectors(spark, str(tmp_path / "reduced"), ["origin"]),
+        rows_of(reduced.select("label", "features", "origin")),
+        0,
+    )
     vectors = Thumbnails().grey_vectors(load_table(spark, large_data, "fruit_images")).toPandas().sort_values("origin")
     centred = np.stack(vectors.features) - np.stack(vectors.features).mean(axis=0)
     exact = np.linalg.eigvalsh(centred @ centred.T)[:-101:-1] / len(centred)
@@ -95,4 +103,5 @@ def test_the_forest_job_resumes_and_learns_the_labels(spark, large_data, tmp_pat
     assert accuracy >= 0.5
     by_count = sorted(set(rows.label), key=lambda label: (-(rows.label == label).sum(), label))
     assert (rows.label_index == rows.label.map(by_count.index)).all()
-    assert read_vectors(spark, str(tmp_path / f"predictions-accuracy={accuracy:.2f}"), ["predicted_label"]).count() == len(tested)
+    written = read_vectors(spark, str(tmp_path / f"predictions-accuracy={accuracy:.2f}"), ["predicted_label"])
+    assert written.count() == len(tested)

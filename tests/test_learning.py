@@ -21,7 +21,13 @@ def vector_table(spark, matrix):
 
 
 def test_curve_summary_with_ties_and_a_missing_class(spark):
-    rows = [*zip("aaaa", [0, 0, 1, 1], [0.2, 0.6, 0.5, 0.9]), ("tied", 0, 1.0), ("tied", 1, 1.0), ("pure", 1, 0.3), ("a", None, 0.1)]
+    rows = [
+        *zip("aaaa", [0, 0, 1, 1], [0.2, 0.6, 0.5, 0.9]),
+        ("tied", 0, 1.0),
+        ("tied", 1, 1.0),
+        ("pure", 1, 0.3),
+        ("a", None, 0.1),
+    ]
     curve = threshold_curve(inline_table(spark, rows, "k string, y int, s double"), ["k"], F.col("y") == 1, "s")
     expected = [("a", 4, 0.75, 5 / 6, 0.5, 0.75, 0.8), ("tied", 2, 0.5, 0.5, 1.0, 0.5, 2 / 3), ("pure", 1, *[None] * 5)]
     assert_rows(curve_summary(curve, ["k"]), expected)
@@ -84,7 +90,13 @@ def test_any_clusterer_can_use_categories(spark):
 
 
 def test_degenerate_clusterings(spark):
-    rows = [(0, "one", 1, [0.0]), (1, "one", 1, [1.0]), (0, "alone", 1, [0.1]), (1, "alone", 2, [1.0]), (2, "alone", None, [2.0])]
+    rows = [
+        (0, "one", 1, [0.0]),
+        (1, "one", 1, [1.0]),
+        (0, "alone", 1, [0.1]),
+        (1, "alone", 2, [1.0]),
+        (2, "alone", None, [2.0]),
+    ]
     table = inline_table(spark, rows, "id int, name string, cluster int, vector array<double>")
     clusterings = Clusterings.of(table, "name", "id")
     assert_rows(clusterings.separation(), [("one", 2, 1, None, None), ("alone", 2, 2, None, 0.0)])

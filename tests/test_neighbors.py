@@ -34,14 +34,20 @@ def test_the_search_over_many_cells_equals_brute_force(spark, missing_share):
 
 
 def test_exact_matches_take_all_the_weight_and_ties_go_to_the_first_label(spark):
-    known = inline_table(spark, [(1, 0.0, "b", 1.0), (2, 0.0, "a", 3.0), (3, 1.0, "c", 8.0)], "id int, x double, c string, y double")
+    known = inline_table(
+        spark, [(1, 0.0, "b", 1.0), (2, 0.0, "a", 3.0), (3, 1.0, "c", 8.0)], "id int, x double, c string, y double"
+    )
     unknown = inline_table(spark, [(8, 0.0), (9, 0.75)], "id int, x double")
     assert_rows(knn_predict(unknown, known, "id", ["x"], ["c"], ["y"]), [(8, "a", 2.0), (9, "c", 5.6)])
-    assert_rows(knn_predict(unknown, known.where("id < 0"), "id", ["x"], ["c"], ["y"]), [(8, None, None), (9, None, None)])
+    assert_rows(
+        knn_predict(unknown, known.where("id < 0"), "id", ["x"], ["c"], ["y"]), [(8, None, None), (9, None, None)]
+    )
 
 
 def test_regression_errors_for_every_k_even_beyond_the_rows(spark):
-    rows = inline_table(spark, [(0, 0.0, 0.0), (1, 4.0, 4.0), (2, 1.0, 1.0), (3, 3.0, 3.0)], "id int, x double, y double")
+    rows = inline_table(
+        spark, [(0, 0.0, 0.0), (1, 4.0, 4.0), (2, 1.0, 1.0), (3, 3.0, 3.0)], "id int, x double, y double"
+    )
     errors = knn_errors(rows, "id", ["x"], "y", [F.col("id") >= 2], range(1, 4), regression=True)
     assert_rows(errors, [(1, 0, 100.0), (2, 0, 0.0), (3, 0, 0.0)])
 

@@ -35,7 +35,9 @@ def test_filters_reach_the_scan(spark, tiny_data):
 
 def test_integers_narrow_only_to_types_that_strictly_contain_them(spark):
     rows = [(-127, 127, 2**31 - 1, None, 5, "a", 0.0, 1.0), (126, 0, 0, None, None, "A", -0.0, 2.0)]
-    table = inline_table(spark, rows, "a int, b int, c int, empty int, constant int, text string, zero double, d double")
+    table = inline_table(
+        spark, rows, "a int, b int, c int, empty int, constant int, text string, zero double, d double"
+    )
     shrunk = compact(table)
     assert shrunk.dtypes == [("a", "tinyint"), ("b", "smallint"), ("c", "bigint"), ("text", "string"), ("d", "double")]
     assert_rows(shrunk, rows_of(table.select(shrunk.columns)))
@@ -52,7 +54,9 @@ def test_null_keys_match_only_on_request(spark):
 
 
 def test_a_lookup_answers_every_request(spark):
-    requests, table = inline_table(spark, zip([1, 1, 2, None]), "k int"), inline_table(spark, [(1, None)], "k int, v int")
+    requests, table = inline_table(spark, zip([1, 1, 2, None]), "k int"), inline_table(
+        spark, [(1, None)], "k int, v int"
+    )
     assert_rows(joins.key_lookup(requests, table, ["k"]).drop("v"), [(1, True), (1, True), (2, False), (None, False)])
 
 
@@ -75,7 +79,9 @@ def test_first_rows_per_group_for_small_and_large_n(spark, n):
 
 
 def test_a_pivot_finds_its_values_within_the_limit(spark):
-    rows = inline_table(spark, [("r", "x y", 1), ("r", "x y", 3), ("s", "z", 5), (None, "z", 9)], "i string, c string, v int")
+    rows = inline_table(
+        spark, [("r", "x y", 1), ("r", "x y", 3), ("s", "z", 5), (None, "z", 9)], "i string, c string, v int"
+    )
     pivoted = reshape.pivot_table(rows, ["i"], "c", {"mean": F.avg("v")})
     assert pivoted.columns == ["i", "mean_x_y", "mean_z"]
     assert_rows(pivoted, [("r", 2.0, None), ("s", None, 5.0)])
@@ -109,7 +115,10 @@ def test_the_approximate_summary_is_within_its_bounds(spark, small_data):
 def test_compacted_tables_keep_every_value(spark, tiny_data, tmp_path):
     verdicts = profiling_jobs.column_compaction(spark, tiny_data, str(tmp_path))
     stored = load_table(spark, str(tmp_path), "applications")
-    assert_rows(verdicts.where("table_name = 'applications' AND verdict = 'kept'").select("column_name", "new_type"), stored.dtypes)
+    assert_rows(
+        verdicts.where("table_name = 'applications' AND verdict = 'kept'").select("column_name", "new_type"),
+        stored.dtypes,
+    )
     assert_rows(stored, rows_of(load_table(spark, tiny_data, "applications").select(stored.columns)))
 
 
@@ -126,7 +135,9 @@ def test_samples_have_exact_sizes_and_are_uniform(spark, small_data):
 @pytest.mark.parametrize("with_replacement", [False, True])
 def test_a_sample_depends_on_its_seed_and_not_on_the_layout(spark, with_replacement):
     def draw(rows, seed):
-        return sorted(rows_of(sampling.sample_rows(rows, ["id"], size=20, with_replacement=with_replacement, seed=seed)))
+        return sorted(
+            rows_of(sampling.sample_rows(rows, ["id"], size=20, with_replacement=with_replacement, seed=seed))
+        )
 
     rows = spark.range(2000)
     assert draw(rows, 1) == draw(rows.orderBy(F.desc("id")).repartition(3), 1) != draw(rows, 2)
@@ -155,7 +166,9 @@ def test_a_stored_scaler_inverts_its_scaling(spark, tmp_path, method):
 
 def test_the_power_scaler_finds_the_likeliest_exponent(spark):
     random = np.random.default_rng(1)
-    values = np.column_stack([random.lognormal(size=300), random.normal(size=300) ** 3, 50 - random.lognormal(size=300)])
+    values = np.column_stack(
+        [random.lognormal(size=300), random.normal(size=300) ** 3, 50 - random.lognormal(size=300)]
+    )
     table = inline_table(spark, values.round(1).tolist(), "a double, b double, c double")
 
     def likelihood(x, power):
@@ -200,7 +213,14 @@ def test_codes_can_be_decoded(spark):
 
 
 def test_risk_flags_with_a_medium_band(spark):
-    outcomes = {"high": [1, 1, 0], "medium": [1, 0, 0], "low": [1, *[0] * 9], "clean": [0], "unlabelled": [None], None: [1]}
+    outcomes = {
+        "high": [1, 1, 0],
+        "medium": [1, 0, 0],
+        "low": [1, *[0] * 9],
+        "clean": [0],
+        "unlabelled": [None],
+        None: [1],
+    }
     rows = inline_table(spark, [(c, c, y) for c, ys in outcomes.items() for y in ys], "name string, c string, y int")
     flagged = RiskGroups.fit(rows, ["c"], "y", upper_pct=50, lower_pct=10).transform(rows)
     assert flagged.columns == ["name", "y", "c_high_risk", "c_medium_risk", "c_low_risk"]

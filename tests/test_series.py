@@ -45,17 +45,23 @@ LIVELY = {key: METERS[key] for key in range(1, 6)}
 @pytest.fixture(scope="module")
 def meter_data(tmp_path_factory) -> str:
     """The meters as a shuffled table with repeated rows and with null readings in between."""
-    rows = [(key, START + timedelta(hours=t), *point) for key, points in METERS.items() for t, point in enumerate(points)]
+    rows = [
+        (key, START + timedelta(hours=t), *point) for key, points in METERS.items() for t, point in enumerate(points)
+    ]
     nulls = [(key, START + timedelta(minutes=30), None, None, None) for key in (1, 3, 9)]
     table = pd.DataFrame(rows + rows[::7] + nulls, columns=["series_id", "ts", *jobs.VARIABLES])
     folder = tmp_path_factory.mktemp("meters")
-    table.sample(frac=1, random_state=0).to_parquet(folder / "series_readings.parquet", index=False, coerce_timestamps="us")
+    table.sample(frac=1, random_state=0).to_parquet(
+        folder / "series_readings.parquet", index=False, coerce_timestamps="us"
+    )
     return str(folder)
 
 
 def panel_of(spark, values, first_hour=0) -> Panel:
     rows = [("s", START + timedelta(hours=first_hour + t), float(x)) for t, x in enumerate(values)]
-    return Panel.from_readings(inline_table(spark, rows, "meter string, at timestamp_ntz, x double"), "x", series="meter", time="at")
+    return Panel.from_readings(
+        inline_table(spark, rows, "meter string, at timestamp_ntz, x double"), "x", series="meter", time="at"
+    )
 
 
 def test_short_series_are_shuffled_once(spark, meter_data):
@@ -160,7 +166,9 @@ def test_smoothing_grid(spark, meter_data):
     assert grid.groupby("series_id").size().to_dict() == dict.fromkeys((1, 2, 3, 4, 6), 24)
     for key, settings in grid.groupby("series_id"):
         x = METERS[key][:, 0]
-        fits = (by_hand.holt_winters(x, *row, steps=0) for row in settings[["alpha", "beta", "gamma", "phi"]].to_numpy())
+        fits = (
+            by_hand.holt_winters(x, *row, steps=0) for row in settings[["alpha", "beta", "gamma", "phi"]].to_numpy()
+        )
         errors = np.array([np.sqrt(((x - fit) ** 2).mean()) for fit in fits])
         assert settings.rmse.to_numpy() == pytest.approx(errors, abs=1e-9)
         assert (settings.best == (errors <= errors.min() + 1e-6)).all()
@@ -175,7 +183,9 @@ def test_estimation_beats_every_given_weight(spark):
 
 def test_auto_forecast_finds_the_power_and_carries_the_season_on(spark, small_data):
     hours = Panel.hourly(load_table(spark, small_data, "series_readings"), "demand").rows().toPandas().sort_values("t")
-    series = {key: x.to_numpy() for key, x in hours.groupby("series_id").demand if len(x) >= 48 and 0 < x.min() < x.max()}
+    series = {
+        key: x.to_numpy() for key, x in hours.groupby("series_id").demand if len(x) >= 48 and 0 < x.min() < x.max()
+    }
     forecasts = jobs.series_auto_forecast(spark, small_data).toPandas().sort_values("step")
     assert set(forecasts.series_id) == set(series)
     assert np.isfinite(forecasts.forecast).all()
@@ -207,9 +217,13 @@ def test_second_differences_lead_back_to_levels(spark):
 
 
 def test_forecast_errors_skip_zero_divisors_and_take_further_measures(spark):
-    rows = inline_table(spark, [("a", 100.0, 110.0), ("a", 200.0, 180.0), ("zero", 0.0, 0.0)], "k string, x double, f double")
+    rows = inline_table(
+        spark, [("a", 100.0, 110.0), ("a", 200.0, 180.0), ("zero", 0.0, 0.0)], "k string, x double, f double"
+    )
     errors = forecast_errors(rows, ["k"], "x", "f", {"bias": mean_of(lambda actual, forecast: forecast - actual)})
-    assert_rows(errors, [("a", 2, 15.0, 250.0, 250**0.5, 0.1, 10.03, -5.0), ("zero", 1, 0.0, 0.0, 0.0, None, None, 0.0)])
+    assert_rows(
+        errors, [("a", 2, 15.0, 250.0, 250**0.5, 0.1, 10.03, -5.0), ("zero", 1, 0.0, 0.0, 0.0, None, None, 0.0)]
+    )
 
 
 def test_purged_folds(spark, meter_data, any_size, tmp_path):

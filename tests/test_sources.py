@@ -12,7 +12,22 @@ from larkspur.sources.vectors import read_vectors, write_vectors
 from tests.support import assert_rows
 
 # Made up for the test: text that trips up naive writers and readers.
-TEXTS = [None, "", " ", " outer ", 'say "hi"', '"', "a,b;c\td", "end\\", '\\"', "two\nlines", "cr\r\nlf\r", "#1", "é😀", "007"]
+TEXTS = [
+    None,
+    "",
+    " ",
+    " outer ",
+    'say "hi"',
+    '"',
+    "a,b;c\td",
+    "end\\",
+    '\\"',
+    "two\nlines",
+    "cr\r\nlf\r",
+    "#1",
+    "é😀",
+    "007",
+]
 SCHEMA = "text string, id bigint, amount double, at timestamp_ntz"
 ROWS = [(text, i, [0.1 + 0.2, None, 1e-300][i % 3], datetime(2024, 3, 10, 2, 30, 0, i)) for i, text in enumerate(TEXTS)]
 

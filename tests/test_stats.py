@@ -57,8 +57,8 @@ def test_the_joint_density_is_a_sum_of_tilted_gaussians(spark, tiny_data):
 
 def test_eta_squared_of_two_classes(spark):
     rows = inline_table(spark, zip("aaabbb", range(1, 7), [1] * 6), "class string, x int, constant int")
-    effects = eta_squared(rows, ["class"], ["x", "constant"]).select("column_name", "eta_squared", "strength").distinct()
-    assert_rows(effects, [("x", 13.5 / 17.5, "strong"), ("constant", None, None)])
+    effects = eta_squared(rows, ["class"], ["x", "constant"]).select("column_name", "eta_squared", "strength")
+    assert_rows(effects.distinct(), [("x", 13.5 / 17.5, "strong"), ("constant", None, None)])
 
 
 def test_chi_square_corrects_only_the_test_of_a_two_by_two_table(spark):
@@ -78,7 +78,9 @@ def test_the_crosstab_job_counts_empty_cells(spark, small_data):
         cells = cells.sort_values(["category", "target"])
         assert cells.observed.tolist() == observed.ravel().tolist()
         assert np.allclose(cells.expected, expected.ravel())
-        assert np.allclose(cells[["dof", "statistic", "p_value"]], [dof, statistic, chi_square_tail(statistic, dof)], atol=1e-6)
+        assert np.allclose(
+            cells[["dof", "statistic", "p_value"]], [dof, statistic, chi_square_tail(statistic, dof)], atol=1e-6
+        )
 
 
 def test_pairwise_lines_match_numpy(spark, small_data):
@@ -102,7 +104,9 @@ def test_correlations_survive_large_offsets_and_locally_constant_columns(spark):
     rows = [(1e9 + 1, 2.0, 0.1), (1e9 + 2, 4.0, 0.1), (1e9 + 4, 8.0, 0.1), (1e9 + 3, None, 7.0)]
     matrix = correlation.correlation_matrix(inline_table(spark, rows, "a double, b double, c double"), ["a", "b", "c"])
     assert_rows(matrix.where("first_name = 'b'"), [("b", "a", 3, 1.0), ("b", "c", 3, None)])
-    assert_rows(correlation.strong_correlations(matrix, 0.9).select("first_name", "p_value"), [("a", 0.0), ("b", 0.0)], 1e-6)
+    assert_rows(
+        correlation.strong_correlations(matrix, 0.9).select("first_name", "p_value"), [("a", 0.0), ("b", 0.0)], 1e-6
+    )
 
 
 def test_pruning_drops_the_column_that_links_two_others(spark):

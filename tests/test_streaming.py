@@ -83,7 +83,9 @@ def test_a_line_replaces_the_record_only_if_it_is_more_complete(spark, tmp_path)
 
 
 def test_records_are_scored_as_in_batch_or_set_aside(spark, tmp_path):
-    applicants = spark.range(40).selectExpr("id AS sk_id_curr", "nullif(id, 0) AS a", "1 AS b", "int(id > 20) AS target")
+    applicants = spark.range(40).selectExpr(
+        "id AS sk_id_curr", "nullif(id, 0) AS a", "1 AS b", "int(id > 20) AS target"
+    )
     model = ScoringModel.fit(applicants, "sk_id_curr", ["a", "b"], "target", Boosting(trees=2))
     model.save(spark, str(tmp_path / "model"))
     inbox = Inbox(spark, tmp_path, "value string", "text")
@@ -91,7 +93,11 @@ def test_records_are_scored_as_in_batch_or_set_aside(spark, tmp_path):
     inbox.deliver([json.dumps({"sk_id_curr": 0, "a": None, "b": 1})], [json.dumps({"sk_id_curr": 1, "a": 1})])
     catch_up(scores, quarantine)
     # Made up for the test: a record with a word for a number, and a line that is cut off.
-    inbox.deliver([json.dumps({"b": 1, "a": 30, "sk_id_curr": 30})], [json.dumps({"sk_id_curr": 2, "a": "x", "b": 1})], ['{"sk'])
+    inbox.deliver(
+        [json.dumps({"b": 1, "a": 30, "sk_id_curr": 30})], [json.dumps({"sk_id_curr": 2, "a": "x", "b": 1})], ['{"sk']
+    )
     catch_up(scores, quarantine)
-    assert_rows(scores.read(), rows_of(model.score(applicants).where("sk_id_curr IN (0, 30)").select("sk_id_curr", "score")))
+    assert_rows(
+        scores.read(), rows_of(model.score(applicants).where("sk_id_curr IN (0, 30)").select("sk_id_curr", "score"))
+    )
     assert_rows(quarantine.read().drop("record"), [(1, "b", False), (2, None, True), (None, None, True)])

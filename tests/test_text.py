@@ -63,8 +63,8 @@ def test_an_encoder_sees_every_token_and_no_padding_counts(spark):
             return np.where(mask & (ids.shape[1] <= 3), ids, np.nan)[:, :, None]
 
     texts = inline_table(spark, enumerate(["1 2 3 4 5 6 21", "8", None]), "id int, text string").coalesce(1)
-    embedded = texts.select("id", encode("text", NumberEncoder, max_tokens=3, batch_size=3).alias("e")).select("id", "e.*")
-    assert_rows(embedded, [(0, 7, [6.0]), (1, 1, [8.0]), (2, 0, [])])
+    embedded = texts.select("id", encode("text", NumberEncoder, max_tokens=3, batch_size=3).alias("e"))
+    assert_rows(embedded.select("id", "e.*"), [(0, 7, [6.0]), (1, 1, [8.0]), (2, 0, [])])
 
 
 def test_the_written_corpus_holds_the_original_texts(spark, small_data, tmp_path):
@@ -77,7 +77,8 @@ def test_the_written_corpus_holds_the_original_texts(spark, small_data, tmp_path
 
 def test_words_of_one_sentiment_lie_together(spark, large_data):
     words = jobs.tweet_word_vectors(spark, large_data).toPandas().set_index("word")
-    uses = message_lemmas(spark, large_data).join(load_table(spark, large_data, "tweets"), ROW).select("lemma", SENTIMENT).toPandas()
+    tweets = load_table(spark, large_data, "tweets")
+    uses = message_lemmas(spark, large_data).join(tweets, ROW).select("lemma", SENTIMENT).toPandas()
     assert words.occurrences.to_dict() == uses.lemma.value_counts().to_dict()
     assert np.isfinite(np.stack(words.vector)).all()
     assert np.stack(words.vector).any(axis=1).all()
@@ -92,7 +93,9 @@ def test_words_of_one_sentiment_lie_together(spark, large_data):
 
 
 def test_tfidf_clusters_recover_the_sentiment(spark, large_data, tmp_path):
-    maps = dict(list(jobs.tweet_embedding_evaluation(spark, large_data, str(tmp_path)).toPandas().groupby("representation")))
+    maps = dict(
+        list(jobs.tweet_embedding_evaluation(spark, large_data, str(tmp_path)).toPandas().groupby("representation"))
+    )
     assert len({frozenset(points[ROW]) for points in maps.values()}) == 1
     for points in maps.values():
         assert set(points.ari) == {round(by_hand.adjusted_rand(points.cluster, points[SENTIMENT]), 4)}
