@@ -1,89 +1,53 @@
-"""Cutting a vector space into cells of about equal size, so that similar rows meet in one small task."""
+"""Cutting a table of vectors into cells of about equal size, so that similar rows meet in one bounded task."""
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larkspur.functions.hashing import random_share
 from larkspur.functions.quoting import literals
-from larkspur.plans.bounded import collect_bounded
-from larkspur.plans.layout import compute_partitions
+from larkspur.learning.kd_tree import KdTree
+from larkspur.operators.sets import union_tagged
+from larkspur.plans.bounded import collect_bounded, inline_table
+from larkspur.plans.layout import compute_partitions, core_count
 from larkspur.plans.matrices import map_batches, to_numpy
-from larkspur.settings import CATEGORIES
+from larkspur.plans.workspace import materialize
 
 # The cuts are placed from a sample of about this many rows per cell, within an overall budget of values.
 _SAMPLE_PER_CELL = 48
 _SAMPLE_VALUES = 16_000_000
 
 
-@dataclass(frozen=True)
-class CellTree:
-    """A k-d tree for each `space`, a small number that keeps independent searches apart and is its root node.
+def fit_cells(rows: DataFrame, identity: str, cell_rows: Callable[[int], float], n_spaces: int = 1) -> KdTree:
+    """Cut the `vector`s of each `space`. `cell_rows` gives the most rows to aim for in a cell, from those of its space.
 
-    Node i sends a vector to node `lower[i]` if its value on `axis[i]` is at most `threshold[i]`, else to the node
-    after that. An infinite threshold separates present from missing values. The leaves are the cells.
+    Only the cuts come from a sample. Every row is afterwards placed in a cell.
     """
-
-    axis: np.ndarray
-    threshold: np.ndarray
-    lower: np.ndarray
-
-    @classmethod
-    def fit(cls, rows: DataFrame, identity: Column | str, cell_rows: Callable[[int], float], n_spaces: int = 1) -> Self:
-        """Cut the rows' `vector`s. `cell_rows` gives the most rows to aim for in a cell, from the rows of its space.
-
-        Only the cuts come from a sample. Every row is afterwards placed in a cell.
-        """
-        census = rows.groupBy("space").agg(F.count("*"), F.max(F.size("vector")))
-        counts, width = np.ones(n_spaces), 1
-        for space, count, width in collect_bounded(census, CATEGORIES.of(rows), "vector spaces"):
-            counts[space] = count
-        capacities = np.array([cell_rows(count) for count in counts])
-        shares = np.minimum(1.0, _SAMPLE_PER_CELL / capacities) * (counts > capacities)
-        if not shares.any():
-            return cls._grow(np.zeros(0), np.zeros((0, width)), capacities)
-        shares *= min(1.0, _SAMPLE_VALUES / (shares @ counts * width))
-        drawn = rows.withColumn("_draw", random_share(0, identity))
-        sample = drawn.where(f"_draw < array({literals(shares)})[space]").select("space", "vector", "_draw").toArrow()
-        sample = sample.sort_by("_draw")
-        return cls._grow(to_numpy(sample["space"]), to_numpy(sample["vector"]), np.maximum(capacities * shares, 1))
-
-    @classmethod
-    def _grow(cls, spaces: np.ndarray, vectors: np.ndarray, capacities: np.ndarray) -> Self:
-        pending = [(np.flatnonzero(spaces == space), capacity) for space, capacity in enumerate(capacities)]
-        nodes = []
-        for members, capacity in pending:
-            cut = _best_cut(vectors[members]) if len(members) > capacity else None
-            nodes.append((*cut, len(pending)) if cut else (0, 0.0, -1))
-            if cut:
-                below = vectors[members, cut[0]] <= cut[1]
-                pending += [(members[below], capacity), (members[~below], capacity)]
-        return cls(*map(np.array, zip(*nodes)))
-
-    @property
-    def has_cuts(self) -> bool:
-        return bool((self.lower >= 0).any())
-
-    def locate(self, spaces: np.ndarray, vectors: np.ndarray, as_query: bool = False) -> np.ndarray:
-        """The cell of each vector. A query with a missing value goes where that value is present."""
-        nodes = spaces.astype(np.int32)
-        while len(moving := np.flatnonzero(self.lower[nodes] >= 0)):
-            at = nodes[moving]
-            values, thresholds = vectors[moving, self.axis[at]], self.threshold[at]
-            nodes[moving] = self.lower[at] + (values > thresholds if as_query else ~(values <= thresholds))
-        return nodes
-
-    def cell(self, as_query: bool = False) -> Column:
-        """`locate` as a column over `space` and `vector`."""
-        if not self.has_cuts:
-            return F.col("space")
-        return map_batches(lambda *batch: self.locate(*batch, as_query), "space", "vector", returns="int")
+    census = collect_bounded(rows.groupBy("space").agg(F.count("*"), F.max(F.size("vector"))), n_spaces, "spaces")
+    counts, width = np.ones(n_spaces), max((width for _, _, width in census), default=1)
+    for space, count, _ in census:
+        counts[space] = count
+    capacities = np.array([cell_rows(count) for count in counts])
+    shares = np.minimum(1.0, _SAMPLE_PER_CELL / capacities) * (counts > capacities)
+    if not shares.any():
+        return KdTree.grow(np.zeros((0, width)), capacities)
+    shares *= min(1.0, _SAMPLE_VALUES / (shares @ counts * width))
+    drawn = rows.select("space", "vector", random_share(0, identity).alias("draw"))
+    sample = drawn.where(f"draw < array({literals(shares)})[space]").toArrow().sort_by("draw")
+    return KdTree.grow(to_numpy(sample["vector"]), np.maximum(capacities * shares, 1), to_numpy(sample["space"]))
+
+
+def in_cells(rows: DataFrame, tree: KdTree, as_queries: bool = False) -> DataFrame:
+    """Materialized rows with their `cell` added."""
+    if not tree.has_cuts:
+        return rows.withColumn("cell", F.col("space"))
+    cell = map_batches(lambda *batch: tree.locate(*batch, as_queries), "vector", "space", returns="int")
+    return materialize(rows.withColumn("cell", cell))
 
 
 def meet_in_cells(
@@ -91,44 +55,31 @@ def meet_in_cells(
     residents: DataFrame,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
-    visits_per_task: int,
-    residents_per_task: int,
+    rows_per_task: int,
 ) -> DataFrame:
-    """Run `compare(visits, residents)` so that each visit sees every resident of its `cell` exactly once.
+    """Run `compare(visits, residents)` so that each visit is in one call with each resident of its `cell`.
 
     A crowded cell is tiled: its visits are dealt into slices by the hash of `query`, and its residents into shards
-    by the hash of `point`. No call therefore gets much more than the given numbers of rows.
+    by the hash of `point`. No call therefore gets much more than `rows_per_task` rows of either kind.
     """
-
-    def pieces(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-
-    # One row per cell, and the tree's sample bounds the number of cells.
-    tiling = pieces(visits, visits_per_task, "n_slice").join(pieces(residents, residents_per_task, "n_shard"), "cell")
-
-    def tiled(rows: DataFrame, identity: str, own: str, other: str):
-        placed = rows.join(F.broadcast(tiling), "cell").selectExpr(
-            *rows.columns,
-            f"pmod(hash({identity}), n_{own}) AS {own}",
-            f"explode(sequence(0, n_{other} - 1)) AS {other}",
-        )
-        tile = ("cell", "slice", "shard")
+    sides = union_tagged({True: visits.select("cell"), False: residents.select("cell")}, "visiting")
+    counts = sides.groupBy("cell").agg(F.count_if("visiting"), F.count_if(~F.col("visiting")))
+    census = sorted(collect_bounded(counts, _SAMPLE_VALUES // _SAMPLE_PER_CELL, "cells"))
+    slice_rows = min(rows_per_task, math.ceil(sum(n_visits for _, n_visits, _ in census) / core_count(visits)))
+    tiling, n_tiles = [], 0
+    for cell, n_visits, n_residents in census:
+        if n_visits and n_residents:
+            tiling.append((cell, n_tiles, math.ceil(n_visits / slice_rows), math.ceil(n_residents / rows_per_task)))
+            n_tiles += math.prod(tiling[-1][2:])
+    plan = inline_table(visits.sparkSession, tiling, "cell int, first_tile int, n_slice int, n_shard int")
+    partitions = max(1, min(n_tiles, 4 * compute_partitions(visits)))
+
+    def tiled(rows: DataFrame, identity: str, own: str, other: str) -> GroupedData:
+        dealt = (f"pmod(hash({identity}), n_{own}) AS {own}", f"explode(sequence(0, n_{other} - 1)) AS {other}")
+        placed = rows.join(F.broadcast(plan), "cell").selectExpr("*", *dealt)
+        tiles = placed.selectExpr(*rows.columns, "shard", "first_tile + slice * n_shard + shard AS tile")
         # Both sides may stem from one table; `cogroup` needs their columns to be distinct objects.
-        return placed.toDF(*placed.columns).repartition(compute_partitions(rows), *tile).groupBy(*tile)
+        return tiles.toDF(*tiles.columns).repartitionById(partitions, "tile").groupBy("tile")
 
     meetings = tiled(visits, "query", "slice", "shard").cogroup(tiled(residents, "point", "shard", "slice"))
     return meetings.applyInArrow(compare, schema)
-
-
-def _best_cut(vectors: np.ndarray) -> tuple[int, float] | None:
-    """Separate missing values first; then halve the axis of greatest variance. None if all vectors are equal."""
-    n_missing = np.isnan(vectors).sum(axis=0)
-    mixed = np.minimum(n_missing, len(vectors) - n_missing)
-    if mixed.any():
-        return int(mixed.argmax()), np.inf
-    varying = np.ptp(vectors, axis=0) > 0
-    if not varying.any():
-        return None
-    axis = int(np.where(varying, vectors.var(axis=0), -1).argmax())
-    values = vectors[:, axis]
-    return axis, min(np.median(values), values[values < values.max()].max())

@@ -27,11 +27,11 @@ class Groups:
     large: DataFrame | None
 
     @classmethod
-    def split(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Measure the groups, reading only their keys, and split the table accordingly."""
+    def split(cls, rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> Self:
+        """Measure the groups by the aggregate `size`, which combines on the map side, and split the table by it."""
         if not keys:
             raise ValueError("groups need at least one key column")
-        heavy, n_heavy = heavy_keys(rows, keys)
+        heavy, n_heavy = heavy_keys(rows, keys, size)
         if not n_heavy:
             return cls(tuple(keys), rows, None)
         if n_heavy > HEAVY_KEYS.of(rows):

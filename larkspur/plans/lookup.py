@@ -26,12 +26,12 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """The keys of the groups above `GROUP_ROWS`, ready to broadcast, and their number.
+def heavy_keys(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> tuple[DataFrame, int]:
+    """The keys of the groups whose `size` is above `GROUP_ROWS`, ready to broadcast, and their number.
 
     Only the largest `HEAVY_KEYS` + 1 are listed, so a number above `HEAVY_KEYS` means that there may be more.
     """
-    sizes = rows.groupBy(*map(quote, keys)).agg(F.count("*").alias("_rows"))
+    sizes = rows.groupBy(*map(quote, keys)).agg(F.expr(size).alias("_rows"))
     heavy = sizes.where(F.col("_rows") > GROUP_ROWS.of(rows)).orderBy(F.desc("_rows"))
     listed = heavy.limit(HEAVY_KEYS.of(rows) + 1).drop("_rows")
     found = listed.toArrow()

@@ -14,8 +14,9 @@ from larkspur.functions.temporal import MICROS_PER_HOUR, clock_hour, to_micros
 from larkspur.operators.aggregation import aggregate
 from larkspur.operators.filters import drop_nulls
 from larkspur.operators.rowwise import derive
+from larkspur.operators.sets import union_all
 from larkspur.plans.groups import Groups, Step
-from larkspur.plans.layout import compute_partitions
+from larkspur.plans.layout import compute_partitions, repeat_rows
 from larkspur.plans.matrices import ragged_to_arrow, ragged_to_numpy
 from larkspur.plans.ordering import Order
 from larkspur.plans.workspace import materialize
@@ -24,8 +25,7 @@ from larkspur.settings import GROUP_ROWS
 SERIES = "series_id"
 TIME = "ts"
 
-# An hourly series is as long as its time span, however many readings went into it. This is 114 years.
-MOST_HOURS = 1_000_000
+_HOURS_SPANNED = f"bigint(max({TIME}) - min({TIME})) div 3600 + 1"
 
 
 class Stretch(NamedTuple):
@@ -55,16 +55,43 @@ class Panel:
     @classmethod
     def from_readings(cls, readings: DataFrame, *variables: str, series: str = SERIES, time: str = TIME) -> Self:
         """The readings that have all the variables, in time order. Copies count once and gaps are ignored."""
-        distinct = _split(readings, series, time, variables).map(lambda rows: rows.dropDuplicates([SERIES, TIME]))
-        numbered = distinct.with_running_totals([TIME], {"t": F.lit(1)})
-        renamed = numbered.map(lambda rows: rows.withColumnRenamed("t_total", "n"))
-        return cls(renamed.map(lambda rows: rows, materialize), variables)
+        return cls._numbered(_distinct_readings(readings, series, time, variables, "count(*)"), variables)
 
     @classmethod
     def hourly(cls, readings: DataFrame, variable: str, series: str = SERIES, time: str = TIME) -> Self:
         """The mean of each clock hour, from a series' first to its last. An empty hour repeats the one before."""
-        hours = _split(readings, series, time, [variable]).map(lambda rows: _hourly_means(rows, variable))
-        return cls(Groups((SERIES,), hours.rows(), None), (variable,))
+        distinct = _distinct_readings(readings, series, time, [variable], f"greatest(count(*), {_HOURS_SPANNED})")
+        mean = F.avg(named(variable)).alias(variable)
+        means = distinct.map(lambda rows: rows.groupBy(SERIES, clock_hour(TIME).alias(TIME)).agg(mean))
+        short, long = [means.small], None
+        if means.large is not None:
+            # A series of very many readings may well span few hours.
+            by_span = Groups.split(materialize(means.large), [SERIES], _HOURS_SPANNED)
+            short.append(by_span.map(lambda rows: rows.repartition(compute_partitions(rows), SERIES)).small)
+            if by_span.large is not None:
+                long = cls._numbered(replace(by_span, small=None), (variable,))._with_every_hour().rows()
+        parts = [
+            cls(Groups((SERIES,), rows, None), (variable,))._with_every_hour() for rows in short if rows is not None
+        ]
+        return cls(Groups((SERIES,), union_all(part.rows() for part in parts) if parts else None, long), (variable,))
+
+    @classmethod
+    def _numbered(cls, points: Groups, variables: tuple[str, ...]) -> Self:
+        numbered = points.with_running_totals([TIME], {"t": F.lit(1)})
+        renamed = numbered.map(lambda rows: rows.withColumnRenamed("t_total", "n"))
+        return cls(renamed.map(lambda rows: rows, materialize), variables)
+
+    def _with_every_hour(self) -> Self:
+        hours = self.map(lambda rows: rows.withColumn("_hour", F.floor(to_micros(TIME) / MICROS_PER_HOUR)))
+        spans = hours.with_frames(0, 1, lambda window: {"_next": F.lead("_hour").over(window)})
+        spans = spans.with_totals({"_first": "min(_hour)", "_last": "max(_hour)"})
+        repeated = spans.derive({"_held": "coalesce(_next - _hour, 1)"}).groups.map(
+            lambda rows: rows.withColumn("copy", F.expr("explode(sequence(1L, _held))")),
+            lambda rows: repeat_rows(rows, "_held"),
+        )
+        time, place = f"timestampadd(HOUR, copy - 1, {TIME}) AS {TIME}", "_hour - _first + copy AS t"
+        points = repeated.map(lambda rows: rows.selectExpr(SERIES, time, self.value, place, "_last - _first + 1 AS n"))
+        return replace(self, groups=points.map(lambda rows: rows, materialize))
 
     @property
     def value(self) -> str:
@@ -189,39 +216,17 @@ class Panel:
         return numbered.selectExpr(*keys, *columns)
 
 
-def _split(readings: DataFrame, series: str, time: str, variables: Sequence[str]) -> Groups:
+def _distinct_readings(readings: DataFrame, series: str, time: str, variables: Sequence[str], size: str) -> Groups:
     values = (named(name).cast("double").alias(name) for name in variables)
     present = drop_nulls(readings, [series, time, *variables]).select(
         named(series).alias(SERIES), named(time).cast("timestamp_ntz").alias(TIME), *values
     )
-    groups = Groups.split(present, [SERIES])
-    return groups.map(lambda rows: rows.repartition(compute_partitions(rows), SERIES), lambda rows: rows)
+    groups = Groups.split(present, [SERIES], size)
+    placed = groups.map(lambda rows: rows.repartition(compute_partitions(rows), SERIES), lambda rows: rows)
+    return placed.map(lambda rows: rows.dropDuplicates([SERIES, TIME]))
 
 
 def _in_stretches(rows: DataFrame, length: int, before: int | str, after: int) -> DataFrame:
     """Each point once for its own `stretch` and once for every other one that looks at it."""
     first, last = f"greatest(t - 1 - {after}, 0) div {length}", f"least(t - 1 + {before}, n - 1) div {length}"
     return rows.withColumn("stretch", F.expr(f"explode(sequence({first}, {last}))"))
-
-
-def _hourly_means(readings: DataFrame, variable: str) -> DataFrame:
-    distinct = readings.dropDuplicates([SERIES, TIME])
-    means = distinct.groupBy(SERIES, clock_hour(TIME).alias(TIME)).agg(F.avg(named(variable)).alias(variable))
-    ordered = Window.partitionBy(SERIES).orderBy(TIME)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spans = means.withColumn("_hour", F.floor(to_micros(TIME) / MICROS_PER_HOUR)).withColumns(
-        {
-            "_next": F.lead("_hour").over(ordered),
-            "_first": F.min("_hour").over(whole),
-            "n": F.max("_hour").over(whole) - F.min("_hour").over(whole) + 1,
-        }
-    )
-    too_long = f"raise_error(concat('series ', string({SERIES}), ' spans more than {MOST_HOURS} hours'))"
-    held_for = f"IF(n > {MOST_HOURS}, {too_long}, coalesce(_next - _hour - 1, 0))"
-    return spans.withColumn("_later", F.expr(f"explode(sequence(0L, {held_for}))")).selectExpr(
-        SERIES,
-        f"timestampadd(HOUR, _later, {TIME}) AS {TIME}",
-        quote(variable),
-        "_hour + _later - _first + 1 AS t",
-        "n",
-    )

@@ -16,7 +16,7 @@ MULTIPLICATIVE = "multiplicative"
 # The range in which alpha, beta, gamma and phi are estimated, and where the search starts.
 _LEAST_WEIGHTS = (0.0, 0.0, 0.0, 0.8)
 _MOST_WEIGHTS = (1.0, 1.0, 1.0, 0.995)
-_FIRST_WEIGHTS = (0.3, 0.05, 0.05, 0.95)
+FIRST_GUESS = (0.3, 0.05, 0.05, 0.95)
 
 _LINE_POINTS = 10
 _SEARCH_STEPS = 40
@@ -103,10 +103,11 @@ class Form:
                 states[1] *= mean
         return estimates, states
 
-    def estimate(self, values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weights and starting state of least squared one-step error in every lane (Levenberg-Marquardt)."""
-        starts = np.column_stack([self.starting_state(lane[:n]) for lane, n in zip(values.T, lengths)])
-        best = np.vstack([np.tile(np.array(_FIRST_WEIGHTS)[:, None], len(lengths)), starts]).T
+    def estimate(
+        self, values: np.ndarray, lengths: np.ndarray, weights: np.ndarray, states: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Improve every lane's weights and starting state to the least squared error (Levenberg-Marquardt)."""
+        best = np.vstack([weights, states]).T
         size = best.shape[1]
         least = np.concatenate([_LEAST_WEIGHTS, np.full(size - 4, -np.inf)])
         most = np.concatenate([_MOST_WEIGHTS, np.full(size - 4, np.inf)])

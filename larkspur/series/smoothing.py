@@ -1,8 +1,9 @@
 """Exponential smoothing with level, trend and season, for given or estimated weights."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from larkspur.plans.matrices import ragged_to_arrow, ragged_to_numpy
 from larkspur.plans.workspace import materialize
 from larkspur.series.box_cox import BOX_COX_COLUMNS, box_cox_transform, undo_box_cox
 from larkspur.series.panel import SERIES, TIME, Panel
-from larkspur.series.recurrence import MULTIPLICATIVE, Form, side_by_side
+from larkspur.series.recurrence import FIRST_GUESS, MULTIPLICATIVE, Form, side_by_side
 from larkspur.settings import GROUP_ROWS
 
 WEIGHTS = ("alpha", "beta", "gamma", "phi")
@@ -26,14 +27,16 @@ WEIGHTS = ("alpha", "beta", "gamma", "phi")
 # Errors closer than this count as equal when models are ranked.
 EQUAL_ERROR = 1e-6
 
-_RUN_FIELDS = ("estimates", "state", "weights", "squared_error")
+_RUN_FIELDS = ("estimates", "start", "state", "weights", "squared_error")
+_NOTHING = "CAST(NULL AS array<double>)"
 
 
 @dataclass(frozen=True)
 class Smoothing:
     """A model. `alpha`, `beta` and `gamma` weigh the news on level, trend and season; `phi` damps the trend.
 
-    Without `alpha`, all four and the starting values are estimated per series.
+    Without `alpha`, all four and the starting values are estimated per series. For a series too long for one task,
+    the weights are the mean of those estimated on its stretches.
     """
 
     form: Form = Form()
@@ -119,16 +122,12 @@ def _run_models(panel: Panel, models: Sequence[Smoothing], carry: Sequence[str],
     def first_pass(stretches: DataFrame) -> DataFrame:
         shortest = f"posexplode(array({literals(model.form.shortest for model in models)})) AS (model, _shortest)"
         per_model = stretches.selectExpr("*", shortest).where("n >= _shortest").drop("_shortest")
-        return per_model.withColumn("handed", F.expr("CAST(NULL AS array<double>)")).withColumn("run", run)
-
-    def relayed(stretches: DataFrame) -> DataFrame:
-        if any(model.alpha is None for model in models):
-            raise ValueError("weights cannot be estimated on series this long; resample them, as Panel.hourly does")
-        return _relay(first_pass(stretches), run)
+        return per_model.selectExpr("*", f"{_NOTHING} AS handed", f"{_NOTHING} AS agreed").withColumn("run", run)
 
     # Shorter stretches give a task more lanes to step at once.
     length = max(GROUP_ROWS.of(panel.rows()) // 8, *(4 * model.form.starting_points for model in models))
-    return panel.packed(carry=carry, length=length).map(first_pass, relayed).rows().where("size(run.state) > 0")
+    runs = panel.packed(carry=carry, length=length).map(first_pass, lambda long: _relay(first_pass(long), run))
+    return runs.rows().where("size(run.state) > 0")
 
 
 def _relay(runs: DataFrame, run: Column) -> DataFrame:
@@ -137,53 +136,85 @@ def _relay(runs: DataFrame, run: Column) -> DataFrame:
     Pass k makes at least the first k stretches exact, so the end result is that of one run from start to finish.
     Smoothing forgets its start within a stretch or so, which makes it three passes in practice.
     """
-    keys = [SERIES, "model", "stretch"]
+    fits, keys = [SERIES, "model"], [SERIES, "model", "stretch"]
     runs = materialize(runs)
-    runs = attach(runs, runs.where("size(run.state) = 0").select(SERIES, "model").distinct(), keys[:2], "anti")
+    means = (
+        f"IF(min({w}) = max({w}), min({w}), sum({w} * size(points)) / sum(size(points)))"
+        for w in (f"get(run.weights, {i})" for i in range(len(WEIGHTS)))
+    )
+    shared = aggregate(runs, fits, {"agreed": f"array({', '.join(means)})", "usable": "min(size(run.state)) > 0"})
+    runs = attach(runs.drop("agreed"), shared.where("usable").drop("usable"), fits, "inner")
     tolerance = f"{literal(1e-12)} * array_max(transform(ended, x -> abs(x)))"
-    agree = f"forall(zip_with(handed, ended, (a, b) -> a <=> b OR abs(a - b) <= {tolerance}), close -> close)"
+    settled = f"forall(zip_with(handed, ended, (a, b) -> a <=> b OR abs(a - b) <= {tolerance}), close -> close)"
+
+    def ends(runs: DataFrame) -> DataFrame:
+        return runs.selectExpr(*fits, "stretch + 1 AS stretch", "run.state AS ended")
+
     while True:
-        ends = runs.selectExpr(SERIES, "model", "stretch + 1 AS stretch", "run.state AS ended")
-        if runs.select(*keys, "handed").join(ends, keys).where(f"NOT coalesce({agree}, false)").isEmpty():
+        restarted = runs.repartition(compute_partitions(runs), *keys).join(ends(runs), keys, "left")
+        restarted = restarted.withColumn("handed", F.coalesce("ended", "run.start")).drop("ended", "run")
+        runs = materialize(restarted.withColumn("run", run))
+        if runs.select(*keys, "handed").join(ends(runs), keys).where(f"NOT coalesce({settled}, false)").isEmpty():
             return runs
-        restarted = runs.drop("handed", "run").repartition(compute_partitions(runs), *keys).join(ends, keys, "left")
-        runs = materialize(restarted.withColumnRenamed("ended", "handed").withColumn("run", run))
 
 
 def _runner(models: Sequence[Smoothing], keep_estimates: bool) -> Column:
-    """A column that runs each row's model over its points. A row that the model cannot take gets empty arrays."""
-
-    def start_of(form: Form, values: np.ndarray, handed: np.ndarray, first: bool) -> np.ndarray | None:
-        state = handed if len(handed) else form.starting_state(values) if first else form.flat_state(values[0])
-        bad_start = first and form.trend == MULTIPLICATIVE and not (state[:2] > 0).all()
-        return None if bad_start or form.needs_positive and values.min() <= 0 else state
-
-    def run_model(model: Smoothing, series: list[np.ndarray], starts: list[np.ndarray]):
-        budget = 2_000_000 // (1 if model.alpha is not None else model.form.period + 10)
-        for chosen, values, lengths in side_by_side(series, budget):
-            if model.alpha is None:
-                weights, states = model.form.estimate(values, lengths)
-            else:
-                weights = np.tile([[getattr(model, name)] for name in WEIGHTS], len(chosen)).astype(float)
-                states = np.column_stack([starts[index] for index in chosen])
-            estimates, states = model.form.run(values, lengths, weights, states)
-            squared_errors = ((values - estimates) ** 2).sum(axis=0, keepdims=True)
-            for lane, index in enumerate(chosen):
-                kept = estimates[: lengths[lane] * keep_estimates, lane].copy()
-                yield index, (kept, states[:, lane], weights[:, lane], squared_errors[:, lane])
+    """A column that runs each row's model over its points, from the `handed` state and `agreed` weights if any.
+
+    A row that the model cannot take gets empty arrays.
+    """
 
     @F.arrow_udf(", ".join(f"{name} array<double>" for name in _RUN_FIELDS))
-    def run(points: pa.Array, numbers: pa.Array, stretches: pa.Array, handed: pa.Array) -> pa.Array:
-        series, handed, firsts = ragged_to_numpy(points), ragged_to_numpy(handed), stretches.to_numpy() == 0
+    def run(points: pa.Array, handed: pa.Array, agreed: pa.Array, numbers: pa.Array, stretches: pa.Array) -> pa.Array:
+        series, handed, agreed = map(ragged_to_numpy, (points, handed, agreed))
+        numbers, stretches = numbers.to_numpy(), stretches.to_numpy()
         results = [[np.zeros(0)] * len(_RUN_FIELDS)] * len(series)
         with np.errstate(all="ignore"):
+            if relaying := len(handed[0]) > 0:
+                lanes = list(map(_Lane, series, handed, agreed))
+            else:
+                lanes = [_first_lane(models[number], *row) for number, *row in zip(numbers, series, stretches == 0)]
             for number, model in enumerate(models):
-                rows = np.flatnonzero(numbers.to_numpy() == number)
-                starts = {row: start_of(model.form, series[row], handed[row], firsts[row]) for row in rows}
-                rows = [row for row in rows if starts[row] is not None]
-                for index, result in run_model(model, [series[row] for row in rows], [starts[row] for row in rows]):
+                rows = [row for row in np.flatnonzero(numbers == number) if lanes[row] is not None]
+                estimating = model.alpha is None and not relaying
+                for index, result in _run_lanes(model.form, [lanes[row] for row in rows], estimating, keep_estimates):
                     results[rows[index]] = result
         return pa.StructArray.from_arrays([ragged_to_arrow(field) for field in zip(*results)], names=_RUN_FIELDS)
 
     # The result is deterministic. The mark only stops the optimizer from repeating the call in a later filter.
-    return run.asNondeterministic()("points", "model", "stretch", "handed")
+    return run.asNondeterministic()("points", "handed", "agreed", "model", "stretch")
+
+
+class _Lane(NamedTuple):
+    values: np.ndarray
+    start: np.ndarray
+    weights: np.ndarray
+
+
+def _first_lane(model: Smoothing, values: np.ndarray, opens_series: bool) -> _Lane | None:
+    """How a stretch is first run, or None if the model cannot take it. A later stretch only needs a rough start."""
+    form = model.form
+    if form.needs_positive and values.min() <= 0:
+        return None
+    start = form.starting_state(values) if len(values) >= form.shortest else form.flat_state(values[0])
+    if form.trend == MULTIPLICATIVE and not (start[:2] > 0).all():
+        if opens_series:
+            return None
+        start = form.flat_state(values[0])
+    given = [getattr(model, name) for name in WEIGHTS]
+    return _Lane(values, start, np.array(FIRST_GUESS if model.alpha is None else given, float))
+
+
+def _run_lanes(form: Form, lanes: Sequence[_Lane], estimating: bool, keep_estimates: bool) -> Iterator[tuple]:
+    """Each lane's index with its `_RUN_FIELDS`."""
+    budget = 2_000_000 // (form.period + 10 if estimating else 1)
+    for chosen, values, lengths in side_by_side([lane.values for lane in lanes], budget):
+        weights = np.column_stack([lanes[index].weights for index in chosen])
+        starts = np.column_stack([lanes[index].start for index in chosen])
+        if estimating:
+            weights, starts = form.estimate(values, lengths, weights, starts)
+        estimates, ends = form.run(values, lengths, weights, starts)
+        squared_errors = ((values - estimates) ** 2).sum(axis=0, keepdims=True)
+        for lane, index in enumerate(chosen):
+            kept = estimates[: lengths[lane] * keep_estimates, lane].copy()
+            yield index, (kept, starts[:, lane], ends[:, lane], weights[:, lane], squared_errors[:, lane])

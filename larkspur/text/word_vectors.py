@@ -7,16 +7,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.functions.quoting import quote
+from larkspur.functions.quoting import literal, quote
 from larkspur.operators.aggregation import aggregate
 from larkspur.plans.bounded import single_row
 from larkspur.plans.layout import core_count
 from larkspur.plans.lookup import attach
 from larkspur.plans.workspace import materialize
 
-# MLlib keeps the whole model in every task. This many values are one gigabyte per layer.
-MOST_MODEL_VALUES = 250_000_000
-
 _FEWEST_WORDS_PER_TASK = 20_000
 
 
@@ -26,36 +23,59 @@ def train_word_vectors(
     size: int = 300,
     window: int = 5,
     passes: int = 2,
-    min_count: int = 1,
+    most_trained: int = 100_000,
     seed: int = 0,
 ) -> DataFrame:
     """Skip-gram vectors from `lemma_rows`, each document being one sentence: `lemma`, `occurrences` and `vector`.
 
-    The corpus may be of any size, but vocabulary times `size` must stay within `MOST_MODEL_VALUES`.
+    MLlib keeps its whole model in every task, so it learns only the `most_trained` commonest lemmas. Every rarer
+    one gets the mean of the learned vectors around its occurrences (Khodak et al., 2018), by joins.
     """
-    in_order = {"words": "sort_array(collect_list(struct(position, lemma))).lemma"}
-    sentences = aggregate(lemmas.where("lemma IS NOT NULL"), [id_column], in_order)
-    sentences = materialize(sentences.sortWithinPartitions(quote(id_column)).select("words"))
-    counts = aggregate(sentences.selectExpr("explode(words) AS lemma"), ["lemma"], {"occurrences": "count(*)"})
-    counts = materialize(counts.where(f"occurrences >= {min_count}"))
-    n_distinct, n_words = single_row(counts, ["count(*)", "sum(occurrences)"])
+    words = materialize(lemmas.where("lemma IS NOT NULL").select(quote(id_column), "n_lemmas", "position", "lemma"))
+    counts = materialize(aggregate(words, ["lemma"], {"occurrences": "count(*)", "longest": "max(n_lemmas)"}))
+    n_distinct, n_words, longest = single_row(counts, ["count(*)", "sum(occurrences)", "max(longest)"])
+    counts = counts.drop("longest")
     if not n_distinct:
         return counts.withColumn("vector", F.expr("CAST(NULL AS array<double>)"))
-    if n_distinct * size > MOST_MODEL_VALUES:
-        raise ValueError(f"{n_distinct} words of {size} values do not fit one model; raise min_count or lower size")
 
+    trained_words = words
+    if n_distinct > most_trained:
+        commonest = counts.orderBy(F.desc("occurrences"), "lemma").limit(most_trained).select("lemma")
+        trained_words = attach(words, commonest, ["lemma"], "semi")
+    sentences = aggregate(
+        trained_words, [id_column], {"words": "sort_array(collect_list(struct(position, lemma))).lemma"}
+    )
     trainer = Word2Vec(
         inputCol="words",
         vectorSize=size,
         windowSize=window,
-        minCount=min_count,
+        minCount=1,
         maxIter=passes,
-        maxSentenceLength=single_row(sentences, ["max(size(words))"])[0],
+        maxSentenceLength=longest,
         numPartitions=min(core_count(lemmas), math.ceil(n_words / _FEWEST_WORDS_PER_TASK)),
         seed=seed,
     )
-    vectors = trainer.fit(sentences).getVectors().toDF("lemma", "vector")
-    return counts.join(vectors.withColumn("vector", vector_to_array(F.col("vector"))), "lemma")
+    learned = trainer.fit(sentences.sortWithinPartitions(quote(id_column))).getVectors()
+    vectors = learned.select(F.col("word").alias("lemma"), vector_to_array(F.col("vector")).alias("vector"))
+    if n_distinct > most_trained:
+        vectors = materialize(vectors)
+        vectors = vectors.unionByName(_from_contexts(words, id_column, vectors, size, window))
+    return counts.join(vectors, "lemma")
+
+
+def _from_contexts(words: DataFrame, id_column: str, vectors: DataFrame, size: int, window: int) -> DataFrame:
+    """Vectors for the lemmas that have none. The mean of all vectors counts as one more neighbour, so none is 0."""
+    rare = attach(words, vectors.select("lemma"), ["lemma"], "anti")
+    around = f"explode(sequence(position - {window}, position + {window})) AS position"
+    contexts = rare.selectExpr("lemma AS rare", quote(id_column), around).join(words, [id_column, "position"])
+    pairs = aggregate(contexts, ["rare", "lemma"], {"times": "count(*)"})
+    overall = single_row(vectors, [f"avg(vector[{i}])" for i in range(size)])
+    means = (
+        f"(sum(times * nvl(vector[{i}], 0)) + {literal(mean)}) / (sum(nvl2(vector, times, 0)) + 1)"
+        for i, mean in enumerate(overall)
+    )
+    induced = aggregate(attach(pairs, vectors, ["lemma"]), ["rare"], {"vector": f"array({', '.join(means)})"})
+    return induced.withColumnRenamed("rare", "lemma")
 
 
 def pooled_embedding(lemmas: DataFrame, id_column: str, vectors: DataFrame, size: int) -> DataFrame:

@@ -40,7 +40,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def stated_jobs(jobs: ModuleType, statements: ModuleType) -> list:
     """Test parameters (job, SQL) for every job that has a statement of the same name."""
-    names = [name for name in vars(statements) if name.isupper() and hasattr(jobs, name.lower())]
+    names = [name for name in vars(statements) if name[0].isupper() and hasattr(jobs, name.lower())]
     return [pytest.param(getattr(jobs, name.lower()), getattr(statements, name), id=name.lower()) for name in names]
 
 

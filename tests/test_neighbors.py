@@ -8,7 +8,7 @@ from larkspur.learning.neighbors import Euclidean, nearest_neighbors
 from larkspur.plans.bounded import inline_table
 from tests.support import assert_rows
 
-TINY_CELLS = Euclidean(cell_rows=16, queries_per_task=16)
+TINY_CELLS = Euclidean(cell_rows=40, leaf_rows=6)
 
 
 def vectors(spark, matrix, name):

@@ -143,7 +143,7 @@ def test_johansen(spark, meter_data, any_size):
     assert_rows(jobs.series_johansen(spark, meter_data), expected)
 
 
-def test_holt_winters(spark, meter_data):
+def test_holt_winters(spark, meter_data, any_size):
     expected = []
     for key, points in METERS.items():
         x = points[:, 0]
@@ -181,6 +181,26 @@ def test_estimation_beats_every_given_weight(spark):
     assert ((fits.actual - fits.estimate) ** 2).groupby(fits.model).sum().idxmin() == "estimated"
 
 
+def test_weights_estimated_on_stretches_fit_a_long_series_about_as_well(spark, request):
+    def error():
+        fits = smooth(panel_of(spark, METERS[1][:, 0]), {"m": Smoothing(jobs.DAILY_SEASON)}, box_cox=True).toPandas()
+        assert len(fits) == 1300
+        assert fits.alpha.nunique() == 1
+        return (fits.actual - fits.estimate).std()
+
+    whole = error()
+    request.getfixturevalue("cluster_plans")
+    assert whole <= error() < 1.3 * whole
+
+
+def test_empty_hours_repeat_the_mean_before_them(spark, any_size):
+    readings = [(1, START + timedelta(minutes=m), x) for m, x in [(1, 1.0), (59, 3.0), (59, 3.0), (6000, 7.0)]]
+    hours = Panel.hourly(inline_table(spark, readings, "series_id int, ts timestamp_ntz, x double"), "x")
+    assert_rows(
+        hours.rows(), [(1, START + timedelta(hours=t), 2.0 if t < 100 else 7.0, t + 1, 101) for t in range(101)]
+    )
+
+
 def test_auto_forecast_finds_the_power_and_carries_the_season_on(spark, small_data):
     hours = Panel.hourly(load_table(spark, small_data, "series_readings"), "demand").rows().toPandas().sort_values("t")
     series = {

@@ -38,8 +38,9 @@ STATED = [
 # Jobs that take another plan when a group or a lookup table is huge.
 SIZE_DEPENDENT = """
     installment_features card_features nutrient_box_summary series_running_stats series_moving_average_bands
-    series_delay_embedding series_holt series_forecast_backtest tweet_tfidf tweet_clean_text payment_lorenz_curve
-    score_quality_summary category_encode duplicates_by_key left_join group_transform active_history""".split()
+    series_delay_embedding series_seasonal_decompose series_holt series_forecast_backtest tweet_tfidf tweet_clean_text
+    payment_lorenz_curve score_quality_summary category_encode duplicates_by_key left_join
+    group_transform active_history""".split()
 
 
 @pytest.mark.parametrize(("job", "sql"), STATED)

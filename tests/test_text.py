@@ -7,6 +7,7 @@ from larkspur.sources.tables import load_table, read_table
 from larkspur.text import bag_of_words, cleaning, jobs
 from larkspur.text.encoders import encode
 from larkspur.text.messages import ROW, SENTIMENT, embed_with_word_vectors, message_lemmas
+from larkspur.text.word_vectors import train_word_vectors
 from tests import by_hand
 from tests.support import assert_rows, rows_of
 
@@ -53,6 +54,14 @@ def test_unknown_words_count_as_zero_vectors(spark, lemmas):
     assert_rows(embed_with_word_vectors(lemmas, vectors, 2), [(*row, 1 / 6) for row in expected])
 
 
+def test_lemmas_beyond_the_model_get_vectors_from_their_contexts(lemmas):
+    words = train_word_vectors(lemmas, ROW, size=3, window=1, most_trained=2)
+    vectors = {row.lemma: np.array(row.vector) for row in words.collect()}
+    overall = (vectors["bag"] + vectors["mice"]) / 2
+    assert len(vectors) == 6
+    assert np.allclose([vectors["lost"], vectors["late"]], [(vectors["bag"] + overall) / 2, overall])
+
+
 def test_an_encoder_sees_every_token_and_no_padding_counts(spark):
     class NumberEncoder:
         def windows(self, texts, max_tokens):
