@@ -1,4 +1,4 @@
-"""Jobs that fit models to the products whose nutrients are complete and plausible."""
+"""Jobs that fit models to the products whose nutrients are plausible and, unless a job fills them in, complete."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -23,9 +23,11 @@ from larkspur.learning.cluster_scores import Clusterings, adjusted_rand
 from larkspur.learning.embedding import neighbor_embedding
 from larkspur.learning.features import training_table, with_prediction
 from larkspur.learning.metrics import REGRESSION_METRICS, squared_log_error
+from larkspur.learning.reduction import KERNEL_GAMMA, reduce_dimensions
 from larkspur.learning.regression import MeanRegressor, Ridge, leaderboard
 from larkspur.learning.tuning import one_vs_rest, random_search
 from larkspur.operators.aggregation import group_aggregate
+from larkspur.operators.filters import range_filter
 from larkspur.operators.scaling import SCALERS, fit_standard
 from larkspur.plans.bounded import inline_table
 from larkspur.plans.quantiles import melt
@@ -92,6 +94,12 @@ def nutrient_pca(spark: SparkSession, data_dir: str, output: str | None = None)
     return report.withColumnRenamed("column_name", "nutrient")
 
 
+def nutrient_imputed_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give five principal component scores also to products with gaps, by filling those from similar products."""
+    products = range_filter(load_products(spark, data_dir), NUTRIENTS, 0, 100, keep_nulls=True)
+    return reduce_dimensions(products, ROW, NUTRIENTS, N_COMPONENTS)
+
+
 def nutrient_factor_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Explain the nutrients' correlations by five latent factors; store each product's factors as `scores`."""
     vectors = _scaled_vectors(spark, data_dir)
@@ -122,7 +130,7 @@ def nutrient_nmf(spark: SparkSession, data_dir: str, output: str | None = None)
 def nutrient_kernel_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every product on five non-linear components, which pick out tight families of products."""
     vectors = _scaled_vectors(spark, data_dir)
-    components = decomposition.fit_kernel_pca(vectors, ROW, "vector", N_COMPONENTS, gamma=10.0)
+    components = decomposition.fit_kernel_pca(vectors, ROW, "vector", N_COMPONENTS, KERNEL_GAMMA)
     return vectors.select(ROW, components.scores("vector").alias("scores"))
 
 

@@ -36,7 +36,7 @@ class MeanRollup:
         for source in PARENTS:
             formulas = _formulas(tables[source], levels[source])
             names[source] = list(formulas)
-            features = {f"{source}.{name}": f"{source}[{i}]" for i, name in enumerate(formulas)}
+            features = {f"{source}.{name}": f"get({source}, {i})" for i, name in enumerate(formulas)}
             blocks.append(FeatureBlock(_per_applicant(tables, source, formulas), features))
         return cls(join_blocks(levels["applications"].to_ordinals(applications), blocks), names)
 
@@ -54,10 +54,13 @@ class MeanRollup:
     def long_form(self) -> DataFrame:
         """One row per applicant, `source` history and `feature`. Null means and zero shares give no row."""
         cells = [(source, name) for source, names in self.history_features.items() for name in names]
-        values = ", ".join(self.block.features[f"{source}.{name}"] for source, name in cells)
+        values = ", ".join(
+            f"nvl({source}, array_repeat(double(NULL), {len(names)}))"
+            for source, names in self.history_features.items()
+        )
         is_share = f"array({literals('=' in name for _, name in cells)})[position]"
         return (
-            self.block.rows.selectExpr(APPLICANT, f"posexplode(array({values})) AS (position, feature_value)")
+            self.block.rows.selectExpr(APPLICANT, f"posexplode(concat({values})) AS (position, feature_value)")
             .where(f"feature_value IS NOT NULL AND NOT (feature_value = 0 AND {is_share})")
             .selectExpr(
                 APPLICANT,

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from larkspur.functions.hashing import random_share
 from larkspur.functions.quoting import literals
 from larkspur.learning.kd_tree import KdTree
+from larkspur.operators.ranking import first_per_group
 from larkspur.operators.sets import union_tagged
 from larkspur.plans.bounded import collect_bounded, inline_table
 from larkspur.plans.layout import compute_partitions, core_count
@@ -23,6 +24,13 @@ _SAMPLE_PER_CELL = 48
 _SAMPLE_VALUES = 16_000_000
 
 
+def first_copies(points: DataFrame, count: int) -> DataFrame:
+    """Of equal vectors in a space, the first `count` by `point`. No cut can divide them, however many there are."""
+    # Sorting by the hash first spares comparing the vectors themselves.
+    hashed = points.withColumn("_hash", F.xxhash64("space", "vector"))
+    return materialize(first_per_group(hashed, ["_hash", "space", "vector"], ["point"], count).drop("_hash"))
+
+
 def fit_cells(rows: DataFrame, identity: str, cell_rows: Callable[[int], float], n_spaces: int = 1) -> KdTree:
     """Cut the `vector`s of each `space`. `cell_rows` gives the most rows to aim for in a cell, from those of its space.
 
@@ -65,7 +73,9 @@ def meet_in_cells(
     sides = union_tagged({True: visits.select("cell"), False: residents.select("cell")}, "visiting")
     counts = sides.groupBy("cell").agg(F.count_if("visiting"), F.count_if(~F.col("visiting")))
     census = sorted(collect_bounded(counts, _SAMPLE_VALUES // _SAMPLE_PER_CELL, "cells"))
-    slice_rows = min(rows_per_task, math.ceil(sum(n_visits for _, n_visits, _ in census) / core_count(visits)))
+    # Slices of several cells differ in cost, so there are more of them than cores.
+    n_slices = core_count(visits) * min(len(census), 2)
+    slice_rows = min(rows_per_task, math.ceil(sum(n_visits for _, n_visits, _ in census) / max(n_slices, 1)))
     tiling, n_tiles = [], 0
     for cell, n_visits, n_residents in census:
         if n_visits and n_residents:

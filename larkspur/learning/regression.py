@@ -29,7 +29,7 @@ class LinearModel(Model):
         self.intercept, self.coefficients = intercept, list(coefficients)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = (f"_values[{i}] * {literal(weight)}" for i, weight in enumerate(self.coefficients))
+        terms = (f"get(_values, {i}) * {literal(weight)}" for i, weight in enumerate(self.coefficients))
         prediction = F.expr(" + ".join([f"double({literal(self.intercept)})", *terms]))
         unpacked = dataset.withColumn("_values", vector_to_array(F.col("features")))
         return unpacked.withColumn("prediction", prediction).drop("_values")

@@ -10,6 +10,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.errors import NoRowsError
 from larkspur.functions.quoting import literals, named, quote
 from larkspur.learning.features import class_label, with_prediction
 from larkspur.learning.metrics import auc_by, log_loss, with_pooled
@@ -52,7 +53,9 @@ def random_search(
         held_out = train.where(F.col("fold") == fold)
         for number, model in enumerate(estimator.fit(train.where(F.col("fold") != fold), maps)):
             held_out = with_prediction(model, held_out, f"_p{number}")
-        return held_out.agg(*(error(F.col("label"), F.col(f"_p{number}")) for number in range(len(maps)))).collect()[0]
+        predictions = F.posexplode(F.array(*(f"_p{number}" for number in range(len(maps)))))
+        errors = held_out.select("label", predictions).groupBy("pos").agg(error(F.col("label"), F.col("col")))
+        return [value for _, value in sorted(errors.collect())]
 
     folds = sorted(fold for (fold,) in collect_bounded(train.select("fold").distinct(), CATEGORIES.of(train), "folds"))
     if len(folds) < 2:
@@ -70,6 +73,8 @@ def one_vs_rest(estimator: Estimator, grid: Grid, train: DataFrame, test: DataFr
     """
     found = collect_bounded(train.select(named(label)).distinct(), CATEGORIES.of(train), "classes")
     classes = sorted(value for (value,) in found)
+    if not classes:
+        raise NoRowsError("there are no training rows")
 
     def tuned(value: object) -> Model:
         against_rest = train.select("features", "fold", class_label(named(label) == value))

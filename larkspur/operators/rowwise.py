@@ -1,6 +1,7 @@
 """New columns computed from other columns of the same row."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +31,16 @@ def row_statistics(
     The sum of no values is 0. `var` is the population variance, `std` the sample deviation and `kurtosis` the
     bias-corrected excess kurtosis.
     """
-    values = [f"double({quote(name)})" for name in columns]
 
-    def moment(power: int) -> str:
-        return _sum_of([f"coalesce(pow({value} - _mean, {power}), 0D)" for value in values])
+    def total(term: str) -> str:
+        return f"aggregate(_values, 0D, (total, x) -> total + {term})"
 
-    totals = {
-        "_values": array_of(columns),
-        "_n": _sum_of([f"int({value} IS NOT NULL)" for value in values]),
-        "_sum": _sum_of([f"coalesce({value}, 0D)" for value in values]),
-    }
-    centre = {"_mean": "try_divide(_sum, _n)", "_descending": "sort_array(_values, false)"}
-    moments = {"_m2": moment(2), "_m4": moment(4)}
+    steps = (
+        {"_values": f"sort_array(array_compact({array_of(columns)}))"},
+        {"_n": "size(_values)", "_sum": total("x")},
+        {"_mean": "try_divide(_sum, _n)"},
+        {"_m2": total("pow(x - _mean, 2)"), "_m4": total("pow(pow(x - _mean, 2), 2)")},
+    )
     constant = F.expr("array_min(_values) = array_max(_values)")
     results = {
         "count": F.col("_n"),
@@ -49,14 +48,14 @@ def row_statistics(
         "min": F.array_min("_values"),
         "max": F.array_max("_values"),
         "mean": F.col("_mean"),
-        "median": F.expr("(get(_descending, int((_n - 1) div 2)) + get(_descending, int(_n div 2))) / 2"),
+        "median": F.expr("(get(_values, int((_n - 1) div 2)) + get(_values, int(_n div 2))) / 2"),
         "var": F.expr("try_divide(_m2, _n)"),
         "std": F.expr("IF(_n > 1, sqrt(try_divide(_m2, _n - 1)), NULL)"),
         "kurtosis": sample_kurtosis(F.col("_n"), F.expr("try_divide(_n * _m4, _m2 * _m2) - 3"), constant),
     }
-    staged = derive(derive(derive(rows, totals), centre), moments)
+    staged = reduce(derive, steps, rows)
     added = staged.withColumns({f"{prefix}_{statistic}": results[statistic] for statistic in statistics})
-    return added.drop(*totals, *centre, *moments)
+    return added.drop(*(name for step in steps for name in step))
 
 
 def _sum_of(terms: Sequence[str]) -> str:

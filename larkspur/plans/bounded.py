@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larkspur.errors import TooManyValuesError
+
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All the rows, or an error naming `what` if there are more than `limit`. Nothing is ever cut off."""
     found = rows.limit(limit + 1).collect()
     if len(found) > limit:
-        raise ValueError(f"too many {what}: the limit is {limit}")
+        raise TooManyValuesError(f"too many {what}: the limit is {limit}")
     return found
 
 

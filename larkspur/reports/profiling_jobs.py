@@ -66,7 +66,9 @@ def column_compaction(spark: SparkSession, data_dir: str, output: str | None = N
     def shrink(name: str) -> list[tuple]:
         table = load_table(spark, data_dir, name)
         ranges = column_ranges(table)
-        write_table(compact(table, ranges), f"{output}/{name}.parquet")
+        compacted = compact(table, ranges)
+        if compacted.columns:
+            write_table(compacted, f"{output}/{name}.parquet")
         return [
             (name, column, r.verdict, r.narrow_type if r.verdict == "kept" else None) for column, r in ranges.items()
         ]

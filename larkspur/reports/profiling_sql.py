@@ -40,7 +40,8 @@ WITH typed AS (
         if(kind = 'number', TRY_CAST(text AS DOUBLE), NULL) AS x, if(kind = 'text', text, NULL) AS word
     FROM {cells_of("applications")} WHERE column_name <> 'sk_id_curr'
 ), counted AS (SELECT *, count(word) OVER (PARTITION BY column_name, word) AS uses FROM typed)
-SELECT column_name, kind, count(text) AS n, count(DISTINCT text) AS n_distinct, avg(x) AS mean, stddev_samp(x) AS std,
+SELECT column_name, kind, count(text) AS n, count(DISTINCT word) + count(DISTINCT x) AS n_distinct,
+    avg(x) AS mean, stddev_samp(x) AS std,
     min(x) AS minimum, quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3,
     max(x) AS maximum, first(word ORDER BY uses DESC, word) AS top_value, nullif(max(uses), 0) AS top_count
 FROM counted GROUP BY column_name, kind

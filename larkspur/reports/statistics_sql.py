@@ -127,7 +127,7 @@ FROM scores WHERE target IN (0, 1) WINDOW w AS (PARTITION BY source ORDER BY sco
 
 SCORE_QUALITY_SUMMARY = f"""
 WITH {_SCORES}, folded AS (
-    SELECT *, unnest([(sk_id_curr % 5)::INT, -1]) AS fold FROM scores WHERE target IN (0, 1)
+    SELECT *, unnest([((sk_id_curr % 5 + 5) % 5)::INT, -1]) AS fold FROM scores WHERE target IN (0, 1)
 ), ranked AS (
     SELECT *, sum(target) OVER w AS hits, count(*) OVER w AS flagged, (rank() OVER w + flagged) / 2 AS mid_rank,
         sum(target) OVER g AS positives, count(*) OVER g AS n, hits * n - flagged * positives AS lead

@@ -130,6 +130,13 @@ def series_holt(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.select(SERIES, "model", TIME, "kind", "actual", "estimate")
 
 
+def series_estimated_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast 24 steps of every series flat and with a fading trend, estimating the weights per series."""
+    models = {"simple": Smoothing(), "damped": Smoothing(Form(ADDITIVE))}
+    forecasts = smooth(_demand(spark, data_dir), models, steps=DAY).where("kind = 'forecast'")
+    return forecasts.selectExpr(SERIES, "model", "step", TIME, "estimate AS forecast", "alpha", "beta", "phi")
+
+
 def series_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every hourly series with level, trend and daily season, and forecast the next day."""
     model = Smoothing(DAILY_SEASON, alpha=0.3, beta=0.05, gamma=0.2)

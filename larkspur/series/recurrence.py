@@ -13,10 +13,9 @@ import numpy as np
 ADDITIVE = "additive"
 MULTIPLICATIVE = "multiplicative"
 
-# The range in which alpha, beta, gamma and phi are estimated, and where the search starts.
+# The range in which alpha, beta, gamma and phi are estimated.
 _LEAST_WEIGHTS = (0.0, 0.0, 0.0, 0.8)
 _MOST_WEIGHTS = (1.0, 1.0, 1.0, 0.995)
-FIRST_GUESS = (0.3, 0.05, 0.05, 0.95)
 
 _LINE_POINTS = 10
 _SEARCH_STEPS = 40
@@ -48,6 +47,11 @@ class Form:
         """The most points that the starting values look at."""
         return max(5 * self.period, self.shortest)
 
+    @property
+    def first_guess(self) -> tuple[float, float, float, float]:
+        """The weights from which estimation starts. Those of an absent component stay as they are."""
+        return 0.3, 0.05 if self.trend else 0.0, 0.05 if self.season else 0.0, 0.95 if self.trend else 1.0
+
     def flat_state(self, level: float) -> np.ndarray:
         """A state without trend or season."""
         return np.array([level, self.trend == MULTIPLICATIVE, *[self.season == MULTIPLICATIVE] * self.period], float)
@@ -112,6 +116,8 @@ class Form:
         least = np.concatenate([_LEAST_WEIGHTS, np.full(size - 4, -np.inf)])
         most = np.concatenate([_MOST_WEIGHTS, np.full(size - 4, np.inf)])
 
+        most[3] = most[3] if self.trend else 1.0
+
         def errors(lanes: np.ndarray, trials: np.ndarray) -> np.ndarray:
             """Per lane, trial and point, for trials of shape (lanes, trials, parameters)."""
             repeated, flat = np.repeat(lanes, trials.shape[1]), trials.reshape(-1, size).T.copy()
@@ -127,7 +133,8 @@ class Form:
             slopes = (probed[:, :1] - probed[:, 1:]) / nudges[:, :, None]
             pull = np.einsum("lpt,lt->lp", slopes, probed[:, 0])
             free = ~((current <= least) & (pull < 0) | (current >= most) & (pull > 0))
-            scale = free / np.maximum(np.linalg.norm(slopes, axis=2), 1e-100)
+            effects = np.linalg.norm(slopes, axis=2)
+            scale = free / np.where(effects > 0, effects, np.inf)
             slopes *= scale[:, :, None]
             curvature, axes = np.linalg.eigh(slopes @ slopes.swapaxes(1, 2))
             along = np.einsum("lpa,lp->la", axes, pull * scale)[:, None] / (curvature[:, None] + dampings[:, None])

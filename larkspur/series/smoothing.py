@@ -19,7 +19,7 @@ from larkspur.plans.matrices import ragged_to_arrow, ragged_to_numpy
 from larkspur.plans.workspace import materialize
 from larkspur.series.box_cox import BOX_COX_COLUMNS, box_cox_transform, undo_box_cox
 from larkspur.series.panel import SERIES, TIME, Panel
-from larkspur.series.recurrence import FIRST_GUESS, MULTIPLICATIVE, Form, side_by_side
+from larkspur.series.recurrence import MULTIPLICATIVE, Form, side_by_side
 from larkspur.settings import GROUP_ROWS
 
 WEIGHTS = ("alpha", "beta", "gamma", "phi")
@@ -202,7 +202,7 @@ def _first_lane(model: Smoothing, values: np.ndarray, opens_series: bool) -> _La
             return None
         start = form.flat_state(values[0])
     given = [getattr(model, name) for name in WEIGHTS]
-    return _Lane(values, start, np.array(FIRST_GUESS if model.alpha is None else given, float))
+    return _Lane(values, start, np.array(form.first_guess if model.alpha is None else given, float))
 
 
 def _run_lanes(form: Form, lanes: Sequence[_Lane], estimating: bool, keep_estimates: bool) -> Iterator[tuple]:

@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.errors import NoRowsError
 from larkspur.functions.quoting import quote
 from larkspur.learning.cluster_scores import adjusted_rand
 from larkspur.learning.clustering import kmeans_per_space
-from larkspur.learning.decomposition import NoRowsError, fit_pca, subspace_iteration
+from larkspur.learning.decomposition import fit_pca, subspace_iteration
 from larkspur.operators.aggregation import aggregate
 from larkspur.plans.matrices import map_batches, sum_over_batches
 from larkspur.plans.workspace import materialize

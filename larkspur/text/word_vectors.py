@@ -84,13 +84,10 @@ def pooled_embedding(lemmas: DataFrame, id_column: str, vectors: DataFrame, size
     An unknown lemma counts as a zero vector. A document without lemmas has a null vector.
     """
     words = attach(lemmas, vectors.select("lemma", "vector"), ["lemma"])
-    means = ", ".join(f"sum(coalesce(double(vector[{i}]), 0D)) / count(lemma)" for i in range(size))
-    pooled = {
-        "n_used": "int(count(lemma))",
-        "n_known": "int(count(vector))",
-        "vector": f"IF(count(lemma) > 0, array({means}), NULL)",
-    }
-    return aggregate(words, [id_column], pooled)
+    sums = ", ".join(f"sum(get(vector, {i}))" for i in range(size))
+    totals = {"n_used": "int(count(lemma))", "n_known": "int(count(vector))", "vector": f"array({sums})"}
+    mean = F.expr("IF(n_used > 0, transform(vector, total -> nvl(total, 0D) / n_used), NULL)")
+    return aggregate(words, [id_column], totals).withColumn("vector", mean)
 
 
 def vocabulary_coverage(lemmas: DataFrame, vectors: DataFrame) -> float | None:

@@ -4,6 +4,8 @@ import pytest
 from larkspur.catalog import exploration_jobs, model_jobs
 from larkspur.catalog.cleaning import clean_export
 from larkspur.catalog.products import ENERGY, EXPORT_SCHEMA, NUTRIENTS, ROW, load_products, with_plausible_nutrients
+from larkspur.learning.knn import apply_imputations, knn_imputations
+from larkspur.operators.filters import range_filter
 from larkspur.plans.bounded import inline_table
 from larkspur.sources.delimited import write_delimited
 from larkspur.sources.tables import read_table
@@ -94,6 +96,14 @@ def test_pca(spark, large_data, nutrients, tmp_path):
     assert np.allclose(matrix(scores, "raw_scores"), nutrients @ axes)
 
 
+def test_pca_of_products_with_gaps_is_that_of_the_completed_table(spark, tiny_data):
+    products = range_filter(load_products(spark, tiny_data), NUTRIENTS, 0, 100, keep_nulls=True)
+    completed = apply_imputations(products, ROW, NUTRIENTS, knn_imputations(products, ROW, NUTRIENTS)).toPandas()
+    left, strengths, _ = np.linalg.svd(by_hand.standardised(completed.sort_values(ROW)[list(NUTRIENTS)].to_numpy()))
+    scores = matrix(model_jobs.nutrient_imputed_pca(spark, tiny_data), "scores")
+    assert np.allclose(abs(scores), abs(left[:, :5] * strengths[:5]))
+
+
 def test_factors_reproduce_the_correlations(spark, large_data, nutrients):
     report = model_jobs.nutrient_factor_analysis(spark, large_data).toPandas()
     loadings = np.stack(report.loadings)

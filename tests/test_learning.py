@@ -4,12 +4,14 @@ from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from larkspur.errors import NoRowsError
 from larkspur.learning import decomposition
 from larkspur.learning.cluster_scores import Clusterings, adjusted_rand
 from larkspur.learning.clustering import cluster, kmeans_per_space
 from larkspur.learning.embedding import neighbor_embedding
 from larkspur.learning.features import training_table
 from larkspur.learning.metrics import REGRESSION_METRICS, classification_metrics, curve_summary, threshold_curve
+from larkspur.learning.reduction import METHODS, reduce_dimensions
 from larkspur.learning.tuning import random_search
 from larkspur.plans.bounded import inline_table
 from tests import by_hand
@@ -63,7 +65,7 @@ def test_fits_of_identical_rows_stay_finite_and_no_rows_are_an_error(spark):
     ]
     assert_rows(rows.select(*(score.alias(str(i)) for i, score in enumerate(scores))), [[[0.0, 0.0]] * 4] * 4)
     assert_rows(neighbor_embedding(rows, "id", "vector", sweeps=1), [(i, [0.0, 0.0]) for i in range(4)])
-    with pytest.raises(decomposition.NoRowsError):
+    with pytest.raises(NoRowsError):
         decomposition.fit_pca(rows.where("id < 0"), "vector", 2)
 
 
@@ -75,6 +77,16 @@ def test_a_three_dimensional_layout_separates_blobs_and_is_repeatable(spark):
     assert_rows(neighbor_embedding(rows.repartition(3), "id", "vector", dimensions=3, sweeps=2), layout)
 
 
+@pytest.mark.parametrize("method", METHODS)
+def test_every_reduction_keeps_two_kinds_of_gappy_rows_apart(spark, method):
+    rows = spark.range(60).selectExpr(
+        "id", "id % 2 * 9 + id / 900 AS a", "IF(id < 6, NULL, 5 - id % 2 * 5) AS b", "double(NULL) AS empty"
+    )
+    reduced = reduce_dimensions(rows, "id", ["a", "b", "empty"], 2, method).toPandas()
+    assert len(reduced) == 60
+    assert by_hand.share_nearest_own_centre(np.stack(reduced.scores), reduced.id % 2) == 1
+
+
 def test_each_space_gets_its_own_clusters(spark):
     values = {0: [0, 0.1, 5, 5.1], 1: [5, 5.1, 90, 91], 2: [7, 7, 7, 7]}
     rows = [(i, space, [float(x)]) for space, xs in values.items() for i, x in enumerate(xs)]

@@ -181,6 +181,13 @@ def test_estimation_beats_every_given_weight(spark):
     assert ((fits.actual - fits.estimate) ** 2).groupby(fits.model).sum().idxmin() == "estimated"
 
 
+def test_estimated_weights_tell_a_walk_from_noise(spark, meter_data):
+    fits = jobs.series_estimated_smoothing(spark, meter_data).toPandas().groupby(["model", "series_id"]).mean()
+    assert fits.alpha["simple", 3] < 0.2 < 0.8 < fits.alpha["simple", 2]
+    assert (fits.loc["simple"][["beta", "phi"]] == [0, 1]).all(axis=None)
+    assert fits.forecast[:, 6].to_numpy() == pytest.approx(0.1)
+
+
 def test_weights_estimated_on_stretches_fit_a_long_series_about_as_well(spark, request):
     def error():
         fits = smooth(panel_of(spark, METERS[1][:, 0]), {"m": Smoothing(jobs.DAILY_SEASON)}, box_cox=True).toPandas()

@@ -77,6 +77,11 @@ def test_vector_files_keep_every_value_with_its_label(spark, tmp_path, by_label)
     assert "label;features\n_007;[1.0,2.0,3.0]\n" in [file.read_text() for file in Path(folder).rglob("*.csv")]
 
 
+def test_no_vectors_come_back_as_no_rows(spark, tmp_path):
+    write_vectors(inline_table(spark, [], "label string, features array<double>"), str(tmp_path), by_label=True)
+    assert read_vectors(spark, str(tmp_path)).count() == 0
+
+
 def test_a_rerun_replaces_a_table_and_a_failed_one_does_not(spark, tmp_path):
     output, bystander = str(tmp_path), tmp_path / "notes.txt"
     bystander.write_text("keep me")
