@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.images import stages
 from larkspur.images.pixels import Thumbnails
-from larkspur.plans.workspace import fresh_folder
+from larkspur.plans.workspace import fresh_folder, materialize
 from larkspur.sources.tables import load_table, write_table
 
 
@@ -19,7 +19,7 @@ def image_preprocess(spark: SparkSession, data_dir: str, output: str | None = No
 
 def image_colour_preprocess(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Halve every picture, stretch each of its colours, and store the `thumbnails` by label."""
-    thumbnails = Thumbnails().colour_images(_pictures(spark, data_dir))
+    thumbnails = materialize(Thumbnails().colour_images(_pictures(spark, data_dir)))
     write_table(thumbnails, f"{output or fresh_folder(spark, 'images')}/thumbnails", partition_by=["label"])
     return thumbnails.select("origin", "label", "rgb")
 

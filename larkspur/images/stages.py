@@ -17,7 +17,7 @@ from larkspur.plans.bounded import single_row
 from larkspur.plans.layout import learning_layout
 from larkspur.plans.workspace import materialize
 from larkspur.settings import CATEGORIES
-from larkspur.sources.folders import latest_version
+from larkspur.sources.folders import is_finished, latest_version, mark_finished
 from larkspur.sources.vectors import read_vectors, write_vectors
 
 
@@ -65,12 +65,17 @@ def classify(
     return result.withColumn("test_accuracy", F.lit(accuracy).cast("double"))
 
 
-def run_all(images: DataFrame, output: str, resume: bool = True) -> DataFrame:
-    """Run the stages under `output`. With `resume`, go on after the last one that has finished there."""
-    spark, vectors, reduced = images.sparkSession, f"{output}/vectors", f"{output}/reduced"
-    redo = not resume or latest_version(spark, vectors) is None
-    if redo:
-        preprocess(images, vectors)
-    if redo or latest_version(spark, reduced) is None:
+def run_all(images: DataFrame, output: str) -> DataFrame:
+    """Run the stages under `output`. If the last run there was stopped, go on after its last finished stage."""
+    spark, reduced = images.sparkSession, f"{output}/reduced"
+    # A run's progress is noted beside the vectors that it started from.
+    vectors = latest_version(spark, f"{output}/vectors")
+    if vectors is None or is_finished(spark, f"{vectors}/_classified"):
+        preprocess(images, f"{output}/vectors")
+        vectors = latest_version(spark, f"{output}/vectors")
+    if not is_finished(spark, f"{vectors}/_reduced"):
         reduce_vectors(spark, vectors, reduced)
-    return classify(spark, reduced, output)
+        mark_finished(spark, f"{vectors}/_reduced")
+    predictions = classify(spark, reduced, output)
+    mark_finished(spark, f"{vectors}/_classified")
+    return predictions

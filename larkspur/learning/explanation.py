@@ -33,19 +33,18 @@ def explain_scores(
     vectors = rows.select(quote(id_column), feature_array(rows, model.features).alias("vector"))
     background = sample_matrix(vectors, id_column, "vector", n_background, seed).reshape(-1, len(model.features))
     leaves = list(_leaves(model.classifier))
-    credits = [leaf.credits(background) for leaf in leaves]
     base_margins = sum(leaf.value * leaf.reached(background) for leaf in leaves)
     by_name, top = np.argsort(model.features), min(top, len(model.features))
 
     def explain(batch: np.ndarray) -> np.ndarray:
         """Per row: the score, the listed contributions, and the numbers of their features in name order."""
-        patterns = [leaf.patterns(batch) for leaf in leaves]
-        margins = sum(leaf.value * (pattern == leaf.all_met) for leaf, pattern in zip(leaves, patterns))
+        margins = sum(leaf.value * leaf.reached(batch) for leaf in leaves)
         slopes = _slopes(margins[:, None], base_margins) / len(background)
         contributions = np.zeros(batch.shape)
-        for leaf, credit, pattern in zip(leaves, credits, patterns):
-            per_pattern = np.tensordot(slopes, credit, axes=1)
-            contributions[:, leaf.features] += per_pattern[np.arange(len(batch)), pattern]
+        for leaf in leaves:
+            patterns, own = np.unique(leaf.patterns(batch), return_inverse=True)
+            per_pattern = np.tensordot(slopes, leaf.credits(patterns, background), axes=1)
+            contributions[:, leaf.features] += per_pattern[np.arange(len(batch)), own]
         order = np.argsort(-np.abs(contributions[:, by_name]), axis=1, kind="stable")
         ranked = np.take_along_axis(contributions[:, by_name], order, axis=1)
         others = np.full(len(batch), len(by_name))
@@ -74,25 +73,21 @@ class _Leaf(NamedTuple):
     low: np.ndarray
     high: np.ndarray
 
-    @property
-    def all_met(self) -> int:
-        return 2 ** len(self.features) - 1
-
     def patterns(self, vectors: np.ndarray) -> np.ndarray:
         """Which of the conditions each row meets, as the bits of a number."""
         values = vectors[:, self.features]
         return ((values > self.low) & (values <= self.high)) @ (1 << np.arange(len(self.features)))
 
     def reached(self, vectors: np.ndarray) -> np.ndarray:
-        return self.patterns(vectors) == self.all_met
+        return self.patterns(vectors) == 2 ** len(self.features) - 1
 
-    def credits(self, background: np.ndarray) -> np.ndarray:
+    def credits(self, patterns: np.ndarray, background: np.ndarray) -> np.ndarray:
         """The features' Shapley values, per background row and pattern of the explained row.
 
         A mix of the two rows reaches the leaf if it takes the conditions that only one of them meets from that one.
         """
         bits = 1 << np.arange(len(self.features))
-        ours = (np.arange(self.all_met + 1)[:, None] & bits) > 0
+        ours = (patterns[:, None] & bits) > 0
         theirs = (self.patterns(background)[:, None, None] & bits) > 0
         gained, lost = ours & ~theirs, theirs & ~ours
         n_gained, n_lost = gained.sum(axis=2, keepdims=True), lost.sum(axis=2, keepdims=True)

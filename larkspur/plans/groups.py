@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 
 from larkspur.functions.quoting import quote
+from larkspur.plans.layout import compute_partitions
 from larkspur.plans.lookup import attach, heavy_keys, join_null_safe
 from larkspur.plans.ordering import Order, running_totals, window_totals
 from larkspur.settings import HEAVY_KEYS
@@ -46,6 +47,11 @@ class Groups:
             large=None if self.large is None else (large_step or step)(self.large),
         )
 
+    def gathered(self) -> Self:
+        """Shuffle the small groups once, so that no later step by these keys, or by finer ones, has to."""
+        keys = [quote(key) for key in self.keys]
+        return self.map(lambda rows: rows.repartition(compute_partitions(rows), *keys), lambda rows: rows)
+
     def with_totals(self, aggregates: Mapping[str, Column], within: Sequence[str] = ()) -> Self:
         """Add to each row single aggregate functions of its group, or of its subgroup by the columns `within`."""
         names = [*self.keys, *within]
@@ -73,7 +79,7 @@ class Groups:
         Small groups are shuffled as plain rows and aggregated where they land. Large groups are combined on the
         map side as usual, where they shrink the most.
         """
-        return self.map(lambda rows: step(rows.repartition(*map(quote, self.keys))), step).rows()
+        return self.gathered().map(step).rows()
 
     def rows(self) -> DataFrame:
         """Both parts as one table again."""

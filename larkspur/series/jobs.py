@@ -1,9 +1,10 @@
 """Jobs on the meter readings of a data folder. A meter is one series, with `demand`, `supply` and `price`."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larkspur.operators.custom import Metric
 from larkspur.plans.workspace import fresh_folder, materialize
 from larkspur.series import folds, relations, seasonality, stationarity, windows
 from larkspur.series.backtest import compare_forecasts, forecast_frame
@@ -19,6 +20,7 @@ DAILY_SEASON = Form(ADDITIVE, ADDITIVE, DAY)
 
 LEVEL_ONLY = Smoothing(alpha=0.3)
 LINEAR_TREND = Smoothing(Form(ADDITIVE), alpha=0.3, beta=0.1)
+WEIGHT_GRID = {"alphas": (0.2, 0.5, 0.8), "betas": (0.01, 0.1), "gammas": (0.05, 0.2), "phis": (0.9, 1.0)}
 
 _HOUR = f"{TIME} AS hour_start"
 
@@ -58,9 +60,9 @@ def series_moving_average_bands(spark: SparkSession, data_dir: str) -> DataFrame
     return points.select(SERIES, TIME, "demand", "moving_mean", "lower_band", "upper_band")
 
 
-def series_delay_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape every series into rows of six past values and the two that follow, for a regression model."""
-    return windows.delay_embedding(_demand(spark, data_dir), n_lags=6, horizon=2)
+def series_delay_embedding(spark: SparkSession, data_dir: str, n_lags: int = 6, horizon: int = 2) -> DataFrame:
+    """Reshape every series into rows of past values and the values that follow, for a regression model."""
+    return windows.delay_embedding(_demand(spark, data_dir), n_lags, horizon)
 
 
 def series_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +96,7 @@ def series_heteroskedasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_pair_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each meter's variables move together, linearly and by rank."""
-    readings = _readings(spark, data_dir).select(SERIES, TIME, *VARIABLES).dropDuplicates([SERIES, TIME])
-    return pair_association(readings, [SERIES], VARIABLES)
+    return pair_association(_readings(spark, data_dir), [SERIES], VARIABLES, distinct_on=[TIME])
 
 
 def series_granger_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +145,10 @@ def series_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.selectExpr(SERIES, _HOUR, "kind", "actual", "estimate")
 
 
-def series_smoothing_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try 24 settings of seasonal smoothing on every hourly series and mark the best."""
-    weights = {"alphas": (0.2, 0.5, 0.8), "betas": (0.01, 0.1), "gammas": (0.05, 0.2), "phis": (0.9, 1.0)}
+def series_smoothing_grid(
+    spark: SparkSession, data_dir: str, weights: Mapping[str, Sequence[float]] = WEIGHT_GRID
+) -> DataFrame:
+    """Try every combination of the weights of seasonal smoothing on every hourly series, and mark the best."""
     scores = smoothing_grid(_hourly_demand(spark, data_dir), [DAILY_SEASON], **weights)
     return scores.select(SERIES, *WEIGHTS, "rmse", "best")
 
@@ -160,11 +162,15 @@ def series_auto_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_forecast_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def series_forecast_backtest(
+    spark: SparkSession, data_dir: str, output: str | None = None, further_errors: Mapping[str, Metric] | None = None
+) -> DataFrame:
     """Rank three models by how well they forecast the last 30% of every hourly series; store all as `forecasts`."""
     models = {"holt": LINEAR_TREND, "simple": LEVEL_ONLY}
     frame = forecast_frame(_hourly_demand(spark, data_dir), models, test_share=0.3, seasonal_period=DAY)
-    return compare_forecasts(write_table(frame, f"{output or fresh_folder(spark, 'backtest')}/forecasts"))
+    return compare_forecasts(
+        write_table(frame, f"{output or fresh_folder(spark, 'backtest')}/forecasts"), further_errors
+    )
 
 
 def series_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

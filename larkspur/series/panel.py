@@ -67,7 +67,7 @@ class Panel:
         if means.large is not None:
             # A series of very many readings may well span few hours.
             by_span = Groups.split(materialize(means.large), [SERIES], _HOURS_SPANNED)
-            short.append(by_span.map(lambda rows: rows.repartition(compute_partitions(rows), SERIES)).small)
+            short.append(by_span.gathered().small)
             if by_span.large is not None:
                 long = cls._numbered(replace(by_span, small=None), (variable,))._with_every_hour().rows()
         parts = [
@@ -221,9 +221,7 @@ def _distinct_readings(readings: DataFrame, series: str, time: str, variables: S
     present = drop_nulls(readings, [series, time, *variables]).select(
         named(series).alias(SERIES), named(time).cast("timestamp_ntz").alias(TIME), *values
     )
-    groups = Groups.split(present, [SERIES], size)
-    placed = groups.map(lambda rows: rows.repartition(compute_partitions(rows), SERIES), lambda rows: rows)
-    return placed.map(lambda rows: rows.dropDuplicates([SERIES, TIME]))
+    return Groups.split(present, [SERIES], size).gathered().map(lambda rows: rows.dropDuplicates([SERIES, TIME]))
 
 
 def _in_stretches(rows: DataFrame, length: int, before: int | str, after: int) -> DataFrame:

@@ -116,7 +116,8 @@ class Form:
         least = np.concatenate([_LEAST_WEIGHTS, np.full(size - 4, -np.inf)])
         most = np.concatenate([_MOST_WEIGHTS, np.full(size - 4, np.inf)])
 
-        most[3] = most[3] if self.trend else 1.0
+        trended, seasonal = bool(self.trend), bool(self.season)
+        in_model = np.array([True, trended, seasonal, trended, True, trended, *[seasonal] * self.period])
 
         def errors(lanes: np.ndarray, trials: np.ndarray) -> np.ndarray:
             """Per lane, trial and point, for trials of shape (lanes, trials, parameters)."""
@@ -132,13 +133,14 @@ class Form:
             probed = errors(searching, current[:, None] + np.eye(size + 1, size, -1) * nudges[:, None])
             slopes = (probed[:, :1] - probed[:, 1:]) / nudges[:, :, None]
             pull = np.einsum("lpt,lt->lp", slopes, probed[:, 0])
-            free = ~((current <= least) & (pull < 0) | (current >= most) & (pull > 0))
+            free = in_model & ~((current <= least) & (pull < 0) | (current >= most) & (pull > 0))
             effects = np.linalg.norm(slopes, axis=2)
             scale = free / np.where(effects > 0, effects, np.inf)
             slopes *= scale[:, :, None]
             curvature, axes = np.linalg.eigh(slopes @ slopes.swapaxes(1, 2))
             along = np.einsum("lpa,lp->la", axes, pull * scale)[:, None] / (curvature[:, None] + dampings[:, None])
-            trials = np.clip(current[:, None] + along @ axes.swapaxes(1, 2) * scale[:, None], least, most)
+            moved = current[:, None] + along @ axes.swapaxes(1, 2) * scale[:, None]
+            trials = np.where(in_model, moved.clip(least, most), moved)
             losses = (errors(searching, trials) ** 2).sum(axis=2)
             improved = losses.min(axis=1) < (1 - 1e-5) * (probed[:, 0] ** 2).sum(axis=1)
             searching = searching[improved]

@@ -56,7 +56,8 @@ def granger_matrix(panel: Panel, max_lag: int = 12, shortest: int = 50) -> DataF
         return np.column_stack([pairs, p_values.min(axis=0), statistics.max(axis=0)])
 
     names = f"array({literals(panel.variables)})"
-    results = panel.where(f"n >= {shortest}").reduce(sums, tests, ["first", "second", "p", "max_statistic"], max_lag)
+    tested = panel.where(f"n >= {shortest}").centred()
+    results = tested.reduce(sums, tests, ["first", "second", "p", "max_statistic"], context=max_lag)
     return results.selectExpr(
         SERIES,
         f"{names}[int(first)] AS response",

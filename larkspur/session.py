@@ -13,6 +13,8 @@ RECOMMENDED = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording a call site for every Column makes wide projections several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The mart's plans have more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state grows with the number of keys, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

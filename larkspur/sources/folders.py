@@ -33,7 +33,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Commit a version that consists of several writes."""
+    """Commit a folder whose contents took several writes, or that only notes a finished step."""
     file_system, path = _locate(spark, f"{folder}/{_FINISHED}")
     file_system.createNewFile(path)
 

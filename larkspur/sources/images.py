@@ -14,6 +14,7 @@ def read_image_folders(spark: SparkSession, root: str) -> DataFrame:
 
     The columns are `origin` (the path below the root), `label`, `height`, `width`, `n_channels`, `pixel_mode` and
     `pixels` (row by row; blue, green, red). A file that cannot be decoded has sizes of -1 and no pixels.
+    As everywhere in Spark, files and folders whose name starts with '.' or '_' count as hidden.
     """
     images = spark.read.format("image").option("recursiveFileLookup", True).load(root).select("image.*")
     # Spark reports a file as a URI. A plus sign there is literal, but `url_decode` would read it as a space.

@@ -26,7 +26,8 @@ def lorenz_curve(rows: DataFrame, column: str) -> DataFrame:
         "place",
         "IF(place > 0, amount, NULL) AS amount",
         "place / upto_total AS row_share",
-        "(held - amount * count + amount * (place - upto + count)) / held_total AS amount_share",
+        # The curve cannot cross the diagonal, and rounding error must not make it.
+        "least((held - amount * (upto - place)) / held_total, place / upto_total) AS amount_share",
     )
 
 

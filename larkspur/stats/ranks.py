@@ -20,21 +20,28 @@ from larkspur.settings import GROUP_ROWS
 from larkspur.stats.correlation import column_pairs, linear_association
 
 
-def pair_association(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key and pair of columns: `n`, the sample `covariance`, `pearson`, `spearman` and `kendall`."""
-    pairs = column_pairs(rows, keys, columns)
-    keys = [*keys, "first_name", "second_name"]
-    linear = linear_association(pairs, keys).selectExpr(*map(quote, keys), "n", "covariance", "r AS pearson")
-    return join_null_safe(linear, rank_correlations(pairs, keys), keys, "left")
+def pair_association(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], distinct_on: Sequence[str] = ()
+) -> DataFrame:
+    """Per key and pair of columns: `n`, the sample `covariance`, `pearson`, `spearman` and `kendall`.
 
-
-def rank_correlations(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of `x`, `y`: `spearman`, with average ranks for ties, and `kendall`, the tie-corrected tau-b.
-
-    Both are null if either variable is constant.
+    Spearman's ranks are averaged over ties and Kendall's is the tie-corrected tau-b. The correlations are null if
+    either column is constant. With `distinct_on`, rows of a key that agree in those columns count once.
     """
-    points = aggregate(pairs.where("x IS NOT NULL AND y IS NOT NULL"), [*keys, "x", "y"], {"w": "double(count(*))"})
-    sums = Groups.split(materialize(points), keys).map(
+    groups = Groups.split(rows, keys).gathered()
+    if distinct_on:
+        groups = groups.map(lambda part: part.dropDuplicates([*keys, *distinct_on]))
+    pairs = groups.map(lambda part: column_pairs(part, keys, columns))
+    per_pair = [*keys, "first_name", "second_name"]
+    linear = pairs.map(lambda part: linear_association(part, per_pair)).rows()
+    linear = linear.selectExpr(*map(quote, per_pair), "n", "covariance", "r AS pearson")
+    return join_null_safe(linear, _rank_correlations(pairs, per_pair), per_pair, "left")
+
+
+def _rank_correlations(pairs: Groups, keys: Sequence[str]) -> DataFrame:
+    weight = {"w": "double(count(*))"}
+    points = pairs.map(lambda part: aggregate(part.where("x IS NOT NULL"), [*keys, "x", "y"], weight))
+    sums = points.map(
         lambda small: _per_group(small, keys, _rank_sums, _RANK_SUMS), lambda large: _spread_rank_sums(large, keys)
     )
     untied = sums.rows().selectExpr("*", "(n * n - x_squares) / 2 AS x_pairs", "(n * n - y_squares) / 2 AS y_pairs")

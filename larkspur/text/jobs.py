@@ -1,6 +1,7 @@
 """Jobs on the messages to airlines in a data folder."""
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from larkspur.operators.sampling import balanced_sample
 from larkspur.operators.sets import union_tagged
 from larkspur.plans.bounded import inline_table
 from larkspur.plans.concurrency import map_together
-from larkspur.plans.workspace import fresh_folder
+from larkspur.plans.workspace import fresh_folder, materialize
 from larkspur.sources.delimited import read_delimited, write_delimited
 from larkspur.sources.tables import load_table, write_table
 from larkspur.text import bag_of_words, cleaning, evaluation
@@ -21,9 +22,9 @@ from larkspur.text.word_vectors import pooled_embedding, train_word_vectors
 MESSAGES_PER_POLE = 1500
 
 
-def tweet_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def tweet_clean_text(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = cleaning.STOP_WORDS) -> DataFrame:
     """Clean every message into the three forms that encoders and bag-of-words models take."""
-    messages = tokenized_messages(spark, data_dir).select(ROW, "tokens", "content")
+    messages = materialize(tokenized_messages(spark, data_dir, stop_words).select(ROW, "tokens", "content"))
     return cleaning.clean_text(messages, ROW, cleaning.plural_lexicon(messages))
 
 
@@ -69,8 +70,9 @@ def tweet_embedding_evaluation(spark: SparkSession, data_dir: str, output: str |
 
     The table `scores` records each representation's adjusted Rand index and the time it took.
     """
-    messages, vector_size = tokenized_messages(spark, data_dir), 32
-    clear = messages.where(CERTAIN).where(F.col(SENTIMENT).isin(*POLES))
+    is_clear = (F.expr(CERTAIN) & F.col(SENTIMENT).isin(*POLES)).alias("is_clear")
+    messages = materialize(tokenized_messages(spark, data_dir).select(ROW, SENTIMENT, "content", is_clear))
+    clear, vector_size = messages.where("is_clear"), 32
     documents, lemmas = clear.select(ROW, SENTIMENT), cleaning.lemma_rows(clear, ROW, cleaning.plural_lexicon(messages))
     counts = bag_of_words.term_counts(lemmas, ROW)
 

@@ -1,5 +1,7 @@
 """The messages to airlines in a data folder. Each has a crowd's sentiment label and its confidence."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from larkspur.plans.layout import spread
 from larkspur.plans.workspace import materialize
 from larkspur.sources.tables import load_table
 from larkspur.text.bag_of_words import last_lemmas
-from larkspur.text.cleaning import lemma_rows, plural_lexicon, with_tokens
+from larkspur.text.cleaning import STOP_WORDS, lemma_rows, plural_lexicon, with_tokens
 from larkspur.text.word_vectors import pooled_embedding, vocabulary_coverage
 
 ROW = "row_id"
@@ -19,14 +21,14 @@ CERTAIN = "airline_sentiment_confidence = 1"
 SEQUENCE_LENGTH = 24
 
 
-def tokenized_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def tokenized_messages(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """All messages with their tokens and content words."""
-    return with_tokens(spread(load_table(spark, data_dir, "tweets"), ROW))
+    return with_tokens(spread(load_table(spark, data_dir, "tweets"), ROW), stop_words=stop_words)
 
 
 def message_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `lemma_rows` of all messages."""
-    messages = tokenized_messages(spark, data_dir)
+    messages = materialize(tokenized_messages(spark, data_dir).select(ROW, "content"))
     return lemma_rows(messages, ROW, plural_lexicon(messages))
 
 

@@ -29,6 +29,13 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def data_folder(folder: Path, **tables: DataFrame) -> str:
+    """Store tables that a test has built as a data folder."""
+    for name, rows in tables.items():
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every table of the data folder."""
     connection = duckdb.connect()

@@ -3,19 +3,50 @@ import pytest
 
 from larkspur.catalog import exploration_jobs, model_jobs
 from larkspur.catalog.cleaning import clean_export
-from larkspur.catalog.products import ENERGY, EXPORT_SCHEMA, NUTRIENTS, ROW, load_products, with_plausible_nutrients
+from larkspur.catalog.products import (
+    ENERGY,
+    EXPORT_SCHEMA,
+    GRADE,
+    GROUP,
+    NUTRIENTS,
+    ROW,
+    SUBGROUP,
+    load_products,
+    with_plausible_nutrients,
+)
 from larkspur.learning.knn import apply_imputations, knn_imputations
 from larkspur.operators.filters import range_filter
 from larkspur.plans.bounded import inline_table
 from larkspur.sources.delimited import write_delimited
 from larkspur.sources.tables import read_table
 from tests import by_hand
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, data_folder, rows_of
+
+
+@pytest.fixture(scope="module", params=["made up", "large"])
+def catalog(request, spark, tmp_path_factory, large_data) -> str:
+    """A data folder: the large one, or three families of products with copies, gaps, zeros and impossible values."""
+    if request.param == "large":
+        return large_data
+    random = np.random.default_rng(0)
+    families = random.integers(3, size=400)
+    centres = random.uniform(5, 60, (3, 7))
+    grams = abs(centres[families] + random.normal(size=(400, 7)) * (1 + families[:, None])).round(1)
+    grams[300:], families[300:], grams[0], grams[1, 0], grams[2, 3] = grams[9], families[9], 0, 100.5, -1
+    energies = (grams @ [9, 0, 4, 0, 2, 4, 0] + 3 * random.random(400)).tolist()
+    lines = [
+        {ROW: i, ENERGY: energy, GROUP: "abc"[family], SUBGROUP: str(i % 4), GRADE: "ace"[family]}
+        | dict(zip(NUTRIENTS, values))
+        for i, (values, family, energy) in enumerate(zip(grams.tolist(), families, energies))
+    ]
+    for line, odd in zip(lines[3:], [{"salt_100g": None}, {ENERGY: None}, {ENERGY: 9e3}, {GROUP: None}, {GRADE: "A "}]):
+        line.update(odd)
+    return data_folder(tmp_path_factory.mktemp("catalog"), food_products=inline_table(spark, lines, EXPORT_SCHEMA))
 
 
 @pytest.fixture(scope="module")
-def products(spark, large_data):
-    return with_plausible_nutrients(load_products(spark, large_data)).toPandas().sort_values(ROW)
+def products(spark, catalog):
+    return with_plausible_nutrients(load_products(spark, catalog)).toPandas().sort_values(ROW)
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +112,7 @@ def test_power_scaling_standardises_and_keeps_the_order(spark, small_data):
         assert values.sort_values("original").scaled.is_monotonic_increasing
 
 
-def test_pca(spark, large_data, nutrients, tmp_path):
+def test_pca(spark, catalog, nutrients, tmp_path):
     variances, axes = (side[..., ::-1] for side in np.linalg.eigh(np.cov(by_hand.standardised(nutrients).T)))
     axes = (axes * np.sign(axes[abs(axes).argmax(axis=0), range(7)]))[:, :5]
     shares = variances / variances.sum()
@@ -90,7 +121,7 @@ def test_pca(spark, large_data, nutrients, tmp_path):
         for c in range(5)
         for i, name in enumerate(NUTRIENTS)
     ]
-    assert_rows(model_jobs.nutrient_pca(spark, large_data, str(tmp_path)), expected)
+    assert_rows(model_jobs.nutrient_pca(spark, catalog, str(tmp_path)), expected)
     scores = read_table(spark, str(tmp_path / "scores"))
     assert np.allclose(matrix(scores, "scores"), by_hand.standardised(nutrients) @ axes)
     assert np.allclose(matrix(scores, "raw_scores"), nutrients @ axes)
@@ -104,14 +135,14 @@ def test_pca_of_products_with_gaps_is_that_of_the_completed_table(spark, tiny_da
     assert np.allclose(abs(scores), abs(left[:, :5] * strengths[:5]))
 
 
-def test_factors_reproduce_the_correlations(spark, large_data, nutrients):
-    report = model_jobs.nutrient_factor_analysis(spark, large_data).toPandas()
+def test_factors_reproduce_the_correlations(spark, catalog, nutrients):
+    report = model_jobs.nutrient_factor_analysis(spark, catalog).toPandas()
     loadings = np.stack(report.loadings)
     assert np.allclose(loadings @ loadings.T + np.diag(report.noise_variance), np.corrcoef(nutrients.T), atol=0.005)
 
 
-def test_five_non_negative_profiles_beat_three_free_ones(spark, large_data, tmp_path):
-    mixes = model_jobs.nutrient_nmf(spark, large_data, str(tmp_path))
+def test_five_non_negative_profiles_beat_three_free_ones(spark, catalog, tmp_path):
+    mixes = model_jobs.nutrient_nmf(spark, catalog, str(tmp_path))
     scaled, weights = matrix(mixes, "scaled"), matrix(mixes, "weights")
     profiles = np.array([values for _, values in sorted(rows_of(read_table(spark, str(tmp_path / "profiles"))))])
     assert min(weights.min(), profiles.min()) >= 0
@@ -119,16 +150,16 @@ def test_five_non_negative_profiles_beat_three_free_ones(spark, large_data, tmp_
     assert ((scaled - weights @ profiles) ** 2).sum() < (np.linalg.svdvals(scaled)[3:] ** 2).sum() / 2
 
 
-def test_kernel_pca_is_close_to_the_exact_one(spark, large_data, nutrients):
+def test_kernel_pca_is_close_to_the_exact_one(spark, catalog, nutrients):
     kernel = np.exp(-np.minimum(10 * by_hand.distances(by_hand.standardised(nutrients)) ** 2, 200))
     values, vectors = np.linalg.eigh(kernel - kernel.mean(axis=0) - kernel.mean(axis=1)[:, None] + kernel.mean())
-    scores = matrix(model_jobs.nutrient_kernel_pca(spark, large_data), "scores")
+    scores = matrix(model_jobs.nutrient_kernel_pca(spark, catalog), "scores")
     assert scores.mean(axis=0) == pytest.approx(np.zeros(5), abs=1e-9)
     assert scores.var(axis=0) == pytest.approx(values[:-6:-1] / len(scores), rel=0.1)
     assert abs(np.corrcoef(scores[:, 0], vectors[:, -1])[0, 1]) > 0.95
 
 
-def test_the_map_keeps_neighbours_better_than_pca(spark, large_data, nutrients):
+def test_the_map_keeps_neighbours_better_than_pca(spark, catalog, large_data, nutrients):
     def nearest(points, k):
         return np.argsort(by_hand.distances(points) + np.diag(np.full(len(points), np.inf)), kind="stable")[:, :k]
 
@@ -138,20 +169,22 @@ def test_the_map_keeps_neighbours_better_than_pca(spark, large_data, nutrients):
     def recall(layout):
         return (true_neighbours[:, :, None] == nearest(layout, 30)[:, None]).any(axis=2).mean()
 
-    layout = model_jobs.nutrient_neighbor_embedding(spark, large_data).toPandas().sort_values(ROW)[["x", "y"]]
-    assert recall(layout.to_numpy()) > recall(standard @ np.linalg.eigh(np.cov(standard.T))[1][:, -2:]) + 0.2
+    layout = model_jobs.nutrient_neighbor_embedding(spark, catalog).toPandas().sort_values(ROW)[["x", "y"]]
+    gain = recall(layout.to_numpy()) - recall(standard @ np.linalg.eigh(np.cov(standard.T))[1][:, -2:])
+    # Among a few hundred rows, thirty neighbours are so many that any layout finds most of the ten.
+    assert gain > (0.2 if catalog == large_data else 0)
 
 
-def test_the_silhouette_estimate_is_close(spark, large_data, products):
-    for row in model_jobs.cluster_silhouette(spark, large_data).collect():
+def test_the_silhouette_estimate_is_close(spark, catalog, products):
+    for row in model_jobs.cluster_silhouette(spark, catalog).collect():
         labelled = products.dropna(subset=row.labelling)
         exact = by_hand.silhouette(labelled[list(NUTRIENTS)].to_numpy(), labelled[row.labelling])
         assert row[1:] == pytest.approx((len(labelled), labelled[row.labelling].nunique(), exact), abs=0.005)
 
 
-def test_leaderboard(spark, large_data, energy_split, tmp_path):
+def test_leaderboard(spark, catalog, energy_split, tmp_path):
     train, test = energy_split
-    board = {row.model: row for row in model_jobs.regression_leaderboard(spark, large_data, str(tmp_path)).collect()}
+    board = {row.model: row for row in model_jobs.regression_leaderboard(spark, catalog, str(tmp_path)).collect()}
     for name, predicted in {"mean": train[ENERGY].mean(), "linear": ridge(train)[1](test)}.items():
         error = ((test[ENERGY] - predicted) ** 2).mean()
         scores = (error**0.5, squared_log_error(test, predicted) ** 0.5, 1 - error / test[ENERGY].var(ddof=0))
@@ -161,10 +194,10 @@ def test_leaderboard(spark, large_data, energy_split, tmp_path):
     assert read_table(spark, str(tmp_path / "score_board")).where("seconds > 0").count() == 4
 
 
-def test_random_search(spark, large_data, energy_split):
+def test_random_search(spark, catalog, energy_split):
     train, test = energy_split
     folds = [train[ROW] // 5 % 5 == fold for fold in range(5)]
-    trials = model_jobs.regression_random_search(spark, large_data).collect()
+    trials = model_jobs.regression_random_search(spark, catalog).collect()
     assert len({trial.penalty for trial in trials}) == 10
     for trial in trials:
         errors = [squared_log_error(train[f], ridge(train[~f], trial.penalty)[1](train[f])) for f in folds]
@@ -174,19 +207,19 @@ def test_random_search(spark, large_data, energy_split):
     assert best.test_rmse == pytest.approx(((test[ENERGY] - ridge(train, best.penalty)[1](test)) ** 2).mean() ** 0.5)
 
 
-def test_permutation_importance_is_near_its_expectation(spark, large_data, energy_split):
+def test_permutation_importance_is_near_its_expectation(spark, catalog, energy_split):
     train, test = energy_split
     slopes, predict = ridge(train)
     residuals = test[ENERGY] - predict(test)
-    for row, slope in zip(model_jobs.permutation_importance(spark, large_data).collect(), slopes, strict=True):
+    for row, slope in zip(model_jobs.permutation_importance(spark, catalog).collect(), slopes, strict=True):
         x = test[row.nutrient]
         drop = 2 * (slope**2 * x.var(ddof=0) + slope * np.cov(x, residuals, ddof=0)[0, 1]) / test[ENERGY].var(ddof=0)
         assert row.base_r_squared == pytest.approx(1 - (residuals**2).mean() / test[ENERGY].var(ddof=0))
         assert row.importance == pytest.approx(max(drop, 0) ** 0.5, abs=0.03)
 
 
-def test_multiclass_roc(spark, large_data):
-    scores = model_jobs.multiclass_roc(spark, large_data).toPandas()
+def test_multiclass_roc(spark, catalog):
+    scores = model_jobs.multiclass_roc(spark, catalog).toPandas()
     areas = {grade: by_hand.auc(rows.is_grade, rows.score) for grade, rows in scores.groupby("grade")}
     assert np.allclose(scores.grade_auc, scores.grade.map(areas))
     assert np.allclose(scores.micro_auc, by_hand.auc(scores.is_grade, scores.score))

@@ -1,4 +1,5 @@
 import re
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -9,13 +10,14 @@ from larkspur.credit.ingest import TEST_FILE, TRAIN_FILE, ingest
 from larkspur.credit.mart import build_mart
 from larkspur.credit.records import export_applicants
 from larkspur.credit.tables import APPLICANT, OUTSIDE_SCORES, load_credit_tables
+from larkspur.learning.boosting import Boosting
 from larkspur.learning.explanation import explain_scores
 from larkspur.learning.scoring import ScoringModel
 from larkspur.plans.bounded import inline_table
 from larkspur.sources.delimited import read_delimited, write_delimited
 from larkspur.sources.tables import load_table, read_table
 from tests import by_hand
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, data_folder, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -155,6 +157,43 @@ def test_contributions_add_up_to_the_score(applications, model):
     assert totals.get("flag_mobil", 0) == 0
 
 
+def test_contributions_equal_an_enumeration_of_all_feature_orders(spark):
+    values = [(i % 4, None if i % 7 == 0 else i % 3, i % 5) for i in range(24)]
+    rows = [(i, *row, 1, int(row[0] > 1 and row[1] == 1 or row[2] == 4)) for i, row in enumerate(values)]
+    table = inline_table(spark, rows, "id int, a int, b int, c int, constant int, y int")
+    model = ScoringModel.fit(table, "id", ["constant", "c", "b", "a"], "y", Boosting(trees=3))
+    mixes = inline_table(spark, product(*map(set, zip(*values)), [1]), "a int, b int, c int, constant int")
+    probability = {row[:3]: row.score for row in model.score(mixes).collect()}
+
+    expected = np.zeros((24, 4))
+    for (i, row), other, order in product(enumerate(values), values, list(permutations(range(3)))):
+        walk = np.array([probability[tuple((row if j in order[:n] else other)[j] for j in range(3))] for n in range(4)])
+        steps = np.diff(np.log(walk / (1 - walk)))
+        slope = (walk[-1] - walk[0]) / steps.sum() if abs(steps.sum()) > 1e-9 else walk[0] * (1 - walk[0])
+        expected[i, list(order)] += steps * slope / (24 * 6)
+    found = explain_scores(model, table, "id").where("place <= 4").select("id", "feature", "contribution")
+    assert_rows(found, [(i, name, expected[i, j]) for i in range(24) for j, name in enumerate([*"abc", "constant"])])
+
+
+def test_selection_on_made_up_applicants_with_gaps_and_useless_columns(spark, tmp_path):
+    applicants = spark.range(300).selectExpr(
+        "id - 9 AS sk_id_curr",
+        "IF(id < 20, NULL, int(id % 5 = 0)) AS target",
+        "IF(id % 5 = 0, NULL, id) AS missing_when_defaulted",
+        "1 AS constant",
+        "double(NULL) AS empty",
+        "'ignored' AS text",
+    )
+    data = data_folder(tmp_path, applications=applicants)
+    kept = [("missing_when_defaulted", True, 1, 1.0), ("constant", False, 2, 0.5), ("empty", False, 2, 0.5)]
+    assert_rows(model_jobs.credit_iterative_selection(spark, data), kept)
+    tested = [
+        ("missing_when_defaulted", 6, 6, "confirmed", 1),
+        *((name, 6, 0, "rejected", 3) for name in ("constant", "empty")),
+    ]
+    assert_rows(model_jobs.credit_shadow_selection(spark, data), tested)
+
+
 def test_iterative_selection(spark, large_data):
     verdicts = model_jobs.credit_iterative_selection(spark, large_data).toPandas().set_index("feature")
     assert (verdicts.kept == (verdicts.round_auc > 0.7)).all()

@@ -90,6 +90,12 @@ def test_the_reduction_keeps_the_exact_variances(spark, large_data, tmp_path):
     assert scores.var(axis=0).sum() == pytest.approx(exact.sum(), rel=1e-3)
 
 
+def test_a_finished_run_is_not_resumed(pictures, tmp_path):
+    copies = pictures.selectExpr("concat(origin, 'b') AS origin", *pictures.columns[1:])
+    assert stages.run_all(pictures, str(tmp_path)).where("role = 'train' AND test_accuracy IS NULL").count() == 2
+    assert stages.run_all(pictures.union(copies), str(tmp_path)).count() == 4
+
+
 def test_the_forest_job_resumes_and_learns_the_labels(spark, large_data, tmp_path):
     stages.preprocess(load_table(spark, large_data, "fruit_images"), str(tmp_path / "vectors"))
     (tmp_path / "reduced" / "v00001" / "_temporary").mkdir(parents=True)

@@ -12,7 +12,7 @@ from larkspur.stats import correlation
 from larkspur.stats.categorical import chi_square, eta_squared
 from larkspur.stats.concentration import gini, lorenz_curve
 from larkspur.stats.distributions import histogram, kernel_density
-from larkspur.stats.ranks import rank_correlations
+from larkspur.stats.ranks import pair_association
 from larkspur.stats.univariate import univariate_summary
 from tests.support import assert_rows
 
@@ -131,4 +131,5 @@ def test_rank_correlations_match_a_count_of_all_pairs(spark, any_size):
         expected.append((key, spearman, (a * b).sum() / np.sqrt((a * a).sum() * (b * b).sum())))
     groups |= {"constant": (x[:50], np.ones(50)), "single": ([1], [2])}
     rows = [(key, float(a), float(b)) for key, pairs in groups.items() for a, b in zip(*pairs)]
-    assert_rows(rank_correlations(inline_table(spark, rows, "key string, x double, y double"), ["key"]), expected)
+    found = pair_association(inline_table(spark, rows, "key string, x double, y double"), ["key"], ["x", "y"])
+    assert_rows(found.select("key", "spearman", "kendall"), expected)
