@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from larkspur.functions.quoting import quote
 from larkspur.plans.layout import compute_partitions
 from larkspur.plans.lookup import attach, heavy_keys, join_null_safe
 from larkspur.plans.ordering import Order, running_totals, window_totals
+from larkspur.plans.workspace import materialize
 from larkspur.settings import HEAVY_KEYS
 
 Step = Callable[[DataFrame], DataFrame]
@@ -47,6 +49,18 @@ class Groups:
             large=None if self.large is None else (large_step or step)(self.large),
         )
 
+    def resplit(self, size: str) -> Self:
+        """Measure the large groups again after a step that may have shrunk them."""
+        if self.large is None:
+            return self
+        again = self.split(materialize(self.large), self.keys, size).gathered()
+        small = [part for part in (self.small, again.small) if part is not None]
+        return replace(again, small=reduce(DataFrame.unionByName, small) if small else None)
+
+    def with_large_materialized(self) -> Self:
+        """Keep the large groups' rows, which later steps read more than once."""
+        return self.map(lambda rows: rows, materialize)
+
     def gathered(self) -> Self:
         """Shuffle the small groups once, so that no later step by these keys, or by finer ones, has to."""
         keys = [quote(key) for key in self.keys]

@@ -27,12 +27,13 @@ def cross_products(*blocks: np.ndarray) -> np.ndarray:
     return total
 
 
-def leading_points(stretch: Stretch, count: int) -> np.ndarray:
-    """The series' first `count` points, with zeros for those that the stretch does not own."""
-    head = np.zeros((count, stretch.values.shape[1]))
-    own = stretch.values[stretch.owned - stretch.start :][: max(count - stretch.owned, 0)]
-    head[stretch.owned : stretch.owned + len(own)] = own
-    return head
+def points_at(stretch: Stretch, first: int, count: int) -> np.ndarray:
+    """The series' `count` points from place `first`, with zeros for those that the stretch does not own."""
+    places = np.arange(first, first + count)
+    owned = (places >= stretch.owned) & (places < stretch.start + len(stretch.values))
+    points = np.zeros((count, stretch.values.shape[1]))
+    points[owned] = stretch.values[places[owned] - stretch.start]
+    return points
 
 
 def triangular_factor(products: np.ndarray) -> np.ndarray:

@@ -14,12 +14,10 @@ from larkspur.functions.temporal import MICROS_PER_HOUR, clock_hour, to_micros
 from larkspur.operators.aggregation import aggregate
 from larkspur.operators.filters import drop_nulls
 from larkspur.operators.rowwise import derive
-from larkspur.operators.sets import union_all
 from larkspur.plans.groups import Groups, Step
 from larkspur.plans.layout import compute_partitions, repeat_rows
 from larkspur.plans.matrices import ragged_to_arrow, ragged_to_numpy
 from larkspur.plans.ordering import Order
-from larkspur.plans.workspace import materialize
 from larkspur.settings import GROUP_ROWS
 
 SERIES = "series_id"
@@ -63,23 +61,14 @@ class Panel:
         distinct = _distinct_readings(readings, series, time, [variable], f"greatest(count(*), {_HOURS_SPANNED})")
         mean = F.avg(named(variable)).alias(variable)
         means = distinct.map(lambda rows: rows.groupBy(SERIES, clock_hour(TIME).alias(TIME)).agg(mean))
-        short, long = [means.small], None
-        if means.large is not None:
-            # A series of very many readings may well span few hours.
-            by_span = Groups.split(materialize(means.large), [SERIES], _HOURS_SPANNED)
-            short.append(by_span.gathered().small)
-            if by_span.large is not None:
-                long = cls._numbered(replace(by_span, small=None), (variable,))._with_every_hour().rows()
-        parts = [
-            cls(Groups((SERIES,), rows, None), (variable,))._with_every_hour() for rows in short if rows is not None
-        ]
-        return cls(Groups((SERIES,), union_all(part.rows() for part in parts) if parts else None, long), (variable,))
+        # A series of very many readings may well span few hours.
+        return cls._numbered(means.resplit(_HOURS_SPANNED), (variable,))._with_every_hour()
 
     @classmethod
     def _numbered(cls, points: Groups, variables: tuple[str, ...]) -> Self:
         numbered = points.with_running_totals([TIME], {"t": F.lit(1)})
         renamed = numbered.map(lambda rows: rows.withColumnRenamed("t_total", "n"))
-        return cls(renamed.map(lambda rows: rows, materialize), variables)
+        return cls(renamed.with_large_materialized(), variables)
 
     def _with_every_hour(self) -> Self:
         hours = self.map(lambda rows: rows.withColumn("_hour", F.floor(to_micros(TIME) / MICROS_PER_HOUR)))
@@ -91,7 +80,7 @@ class Panel:
         )
         time, place = f"timestampadd(HOUR, copy - 1, {TIME}) AS {TIME}", "_hour - _first + copy AS t"
         points = repeated.map(lambda rows: rows.selectExpr(SERIES, time, self.value, place, "_last - _first + 1 AS n"))
-        return replace(self, groups=points.map(lambda rows: rows, materialize))
+        return replace(self, groups=points.with_large_materialized())
 
     @property
     def value(self) -> str:
@@ -101,6 +90,7 @@ class Panel:
         return quote(self.variables[0])
 
     def rows(self) -> DataFrame:
+        """All points as one table."""
         return self.groups.rows()
 
     def map(self, step: Step) -> Self:
@@ -112,6 +102,7 @@ class Panel:
         return self.map(lambda rows: rows.where(condition))
 
     def derive(self, formulas: Mapping[str, str]) -> Self:
+        """Add or replace columns by SQL formulas."""
         return self.map(lambda rows: derive(rows, formulas))
 
     def head(self, length: str) -> Self:

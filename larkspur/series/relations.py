@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from larkspur.functions.quoting import literal, literals, quote
 from larkspur.functions.tails import chi_square_tail
-from larkspur.series.least_squares import COLLINEAR, cross_products, lagged, leading_points, triangular_factor
+from larkspur.series.least_squares import COLLINEAR, cross_products, lagged, points_at, triangular_factor
 from larkspur.series.panel import SERIES, Panel, Stretch
 from larkspur.series.stationarity import SHORTEST_TESTED, unit_root_statistics
 
@@ -36,7 +36,7 @@ def granger_matrix(panel: Panel, max_lag: int = 12, shortest: int = 50) -> DataF
 
     def sums(stretch: Stretch) -> np.ndarray:
         products = cross_products(*design(stretch.values, max(stretch.owned, max_lag) - stretch.start))
-        return np.concatenate([leading_points(stretch, max_lag).ravel(), products.ravel()])
+        return np.concatenate([points_at(stretch, 0, max_lag).ravel(), products.ravel()])
 
     # Per lag and pair, the design's columns in the order: constant, own past, predictor's past, response.
     past = width + 1 + max_lag * pairs[:, :, None] + np.arange(max_lag)

@@ -63,17 +63,19 @@ def smooth(panel: Panel, models: Mapping[str, Smoothing], steps: int | str = 0,
     runs = _run_models(spaced, list(models.values()), carry, keep_estimates=True)
 
     restore = undo_box_cox if box_cox else str
-    ahead = "IF(owned + size(points) = n, _steps, 0)"
-    points = runs.selectExpr("*", f"posexplode(array_repeat(0, size(points) + {ahead}))")
-    return points.selectExpr("*", "greatest(pos + 1 - size(points), 0) AS step").selectExpr(
+    # Zipping with a longer array adds the empty places that the forecasts fill.
+    places = "array_repeat(0, size(points) + IF(owned + size(points) = n, _steps, 0))"
+    ends = runs.selectExpr("*", "size(points) AS length", "element_at(times, -1) AS last_time", "run.*")
+    points = ends.selectExpr("*", f"posexplode(arrays_zip(times, points, estimates, {places})) AS (pos, point)")
+    return points.selectExpr("*", "greatest(pos + 1 - length, 0) AS step").selectExpr(
         SERIES,
         f"array({literals(models)})[model] AS model",
-        f"timestampadd(MICROSECOND, step * _spacing, times[pos - step]) AS {TIME}",
+        f"IF(step = 0, point.times, timestampadd(MICROSECOND, step * _spacing, last_time)) AS {TIME}",
         "IF(step = 0, 'fit', 'forecast') AS kind",
         "nullif(step, 0) AS step",
-        f"{restore('get(points, pos)')} AS actual",
-        restore(f"IF(step = 0, get(run.estimates, pos), {_forecast(list(models.values()))})") + " AS estimate",
-        *(f"run.weights[{i}] AS {name}" for i, name in enumerate(WEIGHTS)),
+        f"{restore('point.points')} AS actual",
+        restore(f"IF(step = 0, point.estimates, {_forecast(list(models.values()))})") + " AS estimate",
+        *(f"weights[{i}] AS {name}" for i, name in enumerate(WEIGHTS)),
         *(["box_cox"] if box_cox else []),
     )
 
@@ -104,13 +106,13 @@ def smoothing_grid(
 
 def _forecast(models: Sequence[Smoothing]) -> str:
     """SQL for the value `step` points after a run's final state."""
-    level, trend, phi = "run.state[0]", "run.state[1]", "run.weights[3]"
+    level, trend, phi = "state[0]", "state[1]", "weights[3]"
     reach = f"coalesce(try_divide({phi} * (1 - pow({phi}, step)), 1 - {phi}), step)"
     straight, compounded = f"{level} + {trend} * {reach}", f"{level} * pow({trend}, {reach})"
     cases = []
     for number, model in enumerate(models):
         base = compounded if model.form.trend == MULTIPLICATIVE else straight
-        season = f"run.state[2 + pmod(step - 1, {model.form.period})]"
+        season = f"state[2 + pmod(step - 1, {model.form.period})]"
         cases.append(f"WHEN {number} THEN ({base}) {'*' if model.form.season == MULTIPLICATIVE else '+'} {season}")
     return f"CASE model {' '.join(cases)} END"
 

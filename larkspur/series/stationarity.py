@@ -12,7 +12,7 @@ from larkspur.functions.quoting import literal
 from larkspur.functions.tails import chi_square_tail, f_tail, normal_cdf, probability
 from larkspur.operators.aggregation import aggregate
 from larkspur.plans.lookup import attach
-from larkspur.series.least_squares import COLLINEAR, cross_products, lagged, leading_points, triangular_factor
+from larkspur.series.least_squares import COLLINEAR, cross_products, lagged, points_at, triangular_factor
 from larkspur.series.panel import SERIES, TIME, Panel, Stretch
 from larkspur.series.windows import with_differences
 
@@ -65,7 +65,7 @@ def adf_p_value(statistic: float) -> float:
 def unit_root_statistics(panel: Panel, constant: bool, carry: Sequence[str] = ()) -> DataFrame:
     """Per series, the `n_lags` chosen by AIC and the t-ratio `statistic` of the previous level."""
     results = panel.reduce(
-        lambda stretch: _unit_root_sums(stretch, constant),
+        _unit_root_sums,
         lambda sums, n: [_unit_root_fit(sums, n, constant)],
         ["n_lags", "statistic"],
         context=_CONTEXT,
@@ -81,11 +81,11 @@ def stationary_lags(panel: Panel, max_lag: int = 10, critical_value: float = FIV
     """
 
     def sums_per_lag(stretch: Stretch) -> np.ndarray:
-        return np.concatenate([_unit_root_sums(_differenced(stretch, lag), True) for lag in range(max_lag + 1)])
+        return np.concatenate([_unit_root_sums(_differenced(stretch, lag)) for lag in range(max_lag + 1)])
 
     def first_passing(sums: np.ndarray, n: int) -> list[tuple[float, float]]:
         for lag in range(max_lag + 1):
-            candidate, sums = np.split(sums, [_sums_size(n - lag, True)])
+            candidate, sums = np.split(sums, [_sums_size(n - lag)])
             _, statistic = _unit_root_fit(candidate, n - lag, True)
             if statistic < critical_value:
                 return [(lag, statistic)]
@@ -156,8 +156,8 @@ def _most_lags(n: int) -> int:
 _CONTEXT = "(ceil(12 * pow(n / 100, 0.25D)) + 2)"
 
 
-def _sums_size(n: int, constant: bool) -> int:
-    return 0 if n < SHORTEST_TESTED else (constant + _most_lags(n) + 2) ** 2 + _most_lags(n) + 1
+def _sums_size(n: int) -> int:
+    return 0 if n < SHORTEST_TESTED else 2 + 4 * (_most_lags(n) + 1)
 
 
 def _differenced(stretch: Stretch, lag: int) -> Stretch:
@@ -167,37 +167,58 @@ def _differenced(stretch: Stretch, lag: int) -> Stretch:
     return Stretch(changes, stretch.n - lag, stretch.start, max(stretch.owned - lag, 0))
 
 
-def _regression_products(levels: np.ndarray, first: int, lags: int, constant: bool) -> np.ndarray:
-    """Products of the constant, previous level, earlier changes and change, for the points from index `first`."""
-    changes = np.diff(levels)
-    current = changes[first - 1 :]
-    ones = np.ones((len(current), int(constant)))
-    return cross_products(ones, levels[first - 1 : -1], lagged(changes, first - 1, lags), current)
+def _unit_root_sums(stretch: Stretch) -> np.ndarray:
+    """What the regression at the greatest lag needs, in a size that is linear in that lag.
 
-
-def _unit_root_sums(stretch: Stretch, constant: bool) -> np.ndarray:
-    """The products at the greatest lag, then the first points, which smaller lags can use as well."""
+    That is the sum and the squares of the previous level, the products of the level and of the change with each
+    lagged change, and the series' first and last points.
+    """
     if stretch.n < SHORTEST_TESTED:
         return np.zeros(0)
     lags = _most_lags(stretch.n)
     first = max(stretch.owned, lags + 1) - stretch.start
-    products = _regression_products(stretch.values[:, 0], first, lags, constant)
-    return np.concatenate([products.ravel(), leading_points(stretch, lags + 1)[:, 0]])
+    levels, changes = stretch.values[first - 1 : -1, 0], np.diff(stretch.values[first - 1 - lags :, 0])
+    products = np.zeros((2, lags + 1))
+    if len(levels):
+        products = [np.correlate(changes, other)[::-1] for other in (levels, changes[lags:])]
+    ends = (points_at(stretch, place, lags + 1)[:, 0] for place in (0, stretch.n - lags - 1))
+    return np.concatenate([[levels.sum(), levels @ levels], *products, *ends])
+
+
+def _all_products(sums: np.ndarray, n: int) -> np.ndarray:
+    """X'X of the constant, the previous level, the change and the lagged changes, from `_unit_root_sums`."""
+    with_level, with_change, head, tail = sums[2:].reshape(4, -1)
+    products = np.empty((len(head) + 2, len(head) + 2))
+    products[0] = products[:, 0] = [n - len(head), sums[0], *(tail - head)[::-1]]
+    products[1] = products[:, 1] = [*sums[:2], *with_level]
+    changes = products[2:, 2:]
+    changes[0] = changes[:, 0] = with_change
+    # Lagging both factors once more gains one term at the series' start and loses one at its end.
+    gained, lost = np.diff(head)[::-1], np.diff(tail)[::-1]
+    for lag, correction in enumerate(np.outer(gained, gained) - np.outer(lost, lost)):
+        changes[lag + 1, 1:] = changes[lag, :-1] + correction
+    return products
 
 
 def _unit_root_fit(sums: np.ndarray, n: int, constant: bool) -> tuple[float, float]:
+    """The number of lags of least AIC, and the level's t-ratio once refitted on all points that they allow."""
     if n < SHORTEST_TESTED:
         return np.nan, np.nan
-    most, level = _most_lags(n), int(constant)
-    products, head = sums[: -most - 1].reshape(level + most + 2, -1), sums[-most - 1 :]
-    drops = triangular_factor(products)[-1] ** 2
+    most, products = _most_lags(n), _all_products(sums, n)
+    intercept, level, change = [0] * constant, 1, 2
+
+    def last_row(matrix: np.ndarray, *columns: int) -> np.ndarray:
+        return triangular_factor(matrix[np.ix_(columns, columns)])[-1]
+
+    drops = last_row(products, *intercept, level, *range(3, 3 + most), change) ** 2
     if np.isnan(drops).any():
         return np.nan, np.nan
     residual_squares = np.cumsum(drops[::-1])[most::-1]
     lags = int(np.argmin((n - 1 - most) * np.log(residual_squares) + 2 * np.arange(most + 1)))
 
-    kept = [*range(level + 1 + lags), -1]
-    refit = products[np.ix_(kept, kept)] + _regression_products(head, lags + 1, lags, constant)
-    level_last = [*range(level), *range(level + 1, level + 1 + lags), level, -1]
-    *_, effect, residual = triangular_factor(refit[np.ix_(level_last, level_last)])[-1]
-    return lags, effect / residual * math.sqrt(n - 1 - lags - (len(kept) - 1))
+    head = sums[2:].reshape(4, -1)[2]
+    early = cross_products(np.ones(most - lags), head[lags:-1], np.diff(head)[lags:], lagged(np.diff(head), lags, lags))
+    *_, effect, residual = last_row(
+        products[: 3 + lags, : 3 + lags] + early, *intercept, *range(3, 3 + lags), level, change
+    )
+    return lags, effect / residual * math.sqrt(n - 1 - lags - (constant + 1 + lags))
