@@ -6,9 +6,10 @@ from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from larkspur.functions.quoting import quote
-from larkspur.plans.layout import compute_partitions
+from larkspur.plans.layout import compute_partitions, repeat_rows
 from larkspur.plans.lookup import attach, heavy_keys, join_null_safe
 from larkspur.plans.ordering import Order, running_totals, window_totals
 from larkspur.plans.workspace import materialize
@@ -87,6 +88,14 @@ class Groups:
             lambda rows: running_totals(rows, self.keys, order, amounts),
         )
 
+    def repeated(self, times: str) -> Self:
+        """Each row as often as its column `times` says, numbered in `copy`. Small groups must stay small by it."""
+        copies = F.expr(f"explode(sequence(1L, {quote(times)}))")
+        return self.map(
+            lambda rows: rows.where(f"{quote(times)} > 0").withColumn("copy", copies),
+            lambda rows: repeat_rows(rows, times),
+        )
+
     def summarize(self, step: Step) -> DataFrame:
         """Run a wide aggregation, whose partial results would be bulkier than the rows they stand for.
 

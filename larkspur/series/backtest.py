@@ -66,11 +66,13 @@ def compare_forecasts(frame: DataFrame, further: Mapping[str, Metric] | None = N
 
 def _repeat_last_period(training: Panel, period: int) -> DataFrame:
     ends = {"_first": f"min({TIME})", "_second": f"min(IF(t = 2, {TIME}, NULL))"}
-    last_period = training.with_totals(ends).rows().where(f"t > n - {period} AND t + {period} <= n + n_test")
-    repeats = last_period.selectExpr("*", f"explode(sequence({period}L, n + n_test - t, {period}L)) AS _ahead")
+    last_period = training.with_totals(ends).where(f"t > n - {period}").derive(
+        {"_times": f"(n + n_test - t) div {period}"}
+    )
+    repeats = last_period.groups.repeated("_times").rows()
     return repeats.selectExpr(
         SERIES,
-        f"{TIME} + (_second - _first) * _ahead AS {TIME}",
+        f"{TIME} + (_second - _first) * (copy * {period}) AS {TIME}",
         "'forecast' AS kind",
         "'seasonal' AS model",
         f"{training.value} AS value",

@@ -15,7 +15,7 @@ from larkspur.operators.aggregation import aggregate
 from larkspur.operators.filters import drop_nulls
 from larkspur.operators.rowwise import derive
 from larkspur.plans.groups import Groups, Step
-from larkspur.plans.layout import compute_partitions, repeat_rows
+from larkspur.plans.layout import compute_partitions
 from larkspur.plans.matrices import ragged_to_arrow, ragged_to_numpy
 from larkspur.plans.ordering import Order
 from larkspur.settings import GROUP_ROWS
@@ -74,10 +74,7 @@ class Panel:
         hours = self.map(lambda rows: rows.withColumn("_hour", F.floor(to_micros(TIME) / MICROS_PER_HOUR)))
         spans = hours.with_frames(0, 1, lambda window: {"_next": F.lead("_hour").over(window)})
         spans = spans.with_totals({"_first": "min(_hour)", "_last": "max(_hour)"})
-        repeated = spans.derive({"_held": "coalesce(_next - _hour, 1)"}).groups.map(
-            lambda rows: rows.withColumn("copy", F.expr("explode(sequence(1L, _held))")),
-            lambda rows: repeat_rows(rows, "_held"),
-        )
+        repeated = spans.derive({"_held": "coalesce(_next - _hour, 1)"}).groups.repeated("_held")
         time, place = f"timestampadd(HOUR, copy - 1, {TIME}) AS {TIME}", "_hour - _first + copy AS t"
         points = repeated.map(lambda rows: rows.selectExpr(SERIES, time, self.value, place, "_last - _first + 1 AS n"))
         return replace(self, groups=points.with_large_materialized())
@@ -98,7 +95,7 @@ class Panel:
         return replace(self, groups=self.groups.map(step))
 
     def where(self, condition: str) -> Self:
-        """Keep the series that meet a condition on per-series columns such as `n`."""
+        """Keep the points that meet a condition, usually one on per-series columns such as `n`."""
         return self.map(lambda rows: rows.where(condition))
 
     def derive(self, formulas: Mapping[str, str]) -> Self:

@@ -107,6 +107,24 @@ class Form:
                 states[1] *= mean
         return estimates, states
 
+    def chained_starts(self, length: int, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """From trial runs of consecutive stretches of that length, the start of each and of the one after the last.
+
+        In an additive model a change of the start changes the end linearly, so the chain can be solved outright.
+        Otherwise each stretch simply takes over its predecessor's end.
+        """
+        size = 2 + self.period
+        starts, ends = starts.reshape(-1, size), ends.reshape(-1, size)
+        chained = np.vstack([starts[:1], ends])
+        if not self.needs_positive:
+            _, one_step = self.run(
+                np.zeros((1, size)), np.ones(size, int), np.tile(weights[:, None], size), np.eye(size)
+            )
+            carry_over = np.linalg.matrix_power(one_step, length)
+            for stretch, start in enumerate(starts):
+                chained[stretch + 1] += carry_over @ (chained[stretch] - start)
+        return chained
+
     def estimate(
         self, values: np.ndarray, lengths: np.ndarray, weights: np.ndarray, states: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

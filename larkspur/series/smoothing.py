@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from larkspur.functions.quoting import literal, literals
 from larkspur.functions.temporal import to_micros
 from larkspur.operators.aggregation import aggregate
-from larkspur.plans.layout import compute_partitions
+from larkspur.operators.sets import union_all
+from larkspur.plans.groups import Groups
+from larkspur.plans.layout import compute_partitions, repeat_rows
 from larkspur.plans.lookup import attach
 from larkspur.plans.matrices import ragged_to_arrow, ragged_to_numpy
 from larkspur.plans.workspace import materialize
@@ -28,6 +30,7 @@ WEIGHTS = ("alpha", "beta", "gamma", "phi")
 EQUAL_ERROR = 1e-6
 
 _RUN_FIELDS = ("estimates", "start", "state", "weights", "squared_error")
+_ENDS = ("last_time", "state", "weights")
 _NOTHING = "CAST(NULL AS array<double>)"
 
 
@@ -62,12 +65,19 @@ def smooth(panel: Panel, models: Mapping[str, Smoothing], steps: int | str = 0,
     spaced = panel.with_totals({"_spacing": spacing}).derive({"_steps": f"int({steps})"})
     runs = _run_models(spaced, list(models.values()), carry, keep_estimates=True)
 
+    def at_once(whole: DataFrame) -> DataFrame:
+        # Zipping with a longer array adds the empty places that the forecasts fill.
+        places = _per_point(whole, "size(points) + _steps")
+        return places.selectExpr("*", "greatest(pos + 1 - length, 0) AS step")
+
+    def apart(stretches: DataFrame) -> DataFrame:
+        last = _with_ends(stretches).where("owned + length = n").select(SERIES, "model", *carry, *_ENDS)
+        forecasts = repeat_rows(last, "_steps").selectExpr("*", "int(copy) AS step").drop("copy")
+        return union_all([_per_point(stretches, "0").withColumn("step", F.lit(0)), forecasts])
+
     restore = undo_box_cox if box_cox else str
-    # Zipping with a longer array adds the empty places that the forecasts fill.
-    places = "array_repeat(0, size(points) + IF(owned + size(points) = n, _steps, 0))"
-    ends = runs.selectExpr("*", "size(points) AS length", "element_at(times, -1) AS last_time", "run.*")
-    points = ends.selectExpr("*", f"posexplode(arrays_zip(times, points, estimates, {places})) AS (pos, point)")
-    return points.selectExpr("*", "greatest(pos + 1 - length, 0) AS step").selectExpr(
+    points = runs.map(at_once, apart).rows()
+    return points.selectExpr(
         SERIES,
         f"array({literals(models)})[model] AS model",
         f"IF(step = 0, point.times, timestampadd(MICROSECOND, step * _spacing, last_time)) AS {TIME}",
@@ -90,7 +100,7 @@ def smoothing_grid(
 ) -> DataFrame:
     """Per series and combination of form and weights: the `rmse` of the one-step errors, and whether it is `best`."""
     models = [Smoothing(*combination) for combination in product(forms, alphas, betas, gammas, phis)]
-    runs = _run_models(panel, models, [], keep_estimates=False)
+    runs = _run_models(panel, models, [], keep_estimates=False).rows()
     weights = {name: f"first(run.weights[{i}])" for i, name in enumerate(WEIGHTS)}
     scores = aggregate(runs, [SERIES, "model"], {**weights, "rmse": "sqrt(sum(run.squared_error[0]) / first(n))"})
     described = scores.selectExpr(
@@ -104,6 +114,17 @@ def smoothing_grid(
     return described.withColumn("best", F.col("rmse") <= F.min("rmse").over(Window.partitionBy(SERIES)) + EQUAL_ERROR)
 
 
+def _with_ends(runs: DataFrame) -> DataFrame:
+    return runs.selectExpr(
+        "*", "size(points) AS length", "element_at(times, -1) AS last_time", "run.state", "run.weights"
+    )
+
+
+def _per_point(runs: DataFrame, least_places: str) -> DataFrame:
+    zipped = f"arrays_zip(times, points, run.estimates, array_repeat(0, {least_places}))"
+    return _with_ends(runs).selectExpr("*", f"posexplode({zipped}) AS (pos, point)")
+
+
 def _forecast(models: Sequence[Smoothing]) -> str:
     """SQL for the value `step` points after a run's final state."""
     level, trend, phi = "state[0]", "state[1]", "weights[3]"
@@ -117,7 +138,7 @@ def _forecast(models: Sequence[Smoothing]) -> str:
     return f"CASE model {' '.join(cases)} END"
 
 
-def _run_models(panel: Panel, models: Sequence[Smoothing], carry: Sequence[str], keep_estimates: bool) -> DataFrame:
+def _run_models(panel: Panel, models: Sequence[Smoothing], carry: Sequence[str], keep_estimates: bool) -> Groups:
     """The packed series, once per `model` number, with a struct `run` of the `_RUN_FIELDS`."""
     run = _runner(models, keep_estimates)
 
@@ -128,15 +149,17 @@ def _run_models(panel: Panel, models: Sequence[Smoothing], carry: Sequence[str],
 
     # Shorter stretches give a task more lanes to step at once.
     length = max(GROUP_ROWS.of(panel.rows()) // 8, *(4 * model.form.starting_points for model in models))
-    runs = panel.packed(carry=carry, length=length).map(first_pass, lambda long: _relay(first_pass(long), run))
-    return runs.rows().where("size(run.state) > 0")
+    return panel.packed(carry=carry, length=length).map(
+        lambda short: first_pass(short).where("size(run.state) > 0"),
+        lambda long: _relay(first_pass(long), run, [model.form for model in models], length),
+    )
 
 
-def _relay(runs: DataFrame, run: Column) -> DataFrame:
-    """Rerun all stretches from the state their predecessor ended in, until none of these states changes.
+def _relay(runs: DataFrame, run: Column, forms: Sequence[Form], length: int) -> DataFrame:
+    """Rerun all stretches from better starts, until each starts where its predecessor ends.
 
-    Pass k makes at least the first k stretches exact, so the end result is that of one run from start to finish.
-    Smoothing forgets its start within a stretch or so, which makes it three passes in practice.
+    The result is then that of one run from start to finish. A model that soon forgets its start takes two or three
+    passes. One that does not takes a pass per block of stretches if it is additive, and per stretch otherwise.
     """
     fits, keys = [SERIES, "model"], [SERIES, "model", "stretch"]
     runs = materialize(runs)
@@ -146,20 +169,39 @@ def _relay(runs: DataFrame, run: Column) -> DataFrame:
     )
     shared = aggregate(runs, fits, {"agreed": f"array({', '.join(means)})", "usable": "min(size(run.state)) > 0"})
     runs = attach(runs.drop("agreed"), shared.where("usable").drop("usable"), fits, "inner")
-    tolerance = f"{literal(1e-12)} * array_max(transform(ended, x -> abs(x)))"
+    stretches = runs.drop("handed", "run").repartition(compute_partitions(runs), *keys)
+    tolerance = f"{literal(1e-11)} * array_max(transform(ended, x -> abs(x)))"
     settled = f"forall(zip_with(handed, ended, (a, b) -> a <=> b OR abs(a - b) <= {tolerance}), close -> close)"
-
-    def ends(runs: DataFrame) -> DataFrame:
-        return runs.selectExpr(*fits, "stretch + 1 AS stretch", "run.state AS ended")
-
     while True:
-        restarted = runs.repartition(compute_partitions(runs), *keys).join(ends(runs), keys, "left")
-        restarted = restarted.withColumn("handed", F.coalesce("ended", "run.start")).drop("ended", "run")
-        runs = materialize(restarted.withColumn("run", run))
-        if runs.select(*keys, "handed").join(ends(runs), keys).where(f"NOT coalesce({settled}, false)").isEmpty():
+        runs = materialize(stretches.join(_better_starts(runs, forms, length), keys).withColumn("run", run))
+        ends = runs.selectExpr(*fits, "stretch + 1 AS stretch", "run.state AS ended")
+        if runs.select(*keys, "handed").join(ends, keys).where(f"NOT coalesce({settled}, false)").isEmpty():
             return runs
 
 
+def _better_starts(runs: DataFrame, forms: Sequence[Form], length: int) -> DataFrame:
+    """Per stretch, as `handed`: its predecessor's end, corrected for how that one's own start is about to change."""
+
+    @F.arrow_udf("array<double>")
+    def chain(numbers: pa.Array, weights: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        fits = zip(numbers.to_pylist(), *map(ragged_to_numpy, (weights, starts, ends)))
+        with np.errstate(all="ignore"):
+            return ragged_to_arrow([forms[number].chained_starts(length, *fit).ravel() for number, *fit in fits])
+
+    # Only states are gathered, and only those of a bounded block of stretches.
+    blocks = runs.withColumn("block", F.expr(f"stretch div {GROUP_ROWS.of(runs)}"))
+    in_order = {"links": "sort_array(collect_list(struct(stretch, run.start AS start, run.state AS state)))"}
+    chains = aggregate(blocks, [SERIES, "model", "agreed", "block"], in_order).select(
+        SERIES,
+        "model",
+        F.expr("links[0].stretch AS first"),
+        F.expr("size(links[0].start) AS width"),
+        chain("model", "agreed", F.flatten("links.start"), F.flatten("links.state")).alias("starts"),
+    )
+    numbered = chains.selectExpr("*", "explode(sequence(int(first > 0), int(size(starts) div width) - 1)) AS i")
+    return numbered.selectExpr(SERIES, "model", "first + i AS stretch", "slice(starts, i * width + 1, width) AS handed")
+
+
 def _runner(models: Sequence[Smoothing], keep_estimates: bool) -> Column:
     """A column that runs each row's model over its points, from the `handed` state and `agreed` weights if any.
 

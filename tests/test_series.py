@@ -1,5 +1,6 @@
 from datetime import datetime, timedelta
 from itertools import permutations
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -7,6 +8,7 @@ import pytest
 
 from larkspur.operators.custom import mean_of
 from larkspur.plans.bounded import inline_table
+from larkspur.plans.workspace import materialize
 from larkspur.series import folds, jobs, stationarity
 from larkspur.series.backtest import forecast_errors
 from larkspur.series.panel import Panel
@@ -161,7 +163,17 @@ def test_a_long_seasonal_series_is_relayed_exactly(spark, cluster_plans, season)
     assert fitted.toPandas().sort_values("ts").estimate.to_numpy() == pytest.approx(expected, rel=1e-10)
 
 
-def test_smoothing_grid(spark, meter_data):
+@pytest.mark.parametrize("weights", [(0.0, 0.0, 0.0, 1.0), (0.9, 0.9, 0.9, 1.0)], ids=["never forgets", "unstable"])
+def test_the_passes_over_a_long_series_do_not_depend_on_forgetting(spark, cluster_plans, weights):
+    x, model = METERS[1][:, 0], Smoothing(jobs.DAILY_SEASON, *weights)
+    with patch("larkspur.series.smoothing.materialize", wraps=materialize) as passes:
+        fitted = smooth(panel_of(spark, x), {"m": model}, steps=100).toPandas().sort_values("ts")
+    expected = by_hand.holt_winters(x, *weights, steps=100)
+    assert fitted.estimate.to_numpy() == pytest.approx(expected, rel=1e-7)
+    assert passes.call_count <= 3
+
+
+def test_smoothing_grid(spark, meter_data, any_size):
     grid = jobs.series_smoothing_grid(spark, meter_data).toPandas()
     assert grid.groupby("series_id").size().to_dict() == dict.fromkeys((1, 2, 3, 4, 6), 24)
     for key, settings in grid.groupby("series_id"):
