@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.quoting import quote
 from larkspur.plans.layout import compute_partitions, repeat_rows
-from larkspur.plans.lookup import attach, heavy_keys, join_null_safe
+from larkspur.plans.lookup import attach, join_null_safe, take_census
 from larkspur.plans.ordering import Order, running_totals, window_totals
 from larkspur.plans.workspace import materialize
 from larkspur.settings import HEAVY_KEYS
 
 Step = Callable[[DataFrame], DataFrame]
 
+_FEWEST_ROWS_PER_TASK = 2048
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -29,18 +31,19 @@ class Groups:
     keys: tuple[str, ...]
     small: DataFrame | None
     large: DataFrame | None
+    small_size: int
 
     @classmethod
     def split(cls, rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> Self:
         """Measure the groups by the aggregate `size`, which combines on the map side, and split the table by it."""
         if not keys:
             raise ValueError("groups need at least one key column")
-        heavy, n_heavy = heavy_keys(rows, keys, size)
+        heavy, n_heavy, small_size = take_census(rows, keys, size)
         if not n_heavy:
-            return cls(tuple(keys), rows, None)
+            return cls(tuple(keys), rows, None, small_size)
         if n_heavy > HEAVY_KEYS.of(rows):
-            return cls(tuple(keys), None, rows)
-        return cls(tuple(keys), join_null_safe(rows, heavy, keys, "anti"), join_null_safe(rows, heavy, keys, "semi"))
+            return cls(tuple(keys), None, rows, 0)
+        return cls(tuple(keys), *(join_null_safe(rows, heavy, keys, how) for how in ("anti", "semi")), small_size)
 
     def map(self, step: Step, large_step: Step | None = None) -> Self:
         """Apply `step` to both parts, or `large_step` to the large groups if they need another plan."""
@@ -54,7 +57,8 @@ class Groups:
         """Measure the large groups again after a step that may have shrunk them."""
         if self.large is None:
             return self
-        again = self.split(materialize(self.large), self.keys, size).gathered()
+        again = self.split(materialize(self.large), self.keys, size)
+        again = replace(again, small_size=self.small_size + again.small_size).gathered()
         small = [part for part in (self.small, again.small) if part is not None]
         return replace(again, small=reduce(DataFrame.unionByName, small) if small else None)
 
@@ -64,8 +68,10 @@ class Groups:
 
     def gathered(self) -> Self:
         """Shuffle the small groups once, so that no later step by these keys, or by finer ones, has to."""
-        keys = [quote(key) for key in self.keys]
-        return self.map(lambda rows: rows.repartition(compute_partitions(rows), *keys), lambda rows: rows)
+        if self.small is None:
+            return self
+        partitions = min(compute_partitions(self.small), 1 + self.small_size // _FEWEST_ROWS_PER_TASK)
+        return replace(self, small=self.small.repartition(partitions, *map(quote, self.keys)))
 
     def with_totals(self, aggregates: Mapping[str, Column], within: Sequence[str] = ()) -> Self:
         """Add to each row single aggregate functions of its group, or of its subgroup by the columns `within`."""

@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
@@ -26,16 +28,26 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> tuple[DataFrame, int]:
-    """The keys of the groups whose `size` is above `GROUP_ROWS`, ready to broadcast, and their number.
+class Census(NamedTuple):
+    """The keys of the groups above `GROUP_ROWS`, ready to broadcast, their number, and the size of all other groups.
 
     Only the largest `HEAVY_KEYS` + 1 are listed, so a number above `HEAVY_KEYS` means that there may be more.
     """
-    sizes = rows.groupBy(*map(quote, keys)).agg(F.expr(size).alias("_rows"))
-    heavy = sizes.where(F.col("_rows") > GROUP_ROWS.of(rows)).orderBy(F.desc("_rows"))
-    listed = heavy.limit(HEAVY_KEYS.of(rows) + 1).drop("_rows")
-    found = listed.toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, listed.schema)), found.num_rows
+
+    heavy: DataFrame
+    n_heavy: int
+    light_size: int
+
+
+def take_census(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> Census:
+    """Measure each group by the aggregate `size`."""
+    sizes = rows.groupBy(*map(quote, keys)).agg(F.expr(size).alias("_size"))
+    key = F.when(F.col("_size") > GROUP_ROWS.of(rows), F.struct(*map(named, keys)))
+    pooled = sizes.groupBy(key.alias("key")).agg(F.sum("_size").alias("size"))
+    found = pooled.orderBy(F.isnotnull("key"), F.desc("size")).limit(HEAVY_KEYS.of(rows) + 2).toArrow()
+    heavy = pa.Table.from_struct_array(found["key"].combine_chunks().drop_null())
+    listed = rows.sparkSession.createDataFrame(heavy, pooled.schema["key"].dataType)
+    return Census(F.broadcast(listed), len(heavy), found["size"][0].as_py() if len(found) > len(heavy) else 0)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -53,7 +65,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    heavy, n_heavy = heavy_keys(rows, keys)
+    heavy, n_heavy, _ = take_census(rows, keys)
     shuffled = lookup.hint("merge")
     if not n_heavy:
         return join_null_safe(rows, shuffled, keys, how)
