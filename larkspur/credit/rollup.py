@@ -27,6 +27,7 @@ class MeanRollup:
 
     @classmethod
     def build(cls, tables: CreditTables) -> Self:
+        """Aggregate every history and join it to the applications, once for both forms."""
         def categories(name: str) -> OneHot:
             return OneHot.fit(tables[name], columns_of_type(tables[name], "text"))
 

@@ -45,6 +45,7 @@ class ScoringModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that was last saved there."""
         folder = resolve(spark, path)
         (features,) = spark.read.schema(_FEATURE_LIST).json(f"{folder}/features").first()
         return cls(features, GBTClassificationModel.read().session(spark).load(f"{folder}/classifier"))

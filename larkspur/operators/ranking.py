@@ -9,6 +9,7 @@ from larkspur.functions.arithmetic import as_column
 from larkspur.functions.quoting import named, quote
 from larkspur.plans.groups import Groups
 from larkspur.plans.ordering import Order, number_rows
+from larkspur.settings import GROUP_ROWS
 
 
 def nulls_last(directions: Mapping[str, str]) -> list[Column]:
@@ -29,6 +30,8 @@ def paginate(rows: DataFrame, order: Order, page_size: int) -> DataFrame:
 
 def slice_rows(rows: DataFrame, order: Order, start: int = 0, stop: int | None = None) -> DataFrame:
     """The rows `[start:stop]` of the order, with their `place`. Negative bounds count from the end."""
+    if start >= 0 and stop is not None and 0 <= stop <= GROUP_ROWS.of(rows):
+        return top_k(rows, order, stop).where(f"place > {start}").withColumn("place", F.col("place").cast("bigint"))
 
     def bound(index: int) -> Column:
         return F.lit(index) if index >= 0 else F.col("place_total") + index

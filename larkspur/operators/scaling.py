@@ -70,10 +70,12 @@ class Scaler:
         return inline_table(spark, entries, "column_name string, centre double, spread double, exponent double")
 
     def save(self, spark: SparkSession, output: str) -> None:
+        """Store the parameters as the next version of `output`."""
         write_table(self.parameters(spark).coalesce(1), output)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """The scaler that was last saved there."""
         return cls({name: ColumnScale(*scale) for name, *scale in read_table(spark, path).collect()})
 
 

@@ -5,7 +5,6 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
@@ -42,12 +41,14 @@ class Census(NamedTuple):
 def take_census(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> Census:
     """Measure each group by the aggregate `size`."""
     sizes = rows.groupBy(*map(quote, keys)).agg(F.expr(size).alias("_size"))
-    key = F.when(F.col("_size") > GROUP_ROWS.of(rows), F.struct(*map(named, keys)))
-    pooled = sizes.groupBy(key.alias("key")).agg(F.sum("_size").alias("size"))
-    found = pooled.orderBy(F.isnotnull("key"), F.desc("size")).limit(HEAVY_KEYS.of(rows) + 2).toArrow()
-    heavy = pa.Table.from_struct_array(found["key"].combine_chunks().drop_null())
-    listed = rows.sparkSession.createDataFrame(heavy, pooled.schema["key"].dataType)
-    return Census(F.broadcast(listed), len(heavy), found["size"][0].as_py() if len(found) > len(heavy) else 0)
+    is_heavy = F.col("_size") > GROUP_ROWS.of(rows)
+    # All light groups are pooled in one row, which sorts first.
+    pooled = sizes.groupBy(is_heavy.alias("_heavy"), *(F.when(is_heavy, named(key)).alias(key) for key in keys))
+    largest = pooled.agg(F.sum("_size").alias("_size")).orderBy("_heavy", F.desc("_size"))
+    found = largest.limit(HEAVY_KEYS.of(rows) + 2).toArrow()
+    heavy = found.filter(found["_heavy"]).select(list(keys))
+    listed = rows.sparkSession.createDataFrame(heavy, StructType([largest.schema[key] for key in keys]))
+    return Census(F.broadcast(listed), len(heavy), found["_size"][0].as_py() if len(found) > len(heavy) else 0)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -46,6 +46,7 @@ class StreamTable:
         return timed.option("checkpointLocation", f"{self.path}/progress").start()
 
     def store(self, batch: DataFrame, number: int) -> None:
+        """Write one batch. A replay becomes a newer version of the same batch."""
         write_table(batch, f"{self.path}/batches/{number:012d}")
         if self.keys and (number + 1) % self.snapshot_every == 0:
             write_table(self.read(), f"{self.path}/snapshots/{number:012d}")

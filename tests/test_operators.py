@@ -65,7 +65,7 @@ def test_a_repeated_key_is_reported(spark):
         cleaning.check_unique(inline_table(spark, zip([1, 2, 2]), "k int"), ["k"])
 
 
-@pytest.mark.parametrize(("start", "stop"), [(0, 3), (2, -5), (-4, None), (8, 2)])
+@pytest.mark.parametrize(("start", "stop"), [(0, 3), (4, 7), (2, -5), (-4, None), (8, 2)])
 def test_slices_follow_python(spark, start, stop):
     assert_rows(ranking.slice_rows(spark.range(10), ["id"], start, stop).select("id"), zip(range(10)[start:stop]))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larkspur.plans.bounded import collect_bounded, inline_table
 from larkspur.plans.groups import Groups
 from larkspur.plans.layout import repeat_rows
-from larkspur.plans.lookup import attach, fits_broadcast
+from larkspur.plans.lookup import attach, fits_broadcast, take_census
 from larkspur.plans.matrices import map_batches, sum_over_batches
 from larkspur.plans.ordering import running_totals
 from larkspur.plans.quantiles import order_statistics
@@ -52,6 +52,14 @@ def test_groups_give_the_same_whichever_way_they_are_split(spark, skewed, cluste
         assert_rows(summed.rows().drop("sum_total"), with_sums_by_hand())
 
 
+def test_the_census_takes_keys_that_cannot_be_null_and_no_rows(spark, cluster_plans):
+    rows = spark.range(100).selectExpr("least(id, 30) AS key")
+    heavy, n_heavy, light_size = take_census(rows, ["key"])
+    assert_rows(heavy, [(30,)])
+    assert (n_heavy, light_size) == (1, 30)
+    assert take_census(rows.where("key < 0"), ["key"])[1:] == (0, 0)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_attach_equals_a_plain_join(spark, skewed, any_size, how):
     names = {"hot": "a", None: "b", "k3": "c", "unused": "d"}
