@@ -5,6 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larkspur.session import configured
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
@@ -28,3 +32,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives the loss of an executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, for bulky rows: as compressed Parquet, of which later steps read only what they need.
+
+    Spark releases the shuffle files behind the rows as soon as they are written.
+    """
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, purpose)
+    with configured(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)

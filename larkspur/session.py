@@ -1,6 +1,7 @@
 """A Spark session with the settings that the library is tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Leave `master` out under `spark-submit`; `settings` override the recommended ones."""
     builder = SparkSession.builder.appName("larkspur").config(map={**RECOMMENDED, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from larkspur.session import build_session
+from larkspur.session import build_session, configured
 from larkspur.settings import BROADCAST_BYTES, GROUP_ROWS
-from tests.support import configured
 
 JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 

@@ -10,7 +10,7 @@ from larkspur.functions import arithmetic, arrays, strings, tails, temporal
 from larkspur.functions.bins import band, strength_label
 from larkspur.functions.quoting import literal, named, quote
 from larkspur.plans.bounded import inline_table
-from tests.support import configured
+from larkspur.session import configured
 
 
 @pytest.fixture

@@ -12,9 +12,10 @@ from larkspur.operators.risk_groups import RiskGroups
 from larkspur.operators.scaling import SCALERS, Scaler, fit_power
 from larkspur.plans.bounded import inline_table
 from larkspur.reports import preparation_jobs, profiling_jobs
+from larkspur.session import configured
 from larkspur.settings import CATEGORIES
 from larkspur.sources.tables import load_table, read_table
-from tests.support import assert_rows, configured, plan_of, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 def test_cleaned_names_stay_distinct_whatever_their_case():

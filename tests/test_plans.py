@@ -11,8 +11,9 @@ from larkspur.plans.matrices import map_batches, sum_over_batches
 from larkspur.plans.ordering import running_totals
 from larkspur.plans.quantiles import order_statistics
 from larkspur.plans.workspace import fresh_folder, shared_folder
+from larkspur.session import configured
 from larkspur.settings import BROADCAST_BYTES, HEAVY_KEYS
-from tests.support import assert_rows, configured, plan_of
+from tests.support import assert_rows, plan_of
 
 KEYS = ["hot"] * 150 + [None] * 60 + [f"k{i % 30}" for i in range(90)]
 ROWS = [(key, step, (step * 7) % 11) for step, key in enumerate(np.random.default_rng(0).permutation(KEYS).tolist())]

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 from larkspur.learning.boosting import Boosting
 from larkspur.learning.scoring import ScoringModel
 from larkspur.plans.bounded import inline_table
+from larkspur.session import configured
 from larkspur.streaming.catalog import best_records
 from larkspur.streaming.credit import applicant_scores, repayment_totals
 from larkspur.streaming.readings import hourly_readings
 from larkspur.streaming.tables import StreamTable, arriving_files, catch_up
-from tests.support import assert_rows, configured, rows_of
+from tests.support import assert_rows, rows_of
 
 
 class Inbox:
