@@ -5,6 +5,7 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
@@ -46,7 +47,7 @@ def take_census(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") ->
     pooled = sizes.groupBy(is_heavy.alias("_heavy"), *(F.when(is_heavy, named(key)).alias(key) for key in keys))
     largest = pooled.agg(F.sum("_size").alias("_size")).orderBy("_heavy", F.desc("_size"))
     found = largest.limit(HEAVY_KEYS.of(rows) + 2).toArrow()
-    heavy = found.filter(found["_heavy"]).select(list(keys))
+    heavy = pa.table({key: found[key].filter(found["_heavy"]).combine_chunks() for key in keys})
     listed = rows.sparkSession.createDataFrame(heavy, StructType([largest.schema[key] for key in keys]))
     return Census(F.broadcast(listed), len(heavy), found["_size"][0].as_py() if len(found) > len(heavy) else 0)
 
@@ -54,6 +55,9 @@ def take_census(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") ->
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured size of the rows is within `BROADCAST_BYTES`."""
     row_bytes = " + ".join([str(16 + 8 * len(rows.columns)), *filter(None, map(_extra_bytes, rows.schema))])
+    if rows.isLocal():
+        # Spark evaluates a projection of a literal table while planning, without a job.
+        return sum(size for (size,) in rows.selectExpr(row_bytes).collect()) <= BROADCAST_BYTES.of(rows)
     return (single_row(rows, [f"sum(bigint({row_bytes}))"])[0] or 0) <= BROADCAST_BYTES.of(rows)
 
 
@@ -63,7 +67,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     A lookup that is measured to be small is broadcast. Otherwise only its rows for the heaviest keys are, and
     the remaining rows, among which no key stands out, meet in a shuffle join.
     """
-    lookup = materialize(lookup)
+    lookup = lookup if lookup.isLocal() else materialize(lookup)
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     heavy, n_heavy, _ = take_census(rows, keys)

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.session import configured
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,8 +32,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives the loss of an executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _materialized:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _materialized.add(rows)
+    return rows
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
