@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 from larkspur.functions.hashing import random_share
 from larkspur.functions.quoting import literals
 from larkspur.learning.kd_tree import KdTree
+from larkspur.operators.aggregation import aggregate
 from larkspur.operators.ranking import first_per_group
 from larkspur.operators.sets import union_tagged
-from larkspur.plans.bounded import collect_bounded, inline_table
+from larkspur.plans.bounded import collect_bounded, single_row
 from larkspur.plans.layout import compute_partitions, core_count
+from larkspur.plans.lookup import attach
 from larkspur.plans.matrices import map_batches, to_numpy
 from larkspur.plans.workspace import materialize
 
@@ -71,25 +73,23 @@ def meet_in_cells(
     by the hash of `point`. No call therefore gets much more than `rows_per_task` rows of either kind.
     """
     sides = union_tagged({True: visits.select("cell"), False: residents.select("cell")}, "visiting")
-    counts = sides.groupBy("cell").agg(F.count_if("visiting"), F.count_if(~F.col("visiting")))
-    census = sorted(collect_bounded(counts, _SAMPLE_VALUES // _SAMPLE_PER_CELL, "cells"))
+    sizes = {"n_visits": "count_if(visiting)", "n_residents": "count_if(NOT visiting)"}
+    census = materialize(aggregate(sides, ["cell"], sizes).where("n_visits > 0 AND n_residents > 0"))
+    n_cells, n_visits = single_row(census, ["count(*)", "nvl(sum(n_visits), 1)"])
     # Slices of several cells differ in cost, so there are more of them than cores.
-    n_slices = core_count(visits) * min(len(census), 2)
-    slice_rows = min(rows_per_task, math.ceil(sum(n_visits for _, n_visits, _ in census) / max(n_slices, 1)))
-    tiling, n_tiles = [], 0
-    for cell, n_visits, n_residents in census:
-        if n_visits and n_residents:
-            tiling.append((cell, n_tiles, math.ceil(n_visits / slice_rows), math.ceil(n_residents / rows_per_task)))
-            n_tiles += math.prod(tiling[-1][2:])
-    plan = inline_table(visits.sparkSession, tiling, "cell int, first_tile int, n_slice int, n_shard int")
-    partitions = max(1, min(n_tiles, 4 * compute_partitions(visits)))
+    n_slices = core_count(visits) * (2 if n_cells > 1 else 1)
+    slice_rows = min(rows_per_task, math.ceil(n_visits / n_slices))
+    grid = (f"int(ceil(n_visits / {slice_rows})) AS n_slice", f"int(ceil(n_residents / {rows_per_task})) AS n_shard")
+    plan = materialize(census.selectExpr("cell", *grid))
+    partitions = n_slices if slice_rows < rows_per_task else 4 * compute_partitions(visits)
 
     def tiled(rows: DataFrame, identity: str, own: str, other: str) -> GroupedData:
         dealt = (f"pmod(hash({identity}), n_{own}) AS {own}", f"explode(sequence(0, n_{other} - 1)) AS {other}")
-        placed = rows.join(F.broadcast(plan), "cell").selectExpr("*", *dealt)
-        tiles = placed.selectExpr(*rows.columns, "shard", "first_tile + slice * n_shard + shard AS tile")
+        placed = attach(rows, plan, ["cell"], "inner").selectExpr("*", *dealt)
+        task = f"int(pmod(bigint(hash(cell, shard)) + slice, {partitions})) AS task"
+        tiles = placed.selectExpr(*rows.columns, "shard", "slice", task)
         # Both sides may stem from one table; `cogroup` needs their columns to be distinct objects.
-        return tiles.toDF(*tiles.columns).repartitionById(partitions, "tile").groupBy("tile")
+        return tiles.toDF(*tiles.columns).repartitionById(partitions, "task").groupBy("task", "cell", "shard", "slice")
 
     meetings = tiled(visits, "query", "slice", "shard").cogroup(tiled(residents, "point", "shard", "slice"))
     return meetings.applyInArrow(compare, schema)

@@ -10,7 +10,13 @@ from larkspur.learning.neighbors import nearest_neighbors
 from larkspur.operators.aggregation import aggregate
 from larkspur.operators.imputation import fit_fills
 from larkspur.operators.rowwise import derive
+from larkspur.plans.bounded import inline_table
 from larkspur.plans.lookup import attach
+from larkspur.plans.workspace import materialize
+
+# An index of its own costs a copy of the donors, which about this many searches repay.
+_QUESTIONS_PER_INDEX = 1000
+_MOST_INDEXES = 512
 
 
 def knn_predict(
@@ -89,13 +95,26 @@ def knn_imputations(rows: DataFrame, id_column: str, columns: Sequence[str], k:
     Donors are the rows that have that column and share another with this row. The value is the weighted mean of
     the k nearest, found exactly, or the column's mean if there is none.
     """
-    cells = rows.selectExpr(quote(id_column), f"{array_of(columns)} AS vector").selectExpr(
-        "*", "posexplode(vector) AS (space, value)"
-    )
-    gaps = cells.where("value IS NULL").selectExpr(quote(id_column), "vector AS pattern", "space AS gap")
+    vectors = rows.selectExpr(quote(id_column), f"{array_of(columns)} AS pattern")
+    gaps = vectors.selectExpr("*", "posexplode(pattern) AS (gap, value)").where("value IS NULL").drop("value")
     # Rows with the same values get the same answer. Those with few values are both common and costly to search.
-    questions = gaps.select("pattern", "gap").distinct().selectExpr("*", "pattern AS vector", "gap AS space")
-    neighbors = nearest_neighbors(questions, cells.where("value IS NOT NULL"), k, n_spaces=len(columns))
+    questions = gaps.select("pattern", "gap").distinct().withColumn("axes", F.transform("pattern", F.isnotnull))
+    questions = materialize(questions)
+    indexes = _donor_indexes(questions, len(columns))
+    numbered = ((space, *index) for space, index in enumerate(indexes))
+    spaces = inline_table(rows.sparkSession, numbered, "space int, gap int, axes array<boolean>")
+    queries = attach(questions, spaces, ["gap", "axes"]).selectExpr(
+        "pattern", "gap", "pattern AS vector", "nvl(space, gap) AS space"
+    )
+    described = (F.struct(F.lit(gap).alias("gap"), F.lit(axes).alias("axes")) for gap, axes in indexes)
+    each_index = F.posexplode(F.array(*described))
+    donors = vectors.select("*", each_index.alias("space", "index")).selectExpr(
+        quote(id_column),
+        "pattern[index.gap] AS value",
+        "space",
+        "zip_with(pattern, index.axes, (x, used) -> IF(used, x, NULL)) AS vector",
+    )
+    neighbors = nearest_neighbors(queries, donors.where("value IS NOT NULL"), k, n_spaces=len(indexes))
     weighted_mean = "least(greatest(sum(weight * value) / sum(weight), min(value)), max(value))"
     answers = aggregate(neighbors, ["pattern", "gap"], {"answer": weighted_mean})
     means = fit_fills(rows, columns, ["mean"])["mean"]
@@ -114,3 +133,14 @@ def apply_imputations(rows: DataFrame, id_column: str, columns: Sequence[str], i
     )
     filled = {name: f"coalesce({quote(name)}, _fills[{literals([name])}])" for name in columns}
     return derive(rows.join(fills, id_column, "left"), filled).selectExpr(*map(quote, rows.columns))
+
+
+def _donor_indexes(questions: DataFrame, width: int) -> list[tuple[int, list[bool]]]:
+    """The column to fill and the axes to cut along, for each index of donors.
+
+    An index over all axes prunes badly for a row that lacks many of them, so each common pattern of gaps gets one
+    over just the axes that it has. Rare patterns share one per column, which changes their cost but not their answer.
+    """
+    patterns = aggregate(questions.where("array_contains(axes, true)"), ["gap", "axes"], {"n": "count(*)"})
+    common = patterns.where(F.col("n") >= _QUESTIONS_PER_INDEX).orderBy(F.desc("n"), "gap", "axes").take(_MOST_INDEXES)
+    return [(gap, [True] * width) for gap in range(width)] + [(row.gap, row.axes) for row in common]

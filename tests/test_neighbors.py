@@ -56,3 +56,13 @@ def test_a_cell_without_a_donor_gets_the_mean(spark):
     rows = inline_table(spark, [(1, 2.0, None), (2, 4.0, None), (3, None, None)], "id int, a double, empty double")
     expected = [(3, "a", False, 3.0), *((i, "empty", False, None) for i in (1, 2, 3))]
     assert_rows(knn_imputations(rows, "id", ["a", "empty"]), expected)
+
+
+def test_an_index_per_pattern_of_gaps_changes_no_imputation(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    values = np.where(random.random((400, 4)) < 0.3, None, random.normal(size=(400, 4)).round(1))
+    schema = "id int, a double, b double, c double, d double"
+    rows = inline_table(spark, [(i, *row) for i, row in enumerate(values)], schema)
+    shared = knn_imputations(rows, "id", list("abcd")).collect()
+    monkeypatch.setattr("larkspur.learning.knn._QUESTIONS_PER_INDEX", 12)
+    assert_rows(knn_imputations(rows, "id", list("abcd")), shared)
