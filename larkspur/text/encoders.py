@@ -1,7 +1,7 @@
 """Embedding a corpus with a pretrained encoder that the user supplies."""
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,15 @@ from larkspur.plans.matrices import ragged_to_arrow
 MOST_MODEL_BYTES = 1024**3
 
 
+class ModelInput(NamedTuple):
+    """Token ids, and a 1 for each that is only a marker, such as that of the start or the end."""
+
+    ids: Sequence[int]
+    markers: Sequence[int]
+
+
 class Encoder(Protocol):
-    def windows(self, texts: Sequence[str], max_tokens: int) -> list[list[Sequence[int]]]:
+    def windows(self, texts: Sequence[str], max_tokens: int) -> list[list[ModelInput]]:
         """Each text's token ids, cut into consecutive model inputs of at most `max_tokens`."""
 
     def states(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
@@ -36,13 +43,13 @@ class OnnxEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
 
-    def windows(self, texts: Sequence[str], max_tokens: int) -> list[list[Sequence[int]]]:
+    def windows(self, texts: Sequence[str], max_tokens: int) -> list[list[ModelInput]]:
         room, cut = max_tokens - self.tokenizer.num_special_tokens_to_add(False), []
         for text in texts:
             encoding = self.tokenizer.encode(text, add_special_tokens=False)
             encoding.truncate(room)
             framed = self.tokenizer.post_process(encoding)
-            cut.append([part.ids for part in (framed, *framed.overflowing)])
+            cut.append([ModelInput(part.ids, part.special_tokens_mask) for part in (framed, *framed.overflowing)])
         return cut
 
     def states(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
@@ -69,7 +76,7 @@ def encode(
     """A struct of the text's `n_tokens` and their mean `vector`, which is empty if there is no token.
 
     The encoder is loaded once per task. It sees at most `max_tokens` at a time; a longer text takes several inputs
-    and all its tokens count. Padding never does.
+    and all its tokens count. Padding and markers never do.
     """
 
     @F.arrow_udf("n_tokens int, vector array<double>")
@@ -83,19 +90,18 @@ def encode(
     return embed(F.coalesce(as_column(text), F.lit("")))
 
 
-def _mean_states(encoder: Encoder, texts: list[list[Sequence[int]]], batch_size: int) -> tuple[np.ndarray, list]:
+def _mean_states(encoder: Encoder, texts: list[list[ModelInput]], batch_size: int) -> tuple[np.ndarray, list]:
     # Inputs of like length share a batch, so that little of it is padding.
-    inputs = sorted(
-        ((row, ids) for row, windows in enumerate(texts) for ids in windows if ids), key=lambda i: len(i[1])
-    )
+    inputs = [(row, *window) for row, windows in enumerate(texts) for window in windows if not all(window.markers)]
+    inputs.sort(key=lambda entry: len(entry[1]))
     counts, sums = np.zeros(len(texts), np.int32), [0.0] * len(texts)
     for start in range(0, len(inputs), batch_size):
-        rows, windows = zip(*inputs[start : start + batch_size])
+        rows, windows, markers = zip(*inputs[start : start + batch_size])
         mask = np.arange(len(windows[-1])) < np.array([[len(window)] for window in windows])
-        ids = np.zeros(mask.shape, np.int64)
-        ids[mask] = np.concatenate(windows)
-        totals = encoder.states(ids, mask.astype(np.int64)).sum(axis=1, where=mask[:, :, None], dtype=float)
-        for row, window, total in zip(rows, windows, totals):
-            counts[row] += len(window)
+        ids, is_real = np.zeros(mask.shape, np.int64), mask.copy()
+        ids[mask], is_real[mask] = np.concatenate(windows), np.concatenate(markers) == 0
+        totals = encoder.states(ids, mask.astype(np.int64)).sum(axis=1, where=is_real[:, :, None], dtype=float)
+        for row, n_real, total in zip(rows, is_real.sum(axis=1), totals):
+            counts[row] += n_real
             sums[row] += total
     return counts, [total / count if count else np.zeros(0) for total, count in zip(sums, counts)]

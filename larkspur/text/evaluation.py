@@ -1,9 +1,5 @@
 """Comparing text representations: does a plain clustering of each recover the labels?"""
 
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,34 +7,41 @@ from larkspur.errors import NoRowsError
 from larkspur.functions.quoting import quote
 from larkspur.learning.cluster_scores import adjusted_rand
 from larkspur.learning.clustering import kmeans_per_space
-from larkspur.learning.decomposition import fit_pca, subspace_iteration
-from larkspur.operators.aggregation import aggregate
-from larkspur.plans.matrices import map_batches, sum_over_batches
+from larkspur.learning.decomposition import fit_pca
+from larkspur.plans.bounded import single_row
+from larkspur.plans.sparse import SparseMatrix, leading_eigenvectors
 from larkspur.plans.workspace import materialize
 
-# Terms are hashed, with a random sign, into this many slots. That keeps the axes small for any vocabulary and
-# leaves inner products unbiased (Weinberger et al., 2009).
-_SLOTS = 2**14
+# The two leading axes are found inside a subspace of this width, in this many passes.
+_SUBSPACE = 12
+_PASSES = 4
 
 
 def sparse_plane(documents: DataFrame, id_column: str, weights: DataFrame, weight: str, seed: int = 0) -> DataFrame:
-    """Add to the documents, as `vector`, the first two principal components of their weights per `term`."""
-    entry = f"struct(pmod(hash(term), {_SLOTS}) AS slot, signum(xxhash64(term)) * {quote(weight)} AS weight)"
-    packed = aggregate(weights, [id_column], {"entries": f"sort_array(collect_list({entry}))"})
-    sparse = materialize(documents.join(packed, id_column, "left"))
-
-    def sums_for(basis: np.ndarray) -> Sequence[np.ndarray]:
-        def sums(rows: _SparseRows) -> list[np.ndarray]:
-            total = rows.transposed_times(np.ones((rows.n, 1)))[:, 0]
-            return [rows.n, total, rows.weights @ rows.weights, rows.transposed_times(rows.times(basis))]
+    """Add to the documents, as `vector`, the first two principal components of their weights per `term`.
 
-        if totals := sum_over_batches(sparse, ["entries"], sums, convert=_SparseRows):
-            return totals
+    The axes are a table with a row per term, so the vocabulary has no limit.
+    """
+    n_documents = documents.count()
+    if not n_documents:
         raise NoRowsError("there are no documents")
+    entries = materialize(weights.selectExpr(f"{quote(id_column)} AS id", "term", f"double({quote(weight)}) AS weight"))
+    by_document = SparseMatrix.of(entries, _SUBSPACE)
+    by_term = SparseMatrix.of(entries.select("term", "id", "weight"), _SUBSPACE)
 
-    plane = subspace_iteration(sums_for, _SLOTS, 2, seed, passes=4).padded(2)
-    scores = map_batches(lambda rows: rows.times(plane.axes) - plane.mean @ plane.axes, "entries", convert=_SparseRows)
-    return sparse.withColumn("vector", scores).drop("entries")
+    def project(axes: DataFrame) -> tuple[DataFrame, list[float]]:
+        """The centred scores of the documents that have a term, and those of a document without any."""
+        scores = materialize(by_document.times(axes))
+        totals = single_row(scores, [f"sum(vector[{i}])" for i in range(_SUBSPACE)])
+        origin = [-(total or 0.0) / n_documents for total in totals]
+        centred = F.zip_with("vector", F.lit(origin), lambda score, shift: score + shift)
+        return scores.withColumn("vector", centred), origin
+
+    terms = entries.selectExpr("term AS key").distinct()
+    axes, _ = leading_eigenvectors(lambda basis: by_term.times(project(basis)[0]), terms, _SUBSPACE, _PASSES, seed)
+    scores, origin = project(axes)
+    placed = documents.join(scores.withColumnRenamed("key", id_column), id_column, "left")
+    return placed.withColumn("vector", F.slice(F.coalesce("vector", F.lit(origin)), 1, 2))
 
 
 def dense_plane(documents: DataFrame, id_column: str, embeddings: DataFrame, size: int) -> DataFrame:
@@ -54,18 +57,3 @@ def cluster_and_compare(plane: DataFrame, id_column: str, label: str, k: int) ->
     points = materialize(plane.withColumn("space", F.lit(0)))
     clustered = materialize(kmeans_per_space(points, id_column, 1, k).drop("space"))
     return clustered, adjusted_rand(clustered, [], "cluster", label).first().adjusted_rand
-
-
-class _SparseRows:
-    """A batch of rows given by their non-zero entries."""
-
-    def __init__(self, entries: pa.ListArray) -> None:
-        self.n = len(entries)
-        self.rows = np.repeat(np.arange(self.n), entries.value_lengths().fill_null(0).to_numpy())
-        self.slots, self.weights = (field.to_numpy() for field in entries.flatten().flatten())
-
-    def times(self, matrix: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(self.rows, self.weights * axis[self.slots], self.n) for axis in matrix.T])
-
-    def transposed_times(self, matrix: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(self.slots, self.weights * axis[self.rows], _SLOTS) for axis in matrix.T])

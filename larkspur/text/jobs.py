@@ -37,7 +37,7 @@ def tweet_corpus_prepare(spark: SparkSession, data_dir: str, output: str | None
     certain = load_table(spark, data_dir, "tweets").where(CERTAIN).select(ROW, SENTIMENT, "text")
     chosen = cleaning.with_tokens(balanced_sample(certain, SENTIMENT, POLES, [ROW], MESSAGES_PER_POLE))
     corpus = cleaning.clean_text(chosen, ROW, cleaning.plural_lexicon(tokenized_messages(spark, data_dir)))
-    stored = read_delimited(spark, write_delimited(corpus, f"{output}/corpus"), corpus.schema)
+    stored = read_delimited(spark, write_delimited(corpus, f"{output}/corpus"), corpus.schema, line_breaks=True)
     longest = ("max(n_tokens) AS sentence_dl", "max(n_content) AS sentence_bow", "max(n_content) AS sentence_bow_lem")
     write_table(stored.selectExpr(*longest), f"{output}/lengths")
     return stored.select(ROW, SENTIMENT, "sentence_dl", "sentence_bow", "sentence_bow_lem")

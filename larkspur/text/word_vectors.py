@@ -1,81 +1,52 @@
 """Word vectors, and documents as the mean of theirs."""
 
-import math
-
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.functions.quoting import literal, quote
+from larkspur.functions.quoting import quote
 from larkspur.operators.aggregation import aggregate
 from larkspur.plans.bounded import single_row
-from larkspur.plans.layout import core_count
 from larkspur.plans.lookup import attach
+from larkspur.plans.matrices import map_batches
+from larkspur.plans.sparse import SparseMatrix, leading_eigenvectors
 from larkspur.plans.workspace import materialize
 
-_FEWEST_WORDS_PER_TASK = 20_000
+# Rare pairs overstate their information (Pantel and Lin, 2002). That of a pair seen this often counts half.
+_HALF_TRUSTED_AT = 5
 
 
 def train_word_vectors(
-    lemmas: DataFrame,
-    id_column: str,
-    size: int = 300,
-    window: int = 5,
-    passes: int = 2,
-    most_trained: int = 100_000,
-    seed: int = 0,
+    lemmas: DataFrame, id_column: str, size: int = 300, window: int = 5, passes: int = 3, seed: int = 0
 ) -> DataFrame:
-    """Skip-gram vectors from `lemma_rows`, each document being one sentence: `lemma`, `occurrences` and `vector`.
+    """Word vectors from `lemma_rows`, each document being one sentence: `lemma`, `occurrences` and `vector`.
 
-    MLlib keeps its whole model in every task, so it learns only the `most_trained` commonest lemmas. Every rarer
-    one gets the mean of the learned vectors around its occurrences (Khodak et al., 2018), by joins.
+    The vectors are fitted to predict how much more often than by chance two words stand within `window` places of each
+    other, which is what skip-gram training converges to (Levy and Goldberg, 2014). Pairs are counted once, and the
+    vectors stay in a table, so every lemma is trained alike however large the vocabulary.
     """
-    words = materialize(lemmas.where("lemma IS NOT NULL").select(quote(id_column), "n_lemmas", "position", "lemma"))
-    counts = materialize(aggregate(words, ["lemma"], {"occurrences": "count(*)", "longest": "max(n_lemmas)"}))
-    n_distinct, n_words, longest = single_row(counts, ["count(*)", "sum(occurrences)", "max(longest)"])
-    counts = counts.drop("longest")
-    if not n_distinct:
-        return counts.withColumn("vector", F.expr("CAST(NULL AS array<double>)"))
-
-    trained_words = words
-    if n_distinct > most_trained:
-        commonest = counts.orderBy(F.desc("occurrences"), "lemma").limit(most_trained).select("lemma")
-        trained_words = attach(words, commonest, ["lemma"], "semi")
-    sentences = aggregate(
-        trained_words, [id_column], {"words": "sort_array(collect_list(struct(position, lemma))).lemma"}
-    )
-    trainer = Word2Vec(
-        inputCol="words",
-        vectorSize=size,
-        windowSize=window,
-        minCount=1,
-        maxIter=passes,
-        maxSentenceLength=longest,
-        numPartitions=min(core_count(lemmas), math.ceil(n_words / _FEWEST_WORDS_PER_TASK)),
-        seed=seed,
-    )
-    learned = trainer.fit(sentences.sortWithinPartitions(quote(id_column))).getVectors()
-    vectors = learned.select(F.col("word").alias("lemma"), vector_to_array(F.col("vector")).alias("vector"))
-    if n_distinct > most_trained:
-        vectors = materialize(vectors)
-        vectors = vectors.unionByName(_from_contexts(words, id_column, vectors, size, window))
-    return counts.join(vectors, "lemma")
+    words = materialize(lemmas.where("lemma IS NOT NULL").select(quote(id_column), "position", "lemma"))
+    counts = materialize(aggregate(words, ["lemma"], {"occurrences": "count(*)"}))
+    # A word also predicts itself, so that one without any neighbour still has a vector.
+    itself = counts.selectExpr("lemma", "lemma", "1D")
+    matrix = SparseMatrix.of(_associations(words, id_column, window).union(itself), size)
+    axes, strengths = leading_eigenvectors(matrix.times, counts.selectExpr("lemma AS key"), size, passes, seed)
+    vectors = axes.select("key", map_batches(lambda rows: rows * strengths, "vector"))
+    return counts.join(vectors.toDF("lemma", "vector"), "lemma")
 
 
-def _from_contexts(words: DataFrame, id_column: str, vectors: DataFrame, size: int, window: int) -> DataFrame:
-    """Vectors for the lemmas that have none. The mean of all vectors counts as one more neighbour, so none is 0."""
-    rare = attach(words, vectors.select("lemma"), ["lemma"], "anti")
-    around = f"explode(sequence(position - {window}, position + {window})) AS position"
-    contexts = rare.selectExpr("lemma AS rare", quote(id_column), around).join(words, [id_column, "position"])
-    pairs = aggregate(contexts, ["rare", "lemma"], {"times": "count(*)"})
-    overall = single_row(vectors, [f"avg(vector[{i}])" for i in range(size)])
-    means = (
-        f"(sum(times * nvl(vector[{i}], 0)) + {literal(mean)}) / (sum(nvl2(vector, times, 0)) + 1)"
-        for i, mean in enumerate(overall)
-    )
-    induced = aggregate(attach(pairs, vectors, ["lemma"]), ["rare"], {"vector": f"array({', '.join(means)})"})
-    return induced.withColumnRenamed("rare", "lemma")
+def _associations(words: DataFrame, id_column: str, window: int) -> DataFrame:
+    """Pairs of lemmas, both ways round, with their positive pointwise mutual information. Near pairs count more."""
+    sentence = Window.partitionBy(quote(id_column)).orderBy("position")
+    following = F.array(*(F.lead("lemma", distance).over(sentence) for distance in range(1, window + 1)))
+    met = words.withColumn("following", following).selectExpr("lemma", "posexplode(following) AS (gap, other)")
+    both_ways = met.dropna().selectExpr("gap", "stack(2, lemma, other, other, lemma) AS (lemma, other)")
+    pairs = materialize(aggregate(both_ways, ["lemma", "other"], {"together": f"double(sum({window} - gap))"}))
+    margins = materialize(aggregate(pairs, ["lemma"], {"own": "sum(together)"}))
+    (total,) = single_row(margins, ["sum(own)"])
+    weighed = attach(attach(pairs, margins, ["lemma"]), margins.toDF("other", "others"), ["other"])
+    information = F.log(F.col("together") * total / (F.col("own") * F.col("others")))
+    trust = F.col("together") / (F.col("together") + _HALF_TRUSTED_AT * window)
+    return weighed.select("lemma", "other", (trust * information).alias("weight")).where("weight > 0")
 
 
 def pooled_embedding(lemmas: DataFrame, id_column: str, vectors: DataFrame, size: int) -> DataFrame:

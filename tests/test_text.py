@@ -5,7 +5,8 @@ from larkspur.plans.bounded import inline_table
 from larkspur.sources.delimited import read_delimited
 from larkspur.sources.tables import load_table, read_table
 from larkspur.text import bag_of_words, cleaning, jobs
-from larkspur.text.encoders import encode
+from larkspur.text.encoders import ModelInput, encode
+from larkspur.text.evaluation import sparse_plane
 from larkspur.text.messages import ROW, SENTIMENT, embed_with_word_vectors, message_lemmas
 from larkspur.text.word_vectors import train_word_vectors
 from tests import by_hand
@@ -54,19 +55,34 @@ def test_unknown_words_count_as_zero_vectors(spark, lemmas):
     assert_rows(embed_with_word_vectors(lemmas, vectors, 2), [(*row, 1 / 6) for row in expected])
 
 
-def test_lemmas_beyond_the_model_get_vectors_from_their_contexts(lemmas):
-    words = train_word_vectors(lemmas, ROW, size=3, window=1, most_trained=2)
-    vectors = {row.lemma: np.array(row.vector) for row in words.collect()}
-    overall = (vectors["bag"] + vectors["mice"]) / 2
-    assert len(vectors) == 6
-    assert np.allclose([vectors["lost"], vectors["late"]], [(vectors["bag"] + overall) / 2, overall])
+def test_word_vectors_factorize_the_mutual_information_of_neighbours(spark):
+    sentences = [["a", "b", "c"], ["a", "b"], ["c", "d", "d"], ["e"]]
+    rows = [(i, place, word) for i, words in enumerate(sentences) for place, word in enumerate(words)]
+    together = np.array([[0, 4, 1, 0], [4, 0, 2, 0], [1, 2, 0, 3], [0, 0, 3, 4]])
+    matrix = np.eye(5)
+    lift = together * together.sum() / np.outer(*[together.sum(axis=0)] * 2)
+    matrix[:4, :4] += np.log(np.maximum(lift, 1)) * together / (together + 10)
+    words = train_word_vectors(inline_table(spark, rows, "id int, position int, lemma string"), "id", size=8, window=2)
+    vectors = np.stack(words.toPandas().sort_values("lemma").vector)
+    assert np.allclose(vectors @ vectors.T, matrix @ matrix)
 
 
-def test_an_encoder_sees_every_token_and_no_padding_counts(spark):
+def test_the_plane_of_forty_thousand_terms_equals_dense_principal_components(spark, monkeypatch):
+    monkeypatch.setattr("larkspur.plans.sparse._TILE_ENTRIES", 10_000)
+    matrix = np.random.default_rng(0).poisson(np.arange(8)[:, None] / 10, (8, 40_000))
+    cells = np.argwhere(matrix).tolist()
+    weights = inline_table(spark, [(i, f"t{j}", int(matrix[i, j])) for i, j in cells], "id long, term string, n int")
+    plane = np.stack(sparse_plane(spark.range(8), "id", weights, "n").toPandas().sort_values("id").vector)
+    left, strengths, _ = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
+    assert np.allclose(np.abs(plane), np.abs(left * strengths)[:, :2])
+
+
+def test_an_encoder_sees_every_token_and_neither_padding_nor_markers_count(spark):
     class NumberEncoder:
         def windows(self, texts, max_tokens):
             numbers = [list(map(int, text.split())) for text in texts]
-            return [[ids[start : start + max_tokens] for start in range(0, len(ids), max_tokens)] for ids in numbers]
+            cut = [[ids[i : i + max_tokens - 1] for i in range(0, len(ids) or 1, max_tokens - 1)] for ids in numbers]
+            return [[ModelInput([99, *ids], [1] + [0] * len(ids)) for ids in parts] for parts in cut]
 
         def states(self, ids, mask):
             return np.where(mask & (ids.shape[1] <= 3), ids, np.nan)[:, :, None]
