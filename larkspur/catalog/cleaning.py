@@ -20,7 +20,7 @@ BOUNDED = (*NUTRIENTS, "sodium_100g", "ph_100g", "chlorophyl_100g")
 NEUTRAL_PH = 7.0
 
 
-def clean_export(spark: SparkSession, export: str, output: str, line_breaks: bool = True) -> DataFrame:
+def clean_export(spark: SparkSession, export: str, output: str, line_breaks: bool | None = None) -> DataFrame:
     """Clean an export and return its usable rows with all their columns.
 
     Under `output`, the table `catalog` has those rows without the columns that no coded row fills, and `report`

@@ -16,7 +16,7 @@ TRAIN_FILE = "applications_train"
 TEST_FILE = "applications_test"
 
 
-def read_delivery(spark: SparkSession, folder: str, line_breaks: bool = True) -> dict[str, DataFrame]:
+def read_delivery(spark: SparkSession, folder: str, line_breaks: bool | None = None) -> dict[str, DataFrame]:
     """The seven tables from eight files (or folders of files) named `NAME.csv`.
 
     Applications come as a train file and a test file without the target. A missing column fails here, before
@@ -36,7 +36,7 @@ def read_delivery(spark: SparkSession, folder: str, line_breaks: bool = True) ->
     return dict(zip(SCHEMAS, map_together(spark, table, SCHEMAS)))
 
 
-def ingest(spark: SparkSession, folder: str, output: str, line_breaks: bool = True) -> DataFrame:
+def ingest(spark: SparkSession, folder: str, output: str, line_breaks: bool | None = None) -> DataFrame:
     """Store a delivery as the data folder `output`, replacing earlier tables, and return its `arrival_report`."""
     delivery = read_delivery(spark, folder, line_breaks)
     stored = map_together(spark, lambda name: write_table(delivery[name], f"{output}/{name}.parquet"), delivery)

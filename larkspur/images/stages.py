@@ -23,7 +23,7 @@ from larkspur.sources.vectors import read_vectors, write_vectors
 
 def preprocess(images: DataFrame, output: str, thumbnails: Thumbnails = Thumbnails()) -> DataFrame:
     """Write the grey vector of every usable picture into one folder per label, and return the vectors."""
-    vectors = thumbnails.grey_vectors(images)
+    vectors = materialize(thumbnails.grey_vectors(images))
     write_vectors(vectors.select("label", "features", "origin"), output, by_label=True)
     return vectors
 

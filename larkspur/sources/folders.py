@@ -9,6 +9,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+from larkspur.errors import TooManyValuesError
+
 _FINISHED = "_SUCCESS"
 
 
@@ -20,6 +22,30 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def hidden_paths(spark: SparkSession, folder: str, limit: int) -> tuple[list[str], list[str]]:
+    """The folders and the files, at any depth, that Spark's readers skip because their name starts with '.' or '_'."""
+    file_system, _ = _locate(spark, folder)
+    level, found = without_wildcards(folder), []
+    while file_system.globStatus(_locate(spark, f"{level}/*")[1]):
+        hidden = file_system.globStatus(_locate(spark, f"{level}/[._]*")[1])
+        if len(found) + len(hidden) > limit:
+            raise TooManyValuesError(f"over {limit} hidden names in {folder}, such as {hidden[0].getPath().toString()}")
+        found += [(status.getPath().toString(), status.isDirectory()) for status in hidden]
+        level += "/*"
+    return [path for path, is_folder in found if is_folder], [path for path, is_folder in found if not is_folder]
+
+
+def without_wildcards(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, within or between file systems."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def qualified_uri(spark: SparkSession, folder: str) -> str:
     """The folder as a full URI, with the session's default file system and working directory filled in."""
     file_system, path = _locate(spark, folder)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.strings import parent_folder
-from larkspur.sources.folders import qualified_uri
+from larkspur.plans.workspace import fresh_folder
+from larkspur.sources.folders import copy_file, hidden_paths, qualified_uri, without_wildcards
+
+_MOST_HIDDEN = 10_000
 
 
 def read_image_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -14,19 +17,36 @@ def read_image_folders(spark: SparkSession, root: str) -> DataFrame:
 
     The columns are `origin` (the path below the root), `label`, `height`, `width`, `n_channels`, `pixel_mode` and
     `pixels` (row by row; blue, green, red). A file that cannot be decoded has sizes of -1 and no pixels.
-    As everywhere in Spark, files and folders whose name starts with '.' or '_' count as hidden.
+
+    Spark skips names that start with '.' or '_'. Such folders are therefore named to it one by one, and such files are
+    read from copies in the shared folder. More than 10,000 of those names are an error.
     """
-    images = spark.read.format("image").option("recursiveFileLookup", True).load(root).select("image.*")
-    # Spark reports a file as a URI. A plus sign there is literal, but `url_decode` would read it as a space.
-    path = F.url_decode(F.replace(F.regexp_replace("origin", r"\A[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
-    root_path = unquote(urlparse(qualified_uri(spark, root)).path).rstrip("/")
-    origin = F.substr(path, F.lit(len(root_path) + 2))
+    folders, files = hidden_paths(spark, root, _MOST_HIDDEN)
+    images = _decoded(spark, root, folders)
+    if files:
+        copies, root_path = fresh_folder(spark, "hidden-images"), _plain_path(spark, root)
+        for file in files:
+            copy_file(spark, file, copies + file.split(root_path, 1)[1].replace("/", "/x"))
+        renamed = _decoded(spark, copies, [])
+        images = images.union(renamed.withColumn("origin", F.regexp_replace("origin", "(^|/)x", "$1")))
     return images.select(
-        origin.alias("origin"),
-        parent_folder(origin).alias("label"),
+        "origin",
+        parent_folder(F.col("origin")).alias("label"),
         "height",
         "width",
         F.col("nChannels").alias("n_channels"),
         F.col("mode").alias("pixel_mode"),
         F.col("data").alias("pixels"),
     )
+
+
+def _decoded(spark: SparkSession, root: str, inner_folders: list[str]) -> DataFrame:
+    paths = list(map(without_wildcards, [root, *inner_folders]))
+    images = spark.read.format("image").option("recursiveFileLookup", True).load(paths).select("image.*")
+    # Spark reports a file as a URI. A plus sign there is literal, but `url_decode` would read it as a space.
+    path = F.url_decode(F.replace(F.regexp_replace("origin", r"\A[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return images.withColumn("origin", F.substr(path, F.lit(len(_plain_path(spark, root)) + 2)))
+
+
+def _plain_path(spark: SparkSession, folder: str) -> str:
+    return unquote(urlparse(qualified_uri(spark, folder)).path).rstrip("/")

@@ -111,3 +111,12 @@ def test_the_forest_job_resumes_and_learns_the_labels(spark, large_data, tmp_pat
     assert (rows.label_index == rows.label.map(by_count.index)).all()
     written = read_vectors(spark, str(tmp_path / f"predictions-accuracy={accuracy:.2f}"), ["predicted_label"])
     assert written.count() == len(tested)
+
+
+def test_names_that_spark_takes_for_hidden_are_read_too(spark, tmp_path):
+    origins = ["plain/a", "_misc [1]/b", "_misc [1]/.inner/c", "plain/_d", ".dot/.e"]
+    for origin in origins:
+        (tmp_path / origin).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / origin).write_bytes(b"no picture")
+    found = read_image_folders(spark, str(tmp_path)).select("origin", "label", "height")
+    assert_rows(found, [(origin, origin.split("/")[-2], -1) for origin in origins])

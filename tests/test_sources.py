@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from larkspur.plans.bounded import inline_table
+from larkspur.session import configured
 from larkspur.sources.delimited import infer_schema, read_delimited, write_delimited
 from larkspur.sources.folders import next_version
 from larkspur.sources.records import read_records, write_records
@@ -38,6 +39,18 @@ def test_delimited_files_give_back_what_was_written(spark, tmp_path, separator):
     assert_rows(read_delimited(spark, str(tmp_path), SCHEMA, separator), ROWS * 2, tolerance=0)
 
 
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path):
+    lines = "id,text\n" + "".join(f'{i},"a ""b"", c"\n{i},5" nail\n' for i in range(2000))
+    (tmp_path / "flat.csv").write_text(lines)
+    (tmp_path / "wrapped.csv").write_text(lines + '1,"two\n2,lines"\n')
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        flat, wrapped = (read_delimited(spark, f"{tmp_path}/{name}.csv", "id int") for name in ("flat", "wrapped"))
+        assert (flat.count(), wrapped.count()) == (4000, 4001)
+        assert flat.rdd.getNumPartitions() > 4
+    with pytest.raises(ValueError, match="wrapped.csv spans lines"):
+        read_delimited(spark, str(tmp_path), "id int", line_breaks=False)
+
+
 def test_columns_are_found_by_name_and_missing_ones_are_named(spark, tmp_path):
     file = tmp_path / "table.csv"
     file.write_text("b,extra,a\r\n2,x,1\r\n")
