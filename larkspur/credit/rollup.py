@@ -10,8 +10,8 @@ from larkspur.credit.tables import APPLICANT, BUREAU_LOAN, PARENTS, TARGET, Cred
 from larkspur.functions.quoting import literal, literals, quote
 from larkspur.operators.aggregation import aggregate
 from larkspur.operators.columns import clean_names, columns_of_type
-from larkspur.operators.encoding import OneHot
-from larkspur.plans.concurrency import map_together
+from larkspur.operators.encoding import OneHot, with_ordinals
+from larkspur.plans.concurrency import map_together, run_together
 
 
 @dataclass(frozen=True)
@@ -28,18 +28,23 @@ class MeanRollup:
     @classmethod
     def build(cls, tables: CreditTables) -> Self:
         """Aggregate every history and join it to the applications, once for both forms."""
+
         def categories(name: str) -> OneHot:
             return OneHot.fit(tables[name], columns_of_type(tables[name], "text"))
 
-        applications = tables["applications"]
-        levels = dict(zip(tables, map_together(applications.sparkSession, categories, tables)))
+        applications, spark = tables["applications"], tables["applications"].sparkSession
+        coded, levels = run_together(
+            spark,
+            lambda: with_ordinals(applications, columns_of_type(applications, "text")),
+            lambda: dict(zip(PARENTS, map_together(spark, categories, PARENTS))),
+        )
         blocks, names = [], {}
         for source in PARENTS:
             formulas = _formulas(tables[source], levels[source])
             names[source] = list(formulas)
             features = {f"{source}.{name}": f"get({source}, {i})" for i, name in enumerate(formulas)}
             blocks.append(FeatureBlock(_per_applicant(tables, source, formulas), features))
-        return cls(join_blocks(levels["applications"].to_ordinals(applications), blocks), names)
+        return cls(join_blocks(coded, blocks), names)
 
     @property
     def columns(self) -> dict[str, str]:

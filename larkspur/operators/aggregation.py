@@ -92,6 +92,13 @@ def category_shares(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     return aggregate(drop_nulls(rows, keys), keys, OneHot.fit(rows, columns).share_formulas(prefix))
 
 
+def value_shares(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The long form of `category_shares`, for any number of values: one row per key and value that it has."""
+    counts = aggregate(drop_nulls(rows, keys), [*keys, column], {"share": "count(*)"})
+    totalled = Groups.split(counts, keys).with_totals({"_all": F.sum("share")}).rows()
+    return derive(totalled, {"share": "share / _all"}).drop("_all")
+
+
 def group_transform(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """Add aggregates of the row's group, such as its total, to every row. An incomplete key gives null."""
     keyed = " AND ".join(f"{quote(key)} IS NOT NULL" for key in keys)

@@ -39,7 +39,14 @@ def slice_rows(rows: DataFrame, order: Order, start: int = 0, stop: int | None =
     inside = F.col("place") > bound(start)
     if stop is not None:
         inside &= F.col("place") <= bound(stop)
-    return number_rows(rows, [], order).where(inside).drop("place_total")
+    if -GROUP_ROWS.of(rows) <= start < 0 and all(isinstance(column, str) for column in order):
+        # A short tail is the head of the reversed order, which needs no full sort.
+        total = F.lit(rows.count()).cast("bigint")
+        tail = top_k(rows, [as_column(column).desc() for column in order], -start)
+        numbered = tail.withColumns({"place": total + 1 - F.col("place"), "place_total": total})
+    else:
+        numbered = number_rows(rows, [], order)
+    return numbered.where(inside).drop("place_total")
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:

@@ -136,9 +136,7 @@ def conditional_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each applicant's loans elsewhere that is in each state, in long form."""
-    shares = aggregation.category_shares(load_table(spark, data_dir, "bureau"), [APPLICANT], ["credit_active"])
-    cells = reshape.unpivot(shares, [APPLICANT], shares.columns[1:]).where("value > 0")
-    return cells.toDF(APPLICANT, "indicator", "share")
+    return aggregation.value_shares(load_table(spark, data_dir, "bureau"), [APPLICANT], "credit_active")
 
 
 def first_last(spark: SparkSession, data_dir: str) -> DataFrame:

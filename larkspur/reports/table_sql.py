@@ -103,9 +103,8 @@ FROM (SELECT DISTINCT sk_id_curr FROM previous_applications)
 LEFT JOIN {_decided("Approved")} USING (sk_id_curr) LEFT JOIN {_decided("Refused")} USING (sk_id_curr)
 """
 
-CATEGORY_SHARES = r"""
-SELECT sk_id_curr, 'credit_active_' || regexp_replace(coalesce(credit_active, 'nan'), '\W+', '_', 'g') AS indicator,
-    count(*) / sum(count(*)) OVER (PARTITION BY sk_id_curr) AS share
+CATEGORY_SHARES = """
+SELECT sk_id_curr, credit_active, count(*) / sum(count(*)) OVER (PARTITION BY sk_id_curr) AS share
 FROM bureau GROUP BY sk_id_curr, credit_active
 """
 

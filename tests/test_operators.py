@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from larkspur.operators import cleaning, columns, filters, joins, profiling, ranking, reshape, sampling
+from larkspur.operators.aggregation import value_shares
 from larkspur.operators.compaction import compact
-from larkspur.operators.encoding import CategoryCodes, OneHot
+from larkspur.operators.encoding import CategoryCodes, OneHot, with_ordinals
 from larkspur.operators.imputation import fit_fills
 from larkspur.operators.risk_groups import RiskGroups
 from larkspur.operators.scaling import SCALERS, Scaler, fit_power
@@ -66,9 +67,9 @@ def test_a_repeated_key_is_reported(spark):
         cleaning.check_unique(inline_table(spark, zip([1, 2, 2]), "k int"), ["k"])
 
 
-@pytest.mark.parametrize(("start", "stop"), [(0, 3), (4, 7), (2, -5), (-4, None), (8, 2)])
+@pytest.mark.parametrize(("start", "stop"), [(0, 3), (4, 7), (2, -5), (-4, None), (-4, -1), (-40, 3), (8, 2)])
 def test_slices_follow_python(spark, start, stop):
-    assert_rows(ranking.slice_rows(spark.range(10), ["id"], start, stop).select("id"), zip(range(10)[start:stop]))
+    assert_rows(ranking.slice_rows(spark.range(10), ["id"], start, stop), [(i, i + 1) for i in range(10)[start:stop]])
 
 
 @pytest.mark.parametrize("n", [2, 1200])
@@ -227,3 +228,9 @@ def test_risk_flags_with_a_medium_band(spark):
     assert flagged.columns == ["name", "y", "c_high_risk", "c_medium_risk", "c_low_risk"]
     flags = {"high": (1, 0, 0), "medium": (0, 1, 0), "low": (0, 0, 1)}
     assert_rows(flagged.drop("y").distinct(), [(name, *flags.get(name, (0, 0, 0))) for name in outcomes])
+
+
+def test_shares_and_ordinals_of_fifty_thousand_categories(spark):
+    rows = spark.range(50_001).selectExpr("id", "0 AS key", "IF(id > 0, lpad(id, 6, '0'), NULL) AS category")
+    assert_rows(value_shares(rows, ["key"], "category").groupBy("share").count(), [(1 / 50_001, 50_001)])
+    assert with_ordinals(rows, ["category"]).where("category = id - 1").count() == 50_001
