@@ -1,14 +1,16 @@
 """Tail probabilities of the distributions that the statistical tests need.
 
-They are applied to aggregated rows, one per test. The gamma and beta integrals use the series and continued
-fractions of Abramowitz and Stegun, "Handbook of Mathematical Functions", 6.5.29, 6.5.31 and 26.5.8.
+They take numbers or whole arrays. The gamma and beta integrals use the series and continued fractions of
+Abramowitz and Stegun, "Handbook of Mathematical Functions", 6.5.29, 6.5.31 and 26.5.8.
 """
 
 import math
 from collections.abc import Callable, Iterable
 from itertools import count
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ _PRECISION = 1e-15
 _TINY = 1e-300
 
 
-def normal_cdf(z: float) -> float:
+def normal_cdf(z: ArrayLike) -> np.ndarray:
     """P(Z <= z) for a standard normal variable."""
-    return 0.5 * math.erfc(-z / math.sqrt(2))
+    return np.abs(np.greater(z, 0) - chi_square_tail(np.square(z), 1) / 2)
 
 
 def binomial_cdf(successes: int, trials: int) -> float:
@@ -28,72 +30,84 @@ def binomial_cdf(successes: int, trials: int) -> float:
     return sum(math.comb(trials, k) for k in range(successes + 1)) / 2**trials
 
 
-def chi_square_tail(statistic: float, dof: float) -> float:
+def chi_square_tail(statistic: ArrayLike, dof: ArrayLike) -> np.ndarray:
     """P(X > statistic) for a chi-square variable; 1 without degrees of freedom."""
-    a, x = dof / 2, statistic / 2
-    if a <= 0 or x <= 0:
-        return 1.0
-    if math.isinf(x):
-        return 0.0
-    scale = math.exp(a * math.log(x) - x - math.lgamma(a))
-    if x >= a + 1:
-        return scale / _continued_fraction(x + 1 - a, ((k * (a - k), x + 2 * k + 1 - a) for k in count(1)))
-    term = total = 1 / a
-    while term > total * _PRECISION:
-        a += 1
-        term *= x / a
-        total += term
-    return max(0.0, 1 - scale * total)
-
-
-def f_tail(statistic: float, dof_numerator: float, dof_denominator: float) -> float:
+
+    def scale(a: np.ndarray, x: np.ndarray) -> np.ndarray:
+        return np.exp(a * np.log(x) - x - _log_gamma(a))
+
+    def by_fraction(a: np.ndarray, x: np.ndarray) -> np.ndarray:
+        return scale(a, x) / _continued_fraction(x + 1 - a, ((k * (a - k), x + 2 * k + 1 - a) for k in count(1)))
+
+    def by_series(a: np.ndarray, x: np.ndarray) -> np.ndarray:
+        term, total, divisor = 1 / a, 1 / a, a + 1
+        while (term > total * _PRECISION).any():
+            term, divisor = term * x / divisor, divisor + 1
+            total += term
+        return np.maximum(1 - scale(a, x) * total, 0)
+
+    a, x = np.broadcast_arrays(np.divide(dof, 2), np.divide(statistic, 2))
+    tails = np.select([(a <= 0) | (x <= 0), x == np.inf], [1.0, 0.0], np.nan)
+    is_regular = (a > 0) & (x > 0) & (x < np.inf)
+    for chosen, method in ((is_regular & (x >= a + 1), by_fraction), (is_regular & (x < a + 1), by_series)):
+        tails[chosen] = method(a[chosen], x[chosen])
+    return tails[()]
+
+
+def f_tail(statistic: ArrayLike, dof_numerator: ArrayLike, dof_denominator: ArrayLike) -> np.ndarray:
     """P(X > statistic) for an F variable."""
-    share = dof_denominator / (dof_denominator + dof_numerator * max(statistic, 0.0))
+    share = dof_denominator / (dof_denominator + dof_numerator * np.maximum(statistic, 0.0))
     return _beta_integral(share, dof_denominator / 2, dof_numerator / 2)
 
 
-def correlation_p_value(r: float, n: float) -> float:
+def correlation_p_value(r: ArrayLike, n: ArrayLike) -> np.ndarray:
     """The two-sided t-test of a Pearson correlation over n >= 3 pairs."""
     return _beta_integral(1 - r * r, (n - 2) / 2, 0.5)
 
 
-def probability(tail: Callable[..., float], *arguments: Column | str) -> Column:
+def probability(tail: Callable[..., np.ndarray], *arguments: Column | str) -> Column:
     """One of the functions above as a column; null if any argument is."""
 
-    @F.pandas_udf("double")
-    def evaluate(rows: pd.DataFrame) -> pd.Series:
-        known = rows.dropna()
-        values = [tail(*row) for row in known.itertuples(index=False)]
-        return pd.Series(values, index=known.index, dtype="float64").reindex(rows.index)
+    @F.arrow_udf("double")
+    def evaluate(*batch: pa.Array) -> pa.Array:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch])
+        is_known, results = ~np.isnan(values).any(axis=0), np.zeros(values.shape[1])
+        results[is_known] = tail(*values[:, is_known])
+        return pa.array(results, mask=~is_known)
 
-    return evaluate(F.struct(*(as_column(value).cast("double").alias(f"a{i}") for i, value in enumerate(arguments))))
+    return evaluate(*(as_column(value).cast("double") for value in arguments))
 
 
-def _beta_integral(x: float, a: float, b: float) -> float:
+def _beta_integral(x: ArrayLike, a: ArrayLike, b: ArrayLike) -> np.ndarray:
     """The regularised incomplete beta function."""
-    if x <= 0 or x >= 1:
-        return float(x >= 1)
+    x = np.clip(x, 0, 1)
     mirrored = x > (a + 1) / (a + b + 2)
-    if mirrored:
-        x, a, b = 1 - x, b, a
+    x, a, b = np.where(mirrored, 1 - x, x), np.where(mirrored, b, a), np.where(mirrored, a, b)
 
     def terms():
         for m in count():
             yield -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), 1.0
             yield (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)), 1.0
 
-    scale = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x))
-    area = scale / a / _continued_fraction(1.0, terms())
-    return 1 - area if mirrored else area
+    with np.errstate(divide="ignore"):
+        scale = np.exp(_log_gamma(a + b) - _log_gamma(a) - _log_gamma(b) + a * np.log(x) + b * np.log1p(-x))
+    return np.abs(mirrored - scale / a / _continued_fraction(np.ones_like(x), terms()))
 
 
-def _continued_fraction(start: float, terms: Iterable[tuple[float, float]]) -> float:
-    """start + a1 / (b1 + a2 / (b2 + ...)) by Lentz's method."""
-    value, upper, lower = start, start, 0.0
+def _continued_fraction(start: np.ndarray, terms: Iterable[tuple[ArrayLike, ArrayLike]]) -> np.ndarray:
+    """start + a1 / (b1 + a2 / (b2 + ...)) by Lentz's method, until every element has settled."""
+    value, upper, lower, is_open = start, start, 0.0, True
     for numerator, denominator in terms:
-        upper = denominator + numerator / upper or _TINY
-        lower = 1 / (denominator + numerator * lower or _TINY)
-        value *= upper * lower
-        if not abs(upper * lower - 1) > _PRECISION:
+        upper = denominator + numerator / upper + _TINY
+        lower = 1 / (denominator + numerator * lower + _TINY)
+        value = np.where(is_open, value * (upper * lower), value)
+        is_open &= np.abs(upper * lower - 1) > _PRECISION
+        if not is_open.any():
             break
     return value
+
+
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    """Degrees of freedom take few distinct values, so each is evaluated once."""
+    distinct, places = np.unique(values, return_inverse=True)
+    return np.array(list(map(math.lgamma, distinct)))[places].reshape(np.shape(values))

@@ -5,19 +5,19 @@ al., 2020). They are rescaled to the change in probability and averaged over the
 """
 
 import math
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.functions.quoting import literals, quote
 from larkspur.learning.features import feature_array
 from larkspur.learning.scoring import ScoringModel
 from larkspur.plans.layout import spread
 from larkspur.plans.matrices import map_batches, sample_matrix
+from larkspur.plans.workspace import fresh_folder
 
 OTHER_FEATURES = "(other)"
 
@@ -32,7 +32,7 @@ def explain_scores(
     """
     vectors = rows.select(quote(id_column), feature_array(rows, model.features).alias("vector"))
     background = sample_matrix(vectors, id_column, "vector", n_background, seed).reshape(-1, len(model.features))
-    leaves = list(_leaves(model.classifier))
+    leaves = list(_leaves(rows.sparkSession, model.classifier))
     base_margins = sum(leaf.value * leaf.reached(background) for leaf in leaves)
     by_name, top = np.argsort(model.features), min(top, len(model.features))
 
@@ -97,19 +97,23 @@ class _Leaf(NamedTuple):
         return self.value * chance * shares * (ours | theirs).all(axis=2, keepdims=True)
 
 
-def _leaves(classifier: GBTClassificationModel) -> Iterator[_Leaf]:
-    """MLlib shows its trees to Python only as indented text of 'If (feature 3 <= 0.5)' and 'Predict: 0.1' lines."""
-    for tree, weight in zip(classifier.trees, classifier.treeWeights):
-        path = []
-        for line in tree.toDebugString.splitlines()[1:]:
-            path = path[: len(line) - len(line.lstrip()) - 2]
-            if test := re.search(r"feature (\d+) (<=|>) (\S+)\)", line):
-                path.append((int(test[1]), test[2], float(test[3])))
+def _leaves(spark: SparkSession, classifier: GBTClassificationModel) -> Iterator[_Leaf]:
+    """The leaves of all trees, from the table of nodes that MLlib stores a model as."""
+    folder = fresh_folder(spark, "explained-model")
+    classifier.save(folder)
+    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{folder}/data").collect()}
+    for tree, weight in enumerate(classifier.treeWeights):
+        waiting = [(0, {})]
+        for number, limits in waiting:
+            node, features = nodes[tree, number], sorted(limits)
+            if node.leftChild < 0:
+                low, high = np.array([limits[feature] for feature in features]).reshape(-1, 2).T
+                yield _Leaf(weight * node.prediction, features, low, high)
                 continue
-            features = sorted({feature for feature, _, _ in path})
-            low = [max((cut for f, side, cut in path if (f, side) == (i, ">")), default=-np.inf) for i in features]
-            high = [min((cut for f, side, cut in path if (f, side) == (i, "<=")), default=np.inf) for i in features]
-            yield _Leaf(weight * float(line.split()[-1]), features, np.array(low), np.array(high))
+            feature, (cut,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+            low, high = limits.get(feature, (-np.inf, np.inf))
+            waiting.append((node.leftChild, limits | {feature: (low, min(high, cut))}))
+            waiting.append((node.rightChild, limits | {feature: (max(low, cut), high)}))
 
 
 def _probability(margins: np.ndarray) -> np.ndarray:

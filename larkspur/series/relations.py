@@ -47,12 +47,12 @@ def granger_matrix(panel: Panel, max_lag: int = 12, shortest: int = 50) -> DataF
         head, products = np.split(totals, [max_lag * width])
         # Shorter lags can also use the first points. What precedes those is padding that no chosen column reads.
         early = np.column_stack(design(np.vstack([np.zeros((max_lag, width)), head.reshape(-1, width)]), max_lag))
-        statistics, p_values = np.empty((2, max_lag, len(pairs)))
+        statistics = np.empty((max_lag, len(pairs)))
         for lag in range(1, max_lag + 1):
             usable = products.reshape(early.shape[1], -1) + early[lag:].T @ early[lag:]
             drops = triangular_factor(usable[columns[lag][:, :, None], columns[lag][:, None, :]])[:, -1] ** 2
             statistics[lag - 1] = (n - lag) * drops[:, lag + 1 : -1].sum(axis=1) / drops[:, -1]
-            p_values[lag - 1] = [s if np.isnan(s) else chi_square_tail(s, lag) for s in statistics[lag - 1].tolist()]
+        p_values = chi_square_tail(statistics, np.arange(1, max_lag + 1)[:, None])
         return np.column_stack([pairs, p_values.min(axis=0), statistics.max(axis=0)])
 
     names = f"array({literals(panel.variables)})"

@@ -2,15 +2,17 @@
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 from numpy.polynomial.polynomial import polyval
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.quoting import literal
 from larkspur.functions.tails import chi_square_tail, f_tail, normal_cdf, probability
 from larkspur.operators.aggregation import aggregate
+from larkspur.operators.rowwise import derive
 from larkspur.plans.lookup import attach
 from larkspur.series.least_squares import COLLINEAR, cross_products, lagged, points_at, triangular_factor
 from larkspur.series.panel import SERIES, TIME, Panel, Stretch
@@ -44,7 +46,32 @@ def adf_test(panel: Panel, significance: float = 0.05) -> DataFrame:
     Per series: `n`, `n_lags`, `statistic`, `p_value` to four decimals, `stationary`, and `critical_1`, `critical_5`
     and `critical_10`. They are null for a series under `SHORTEST_TESTED` points or with a degenerate regression.
     """
-    tests = unit_root_statistics(panel.centred(), constant=True)
+    return _with_verdicts(unit_root_statistics(panel.centred(), constant=True), significance)
+
+
+def integration_orders(panel: Panel, max_order: int = 2, significance: float = 0.05) -> DataFrame:
+    """The `adf_test` of each series at every `diff_order` that leaves it `SHORTEST_TESTED` points.
+
+    `n_obs` counts the rows of the regression, and `needed_order` is the series' least stationary order, if it has one.
+    """
+
+    def sums_per_order(stretch: Stretch) -> np.ndarray:
+        sequences = accumulate(range(max_order), lambda before, _: _differenced(before, 1), initial=stretch)
+        return np.concatenate(list(map(_unit_root_sums, sequences)))
+
+    def fits(sums: np.ndarray, n: int) -> list[tuple[float, ...]]:
+        parts = np.split(sums, np.cumsum([_sums_size(n - order) for order in range(max_order)]))
+        return [(order, *_unit_root_fit(part, n - order, True)) for order, part in enumerate(parts) if len(part)]
+
+    tested = panel.where(f"n >= {SHORTEST_TESTED}").centred()
+    results = tested.reduce(sums_per_order, fits, ["diff_order", "n_lags", "statistic"], f"{_CONTEXT} + {max_order}")
+    counts = {"diff_order": "int(diff_order)", "n_lags": "int(n_lags)", "n": "n - int(diff_order)"}
+    tests = _with_verdicts(derive(results, counts), significance)
+    needed = F.min(F.when(F.col("stationary"), F.col("diff_order"))).over(Window.partitionBy(SERIES))
+    return tests.withColumns({"n_obs": F.expr("n - n_lags - 1"), "needed_order": needed})
+
+
+def _with_verdicts(tests: DataFrame, significance: float) -> DataFrame:
     critical_values = (
         " + ".join(f"{literal(term)} / pow(n - 1 - n_lags, {power})" for power, term in enumerate(terms))
         + f" AS critical_{level}"
@@ -54,12 +81,12 @@ def adf_test(panel: Panel, significance: float = 0.05) -> DataFrame:
     return tests.selectExpr("*", f"p_value <= {literal(significance)} AS stationary", *critical_values)
 
 
-def adf_p_value(statistic: float) -> float:
+def adf_p_value(statistic: np.ndarray | float) -> np.ndarray:
     """The approximate p-value of a Dickey-Fuller statistic from a regression with a constant."""
     lowest, highest = _P_VALUE_RANGE
-    if not lowest <= statistic <= highest:
-        return float(statistic > highest)
-    return normal_cdf(polyval(statistic, _P_VALUE_BELOW if statistic <= _P_VALUE_JOINT else _P_VALUE_ABOVE))
+    cases = [statistic < lowest, statistic > highest, statistic <= _P_VALUE_JOINT]
+    below, above = polyval(statistic, _P_VALUE_BELOW), polyval(statistic, _P_VALUE_ABOVE)
+    return normal_cdf(np.select(cases, [-np.inf, np.inf, below], above))
 
 
 def unit_root_statistics(panel: Panel, constant: bool, carry: Sequence[str] = ()) -> DataFrame:
