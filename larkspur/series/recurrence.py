@@ -13,12 +13,7 @@ import numpy as np
 ADDITIVE = "additive"
 MULTIPLICATIVE = "multiplicative"
 
-# The range in which alpha, beta, gamma and phi are estimated.
-_LEAST_WEIGHTS = (0.0, 0.0, 0.0, 0.8)
-_MOST_WEIGHTS = (1.0, 1.0, 1.0, 0.995)
-
 _LINE_POINTS = 10
-_SEARCH_STEPS = 40
 
 
 @dataclass(frozen=True)
@@ -77,7 +72,10 @@ class Form:
     def run(
         self, values: np.ndarray, lengths: np.ndarray, weights: np.ndarray, states: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The one-step estimates of every lane, and its final state with the upcoming season first."""
+        """The one-step estimates of every lane, and its final state with the upcoming season first.
+
+        A model that multiplies has no estimate, but NaN, where a level or the level with its trend is not positive.
+        """
         add_trend, remove_trend = (np.multiply, np.divide) if self.trend == MULTIPLICATIVE else (np.add, np.subtract)
         add_season, remove_season = (np.multiply, np.divide) if self.season == MULTIPLICATIVE else (np.add, np.subtract)
         damp = np.power if self.trend == MULTIPLICATIVE else np.multiply
@@ -91,6 +89,8 @@ class Form:
                 expected = add_trend(level, trend)
                 estimates[t, :lanes] = add_season(expected, season)
                 level, previous = expected + alpha * (remove_season(value, season) - expected), level
+                if self.needs_positive and self.season:
+                    estimates[t, :lanes][np.minimum(np.minimum(previous, level), expected) <= 0] = np.nan
                 if self.trend:
                     trend = trend + beta * (remove_trend(level, previous) - trend)
                 if self.season:
@@ -125,48 +125,6 @@ class Form:
                 chained[stretch + 1] += carry_over @ (chained[stretch] - start)
         return chained
 
-    def estimate(
-        self, values: np.ndarray, lengths: np.ndarray, weights: np.ndarray, states: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Improve every lane's weights and starting state to the least squared error (Levenberg-Marquardt)."""
-        best = np.vstack([weights, states]).T
-        size = best.shape[1]
-        least = np.concatenate([_LEAST_WEIGHTS, np.full(size - 4, -np.inf)])
-        most = np.concatenate([_MOST_WEIGHTS, np.full(size - 4, np.inf)])
-
-        trended, seasonal = bool(self.trend), bool(self.season)
-        in_model = np.array([True, trended, seasonal, trended, True, trended, *[seasonal] * self.period])
-
-        def errors(lanes: np.ndarray, trials: np.ndarray) -> np.ndarray:
-            """Per lane, trial and point, for trials of shape (lanes, trials, parameters)."""
-            repeated, flat = np.repeat(lanes, trials.shape[1]), trials.reshape(-1, size).T.copy()
-            actual = np.ascontiguousarray(values[: lengths[lanes[0]], repeated])
-            estimates, _ = self.run(actual, lengths[repeated], flat[:4], flat[4:])
-            return np.nan_to_num(actual - estimates, nan=1e50).clip(-1e50, 1e50).T.reshape(*trials.shape[:2], -1)
-
-        searching, dampings = np.arange(len(lengths)), 10.0 ** np.arange(-6, 3)
-        for _ in range(_SEARCH_STEPS):
-            current = best[searching]
-            nudges = 1e-6 * np.maximum(np.abs(current), 1e-2)
-            probed = errors(searching, current[:, None] + np.eye(size + 1, size, -1) * nudges[:, None])
-            slopes = (probed[:, :1] - probed[:, 1:]) / nudges[:, :, None]
-            pull = np.einsum("lpt,lt->lp", slopes, probed[:, 0])
-            free = in_model & ~((current <= least) & (pull < 0) | (current >= most) & (pull > 0))
-            effects = np.linalg.norm(slopes, axis=2)
-            scale = free / np.where(effects > 0, effects, np.inf)
-            slopes *= scale[:, :, None]
-            curvature, axes = np.linalg.eigh(slopes @ slopes.swapaxes(1, 2))
-            along = np.einsum("lpa,lp->la", axes, pull * scale)[:, None] / (curvature[:, None] + dampings[:, None])
-            moved = current[:, None] + along @ axes.swapaxes(1, 2) * scale[:, None]
-            trials = np.where(in_model, moved.clip(least, most), moved)
-            losses = (errors(searching, trials) ** 2).sum(axis=2)
-            improved = losses.min(axis=1) < (1 - 1e-5) * (probed[:, 0] ** 2).sum(axis=1)
-            searching = searching[improved]
-            best[searching] = trials[improved, losses.argmin(axis=1)[improved]]
-            if not len(searching):
-                break
-        return best.T[:4], best.T[4:]
-
 
 def side_by_side(series: Sequence[np.ndarray], budget: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Sets of series of about `budget` values: their indices, their zero-padded matrix and their lengths."""

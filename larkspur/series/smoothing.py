@@ -20,6 +20,7 @@ from larkspur.plans.lookup import attach
 from larkspur.plans.matrices import ragged_to_arrow, ragged_to_numpy
 from larkspur.plans.workspace import materialize
 from larkspur.series.box_cox import BOX_COX_COLUMNS, box_cox_transform, undo_box_cox
+from larkspur.series.estimation import N_WEIGHTS, estimate, estimate_over_stretches
 from larkspur.series.panel import SERIES, TIME, Panel
 from larkspur.series.recurrence import MULTIPLICATIVE, Form, side_by_side
 from larkspur.settings import GROUP_ROWS
@@ -32,14 +33,18 @@ EQUAL_ERROR = 1e-6
 _RUN_FIELDS = ("estimates", "start", "state", "weights", "squared_error")
 _ENDS = ("last_time", "state", "weights")
 _NOTHING = "CAST(NULL AS array<double>)"
+_IS_SOUND = "size(run.state) > 0 AND NOT isnan(get(run.squared_error, 0))"
+
+# The search on a long series is repeated from where it ends, until it moves no weight by more than this.
+_SETTLED_WEIGHT = 0.01
+_MOST_SEARCHES = 4
 
 
 @dataclass(frozen=True)
 class Smoothing:
     """A model. `alpha`, `beta` and `gamma` weigh the news on level, trend and season; `phi` damps the trend.
 
-    Without `alpha`, all four and the starting values are estimated per series. For a series too long for one task,
-    the weights are the mean of those estimated on its stretches.
+    Without `alpha`, all four and the starting values are estimated per series, for the least squared one-step error.
     """
 
     form: Form = Form()
@@ -111,7 +116,21 @@ def smoothing_grid(
         *WEIGHTS,
         "rmse",
     )
-    return described.withColumn("best", F.col("rmse") <= F.min("rmse").over(Window.partitionBy(SERIES)) + EQUAL_ERROR)
+    return _with_best(described)
+
+
+def compare_models(panel: Panel, models: Mapping[str, Smoothing], steps: int, box_cox: bool = False) -> DataFrame:
+    """Each model's `forecast` per `step`, with the `rmse` of its fit in original units, and whether that is `best`."""
+    summary = {
+        "rmse": "sqrt(avg(pow(actual - estimate, 2)))",
+        "forecasts": f"collect_list(struct(step, {TIME}, estimate AS forecast)) FILTER (WHERE kind = 'forecast')",
+    }
+    fits = _with_best(aggregate(smooth(panel, models, steps, box_cox), [SERIES, "model"], summary))
+    return fits.selectExpr(SERIES, "model", "inline(forecasts)", "rmse", "best")
+
+
+def _with_best(fits: DataFrame) -> DataFrame:
+    return fits.withColumn("best", F.col("rmse") <= F.min("rmse").over(Window.partitionBy(SERIES)) + EQUAL_ERROR)
 
 
 def _with_ends(runs: DataFrame) -> DataFrame:
@@ -140,9 +159,9 @@ def _forecast(models: Sequence[Smoothing]) -> str:
 
 def _run_models(panel: Panel, models: Sequence[Smoothing], carry: Sequence[str], keep_estimates: bool) -> Groups:
     """The packed series, once per `model` number, with a struct `run` of the `_RUN_FIELDS`."""
-    run = _runner(models, keep_estimates)
+    fit, rerun = (_runner(models, keep_estimates, may_estimate) for may_estimate in (True, False))
 
-    def first_pass(stretches: DataFrame) -> DataFrame:
+    def first_pass(stretches: DataFrame, run: Column) -> DataFrame:
         shortest = f"posexplode(array({literals(model.form.shortest for model in models)})) AS (model, _shortest)"
         per_model = stretches.selectExpr("*", shortest).where("n >= _shortest").drop("_shortest")
         return per_model.selectExpr("*", f"{_NOTHING} AS handed", f"{_NOTHING} AS agreed").withColumn("run", run)
@@ -150,11 +169,37 @@ def _run_models(panel: Panel, models: Sequence[Smoothing], carry: Sequence[str],
     # Shorter stretches give a task more lanes to step at once.
     length = max(GROUP_ROWS.of(panel.rows()) // 8, *(4 * model.form.starting_points for model in models))
     return panel.packed(carry=carry, length=length).map(
-        lambda short: first_pass(short).where("size(run.state) > 0"),
-        lambda long: _relay(first_pass(long), run, [model.form for model in models], length),
+        lambda short: first_pass(short, fit).where(_IS_SOUND),
+        lambda long: _fit_stretches(first_pass(long, rerun), rerun, models, length),
     )
 
 
+def _fit_stretches(first_runs: DataFrame, run: Column, models: Sequence[Smoothing], length: int) -> DataFrame:
+    """Turn the separate first runs of long series' stretches into one fit per series and model."""
+    fits, forms = [SERIES, "model"], [model.form for model in models]
+    estimated = [number for number, model in enumerate(models) if model.alpha is None]
+
+    def where_all(runs: DataFrame, condition: str) -> DataFrame:
+        failed = runs.where(f"NOT coalesce({condition}, false)").select(*fits).distinct()
+        return attach(runs, failed, fits, "anti")
+
+    runs = _relay(where_all(materialize(first_runs), "size(run.state) > 0"), run, forms, length)
+    for _ in range(_MOST_SEARCHES if estimated else 0):
+        present = runs.where(F.col("model").isin(estimated))
+        present = present.withColumn("parameters", F.concat("run.weights", "run.start"))
+        best = estimate_over_stretches(present.select(*fits, "stretch", "points", "parameters"), forms)
+        restart = {
+            "agreed": F.expr(f"coalesce(slice(best, 1, {N_WEIGHTS}), agreed)"),
+            "handed": F.expr(f"coalesce(IF(stretch = 0, slice(best, {N_WEIGHTS + 1}, size(handed)), NULL), handed)"),
+        }
+        restarted = attach(runs, best, fits).withColumns(restart).drop("best").withColumn("run", run)
+        runs = _relay(materialize(restarted), run, forms, length)
+        moves = f"zip_with(agreed, slice(best, 1, {N_WEIGHTS}), (before, after) -> abs(after - before))"
+        if present.where("stretch = 0").join(best, fits).where(f"array_max({moves}) > {_SETTLED_WEIGHT}").isEmpty():
+            break
+    return where_all(runs, _IS_SOUND) if any(form.needs_positive for form in forms) else runs
+
+
 def _relay(runs: DataFrame, run: Column, forms: Sequence[Form], length: int) -> DataFrame:
     """Rerun all stretches from better starts, until each starts where its predecessor ends.
 
@@ -162,13 +207,7 @@ def _relay(runs: DataFrame, run: Column, forms: Sequence[Form], length: int) ->
     passes. One that does not takes a pass per block of stretches if it is additive, and per stretch otherwise.
     """
     fits, keys = [SERIES, "model"], [SERIES, "model", "stretch"]
-    runs = materialize(runs)
-    means = (
-        f"IF(min({w}) = max({w}), min({w}), sum({w} * size(points)) / sum(size(points)))"
-        for w in (f"get(run.weights, {i})" for i in range(len(WEIGHTS)))
-    )
-    shared = aggregate(runs, fits, {"agreed": f"array({', '.join(means)})", "usable": "min(size(run.state)) > 0"})
-    runs = attach(runs.drop("agreed"), shared.where("usable").drop("usable"), fits, "inner")
+    runs = runs.withColumn("agreed", F.col("run.weights"))
     stretches = runs.drop("handed", "run").repartition(compute_partitions(runs), *keys)
     tolerance = f"{literal(1e-11)} * array_max(transform(ended, x -> abs(x)))"
     settled = f"forall(zip_with(handed, ended, (a, b) -> a <=> b OR abs(a - b) <= {tolerance}), close -> close)"
@@ -202,7 +241,7 @@ def _better_starts(runs: DataFrame, forms: Sequence[Form], length: int) -> DataF
     return numbered.selectExpr(SERIES, "model", "first + i AS stretch", "slice(starts, i * width + 1, width) AS handed")
 
 
-def _runner(models: Sequence[Smoothing], keep_estimates: bool) -> Column:
+def _runner(models: Sequence[Smoothing], keep_estimates: bool, may_estimate: bool) -> Column:
     """A column that runs each row's model over its points, from the `handed` state and `agreed` weights if any.
 
     A row that the model cannot take gets empty arrays.
@@ -214,13 +253,13 @@ def _runner(models: Sequence[Smoothing], keep_estimates: bool) -> Column:
         numbers, stretches = numbers.to_numpy(), stretches.to_numpy()
         results = [[np.zeros(0)] * len(_RUN_FIELDS)] * len(series)
         with np.errstate(all="ignore"):
-            if relaying := len(handed[0]) > 0:
+            if len(handed[0]):
                 lanes = list(map(_Lane, series, handed, agreed))
             else:
                 lanes = [_first_lane(models[number], *row) for number, *row in zip(numbers, series, stretches == 0)]
             for number, model in enumerate(models):
                 rows = [row for row in np.flatnonzero(numbers == number) if lanes[row] is not None]
-                estimating = model.alpha is None and not relaying
+                estimating = model.alpha is None and may_estimate
                 for index, result in _run_lanes(model.form, [lanes[row] for row in rows], estimating, keep_estimates):
                     results[rows[index]] = result
         return pa.StructArray.from_arrays([ragged_to_arrow(field) for field in zip(*results)], names=_RUN_FIELDS)
@@ -256,7 +295,7 @@ def _run_lanes(form: Form, lanes: Sequence[_Lane], estimating: bool, keep_estima
         weights = np.column_stack([lanes[index].weights for index in chosen])
         starts = np.column_stack([lanes[index].start for index in chosen])
         if estimating:
-            weights, starts = form.estimate(values, lengths, weights, starts)
+            weights, starts = np.split(estimate(form, values, lengths, np.vstack([weights, starts]).T).T, [N_WEIGHTS])
         estimates, ends = form.run(values, lengths, weights, starts)
         squared_errors = ((values - estimates) ** 2).sum(axis=0, keepdims=True)
         for lane, index in enumerate(chosen):
