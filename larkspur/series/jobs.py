@@ -1,16 +1,23 @@
 """Jobs on the meter readings of a data folder. A meter is one series, with `demand`, `supply` and `price`."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larkspur.operators.custom import Metric
+from larkspur.operators.reshape import unpivot
+from larkspur.plans.bounded import inline_table
+from larkspur.plans.lookup import attach
 from larkspur.plans.workspace import fresh_folder, materialize
-from larkspur.series import folds, relations, seasonality, stationarity, windows
-from larkspur.series.backtest import compare_forecasts, forecast_frame
+from larkspur.series import folds, relations, seasonality, stationarity, validation, windows
+from larkspur.series.autoregression import backtest_autoregression
+from larkspur.series.backtest import ERROR_MEASURES, compare_forecasts, forecast_frame
 from larkspur.series.panel import SERIES, TIME, Panel
 from larkspur.series.recurrence import ADDITIVE, MULTIPLICATIVE, Form
-from larkspur.series.smoothing import WEIGHTS, Smoothing, smooth, smoothing_grid
+from larkspur.series.smoothing import WEIGHTS, Smoothing, compare_models, smooth, smoothing_grid
 from larkspur.sources.tables import load_table, write_table
 from larkspur.stats.ranks import pair_association
 
@@ -21,6 +28,15 @@ DAILY_SEASON = Form(ADDITIVE, ADDITIVE, DAY)
 LEVEL_ONLY = Smoothing(alpha=0.3)
 LINEAR_TREND = Smoothing(Form(ADDITIVE), alpha=0.3, beta=0.1)
 WEIGHT_GRID = {"alphas": (0.2, 0.5, 0.8), "betas": (0.01, 0.1), "gammas": (0.05, 0.2), "phis": (0.9, 1.0)}
+SEASONAL_MODELS = tuple(
+    Smoothing(Form(trend, season, period), alpha=0.3, beta=0.05, gamma=0.2)
+    for period, trend, season in product((DAY // 2, DAY), (ADDITIVE, MULTIPLICATIVE), (ADDITIVE, MULTIPLICATIVE))
+)
+FOLD_SCHEMES = {
+    "blocked": folds.blocked_folds,
+    "gapped": partial(folds.blocked_folds, gap=3),
+    "sliding": partial(folds.sliding_folds, gap=2),
+}
 
 _HOUR = f"{TIME} AS hour_start"
 
@@ -41,7 +57,7 @@ def _hourly_demand(spark: SparkSession, data_dir: str) -> Panel:
 def _split(spark: SparkSession, data_dir: str, output: str | None, split: Callable[[Panel], DataFrame]) -> DataFrame:
     """The folds of the demand series. Those too short to split are listed in the table `too_short`."""
     readings = _readings(spark, data_dir)
-    points = split(Panel.from_readings(readings, "demand"))
+    points = split(Panel.from_readings(readings, "demand").map(materialize))
     write_table(folds.unsplit_series(readings, points), f"{output or fresh_folder(spark, 'folds')}/too_short")
     return points
 
@@ -62,7 +78,19 @@ def series_moving_average_bands(spark: SparkSession, data_dir: str) -> DataFrame
 
 def series_delay_embedding(spark: SparkSession, data_dir: str, n_lags: int = 6, horizon: int = 2) -> DataFrame:
     """Reshape every series into rows of past values and the values that follow, for a regression model."""
-    return windows.delay_embedding(_demand(spark, data_dir), n_lags, horizon)
+    points = windows.delay_embedding(_demand(spark, data_dir), n_lags, horizon)
+    return points.rows().select(SERIES, TIME, *points.variables)
+
+
+def series_lag_model_validation(
+    spark: SparkSession,
+    data_dir: str,
+    regressor: validation.Regressor = validation.least_squares,
+    schemes: Mapping[str, Callable[[Panel, int], DataFrame]] = FOLD_SCHEMES,
+) -> DataFrame:
+    """Cross-validate one model of the next two readings on the last six, under several splits and on a hold-out."""
+    points = windows.delay_embedding(_demand(spark, data_dir), n_lags=6, horizon=2)
+    return validation.cross_validate(points, points.variables[:6], points.variables[6:], schemes, regressor=regressor)
 
 
 def series_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +109,17 @@ def series_adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return tests.select(SERIES, "n", "n_lags", "statistic", "p_value", "stationary")
 
 
+def series_integration_report(spark: SparkSession, data_dir: str, significance: float = 0.05) -> DataFrame:
+    """Report how often each variable of each meter must be differenced to become stationary, with all the tests."""
+    cells = unpivot(_readings(spark, data_dir), [SERIES, TIME], VARIABLES)
+    key = F.struct(SERIES, "column_name").cast(f"struct<{SERIES}: long, variable: string>")
+    each_variable = cells.withColumn("key", key)
+    tests = stationarity.integration_orders(Panel.from_readings(each_variable, "value", series="key"), 2, significance)
+    critical = (f"round(critical_{level}, 3) AS critical_{level}" for level in (1, 5, 10))
+    figures = ("diff_order", "n", "n_lags", "n_obs", "statistic", "p_value", *critical, "stationary", "needed_order")
+    return tests.selectExpr(f"{SERIES}.*", *figures)
+
+
 def series_make_stationary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the smallest lag whose differences are stationary, and store those differences as `differenced`."""
     demand = _demand(spark, data_dir)
@@ -153,6 +192,38 @@ def series_smoothing_grid(
     return scores.select(SERIES, *WEIGHTS, "rmse", "best")
 
 
+def series_seasonal_model_choice(
+    spark: SparkSession, data_dir: str, models: Sequence[Smoothing] = SEASONAL_MODELS, box_cox: bool = False
+) -> DataFrame:
+    """Forecast a day of every hourly series with each period and kind of trend and season, and mark the best fit."""
+    named = {str(number): model for number, model in enumerate(models)}
+    forms = [(name, model.form.period, model.form.trend, model.form.season) for name, model in named.items()]
+    described = inline_table(spark, forms, "model string, period int, trend_type string, season_type string")
+    forecasts = attach(compare_models(_hourly_demand(spark, data_dir), named, DAY, box_cox), described, ["model"])
+    return forecasts.selectExpr(SERIES, *described.columns[1:], "step", _HOUR, "forecast", "rmse", "best")
+
+
+def series_multivariate_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    variables: Sequence[str] = VARIABLES,
+    n_lags: int = 5,
+    order: int = 1,
+) -> DataFrame:
+    """Forecast the last 30% of each meter's variables jointly from their differences, and score every variable.
+
+    The table `forecasts` has the training values, the held-out ones and the forecasts in long form, by `kind`.
+    """
+    panel = Panel.from_readings(_readings(spark, data_dir), *variables).where("n >= 50").map(materialize)
+    forecasts = materialize(backtest_autoregression(panel, n_lags, order, test_share=0.3))
+    known = unpivot(folds.holdout_split(panel, 0.3), [SERIES, TIME, "role"], variables)
+    frame = forecasts.selectExpr(SERIES, TIME, "'forecast' AS kind", "variable", "forecast AS value").union(known)
+    write_table(frame, f"{output or fresh_folder(spark, 'multivariate')}/forecasts")
+    smape = ERROR_MEASURES["smape"](F.col("actual"), F.col("forecast")).alias("smape")
+    return attach(forecasts, forecasts.groupBy(SERIES, "variable").agg(smape), [SERIES, "variable"])
+
+
 def series_auto_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next day of every positive hourly series, estimating its power transform and its weights."""
     fitted = smooth(_hourly_demand(spark, data_dir), {ADDITIVE: Smoothing(DAILY_SEASON)}, steps=DAY, box_cox=True)

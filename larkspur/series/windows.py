@@ -1,6 +1,7 @@
 """Lags, differences, running and moving statistics. All of it stays in the JVM."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -63,8 +64,8 @@ def with_moving_average_bands(panel: Panel, window: int, scale: float = 1.96) ->
     return with_moving_average(panel, window).with_totals(errors).derive(bands).map(lambda rows: rows.drop(*errors))
 
 
-def delay_embedding(panel: Panel, n_lags: int, horizon: int) -> DataFrame:
-    """Rows for supervised learning, one per place that has enough points on both sides.
+def delay_embedding(panel: Panel, n_lags: int, horizon: int) -> Panel:
+    """Points for supervised learning, one per place that has enough points on both sides.
 
     `lag_0` is the value just before `ts` and higher lags go further back. `ahead_1` is the value at `ts`.
     """
@@ -72,8 +73,9 @@ def delay_embedding(panel: Panel, n_lags: int, horizon: int) -> DataFrame:
         raise ValueError("n_lags and horizon must be at least 1")
     past = {f"lag_{lag}": lag + 1 for lag in reversed(range(n_lags))}
     future = {f"ahead_{step}": 1 - step for step in range(1, horizon + 1)}
-    rows = with_lags(panel, past | future).rows()
-    return rows.where(f"t > {n_lags} AND t + {horizon - 1} <= n").select(SERIES, TIME, *past, *future)
+    points = with_lags(panel, past | future).where(f"t > {n_lags} AND t + {horizon - 1} <= n")
+    renumbered = points.derive({"t": f"t - {n_lags}", "n": f"n - {n_lags + horizon - 1}"})
+    return replace(renumbered, variables=(*past, *future))
 
 
 def invert_difference(training: Panel, differences: Panel, order: int = 1) -> DataFrame:

@@ -68,8 +68,8 @@ def johansen(levels):
     ]
 
 
-def holt_winters(x, alpha, beta, gamma, phi, period=24, multiply=False, steps=24):
-    """The one-step estimates, then the forecasts."""
+def holt_winters(x, alpha, beta, gamma, phi, period=24, multiply=False, steps=24, compound=False):
+    """The one-step estimates, then the forecasts; none if a model that multiplies meets a level of 0 or less."""
     combine, remove = (np.multiply, np.divide) if multiply else (np.add, np.subtract)
     head, half = x[: min(5, len(x) // period) * period], period // 2
     means = {
@@ -79,12 +79,16 @@ def holt_winters(x, alpha, beta, gamma, phi, period=24, multiply=False, steps=24
     seasons = np.array([np.mean([remove(x[t], m) for t, m in means.items() if t % period == p]) for p in range(period)])
     seasons = remove(seasons, seasons.mean())
     trend, level = np.polyfit(np.arange(1, 11), list(means.values())[:10], 1)
-    estimates = []
+    trend, estimates = 1 + trend / level if compound else trend, []
     for t, value in enumerate(x):
-        base, season = level + phi * trend, seasons[t % period]
+        damped = trend**phi if compound else phi * trend
+        base, season = level * damped if compound else level + damped, seasons[t % period]
         estimates.append(combine(base, season))
         new_level = alpha * remove(value, season) + (1 - alpha) * base
-        level, trend = new_level, beta * (new_level - level) + (1 - beta) * phi * trend
+        if (multiply or compound) and min(value, level, base, new_level) <= 0:
+            return np.zeros(0)
+        level, trend = new_level, beta * (new_level / level if compound else new_level - level) + (1 - beta) * damped
         seasons[t % period] = gamma * remove(value, base) + (1 - gamma) * season
     reach = np.cumsum(phi ** np.arange(1, steps + 1))
-    return np.array([*estimates, *combine(level + trend * reach, seasons[(len(x) + np.arange(steps)) % period])])
+    bases = level * trend**reach if compound else level + trend * reach
+    return np.array([*estimates, *combine(bases, seasons[(len(x) + np.arange(steps)) % period])])

@@ -1,15 +1,16 @@
 from datetime import datetime, timedelta
-from itertools import permutations
+from itertools import permutations, product
 from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from larkspur.learning.regression import Ridge
 from larkspur.operators.custom import mean_of
 from larkspur.plans.bounded import inline_table
 from larkspur.plans.workspace import materialize
-from larkspur.series import folds, jobs, stationarity
+from larkspur.series import folds, jobs, stationarity, validation
 from larkspur.series.backtest import forecast_errors
 from larkspur.series.panel import Panel
 from larkspur.series.recurrence import ADDITIVE, MULTIPLICATIVE, Form
@@ -200,16 +201,19 @@ def test_estimated_weights_tell_a_walk_from_noise(spark, meter_data):
     assert fits.forecast[:, 6].to_numpy() == pytest.approx(0.1)
 
 
-def test_weights_estimated_on_stretches_fit_a_long_series_about_as_well(spark, request):
-    def error():
-        fits = smooth(panel_of(spark, METERS[1][:, 0]), {"m": Smoothing(jobs.DAILY_SEASON)}, box_cox=True).toPandas()
-        assert len(fits) == 1300
-        assert fits.alpha.nunique() == 1
-        return (fits.actual - fits.estimate).std()
+@pytest.mark.parametrize("form", [Form(), Form(ADDITIVE, ADDITIVE, 4), Form(None, MULTIPLICATIVE, 4)], ids=str)
+def test_a_series_that_changes_regime_is_estimated_alike_whole_and_in_stretches(spark, request, form):
+    random, t = np.random.default_rng(1), np.arange(600)
+    x = 200 + 5 * np.sin(t * np.pi / 2) + np.append(random.normal(size=450), 3 * random.normal(size=150).cumsum())
 
-    whole = error()
+    def weights_and_error():
+        fits = smooth(panel_of(spark, x), {"m": Smoothing(form)}).toPandas()
+        assert (len(fits), fits.alpha.nunique()) == (600, 1)
+        return [*fits[["alpha", "beta", "gamma"]].iloc[0], ((fits.actual - fits.estimate) ** 2).sum()]
+
+    whole = weights_and_error()
     request.getfixturevalue("cluster_plans")
-    assert whole <= error() < 1.3 * whole
+    assert weights_and_error() == pytest.approx(whole, rel=0.005, abs=0.001)
 
 
 def test_empty_hours_repeat_the_mean_before_them(spark, any_size):
@@ -290,3 +294,91 @@ def test_random_origins(spark, meter_data, tmp_path):
     alone = Panel.from_readings(load_table(spark, meter_data, "series_readings").where("series_id = 1"), "demand")
     origins = rows_of(folds.random_origin_folds(alone, gap=2).select("fold", "origin").distinct())
     assert sorted(origins) == sorted((row.fold, row.origin) for row in windows if row.series_id == 1)
+
+
+def test_seasonal_models_are_compared_by_their_errors(spark, meter_data, any_size):
+    expected = []
+    for key, x in ((key, points[:, 0]) for key, points in METERS.items() if len(points) >= 48):
+        fits = {
+            (period, trend, season): by_hand.holt_winters(
+                x, 0.3, 0.05, 0.2, 1.0, period, season == MULTIPLICATIVE, compound=trend == MULTIPLICATIVE
+            )
+            for period, trend, season in product((12, 24), *[(ADDITIVE, MULTIPLICATIVE)] * 2)
+        }
+        errors = {model: np.sqrt(((x - fit[:-24]) ** 2).mean()) for model, fit in fits.items() if len(fit)}
+        for (model, error), step in product(errors.items(), range(24)):
+            verdict = (error, bool(error <= min(errors.values()) + 1e-6))
+            hour = START + timedelta(hours=len(x) + step)
+            expected.append((key, *model, step + 1, hour, fits[model][step - 24], *verdict))
+    assert_rows(jobs.series_seasonal_model_choice(spark, meter_data), expected)
+
+
+def test_a_multiplied_season_needs_a_level_that_stays_positive(spark, any_size):
+    collapse = panel_of(spark, [1000.0] * 100 + [0.01] * 200)
+    models = {season: Smoothing(Form(ADDITIVE, season, 4), 0.3, 0.05, 0.2) for season in (ADDITIVE, MULTIPLICATIVE)}
+    assert_rows(smooth(collapse, models).groupBy("model").count(), [(ADDITIVE, 300)])
+
+
+def test_integration_orders(spark, meter_data, any_size):
+    expected = []
+    for (key, points), (column, name) in product(METERS.items(), enumerate(jobs.VARIABLES)):
+        rows = []
+        for order in range(min(3, len(points) - 29)):
+            n, figures = len(points) - order, [None] * 8
+            if key in LIVELY:
+                lags, statistic = by_hand.dickey_fuller(np.diff(points[:, column], order))
+                size, p_value = n - lags - 1, round(stationarity.adf_p_value(statistic), 4)
+                critical = (
+                    -3.43035 - 6.5393 / size - 16.786 / size**2 - 79.433 / size**3,
+                    -2.86154 - 2.8903 / size - 4.234 / size**2 - 40.04 / size**3,
+                    -2.56677 - 1.5384 / size - 2.809 / size**2,
+                )
+                figures = [lags, size, statistic, p_value, *np.round(critical, 3), bool(p_value <= 0.05)]
+            rows.append((key, name, order, n, *figures))
+        expected += [(*row, next((other[2] for other in rows if other[-1]), None)) for row in rows]
+    assert_rows(jobs.series_integration_report(spark, meter_data), expected)
+
+
+@pytest.mark.parametrize("order", [1, 2])
+def test_the_autoregression_feeds_its_forecasts_back(spark, meter_data, any_size, tmp_path, order):
+    expected = []
+    for key in range(1, 5):
+        n_train = len(METERS[key]) * 7 // 10
+        levels, actual = np.split(METERS[key], [n_train])
+        changes = np.diff(levels, order, axis=0)
+        earlier = (changes[5 - lag : -lag] for lag in range(1, 6))
+        weights, _ = by_hand.regress(changes[5:], np.ones(len(changes) - 5), *earlier)
+        for _ in actual:
+            change = np.append(1, np.diff(levels[-7:], order, axis=0)[:-6:-1]) @ weights
+            levels = np.vstack([levels, change + levels[-1] + (order - 1) * (levels[-1] - levels[-2])])
+        forecast = levels[n_train:]
+        smape = (200 * abs(actual - forecast) / (abs(actual) + abs(forecast))).mean(axis=0).round(2)
+        for (step, i), value in np.ndenumerate(actual):
+            time = START + timedelta(hours=n_train + step)
+            expected.append((key, jobs.VARIABLES[i], time, step + 1, value, forecast[step, i], smape[i]))
+    assert_rows(jobs.series_multivariate_forecast(spark, meter_data, str(tmp_path), order=order), expected)
+    kinds = read_table(spark, str(tmp_path / "forecasts")).where("series_id = 1").groupBy("kind").count()
+    assert_rows(kinds, [("train", 3 * 910), ("test", 3 * 390), ("forecast", 3 * 390)])
+
+
+def test_one_lag_model_is_validated_under_every_scheme(spark, meter_data):
+    def places(scheme: str, fold: int, m: int) -> tuple:
+        n = m * 7 // 10
+        if scheme == "holdout":
+            return range(n), range(n, m)
+        if scheme == "sliding":
+            origin = n - (5 - fold) * (n // 6)
+            return range(max(origin - 2 - n // 5, 0), origin - 2), range(origin, origin + n // 6)
+        block, gap = np.array_split(np.arange(n), 5)[fold], 3 * (scheme == "gapped")
+        return [i for i in range(n) if not block[0] - gap <= i <= block[-1] + gap], block
+
+    frames = [np.lib.stride_tricks.sliding_window_view(METERS[key][:, 0], 8) for key in range(1, 7)]
+    expected = []
+    for fit in [*product(jobs.FOLD_SCHEMES, range(5)), ("holdout", 0)]:
+        train, test = (np.vstack([frame[places(*fit, len(frame))[role]] for frame in frames]) for role in (0, 1))
+        weights, _ = by_hand.regress(train[:, 6:], np.ones(len(train)), train[:, :6])
+        for horizon, errors in enumerate((test[:, 6:] - weights[0] - test[:, :6] @ weights[1:]).T, 1):
+            expected.append((*fit, horizon, len(train), len(test), abs(errors).mean(), np.sqrt((errors**2).mean())))
+    assert_rows(jobs.series_lag_model_validation(spark, meter_data), expected)
+    by_estimator = jobs.series_lag_model_validation(spark, meter_data, validation.from_estimator(Ridge()), {})
+    assert_rows(by_estimator, expected[-2:])
