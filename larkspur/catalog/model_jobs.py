@@ -25,11 +25,14 @@ from larkspur.learning.features import training_table, with_prediction
 from larkspur.learning.metrics import REGRESSION_METRICS, squared_log_error
 from larkspur.learning.reduction import KERNEL_GAMMA, reduce_dimensions
 from larkspur.learning.regression import MeanRegressor, Ridge, leaderboard
+from larkspur.learning.training_sets import training_sets
 from larkspur.learning.tuning import one_vs_rest, random_search
 from larkspur.operators.aggregation import group_aggregate
 from larkspur.operators.filters import range_filter
 from larkspur.operators.scaling import SCALERS, fit_standard
+from larkspur.operators.sets import union_tagged
 from larkspur.plans.bounded import inline_table
+from larkspur.plans.concurrency import map_together
 from larkspur.plans.quantiles import melt
 from larkspur.plans.workspace import fresh_folder
 from larkspur.sources.tables import append_rows, write_table
@@ -38,6 +41,7 @@ N_COMPONENTS = 5
 LABELLINGS = (GROUP, SUBGROUP, GRADE)
 GRADES = ("a", "b", "c", "d", "e")
 MOST_ENERGY_KJ = 4000
+SAMPLE_PERCENTS = (100, 50)
 
 _RAW = array_of(NUTRIENTS)
 
@@ -68,9 +72,13 @@ def _per_labelling(scores: DataFrame) -> DataFrame:
     return names.join(scores, "labelling", "left").fillna(0, ["n", "k"])
 
 
+def _with_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _products(spark, data_dir).where(F.col(ENERGY).between(0, MOST_ENERGY_KJ))
+
+
 def _energy_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The products of plausible energy for training, with a `fold`, and every fifth line for testing."""
-    products = _products(spark, data_dir).where(F.col(ENERGY).between(0, MOST_ENERGY_KJ))
+    products = _with_energy(spark, data_dir)
     tested = F.expr(f"{ROW} % 5 = 0")
     return products.where(~tested).withColumn("fold", F.expr(f"pmod(floor({ROW} / 5), 5)")), products.where(tested)
 
@@ -117,6 +125,9 @@ def nutrient_factor_analysis(spark: SparkSession, data_dir: str, output: str | N
 def nutrient_nmf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Express every product as a mix of five non-negative nutrient profiles, which are stored as `profiles`."""
     vectors = _scaled_vectors(spark, data_dir, "minmax")
+    if vectors.isEmpty():
+        arrays = (f"vector AS {name}" for name in ("scaled", "weights", "reconstruction"))
+        return vectors.selectExpr(ROW, *arrays, "0D AS squared_error")
     model = decomposition.fit_nmf(vectors, ROW, "vector", N_COMPONENTS)
     profiles = inline_table(spark, enumerate(model.profiles.tolist(), start=1), "profile int, scaled array<double>")
     write_table(profiles.coalesce(1), f"{output or fresh_folder(spark, 'nutrient-nmf')}/profiles")
@@ -130,6 +141,8 @@ def nutrient_nmf(spark: SparkSession, data_dir: str, output: str | None = None)
 def nutrient_kernel_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every product on five non-linear components, which pick out tight families of products."""
     vectors = _scaled_vectors(spark, data_dir)
+    if vectors.isEmpty():
+        return vectors.selectExpr(ROW, "vector AS scores")
     components = decomposition.fit_kernel_pca(vectors, ROW, "vector", N_COMPONENTS, KERNEL_GAMMA)
     return vectors.select(ROW, components.scores("vector").alias("scores"))
 
@@ -154,6 +167,26 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_labelling(Clusterings.of(_labelled_vectors(spark, data_dir), "labelling", ROW).silhouette())
 
 
+def regression_training_sets(
+    spark: SparkSession, data_dir: str, output: str | None = None, scaling: str = "standard"
+) -> DataFrame:
+    """Prepare scaled train, validation and test sets for a model of energy, from all products and from half of them.
+
+    Each sample's scaler is stored as `scaler_PERCENT`, to turn predictions back into kilojoules.
+    """
+    output, shares = output or fresh_folder(spark, "training-sets"), {"test": 0.1, "validation": 0.1}
+    products = _with_energy(spark, data_dir).select(ROW, *NUTRIENTS, ENERGY)
+
+    def prepared(percent: int) -> DataFrame:
+        sets = training_sets(products, ROW, NUTRIENTS, ENERGY, shares, percent / 100, scaling)
+        sets.scaler.save(spark, f"{output}/scaler_{percent}")
+        drawn = sets.rows.selectExpr(ROW, "role", f"{_RAW} AS features", f"{ENERGY} AS target")
+        columns = (f"{drawn.count()}L AS n_drawn", "nvl(role, 'undrawn') AS role", "features", "target")
+        return products.select(ROW).join(drawn, ROW, "left").selectExpr(ROW, *columns)
+
+    return union_tagged(dict(zip(SAMPLE_PERCENTS, map_together(spark, prepared, SAMPLE_PERCENTS))), "sample_pct")
+
+
 def regression_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare four ways of predicting energy from the nutrients, and add their scores and times to `score_board`."""
     regressors = {

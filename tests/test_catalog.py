@@ -16,6 +16,7 @@ from larkspur.catalog.products import (
 )
 from larkspur.learning.knn import apply_imputations, knn_imputations
 from larkspur.operators.filters import range_filter
+from larkspur.operators.scaling import Scaler
 from larkspur.plans.bounded import inline_table
 from larkspur.sources.delimited import write_delimited
 from larkspur.sources.tables import read_table
@@ -225,3 +226,33 @@ def test_multiclass_roc(spark, catalog):
     assert np.allclose(scores.micro_auc, by_hand.auc(scores.is_grade, scores.score))
     assert np.allclose(scores.macro_auc, np.mean(list(areas.values())))
     assert scores.macro_auc[0] > 0.75
+
+
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        (model_jobs.nutrient_nmf, ["scaled", "weights", "reconstruction", "squared_error"]),
+        (model_jobs.nutrient_kernel_pca, ["scores"]),
+        (model_jobs.nutrient_neighbor_embedding, ["x", "y"]),
+    ],
+)
+def test_models_of_no_usable_product_are_empty(spark, tiny_data, tmp_path, job, columns):
+    products = load_products(spark, tiny_data)
+    unusable = products.withColumn(NUTRIENTS[0], products[NUTRIENTS[0]] + None)
+    result = job(spark, data_folder(tmp_path, food_products=unusable))
+    assert (result.columns, result.count()) == ([ROW, *columns], 0)
+
+
+def test_training_sets_have_exact_sizes_and_are_scaled_by_their_training_rows(spark, small_data, tmp_path):
+    products = with_plausible_nutrients(load_products(spark, small_data)).toPandas().set_index(ROW)
+    products = products.loc[products[ENERGY].between(0, 4000), [*NUTRIENTS, ENERGY]]
+    sets = model_jobs.regression_training_sets(spark, small_data, str(tmp_path)).toPandas().set_index(ROW)
+    for percent, rows in sets.groupby("sample_pct"):
+        n = len(products) * percent // 100
+        sizes = {"test": n // 10, "validation": n // 10, "train": n - 2 * (n // 10), "undrawn": len(products) - n}
+        assert {role: (rows.role == role).sum() for role in sizes} == sizes and set(rows.n_drawn) == {n}
+        drawn, train = rows.dropna(), products.loc[rows.index[rows.role == "train"]]
+        scaled = (products.loc[drawn.index] - train.mean()) / train.std(ddof=0)
+        assert len(drawn) == n and np.allclose(np.column_stack([np.stack(drawn.features), drawn.target]), scaled)
+        restored = Scaler.load(spark, str(tmp_path / f"scaler_{percent}")).scales[ENERGY].restored("0D")
+        assert spark.range(1).selectExpr(restored).first()[0] == pytest.approx(train[ENERGY].mean())
