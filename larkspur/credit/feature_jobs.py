@@ -1,15 +1,21 @@
 """Jobs that build credit features from a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larkspur.credit import histories
 from larkspur.credit.applications import FEATURE_NAMES, with_application_features
-from larkspur.credit.mart import RISK_LIMIT_PCT, build_mart
+from larkspur.credit.mart import RISK_LIMIT_PCT, assemble_features, build_mart
 from larkspur.credit.rollup import MeanRollup
 from larkspur.credit.tables import APPLICANT, TARGET, load_credit_tables
 from larkspur.operators.risk_groups import RiskGroups
+from larkspur.plans.bounded import collect_bounded
 from larkspur.plans.workspace import fresh_folder
 from larkspur.sources.tables import load_table, write_table
+from larkspur.stats import correlation
+
+# The columns of an application that count as features because cleaning changes them.
+CLEANED_COLUMNS = ("days_employed", "days_last_phone_change")
 
 # What a run of the mart reports per applicant: the size of each history and one figure from it.
 MART_CONTROL_COLUMNS = (
@@ -30,7 +36,7 @@ MART_CONTROL_COLUMNS = (
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the applications and derive document counts, an age band, outside-score summaries and ratios."""
     features = with_application_features(load_table(spark, data_dir, "applications"))
-    return features.selectExpr(APPLICANT, TARGET, "days_employed", "days_last_phone_change", *FEATURE_NAMES)
+    return features.selectExpr(APPLICANT, TARGET, *CLEANED_COLUMNS, *FEATURE_NAMES)
 
 
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +83,25 @@ def credit_feature_mart(spark: SparkSession, data_dir: str, output: str | None =
     return control.withColumn("buro_n_months_sum", control["buro_n_months_sum"].cast("bigint"))
 
 
+def credit_redundant_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 0.5, squared: bool = True
+) -> DataFrame:
+    """Find the strongly correlated pairs of engineered features, and store the `features` without one of each pair.
+
+    The threshold applies to r squared, or to absolute r.
+    """
+    tables = load_credit_tables(spark, data_dir)
+    given = set(tables["applications"].columns) - {APPLICANT, TARGET, *CLEANED_COLUMNS}
+    table = assemble_features(tables, encode=False).drop(*given)
+    features = [name for name in table.columns if name not in (APPLICANT, TARGET)]
+    matrix = correlation.correlation_matrix(table, features, least_variation=1e-4)
+    pairs = correlation.name_redundant(correlation.strong_correlations(matrix, threshold, squared))
+    dropped = collect_bounded(pairs.select("dropped_name").distinct(), len(features), "features")
+    kept = sorted(set(table.columns) - {name for (name,) in dropped}, key=table.columns.index)
+    write_table(table.selectExpr(*kept), f"{output or fresh_folder(spark, 'credit-pruned')}/features")
+    return pairs.withColumns({"r_squared": F.round("r_squared", 6), "p_value": F.round("p_value", 3)})
+
+
 def credit_mean_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compute the count, means and category shares of every history, and store them in wide form as `features`."""
     output = output or fresh_folder(spark, "credit-rollup")

@@ -1,6 +1,7 @@
 """Linear relations between columns. Each pair uses the rows in which both of its columns have a value."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -12,13 +13,17 @@ from larkspur.functions.bins import strength_label
 from larkspur.functions.quoting import array_of, literal, named, quote
 from larkspur.functions.tails import correlation_p_value, probability
 from larkspur.operators.aggregation import aggregate
-from larkspur.plans.bounded import single_row
-from larkspur.plans.matrices import sum_over_batches
+from larkspur.plans.bounded import inline_table
+from larkspur.plans.layout import compute_partitions
+from larkspur.plans.lookup import attach
+from larkspur.plans.matrices import ragged_to_numpy, slabs, to_arrow, to_numpy
+from larkspur.plans.workspace import materialize
 
 ALL_ROWS = "(all)"
 
 # A sum of squared deviations this small, relative to the squares it was taken from, is rounding error.
 _NO_VARIANCE = 1e-12
+_NO_DEVIATION = 1e-9
 
 
 def column_pairs(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -70,39 +75,74 @@ def with_significance(correlations: DataFrame) -> DataFrame:
     return correlations.withColumns({"r_squared": F.col("r") * F.col("r"), "p_value": p_value})
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(rows: DataFrame, columns: Sequence[str], least_variation: float = 0.0) -> DataFrame:
     """`n` and Pearson's `r` for every ordered pair of different columns, null where either is constant.
 
-    All pairs come from four matrix products per batch, so the cost of planning does not grow with the pairs.
+    With a `least_variation`, a column also counts as constant in a pair's rows unless its deviation there exceeds that
+    share of its greatest magnitude. All pairs come from four matrix products per batch, which are added up row by row
+    on the executors, so neither the plan nor the collected data grows with the pairs.
     """
+    cells = rows.selectExpr(f"posexplode({array_of(columns)})")
+    figures = cells.groupBy("pos").agg(F.avg("col"), F.max(F.abs("col")), F.count("*")).dropna().collect()
     # Deviations from the column means keep the sums of squares from cancelling.
-    means = np.array([mean or 0.0 for mean in single_row(rows, [f"avg(double({quote(c)}))" for c in columns])])
-
-    def products(values: np.ndarray) -> list[np.ndarray]:
-        present = np.isfinite(values)
-        centred, mask = np.where(present, values - means, 0.0), present.astype(float)
-        return [mask.T @ mask, centred.T @ mask, (centred**2).T @ mask, centred.T @ centred]
-
-    size = len(columns)
-    n, sums, squares, cross = sum_over_batches(rows, [F.expr(array_of(columns))], products) or np.zeros((4, size, size))
-    with np.errstate(all="ignore"):
-        scatter = squares - sums**2 / n
-        r = np.clip((cross - sums * sums.T / n) / np.sqrt(scatter * scatter.T), -1, 1)
-    varies = scatter > _NO_VARIANCE * squares
-    first, second = np.nonzero(~np.eye(size, dtype=bool))
-    names = pa.array(columns, pa.string())
-    table = {
-        "first_name": names.take(first),
-        "second_name": names.take(second),
-        "n": n[first, second].astype(np.int64),
-        "r": pa.array(r[first, second], mask=~(varies & varies.T)[first, second]),
-    }
-    return rows.sparkSession.createDataFrame(pa.table(table))
+    means, least_deviations = np.zeros((2, len(columns)))
+    for place, mean, magnitude, _ in figures:
+        means[place] = mean
+        least_deviations[place] = least_variation and max(least_variation * magnitude, _NO_DEVIATION)
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, sums, squares, cross = np.zeros((4, len(means), len(means)))
+        for values in (to_numpy(batch[0][slab]) for batch in batches for slab in slabs(len(batch), len(means))):
+            present = np.isfinite(values)
+            centred, mask = np.where(present, values - means, 0.0), present.astype(float)
+            n += mask.T @ mask
+            sums += centred.T @ mask
+            squares += (centred**2).T @ mask
+            cross += centred.T @ centred
+        for first in range(len(means) - 1):
+            later = np.concatenate([each[first, first + 1 :] for each in (n, sums, sums.T, squares, squares.T, cross)])
+            yield pa.record_batch({"first": [first], "sums": to_arrow(later[None])})
+
+    def correlations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, names = defaultdict(float), pa.array(columns, pa.string())
+        for batch in batches:
+            for first, sums in zip(batch["first"].to_pylist(), ragged_to_numpy(batch["sums"])):
+                totals[first] += sums
+        for first, total in totals.items():
+            (n,), sums, squares, (cross,) = np.split(total.reshape(6, -1), [1, 3, 5])
+            pair = np.array([np.full(len(n), first), np.arange(first + 1, len(means))])
+            with np.errstate(all="ignore"):
+                scatter = squares - sums**2 / n
+                r = np.clip((cross - sums.prod(axis=0) / n) / np.sqrt(scatter.prod(axis=0)), -1, 1)
+            varies = (scatter > np.maximum(_NO_VARIANCE * squares, n * least_deviations[pair] ** 2)).all(axis=0)
+            for sides in (pair, pair[::-1]):
+                found = [*map(names.take, sides), n.astype(np.int64), pa.array(r, mask=~varies)]
+                yield pa.record_batch(found, names=["first_name", "second_name", "n", "r"])
+
+    # The row of nulls counts in no pair, and gives a table without rows its matrix too.
+    vectors = rows.selectExpr(array_of(columns))
+    nulls = inline_table(rows.sparkSession, [([None] * len(columns),)], "vector array<double>")
+    # A task's sums are as large as a few rows per column, so it should have at least that many to add up.
+    n_rows = max((count for *_, count in figures), default=0)
+    vectors = vectors.union(nulls).coalesce(min(compute_partitions(rows), 1 + n_rows // (1 + 2 * len(columns))))
+    sums = vectors.mapInArrow(products, "first long, sums array<double>")
+    return sums.repartition("first").mapInArrow(correlations, "first_name string, second_name string, n long, r double")
 
 
 def strong_correlations(matrix: DataFrame, threshold: float, squared: bool = True) -> DataFrame:
-    """The pairs of a `correlation_matrix` whose r squared, or absolute r, reaches the threshold."""
-    return with_significance(matrix.where(F.expr("r * r" if squared else "abs(r)") >= threshold))
+    """The pairs of three or more rows whose r squared, or absolute r, reaches the threshold to six decimals."""
+    strength = F.round(F.expr("r * r" if squared else "abs(r)"), 6)
+    return with_significance(matrix.where((F.col("n") >= 3) & (strength >= threshold)))
+
+
+def name_redundant(strong: DataFrame) -> DataFrame:
+    """Each of the `strong_correlations` once. `dropped_name` is the column with more partners, or the first."""
+    strong = materialize(strong)
+    degrees = materialize(aggregate(strong, ["first_name"], {"first_partners": "count(*)"}))
+    pairs = attach(strong.where("first_name < second_name"), degrees, ["first_name"])
+    pairs = attach(pairs, degrees.toDF("second_name", "second_partners"), ["second_name"])
+    dropped = "IF(second_partners > first_partners, second_name, first_name) AS dropped_name"
+    return pairs.selectExpr(*strong.columns, dropped)
 
 
 def mark_redundant(matrix: DataFrame, min_r_squared: float) -> DataFrame:
@@ -111,7 +151,7 @@ def mark_redundant(matrix: DataFrame, min_r_squared: float) -> DataFrame:
     `partners` marks the strong pairs and `n_partners` counts those of the first column. With the columns ordered
     by descending count, then name, `first_dropped` is true for one that has a partner after it.
     """
-    pairs = matrix.withColumn("partners", F.expr(f"coalesce(r * r >= {literal(min_r_squared)}, false)"))
+    pairs = materialize(matrix).withColumn("partners", F.expr(f"coalesce(r * r >= {literal(min_r_squared)}, false)"))
     degrees = aggregate(pairs, ["first_name"], {"n_partners": "int(count_if(partners))"})
     links = pairs.where("partners").join(degrees, "first_name").join(
         degrees.toDF("second_name", "rival"), "second_name"

@@ -1,13 +1,13 @@
 import re
-from itertools import permutations, product
+from itertools import combinations, permutations, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.credit import model_jobs, models
+from larkspur.credit import feature_jobs, model_jobs, models
 from larkspur.credit.ingest import TEST_FILE, TRAIN_FILE, ingest
-from larkspur.credit.mart import build_mart
+from larkspur.credit.mart import assemble_features, build_mart
 from larkspur.credit.records import export_applicants
 from larkspur.credit.tables import APPLICANT, OUTSIDE_SCORES, load_credit_tables
 from larkspur.learning.boosting import Boosting
@@ -210,3 +210,25 @@ def test_shadow_selection(spark, large_data):
     assert (verdicts.ranking[verdicts.decision == "rejected"] >= 3).all()
     assert set(verdicts.decision[["ext_source_2", "ext_source_3"]]) == {"confirmed"}
     assert verdicts.loc["flag_mobil", ["n_hits", "decision"]].tolist() == [0, "rejected"]
+
+
+def test_redundant_features_are_those_of_a_plain_calculation(spark, tiny_data, tmp_path):
+    pairs = feature_jobs.credit_redundant_features(spark, tiny_data, str(tmp_path)).toPandas()
+    kept = read_table(spark, str(tmp_path / "features")).columns
+    table = assemble_features(load_credit_tables(spark, tiny_data), encode=False).toPandas()
+    names = sorted({*kept, *pairs.dropped_name} - {APPLICANT, "target"})
+    assert {"days_employed", "m12_limit_use_var", "last_balance_max"} <= set(names) and "amt_credit" not in names
+    assert kept[:2] == [APPLICANT, "target"] and set(kept).isdisjoint(pairs.dropped_name)
+
+    chosen, expected = {name: table[name].to_numpy(float) for name in names[::7]}, []
+    for first, second in combinations(chosen, 2):
+        both = np.array([chosen[first], chosen[second]])
+        shared = both[:, ~np.isnan(both).any(axis=0)]
+        if shared.shape[1] >= 3 and (shared.std(axis=1) > np.maximum(1e-4 * np.nanmax(abs(both), axis=1), 1e-9)).all():
+            expected.append((first, second, shared.shape[1], np.corrcoef(shared)[0, 1]))
+    found = pairs[pairs.first_name.isin(chosen) & pairs.second_name.isin(chosen)].iloc[:, :4]
+    assert_rows(found.itertuples(index=False), [pair for pair in expected if round(pair[3] ** 2, 6) >= 0.5])
+
+    partners = pairs[["first_name", "second_name"]].stack().value_counts()
+    second_has_more = pairs.second_name.map(partners) > pairs.first_name.map(partners)
+    assert (pairs.dropped_name == pairs.second_name.where(second_has_more, pairs.first_name)).all()
