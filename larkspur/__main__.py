@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
-import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from importlib import import_module
+from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,15 +13,20 @@ import larkspur
 from larkspur.session import build_session
 from larkspur.sources.tables import write_table
 
+Job = Callable[..., DataFrame]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of (spark, data_dir, ...) in the modules whose name ends in `jobs`."""
-    names = (
-        found.name for found in pkgutil.walk_packages(larkspur.__path__, "larkspur.") if found.name.endswith("jobs")
-    )
+
+def find_jobs() -> dict[str, Job]:
+    """The jobs of the modules whose name ends in `jobs`."""
+    files = sorted(Path(larkspur.__file__).parent.glob("*/*jobs.py"))
+    return jobs_of(import_module(f"larkspur.{file.parent.name}.{file.stem}") for file in files)
+
+
+def jobs_of(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The modules' public functions of (spark, data_dir, ...)."""
     return {
         name: job
-        for module in map(import_module, names)
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__
         and not name.startswith("_")
@@ -28,8 +34,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or find_jobs()
     parser = argparse.ArgumentParser(prog="larkspur", description="Run a job; without arguments, list the jobs.")
     parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB")
     parser.add_argument("data_dir", nargs="?", help="the folder that holds the tables as NAME.parquet")
