@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.hashing import random_below
 from larkspur.functions.quoting import named
-from larkspur.llm.batches import Batches, groups, map_task, offsets_of, over_windows, run_starts, window_hashes, word_hashes
+from larkspur.llm.batches import (
+    Batches,
+    groups,
+    map_task,
+    offsets_of,
+    over_windows,
+    run_starts,
+    window_hashes,
+    word_hashes,
+)
 from larkspur.llm.documents import id_of, text_of
 from larkspur.llm.html_blocks import Block, PageReader, article_of
 from larkspur.plans.layout import compute_partitions, spread
@@ -124,7 +133,7 @@ def _token_stream(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _templates(parts: DataFrame, min_tokens: int, min_share: float) -> DataFrame:
-    """For each part, as `site` and `piece`: the hash of every `run` in its host's template, and its `share` of pages."""
+    """For each part, as `site` and `piece`: the hash of every `run` of its host's template, and its page `share`."""
 
     def task(batches: Batches) -> Iterator[list]:
         for part in groups(batches, _PART):
@@ -163,7 +172,8 @@ def _articles(part: pa.RecordBatch, template: pa.Table, min_tokens: int) -> pa.T
     all_shares = iter(_block_shares(part, template, min_tokens).tolist())
     articles, n_template_chars = [], []
     for page in part.select(["texts", "paths", "zones", "link_chars"]).to_pylist():
-        blocks = list(map(Block, page["texts"].split("\n"), page["paths"].split("\n"), page["zones"], page["link_chars"]))
+        texts, paths = page["texts"].split("\n"), page["paths"].split("\n")
+        blocks = list(map(Block, texts, paths, page["zones"], page["link_chars"]))
         shares = [next(all_shares) for _ in blocks]
         articles.append(" ".join(block.text for block in article_of(blocks, shares, n_pages)))
         n_template_chars.append(sum(len(block.text) for block, share in zip(blocks, shares) if share))

@@ -113,7 +113,8 @@ def cut(batches: Batches, windows: Windows) -> Iterator[Fragments]:
             n_windows = np.minimum(stop, offsets[row + 1] - base - windows.length + 1) - first
             row, first, n_windows, anchor, route = (c[n_windows > 0] for c in (row, first, n_windows, anchor, route))
             text = _substrings(stretch, first, n_windows + windows.length - 1)
-            yield Fragments(docs[row], origins[row] + base + first - offsets[row], n_windows, anchor - first, route, text)
+            place = origins[row] + base + first - offsets[row]
+            yield Fragments(docs[row], place, n_windows, anchor - first, route, text)
 
 
 def in_blocks(parts: Iterable[Fragments], size: int) -> Iterator[Fragments]:

@@ -50,15 +50,18 @@ _BLOCK_TAGS = frozenset(
 )
 _NEVER_OPEN = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
 _CLOSED_BY_A_SIBLING = frozenset("dd dt li td th tr".split())
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+)
 
 # Words in a class, id or role that mark what is not the article, and those that mark what is.
 _FURNITURE_WORDS = frozenset(
     """
     ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion recommended related replies
-    reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion recommended
+    related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget
     """.split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -113,7 +116,8 @@ class PageReader:
                 outer = stack[-1]
                 name, zone = self._classify(tag, attributes, outer.zone, outer.tag == "form")
                 if is_block or zone == Zone.FURNITURE != outer.zone:
-                    stack.append(_Element(tag, f"{outer.path}{name}/" if len(stack) <= _PATH_DEPTH else outer.path, zone))
+                    path = f"{outer.path}{name}/" if len(stack) <= _PATH_DEPTH else outer.path
+                    stack.append(_Element(tag, path, zone))
                     n_open[tag] += 1
         return found
 
@@ -168,7 +172,8 @@ def _classify(tag: str, attributes: str, outer: Zone, in_form: bool) -> tuple[st
         return name, Zone.FURNITURE
     if tag == "main" or values.get("role") == "main":
         return name, max(outer, Zone.MAIN)
-    is_page_header = "header" in (tag, *words) and outer != Zone.ARTICLE and _CONTENT_WORDS.isdisjoint(set(words) - {"main"})
+    heads_content = outer == Zone.ARTICLE or not _CONTENT_WORDS.isdisjoint(set(words) - {"main"})
+    is_page_header = "header" in (tag, *words) and not heads_content
     if tag in _FURNITURE_TAGS or is_page_header or not _FURNITURE_WORDS.isdisjoint(words):
         return name, Zone.FURNITURE
     if (tag == "article" or values.get("itemprop") == "articleBody") and (outer != Zone.FURNITURE or in_form):

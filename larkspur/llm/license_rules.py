@@ -90,7 +90,7 @@ SENTENCES = {
     "boost-permission": r"\bpermission is hereby granted free of charge to any person or organization obtaining\b",
     "isc-permission": r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose with or\b",
     "isc-notice": r"\bprovided that the above copyright notice and this permission notice appear in all copies\b",
-    "bsd-permission": r"\bredistribution and use in source and binary forms with or without modification are permitted\b",
+    "bsd-permission": r"\bredistribution and use in source and binary forms with or without modification\b",
     "bsd-source": r"\bredistributions of source code must retain the (?:above )?copyright notice\b",
     "bsd-binary": r"\bredistributions in binary form must reproduce the (?:above )?copyright notice\b",
     "bsd-advertising": r"\ball advertising materials mentioning features or use of this software must display\b",

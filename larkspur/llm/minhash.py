@@ -1,4 +1,4 @@
-"""MinHash signatures of word shingles, and pruning pairs by them with Bayes' rule (Satuluri and Parthasarathy, 2012)."""
+"""MinHash signatures of word shingles, and Bayesian pruning of pairs by them (Satuluri and Parthasarathy, 2012)."""
 
 import math
 from dataclasses import dataclass

@@ -80,7 +80,8 @@ def words_taken(scheduled: DataFrame) -> DataFrame:
     """Per input row of a `schedule`: `doc_id`, `size`, `source_size`, `target`, the words `taken`, and `source`."""
     described = ["doc_id", "size", "source_size", "target"]
     taken = F.sum(F.when(F.col("served"), F.col("size")).otherwise(0))
-    return scheduled.groupBy("row", *described, "source").agg(taken.alias("taken")).select(*described, "taken", "source")
+    per_row = scheduled.groupBy("row", *described, "source").agg(taken.alias("taken"))
+    return per_row.select(*described, "taken", "source")
 
 
 def mix(

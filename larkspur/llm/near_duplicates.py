@@ -51,7 +51,7 @@ def near_duplicate_groups(
     """Per row: `doc_id`, `text_hash`, `n_shingles`, `component_id` (the smallest id it is linked to) and `kept`.
 
     A null text, or one without words, has no shingles and is linked to nothing. Nor is a row with a null id; it is
-    kept, with a null component. Rows with the same id share their links, and exact repeats of a row stay or go together.
+    kept, with a null component. Rows with the same id share their links, and repeats of a row stay or go together.
     Further columns are ignored.
     """
     sketches = _sketches(docs, similarity, id_column, text_column)
@@ -108,7 +108,8 @@ def _pivots(members: DataFrame) -> DataFrame:
     """Each `doc_id` with each `pivot` of its buckets: the member whose own buckets are fullest, by `centrality`."""
     ranked = members.withColumn("centrality", F.sum("size").over(Window.partitionBy("doc_id")))
     best = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", F.col("doc_id").alias("pivot"))).alias("best"))
-    return materialize(attach(members, best.select("bucket", "best.*"), ["bucket"]).drop("band", "bucket", "size").distinct())
+    with_pivots = attach(members, best.select("bucket", "best.*"), ["bucket"])
+    return materialize(with_pivots.select("doc_id", "pivot", "centrality").distinct())
 
 
 def _candidates(sketches: DataFrame, pivots: DataFrame, sizes: TaskSizes) -> DataFrame:
@@ -148,7 +149,7 @@ class _Judge:
     texts: DataFrame
 
     def links(self, contests: DataFrame) -> DataFrame:
-        """Links enough to connect each member that `probes` with all its near copies of another `root` in its bucket."""
+        """Links enough to connect each member that `probes` with its near copies of another `root` in its bucket."""
         return self._confirm(self._prune(self._tiles(contests)))
 
     def _tiles(self, contests: DataFrame) -> DataFrame:
@@ -204,7 +205,8 @@ class _Judge:
 def _surviving_pairs(tile: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
     """The probes, their partners' cells and their partners, for the pairs of a tile that the posterior lets live."""
     ids, roots, cells, probes, is_probe, is_member = (
-        tile[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "root", "cell", "probes", "is_probe", "is_member")
+        tile[name].to_numpy(zero_copy_only=False)
+        for name in ("doc_id", "root", "cell", "probes", "is_probe", "is_member")
     )
     signatures = to_bytes(tile["signature"])[0].view(SIGNATURE).reshape(len(ids), -1)
     left, right = np.flatnonzero(is_probe)[:, None], np.flatnonzero(is_member)
@@ -227,7 +229,7 @@ def _visits(visitors: np.ndarray, cells: np.ndarray, hosts: np.ndarray) -> Itera
 
 
 def _confirmed(cell: Iterator[tuple[int, bytes, list[int]]], similarity: Similarity) -> Forest:
-    """What the exact check connects in one cell, whose hosts come first. Pairs that are connected already are skipped."""
+    """What the exact check connects in one cell, whose hosts come first. Pairs connected already are skipped."""
     forest, hosts, numbers = Forest(), defaultdict(list), defaultdict(count().__next__)
     for doc_id, text, partners in cell:
         shingles = similarity.shingles(text)

@@ -83,11 +83,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     extracted = extract_main_text(load_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_chars")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_chars")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources at weights 5, 2, 1, ... to the corpus's own size, and report the words taken from each document."""
+    """Mix the sources at weights 5, 2, 1, ... to the corpus's own size, and report the words taken per document."""
     return mixing.words_taken(mixing.schedule(load_table(spark, data_dir, "documents"), MIX))
 
 

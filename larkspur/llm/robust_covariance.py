@@ -42,7 +42,8 @@ def fit_mcd(
     """
     estimates = materialize(_from_quartiles(rows, keys, ridge))
     for step in range(most_steps):
-        estimates = materialize(_concentrate(attach(rows, estimates.select(*keys, *ESTIMATE), keys), keys, ridge, support))
+        measured = attach(rows, estimates, keys).drop("n_rows", "previous")
+        estimates = materialize(_concentrate(measured, keys, ridge, support))
         if step and estimates.where(F.col("previous") - F.col("log_determinant") > tolerance).isEmpty():
             break
     return estimates.select(*keys, "n_rows", *ESTIMATE)

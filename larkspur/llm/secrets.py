@@ -2,7 +2,7 @@
 
 Three patterns catch the well-known forms. Beyond them, every long string that follows a sensitive word is a
 candidate, and Zstandard measures how many bytes it adds to its surroundings once the compressor is primed with a
-dictionary of identifiers. Names, paths and prose repeat what the compressor has seen and add little. Random keys do not.
+dictionary of identifiers. Names, paths and prose repeat what the compressor has seen and add little; keys do not.
 """
 
 import re
@@ -46,17 +46,18 @@ IDENTIFIERS = tuple(
     """
     access account action address admin algorithm application argument attribute authentication authorization backend
     base bearer bucket buffer builder cache callback certificate change channel check class client cloud config
-    configuration connection console container content context controller cookie count create credentials current custom
-    data database default delete description development device directory document domain element email enabled encoded
-    encryption endpoint engine environment error event example exception expiration expires external factory field file
-    filter format from function generate generator global group handler header helper here host identifier identity index
-    input insert instance interface internal invalid item keys length library lifetime limit list listener load local
-    location login manager master maximum message method middleware minimum model module name network none null number
-    object options output package parameter parser password path placeholder policy primary private process production
-    profile project property provider proxy public query random read refresh region remote repository request required
-    reset resolver resource response result rotation sample schema seconds secret security server service session
-    settings share shared signature signing source status storage store string system table target template temporary
-    test time timeout token type update user username utils validation validator value variable version with write your
+    configuration connection console container content context controller cookie count create credentials current
+    custom data database default delete description development device directory document domain element email enabled
+    encoded encryption endpoint engine environment error event example exception expiration expires external factory
+    field file filter format from function generate generator global group handler header helper here host identifier
+    identity index input insert instance interface internal invalid item keys length library lifetime limit list
+    listener load local location login manager master maximum message method middleware minimum model module name
+    network none null number object options output package parameter parser password path placeholder policy primary
+    private process production profile project property provider proxy public query random read refresh region remote
+    repository request required reset resolver resource response result rotation sample schema seconds secret security
+    server service session settings share shared signature signing source status storage store string system table
+    target template temporary test time timeout token type update user username utils validation validator value
+    variable version with write your
     """.split()
 )
 

@@ -77,9 +77,10 @@ def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key, by which they sort first, is that of another item too."""
 
     def twinned(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        )
+        def has_twin(item: Column, i: Column) -> Column:
+            return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return _let(F.sort_array(items), twinned)
 

@@ -13,8 +13,8 @@ _SYLLABLES = "ba be bo da de di ka ke ko la le li lu ma me mi na ne no ra re ri
 
 # Names that the operators use inside.
 CLASHING = """
-    band bucket document epoch kept n_words node origin place rank root row score shard size spans text_hash turns vector
-    _block _other_0
+    band bucket document epoch kept n_words node origin place rank root row score shard size spans text_hash turns
+    vector _block _other_0
 """.split() + ["odd.name"]
 
 # Null, empty, blank, tiny, non-ASCII and very long texts; a null id, a repeated row and a repeated id.
@@ -51,7 +51,8 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """A table from (doc_id, text[, lang[, source]]), with further columns whose names could clash."""
-    table = inline_table(spark, [(*row, None, None)[:4] for row in rows], "doc_id long, text string, lang string, source string")
+    padded = [(*row, None, None)[:4] for row in rows]
+    table = inline_table(spark, padded, "doc_id long, text string, lang string, source string")
     return with_clashing_columns(table)
 
 

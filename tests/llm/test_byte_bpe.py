@@ -52,7 +52,12 @@ def test_low_ranks_merge_first_and_a_piece_that_is_a_token_stays_whole(spark):
     encoded = encode(documents(spark, [(1, "aab"), (2, "aaa"), (3, "xyz!xyzz"), (4, None)]), TINY)
     assert_rows(
         encoded.select("doc_id", unpack("ids"), unpack("offsets")),
-        [(1, [97, 300], [0, 1]), (2, [301, 97], [0, 2]), (3, [302, 33, 120, 121, 122, 122], [0, 3, 4, 5, 6, 7]), (4, [], [])],
+        [
+            (1, [97, 300], [0, 1]),
+            (2, [301, 97], [0, 2]),
+            (3, [302, 33, 120, 121, 122, 122], [0, 3, 4, 5, 6, 7]),
+            (4, [], []),
+        ],
     )
 
 
@@ -77,7 +82,8 @@ def test_odd_rows_and_all_of_unicode_encode_as_in_tiktoken_and_decode_again(spar
     rows = [*enumerate(texts), *ODD_ROWS]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         found = decode(encode(documents(spark, rows), vocabulary), vocabulary).select("doc_id", "ids", "decoded")
-        assert_rows(found, [(i, packed(library.encode_ordinary(text or "")), (text or "").encode()) for i, text in rows])
+        expected = [(i, packed(library.encode_ordinary(text or "")), (text or "").encode()) for i, text in rows]
+        assert_rows(found, expected)
 
 
 @needs_rank_file

@@ -24,14 +24,15 @@ def pages_table(spark, rows: list[tuple]):
     ("page", "text"),
     [
         ("plain\n text &amp;amp; &#233;&#x1F600; 1 < 2", "plain text &amp; é😀 1 < 2"),
-        ("<title>t</title><script>a='</p><p>x'</script><style>p{}</style><!-- <p>c --><P>b<b>ol</b>d<br>next", "bold next"),
+        ("<title>t</title><script>a='</p><p>x'</script><style>p{}</style><!-- <p>c -->shown", "shown"),
+        ("<P>b<b>ol</b>d<br>next", "bold next"),
         ("<header>h</header><nav>n</nav><p title='a>b'>one<p>two<aside>s</aside><form>f</form><footer>f", "one two"),
-        ("<p>out<article><header><h1>Title</h1></header><p>body<div class='ad-slot'>buy</div><p>end</article>", "Title body end"),
+        ("<p>out<article><header><h1>A</h1></header><p>b<div class='ad-slot'>buy</div><p>c</article>", "A b c"),
         ("<article><p>body</p><section id='userComments'><article>first!</article></section></article>", "body"),
-        ("<article><p>see <a href=x>this</a><span hidden>no</span> now<button>like</button></p></article>", "see this now"),
+        ("<article><p>see <a href=x>it</a><span hidden>no</span> now<button>like</button></article>", "see it now"),
         ("<form><div class='has-sidebar'><main><p>wrapped</p></main></div></form>", "wrapped"),
-        ("<ul><li><a href=a>Home</a><li><a href=b>News</a></ul><div><h1>Title</h1><p>Some body text</div>", "Title Some body text"),
-        ("<div class=a><h2>Head</h2><p>a long paragraph of the article</p></div><div class=b><p>stray</p></div>", "Head a long paragraph of the article"),
+        ("<ul><li><a href=a>Home</a><li><a href=b>News</a></ul><div><h1>Title</h1><p>The body</div>", "Title The body"),
+        ("<div class=a><h2>Head</h2><p>a long story</p></div><div class=b><p>stray</p></div>", "Head a long story"),
         ("<nav>only a menu</nav>", ""),
         ("<p>cut off <a href='", "cut off"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
@@ -57,7 +58,8 @@ def test_a_template_that_no_markup_gives_away_goes_and_copied_articles_stay(spar
     greeting, farewell, stock_line = prose(-1, 12), prose(-2, 9), prose(-3, 10)
     rows, expected = [], []
     for i in range(60):
-        paragraphs = [prose(100 + i // 2 * 2 if i < 6 else 100 + i, 60), stock_line if i % 4 == 0 else prose(500 + i, 20)]
+        story = prose(100 + (i // 2 if i < 6 else i), 60)
+        paragraphs = [story, stock_line if i % 4 == 0 else prose(500 + i, 20)]
         body = "".join(f"<p>{text}</p>" for text in (greeting, *paragraphs, farewell))
         rows.append((i, f"https://user@Site.example:80/{i}", f"<div>{prose(900 + i % 5, 8)}</div>{body}"))
         expected.append((i, " ".join(paragraphs)))

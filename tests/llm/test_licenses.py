@@ -59,7 +59,7 @@ def test_no_documents(spark):
 
 
 def test_the_report_on_the_given_documents(spark, small_data):
-    lines = {"Apache-2.0": "Apache License", "CC-BY-NC-4.0": "CC BY-NC", "GPL-3.0": "General Public", "MIT": "MIT License"}
+    lines = {"Apache-2.0": "Apache License", "CC-BY-NC-4.0": "CC BY-NC", "GPL-3.0": "GNU General", "MIT": "MIT License"}
     expected = []
     for doc_id, text in stored_rows(small_data, "documents", "doc_id", "text"):
         names = ",".join(name for name, line in lines.items() if line in (text or ""))

@@ -65,4 +65,5 @@ def test_no_words(spark, rows):
 
 
 def test_the_report_on_the_given_documents(spark, small_data):
-    assert_mixed(queries.source_mix(spark, small_data), stored_rows(small_data, "documents", "doc_id", "text", "source"))
+    rows = stored_rows(small_data, "documents", "doc_id", "text", "source")
+    assert_mixed(queries.source_mix(spark, small_data), rows)

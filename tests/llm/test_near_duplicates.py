@@ -25,7 +25,8 @@ def test_borderline_families_chains_and_odd_rows_in_small_tiles(spark):
     texts += [numbered_words(6 * step, 6 * step + 100) for step in range(25)]
     texts += [f"{prose(2)} {prose(seed, 20)}" for seed in range(10, 40)]
     texts += [prose(3), prose(3).upper(), prose(3).replace(" ", "\n\t"), "École", "école", "two words", "TWO  words"]
-    texts += [numbered_words(1000, 1102), numbered_words(1000, 1087), numbered_words(2000, 2102), numbered_words(2000, 2086)]
+    # One pair agrees in exactly 85 of 100 shingles, and the other in 84.
+    texts += [numbered_words(*bounds) for bounds in ((1000, 1102), (1000, 1087), (2000, 2102), (2000, 2086))]
     rows = [*zip(random.Random(0).sample(range(1000), len(texts)), texts), *ODD_ROWS, (2000, ODD_ROWS[7][1])]
     found = near_duplicate_groups(documents(spark, rows), Similarity(3, 85), sizes=TaskSizes(8, 1000))
     assert_rows(found.drop("text_hash"), near_copy_groups(rows, 3, 85))

@@ -19,7 +19,8 @@ def corpus(spark, rows: list[tuple]):
 def test_the_decisions_of_every_stage_take_effect(spark):
     texts = {i: prose(i) for i in range(80)}
     # The password is made up for the test.
-    texts |= {100: prose(100).upper(), 101: "too short", 102: edited(texts[5], 0, 1), 104: f"{prose(104)} password=hunter22"}
+    texts[104] = f"{prose(104)} password=hunter22"
+    texts |= {100: prose(100).upper(), 101: "too short", 102: edited(texts[5], 0, 1)}
     docs, seen = corpus(spark, [(i, text, "en", "ab"[i % 4 > 0]) for i, text in texts.items()]), []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == corpus(spark, []).columns
@@ -29,7 +30,8 @@ def test_the_decisions_of_every_stage_take_effect(spark):
     assert {row.doc_id for row in filtered} == set(texts) - {100, 101}
     assert {row.doc_id for row in unique} == set(texts) - {100, 101, 102}
     texts[104] = f"{prose(104)} [REDACTED]"
-    assert_rows([(r.doc_id, r.text, r.n_chars) for r in redacted], [(r.doc_id, texts[r.doc_id], len(texts[r.doc_id])) for r in unique])
+    expected = [(row.doc_id, texts[row.doc_id], len(texts[row.doc_id])) for row in unique]
+    assert_rows([(row.doc_id, row.text, row.n_chars) for row in redacted], expected)
     assert sum(row.source == "a" for row in mixed) == pytest.approx(len(mixed) * 5 / 7, abs=1.5)
     digests = [(row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed]
     assert_rows([(row.doc_id, row.decoded_sha256) for row in tokenized], digests)

@@ -43,7 +43,8 @@ def test_each_source_has_its_own_norm_which_copies_cannot_capture(spark):
 
 def test_odd_rows_are_too_few_for_a_norm_and_meet_only_the_base_rules(spark):
     at_the_limit = f"a b c d e {prose(1, 40)} a b c d e"
-    texts = ["a a a a a a", "x\n \nx\n \nx\r\n\n", "a b c d e f a b c d e f #*$%&|<>", at_the_limit, at_the_limit + " x"]
+    texts = ["a a a a a a", "x\n \nx\n \nx\r\n\n", "a b c d e f a b c d e f #*$%&|<>"]
+    texts += [at_the_limit, at_the_limit + " x"]
     rows = [*enumerate([*texts, f"a b c d e {prose(1, 39)} a b c d e", prose(2, 9), prose(2, 10)]), *ODD_ROWS]
     assessed = assess_quality(documents(spark, rows)).select(*COUNTS, "kept")
     assert_rows(assessed, [(*row, not row[-1]) for row in counted(rows)])

@@ -39,7 +39,7 @@ def test_odd_rows_and_their_copies(spark):
 @pytest.mark.parametrize("min_bytes", [16, 50, 101])
 def test_many_levels_hops_and_hot_anchors_change_nothing(spark, monkeypatch, min_bytes):
     monkeypatch.setattr(repeats, "_FAN_OUT", 3)
-    rows = [(doc_id, f"{text}{doc_id}{prose(-1, 30)}{doc_id}{prose(-doc_id, 3)}") for doc_id, text in entangled_rows(400)]
+    rows = [(i, f"{text}{i}{prose(-1, 30)}{i}{prose(-i, 3)}") for i, text in entangled_rows(400)]
     docs = documents(spark, rows)
     index = RepeatIndex.plan(docs, min_bytes, shard_bytes=10_000)
     assert index.n_shards > 9 and len(index.hot_anchors)
@@ -62,8 +62,9 @@ def test_no_documents(spark):
 
 
 def test_the_report_on_the_given_documents(spark, small_data):
+    rows = stored_rows(small_data, "documents", "doc_id", "text")
     expected = [
         (doc_id, n_bytes, n_bytes - len(remaining), len(starts), hashlib.sha256(remaining).hexdigest())
-        for doc_id, n_bytes, starts, _, remaining in without_repeats(stored_rows(small_data, "documents", "doc_id", "text"))
+        for doc_id, n_bytes, starts, _, remaining in without_repeats(rows)
     ]
     assert_rows(queries.repeated_passages(spark, small_data), expected)

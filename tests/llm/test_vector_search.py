@@ -60,4 +60,5 @@ def test_no_vectors_or_no_queries(spark):
 def test_the_report_on_the_given_embeddings(spark, small_data):
     stored = stored_rows(small_data, "embeddings", "vec_id", "embedding")
     rows = [(i, [math.floor(256 * x) for x in v]) for i, v in stored if v is not None and None not in v]
-    assert_rows(queries.nearest_embeddings(spark, small_data), best_by_hand([r for r in rows if r[0] % 50 == 0], rows, 5))
+    asked = [row for row in rows if row[0] % 50 == 0]
+    assert_rows(queries.nearest_embeddings(spark, small_data), best_by_hand(asked, rows, 5))
