@@ -10,13 +10,17 @@ from typing import NamedTuple
 
 
 class Zone(IntEnum):
-    """What the markup around a block says about it, from the least to the most like an article."""
+    """What the markup around a block says about it, from the least to the most like an article.
+
+    DOUBTFUL is marked as both content and furniture, as where a whole page is wrapped in a form or a named layout.
+    """
 
     FURNITURE = 0
-    UNMARKED = 1
-    CONTENT = 2
-    MAIN = 3
-    ARTICLE = 4
+    DOUBTFUL = 1
+    UNMARKED = 2
+    CONTENT = 3
+    MAIN = 4
+    ARTICLE = 5
 
 
 class Block(NamedTuple):
@@ -27,6 +31,21 @@ class Block(NamedTuple):
     zone: int
     link_chars: int
 
+    @property
+    def parent(self) -> str:
+        """The path of the element around the block's own."""
+        return self.path[: self.path.rfind("/", 0, -1) + 1]
+
+    @property
+    def tag(self) -> str:
+        """The tag of the block's own element."""
+        return self.path[len(self.parent) : -1].partition(".")[0]
+
+    @property
+    def is_links(self) -> bool:
+        """Whether most of the text is links."""
+        return self.link_chars > 0.6 * len(self.text)
+
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -39,6 +58,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
+_CONTAINER = re.compile(r"(?<![^/])(?:div|main|section|td)(?:\.[^/]*)?/(?=.)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _BLOCK_TAGS = frozenset(
@@ -57,11 +77,11 @@ _FURNITURE_TAGS = frozenset(
 # Words in a class, id or role that mark what is not the article, and those that mark what is.
 _FURNITURE_WORDS = frozenset(
     """
-    ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion recommended
-    related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget
+    ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright crumbs dialog discussion disqus feedback foot footer
+    gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion rail
+    recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget
     """.split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -114,8 +134,8 @@ class PageReader:
                     break
             if not closing and tag not in _NEVER_OPEN and (is_block or not attributes.endswith("/")):
                 outer = stack[-1]
-                name, zone = self._classify(tag, attributes, outer.zone, outer.tag == "form")
-                if is_block or zone == Zone.FURNITURE != outer.zone:
+                name, zone = self._classify(tag, attributes, outer.zone)
+                if is_block or zone < outer.zone:
                     path = f"{outer.path}{name}/" if len(stack) <= _PATH_DEPTH else outer.path
                     stack.append(_Element(tag, path, zone))
                     n_open[tag] += 1
@@ -128,55 +148,60 @@ def article_of(blocks: Sequence[Block], shares: Sequence[float], n_pages: int) -
     Articles quote each other and repeat stock lines. So a repeated block that stands among the article's own
     paragraphs is only dropped if nearly every page of the host has it, and anywhere else it is dropped at once.
     """
-    zone = max((block.zone for block in blocks if not _is_links(block)), default=Zone.ARTICLE)
-    zone = max(zone, Zone.UNMARKED)
+    zone = max((block.zone for block in blocks if not block.is_links), default=Zone.ARTICLE)
+    zone = max(zone, Zone.DOUBTFUL)
     rated = [(block, share) for block, share in zip(blocks, shares) if block.zone == zone]
     if zone == Zone.ARTICLE:
-        own = [block for block, share in rated if share < 0.8 or share * n_pages < 8]
+        limit = max(0.8, 8 / n_pages)
+        own = [block for block, share in rated if share < limit and not (share and block.is_links)]
         return own or [block for block, _ in rated]
 
+    # The article is where most of the page's own text is. Text beside the title counts for more than, say, comments.
+    title = next((block.parent for block, share in rated if block.tag == "h1" and share < 0.8), None)
     weights = Counter()
     for block, share in rated:
-        weights[block.path] += max(len(block.text) - block.link_chars, 0) * (1.001 - share)
+        emphasis = 10 if block.parent == title and block.tag == "p" else 1
+        weights[block.path] += emphasis * max(len(block.text) - block.link_chars, 0) * (1.001 - share)
     container, body_path = _container(weights), max(weights, key=weights.get, default="")
 
-    def belongs(block: Block, share: float) -> bool:
-        if block.path == body_path or block.path.rstrip("/").rpartition("/")[2].partition(".")[0] == "h1":
-            return share < 0.8 or share * n_pages < 3
-        return block.path.startswith(container) and not share
-
-    return [block for block, share in rated if belongs(block, share) and not _is_links(block)]
+    # On a page that copies others, even the article's own text is repeated this much.
+    body_share = min((share for block, share in rated if block.path == body_path), default=0)
 
+    def belongs(block: Block, share: float) -> bool:
+        if block.path == body_path or block.tag == "h1":
+            return share < max(0.8, 3 / n_pages) or share <= body_share
+        stands_beside = block.tag in ("p", "h2", "h3") and container.startswith(block.parent)
+        return (block.path.startswith(container) or stands_beside) and share <= body_share and not block.is_links
 
-def _is_links(block: Block) -> bool:
-    return block.link_chars > 0.6 * len(block.text)
+    return [block for block, share in rated if belongs(block, share)]
 
 
 def _container(weights: Counter) -> str:
-    """The innermost path whose descendants hold most of the weight."""
+    """The innermost sectioning element whose descendants hold most of the weight."""
     totals = Counter()
     for path, weight in weights.items():
-        for slash in re.finditer("/(?=.)", path):
-            totals[path[: slash.end()]] += weight
+        for element in _CONTAINER.finditer(path):
+            totals[path[: element.end()]] += weight
     most = 0.6 * weights.total()
     return max((path for path, weight in totals.items() if weight > most), key=len, default="")
 
 
-def _classify(tag: str, attributes: str, outer: Zone, in_form: bool) -> tuple[str, Zone]:
-    """The name of an element in a path, and its zone. Some sites wrap whole pages in a form or a named layout."""
+def _classify(tag: str, attributes: str, outer: Zone) -> tuple[str, Zone]:
+    """The name of an element in a path, and its zone."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = _MODIFIER.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
-    name = ".".join([tag, *words[:3]])
+    name, words = ".".join([tag, *names.replace("/", " ").split()[:1]]), set(map(str.lower, _NAME_WORD.findall(names)))
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         return name, Zone.FURNITURE
     if tag == "main" or values.get("role") == "main":
         return name, max(outer, Zone.MAIN)
-    heads_content = outer == Zone.ARTICLE or not _CONTENT_WORDS.isdisjoint(set(words) - {"main"})
+
+    is_article = tag == "article" or values.get("itemprop") == "articleBody"
+    is_content = is_article or tag in ("div", "section", "td") and not _CONTENT_WORDS.isdisjoint(words)
+    heads_content = outer >= Zone.MAIN or not _CONTENT_WORDS.isdisjoint(words - {"main"})
     is_page_header = "header" in (tag, *words) and not heads_content
-    if tag in _FURNITURE_TAGS or is_page_header or not _FURNITURE_WORDS.isdisjoint(words):
-        return name, Zone.FURNITURE
-    if (tag == "article" or values.get("itemprop") == "articleBody") and (outer != Zone.FURNITURE or in_form):
-        return name, Zone.ARTICLE
-    is_content = outer == Zone.UNMARKED and tag in ("div", "section", "td") and not _CONTENT_WORDS.isdisjoint(words)
-    return name, Zone.CONTENT if is_content else outer
+    if outer == Zone.FURNITURE or tag in _FURNITURE_TAGS or is_page_header or not _FURNITURE_WORDS.isdisjoint(words):
+        return name, Zone.DOUBTFUL if is_content else Zone.FURNITURE
+    if is_content and outer != Zone.DOUBTFUL:
+        return name, Zone.ARTICLE if is_article else max(outer, Zone.CONTENT)
+    return name, outer

@@ -33,6 +33,10 @@ def pages_table(spark, rows: list[tuple]):
         ("<form><div class='has-sidebar'><main><p>wrapped</p></main></div></form>", "wrapped"),
         ("<ul><li><a href=a>Home</a><li><a href=b>News</a></ul><div><h1>Title</h1><p>The body</div>", "Title The body"),
         ("<div class=a><h2>Head</h2><p>a long story</p></div><div class=b><p>stray</p></div>", "Head a long story"),
+        ("<div class='layout-sidebar'><p>side<article><p>wrapped<footer>by me</footer></article></div>", "wrapped"),
+        ("<div><p>Intro</p><ul><li>a long list<li>and goes on</ul></div>", "Intro a long list and goes on"),
+        ("<div class=c1><h1>A</h1><p>short story</div><div class=c2><p>a reader's longer say</div>", "A short story"),
+        ("<main><p>Lead</p><section><p>and a long section</p></section></main>", "Lead and a long section"),
         ("<nav>only a menu</nav>", ""),
         ("<p>cut off <a href='", "cut off"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
