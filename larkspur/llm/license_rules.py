@@ -32,6 +32,8 @@ CUES = (
     "domain",
     "commons",
     "under",
+    "governed",
+    "terms",
 )
 
 _GRANT = (
