@@ -71,9 +71,17 @@ class Vocabulary:
         return np.where(self.pairs[places] == wanted, self.merged[places], _NO_MERGE)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    round_trip: bool = False,
+) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, the packed `ids`, and the packed byte `offsets` at which the tokens start.
 
+    `round_trip` adds the `decoded` bytes of `decode` in the same pass.
+
     Whole texts are encoded, without special tokens and without a shuffle. A null or empty text has no tokens. Rows
     with a null or repeated id are encoded like any other, and further columns are ignored.
     """
@@ -89,15 +97,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", t
             starts = offsets_of(token_lengths.take(ids))
             bounds = np.searchsorted(starts, text_offsets)
             offsets = starts[:-1] - np.repeat(text_offsets[:-1], np.diff(bounds))
-            packed = (from_bytes(values.astype("<u4"), bounds) for values in (ids, offsets))
-            yield [batch["doc_id"], np.diff(bounds), *packed]
+            packed = [from_bytes(values.astype("<u4"), bounds) for values in (ids, offsets)]
+            yield [batch["doc_id"], np.diff(bounds), *packed, _decoded(known.tokens, *packed) if round_trip else None]
 
     texts = spread(id_and_text(docs, id_column, text_column))
-    return map_task(texts, task, "doc_id long, n_tokens long, ids binary, offsets binary")
+    encoded = map_task(texts, task, "doc_id long, n_tokens long, ids binary, offsets binary, decoded binary")
+    return encoded if round_trip else encoded.drop("decoded")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per row of `doc_id` and packed `ids`: those two, `n_tokens` and the `decoded` bytes.
+    """Per row of `doc_id` and packed `ids`: those two and the `decoded` bytes.
 
     Null ids decode to no bytes. `decoded` is null for a damaged row: one with an id that the vocabulary lacks or,
     where the rows come with the `offsets` of `encode`, with a token that does not land at its offset.
@@ -106,21 +115,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def task(batches: Batches) -> Iterator[list]:
         for batch in slices(batches, "ids", 4 << 20):
-            data, byte_bounds = to_bytes(batch["ids"])
-            if (byte_bounds % 4).any():
-                raise ValueError("packed ids take four bytes each")
-            ids, bounds = data.view("<u4"), byte_bounds // 4
-            pieces = tokens.value.take(pa.array(ids, mask=ids >= len(tokens.value)))
-            text, starts = to_bytes(pieces)
-            landed = from_bytes((starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))).astype("<u4"), bounds)
-            all_known = np.diff(np.searchsorted(pc.indices_nonzero(pieces.is_null()), bounds)) == 0
-            sound = pc.and_(pa.array(all_known), pc.equal(landed, batch["offsets"]).fill_null(True))
-            decoded = pc.if_else(sound, from_bytes(text, starts[bounds]), None)
-            yield [batch["doc_id"], np.diff(bounds), batch["ids"], decoded]
+            yield [batch["doc_id"], batch["ids"], _decoded(tokens.value, batch["ids"], batch["offsets"])]
 
     offsets = F.col("offsets") if ("offsets", "binary") in encoded.dtypes else F.lit(None).cast("binary")
     rows = encoded.select(id_of("doc_id").alias("doc_id"), bytes_of("ids").alias("ids"), offsets.alias("offsets"))
-    return map_task(rows, task, "doc_id long, n_tokens long, ids binary, decoded binary")
+    return map_task(rows, task, "doc_id long, ids binary, decoded binary")
 
 
 def unpack(column: str) -> Column:
@@ -130,6 +129,19 @@ def unpack(column: str) -> Column:
     return F.expr(f"transform(array_repeat(0, int(length({packed}) / 4)), (_, i) -> {number})")
 
 
+def _decoded(tokens: pa.Array, packed_ids: pa.Array, offsets: pa.Array) -> pa.Array:
+    data, byte_bounds = to_bytes(packed_ids)
+    if (byte_bounds % 4).any():
+        raise ValueError("packed ids take four bytes each")
+    ids, bounds = data.view("<u4"), byte_bounds // 4
+    pieces = tokens.take(pa.array(ids, mask=ids >= len(tokens)))
+    text, starts = to_bytes(pieces)
+    landed = from_bytes((starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))).astype("<u4"), bounds)
+    all_known = np.diff(np.searchsorted(pc.indices_nonzero(pieces.is_null()), bounds)) == 0
+    is_sound = pc.and_(pa.array(all_known), pc.equal(landed, offsets).fill_null(True))
+    return pc.if_else(is_sound, from_bytes(text, starts[bounds]), None)
+
+
 class _PieceCache:
     """The ids of the pieces that a task has met. It starts as the vocabulary: a piece that is a token stays whole."""
 

@@ -109,6 +109,6 @@ def token_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     The rank file defaults to `RANK_FILE` in the folder that the environment variable TOKENIZER_DIR names.
     """
     vocabulary = byte_bpe.Vocabulary.read(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    decoded = byte_bpe.encode(docs, vocabulary, round_trip=True)
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
     return decoded.select("doc_id", "n_tokens", *digests, "ids")
