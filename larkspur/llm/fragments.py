@@ -30,7 +30,9 @@ ANCHOR_BYTES = 12
 # Stands in for the anchor of a fragment that is already known to repeat an earlier document, and has lost its text.
 SETTLED = 255
 
+# Texts are cut a stretch of windows at a time. A place in a stretch, its last window included, must fit these bits.
 _STRETCH_BITS = 16
+_STRETCH_WINDOWS = (1 << _STRETCH_BITS) - 256
 
 
 @dataclass(frozen=True)
@@ -104,8 +106,8 @@ def cut(batches: Batches, windows: Windows) -> Iterator[Fragments]:
     for batch in batches:
         data, offsets = to_bytes(batch["text"])
         docs, origins = batch["doc_id"].to_numpy(), batch["origin"].to_numpy()
-        for base in range(0, len(data) - windows.length + 1, 1 << _STRETCH_BITS):
-            stretch = data[base : base + (1 << _STRETCH_BITS) + windows.length - 1]
+        for base in range(0, len(data) - windows.length + 1, _STRETCH_WINDOWS):
+            stretch = data[base : base + _STRETCH_WINDOWS + windows.length - 1]
             first, stop, anchor, route = _runs_of_one_anchor(stretch, windows)
             # The texts lie end to end, so each run is clipped to the text that holds its anchor.
             row = np.searchsorted(offsets, base + anchor, "right") - 1

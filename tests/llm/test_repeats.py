@@ -1,9 +1,11 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from larkspur.llm import queries, repeats
+from larkspur.llm.fragments import Windows, cut
 from larkspur.llm.repeats import RepeatIndex, remove_repeats
 from tests.llm.by_hand import without_repeats
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, stored_rows
@@ -30,18 +32,30 @@ def test_a_passage_goes_from_exactly_fifty_bytes_on(spark):
     assert all(not starts for starts, _, _ in found.values())
 
 
+def test_every_window_is_in_one_fragment_and_equal_windows_take_one_route():
+    texts = ["x" * shift + prose(1, 12_000) for shift in range(8)]
+    batch = pa.record_batch({"doc_id": range(8), "origin": [0] * 8, "text": texts})
+    places, routes = [], set()
+    for fragments in cut([batch], Windows(50)):
+        for doc, place, n_windows, anchor, route, text in zip(*(column.tolist() for column in fragments)):
+            places += [(doc, place + i) for i in range(n_windows)]
+            routes |= {(text[i : i + 50], anchor - i, route) for i in range(n_windows)}
+    assert places == [(doc, place) for doc, text in enumerate(texts) for place in range(len(text) - 49)]
+    assert len(routes) == len({window for window, _, _ in routes})
+
+
 def test_odd_rows_and_their_copies(spark):
     rows = ODD_ROWS + [(2000 + i, text) for i, (_, text) in enumerate(ODD_ROWS)]
     rows += [(3000, ODD_ROWS[8][1]), (3000, prose(2)), (3001, "\0" * 60 + "ab" * 40), (3002, "\0" * 49 + "ba" * 30)]
     assert_rows(remove_repeats(documents(spark, rows)), without_repeats(rows))
 
 
-@pytest.mark.parametrize("min_bytes", [16, 50, 101])
+@pytest.mark.parametrize("min_bytes", [24, 50, 101])
 def test_many_levels_hops_and_hot_anchors_change_nothing(spark, monkeypatch, min_bytes):
     monkeypatch.setattr(repeats, "_FAN_OUT", 3)
     rows = [(i, f"{text}{i}{prose(-1, 30)}{i}{prose(-i, 3)}") for i, text in entangled_rows(400)]
     docs = documents(spark, rows)
-    index = RepeatIndex.plan(docs, min_bytes, shard_bytes=10_000)
+    index = RepeatIndex.plan(docs, min_bytes, shard_bytes=8000)
     assert index.n_shards > 9 and len(index.hot_anchors)
     assert_rows(index.clean(docs), without_repeats(rows, min_bytes))
 
