@@ -69,12 +69,25 @@ class Fragments(NamedTuple):
         text = self.text[rows] if isinstance(rows, slice) else self.text.take(rows)
         return Fragments(*(column[rows] for column in self[:-1]), text)
 
-    def settled(self) -> Self:
-        """Mark those that equal a fragment of an earlier document among these, so that their bytes need not travel."""
+    def is_repeat(self) -> np.ndarray:
+        """Whether each is settled already, or equals a fragment of an earlier document among these."""
         codes = self.text.dictionary_encode().indices.to_numpy()
-        repeats = self.doc > first_docs(codes, self.doc)[codes]
-        text = self.text.take(pa.array(np.arange(len(codes)), mask=repeats)).fill_null(b"")
-        return self._replace(anchor=np.where(repeats, SETTLED, self.anchor), text=text)
+        return (self.anchor == SETTLED) | (self.doc > first_docs(codes, self.doc)[codes])
+
+    def settled(self) -> Self:
+        """The same windows without their bytes, adjacent ones joined, and routed by their document."""
+        steps = offsets_of(self.n_windows)
+        firsts = np.flatnonzero(run_starts(self.doc, self.place - steps[:-1]))
+        doc, n_windows = self.doc[firsts], np.diff(steps[firsts], append=steps[-1])
+        route = (scramble(doc.astype(np.uint64)) >> _STRETCH_BITS).astype(np.int64)
+        no_text = pa.repeat(pa.scalar(b""), len(doc))
+        return Fragments(doc, self.place[firsts], n_windows, np.full(len(doc), SETTLED), route, no_text)
+
+    @classmethod
+    def joined(cls, parts: Iterable[Self]) -> Self:
+        """All fragments of the parts."""
+        *numbers, texts = zip(*parts)
+        return cls(*map(np.concatenate, numbers), pa.concat_arrays(texts))
 
     def single_windows(self, windows: Windows) -> Self:
         """Every window as a fragment of its own, routed by all its bytes."""
@@ -121,21 +134,15 @@ def cut(batches: Batches, windows: Windows) -> Iterator[Fragments]:
 
 def in_blocks(parts: Iterable[Fragments], size: int) -> Iterator[Fragments]:
     """The same fragments, joined into blocks of about `size`."""
-
-    def joined(held: list[Fragments]) -> Fragments:
-        *numbers, texts = zip(*held)
-        held.clear()
-        return Fragments(*map(np.concatenate, numbers), pa.concat_arrays(texts))
-
     held, n_held = [], 0
     for part in parts:
         held.append(part)
         n_held += len(part.doc)
         if n_held >= size:
-            n_held = 0
-            yield joined(held)
+            block, held, n_held = Fragments.joined(held), [], 0
+            yield block
     if n_held:
-        yield joined(held)
+        yield Fragments.joined(held)
 
 
 def first_docs(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ lie. In each shard, every new batch gets a suffix array and is merge-scanned aga
 of equal size merge (see `suffix_levels`). A `RepeatIndex` keeps levels between runs by the same rule, so a growing
 corpus pays only for its new documents' suffix arrays.
 
-Copies cannot overload a shard, since equal fragments are settled before they travel and are never indexed twice. An
+Copies cannot overload a shard, since equal fragments are settled at every hop and then go their document's way. An
 anchor that is common in ever different surroundings is found beforehand, and its windows are dealt out singly.
 """
 
@@ -136,13 +136,15 @@ class RepeatIndex:
                     parts = [fragments.take(np.flatnonzero(~is_hot)), single]
                 yield from (part._replace(route=part.route % n_shards) for part in parts)
 
-        def hop(rows: DataFrame, stride: int) -> DataFrame:
+        # What is settled depends on the order of a task's rows. Sorting them makes a repeated task send the same.
+        def hop(stride: int) -> DataFrame:
             if stride * _FAN_OUT >= n_shards:
+                rows = spread(texts.where("doc_id IS NOT NULL")).sortWithinPartitions("doc_id", "origin")
                 return map_task(rows, lambda batches: _dealt(routed(batches), stride, n_shards), _PARCELS)
-            nearer = hop(rows, stride * _FAN_OUT).repartitionById(n_shards, "task")
+            nearer = hop(stride * _FAN_OUT).repartitionById(n_shards, "task").sortWithinPartitions("numbers")
             return map_task(nearer, lambda batches: _dealt(_opened(batches, windows), stride, n_shards), _PARCELS)
 
-        return hop(spread(texts.where("doc_id IS NOT NULL")), 1)
+        return hop(1)
 
 
 def remove_repeats(
@@ -180,7 +182,7 @@ def _hot_anchors(texts: DataFrame, windows: Windows, least_fragments: float) ->
 
     def task(batches: Batches) -> Iterator[list]:
         for block in in_blocks(cut(batches, windows), _BLOCK_FRAGMENTS):
-            yield np.unique(block.route[block.settled().anchor != SETTLED], return_counts=True)
+            yield np.unique(block.route[~block.is_repeat()], return_counts=True)
 
     share = min(1.0, _CENSUS_HITS / least_fragments)
     sample = texts.where(F.col("doc_id").isNotNull() & (random_share(0, "doc_id") < share))
@@ -192,8 +194,14 @@ def _hot_anchors(texts: DataFrame, windows: Windows, least_fragments: float) ->
 def _dealt(parts: Iterable[Fragments], stride: int, n_shards: int) -> Iterator[list]:
     """Parcels for runs of `stride` shards. Each goes to the task of that run which this task always uses."""
     compressor, turn = zstandard.ZstdCompressor(level=1), TaskContext.get().partitionId()
+    reach = stride * _FAN_OUT
+    nearest = turn // reach * reach if reach < n_shards else 0
     for block in in_blocks(parts, _BLOCK_FRAGMENTS):
-        block = block.settled().take(np.argsort(block.route // stride, kind="stable"))
+        is_repeat = block.is_repeat()
+        settled = block.take(np.flatnonzero(is_repeat)).settled()
+        settled = settled._replace(route=nearest + settled.route % min(reach, n_shards - nearest))
+        block = Fragments.joined([block.take(np.flatnonzero(~is_repeat)), settled])
+        block = block.take(np.argsort(block.route // stride, kind="stable"))
         parcels = []
         for start, stop in runs(block.route // stride):
             first = block.route[start] // stride * stride
