@@ -92,7 +92,7 @@ def credit_redundant_features(
     """
     tables = load_credit_tables(spark, data_dir)
     given = set(tables["applications"].columns) - {APPLICANT, TARGET, *CLEANED_COLUMNS}
-    table = assemble_features(tables, encode=False).drop(*given)
+    table = assemble_features(tables, encode=False).table().drop(*given)
     features = [name for name in table.columns if name not in (APPLICANT, TARGET)]
     matrix = correlation.correlation_matrix(table, features, least_variation=1e-4)
     pairs = correlation.name_redundant(correlation.strong_correlations(matrix, threshold, squared))

@@ -87,9 +87,16 @@ def first_last(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ord
     return aggregate(drop_nulls(rows, keys), keys, formulas)
 
 
-def category_shares(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], prefix: str = "") -> DataFrame:
-    """Per key, the share of its rows that hold each value of the text columns, null included."""
-    return aggregate(drop_nulls(rows, keys), keys, OneHot.fit(rows, columns).share_formulas(prefix))
+def category_shares(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], prefix: str = "", known: OneHot | None = None
+) -> DataFrame:
+    """Per key, the share of its rows that hold each value of the text columns, null included.
+
+    `known` values save the pass that finds them.
+    """
+    levels = (known or OneHot.fit(rows, columns)).levels
+    formulas = OneHot({column: levels[column] for column in columns}).share_formulas(prefix)
+    return aggregate(drop_nulls(rows, keys), keys, formulas)
 
 
 def value_shares(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

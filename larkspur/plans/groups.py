@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.quoting import quote
 from larkspur.plans.layout import compute_partitions, repeat_rows
-from larkspur.plans.lookup import attach, join_null_safe, take_census
+from larkspur.plans.lookup import Census, attach, join_null_safe, take_census
 from larkspur.plans.ordering import Order, running_totals, window_totals
 from larkspur.plans.workspace import materialize
 from larkspur.settings import HEAVY_KEYS
@@ -38,7 +38,12 @@ class Groups:
         """Measure the groups by the aggregate `size`, which combines on the map side, and split the table by it."""
         if not keys:
             raise ValueError("groups need at least one key column")
-        heavy, n_heavy, small_size = take_census(rows, keys, size)
+        return cls.by_census(rows, keys, take_census(rows, keys, size))
+
+    @classmethod
+    def by_census(cls, rows: DataFrame, keys: Sequence[str], census: Census) -> Self:
+        """Split the table by a census, which may be one of several tables together."""
+        heavy, n_heavy, small_size = census
         if not n_heavy:
             return cls(tuple(keys), rows, None, small_size)
         if n_heavy > HEAVY_KEYS.of(rows):

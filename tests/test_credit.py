@@ -215,7 +215,7 @@ def test_shadow_selection(spark, large_data):
 def test_redundant_features_are_those_of_a_plain_calculation(spark, tiny_data, tmp_path):
     pairs = feature_jobs.credit_redundant_features(spark, tiny_data, str(tmp_path)).toPandas()
     kept = read_table(spark, str(tmp_path / "features")).columns
-    table = assemble_features(load_credit_tables(spark, tiny_data), encode=False).toPandas()
+    table = assemble_features(load_credit_tables(spark, tiny_data), encode=False).table().toPandas()
     names = sorted({*kept, *pairs.dropped_name} - {APPLICANT, "target"})
     assert {"days_employed", "m12_limit_use_var", "last_balance_max"} <= set(names) and "amt_credit" not in names
     assert kept[:2] == [APPLICANT, "target"] and set(kept).isdisjoint(pairs.dropped_name)
