@@ -16,6 +16,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.operators.aggregation import aggregate
 from larkspur.plans.lookup import attach
 from larkspur.plans.workspace import materialize
 
@@ -59,16 +60,21 @@ def squared_distance(width: int) -> Column:
 
 
 def _from_quartiles(rows: DataFrame, keys: Sequence[str], ridge: Sequence[float]) -> DataFrame:
+    """A first estimate from the medians and quartile ranges, read off histograms in steps of the ridge."""
     axes = range(len(ridge))
-    quartiles = (F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75]).alias(f"q{i}") for i in axes)
-    # Rounding to the ridge hides the sketch's small dependence on the order in which its parts merge.
-    rounded = [[f"round(q{i}[{k}] / {ridge[i]}D) * {ridge[i]}D" for k in range(3)] for i in axes]
-    moments = {f"mean_{i}": rounded[i][1] for i in axes}
+    rounded = F.array(*(F.rint(F.col("vector")[i] / ridge[i]) * ridge[i] for i in axes))
+    histograms = rows.select(*keys, F.posexplode(rounded).alias("axis", "bin")).groupBy(*keys, "axis", "bin").count()
+    histogram = Window.partitionBy(*keys, "axis")
+    reached = F.sum("count").over(histogram.orderBy("bin")) / F.sum("count").over(histogram)
+
+    def quantile(axis: int, share: float) -> str:
+        return f"min(bin) FILTER (WHERE axis = {axis} AND reached >= {share})"
+
+    moments = {"n_rows": "sum(count) FILTER (WHERE axis = 0)", **{f"mean_{i}": quantile(i, 0.5) for i in axes}}
     for j, i in combinations_with_replacement(axes, 2):
-        spread = f"({rounded[i][2]} - {rounded[i][0]}) / {_QUARTILE_RANGE_OF_A_NORMAL}D"
+        spread = f"({quantile(i, 0.75)} - {quantile(i, 0.25)}) / {_QUARTILE_RANGE_OF_A_NORMAL}D"
         moments[f"cov_{i}_{j}"] = f"pow({spread}, 2)" if i == j else "0D"
-    summary = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *quartiles)
-    return _factorized(_with_sql(summary, moments), [*keys, "n_rows"], ridge)
+    return _factorized(aggregate(histograms.withColumn("reached", reached), keys, moments), [*keys, "n_rows"], ridge)
 
 
 def _concentrate(rows: DataFrame, keys: Sequence[str], ridge: Sequence[float], support: float) -> DataFrame:
