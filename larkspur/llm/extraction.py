@@ -30,13 +30,18 @@ from larkspur.llm.batches import (
 )
 from larkspur.llm.documents import id_of, text_of
 from larkspur.llm.html_blocks import Block, PageReader, article_of
+from larkspur.operators.aggregation import aggregate
+from larkspur.plans.bounded import single_row
 from larkspur.plans.layout import compute_partitions, spread
 from larkspur.plans.lookup import attach
+from larkspur.plans.workspace import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PART = ("host", "part")
 _CARRIED = "page_id long, url string, host string, part long, n_parts long, host_pages long"
 _BLOCKS = "texts string, paths string, zones binary, link_chars array<int>"
+_ROW_BYTES = 100
+_PARTS_PER_TASK = 4
 
 # A part reports a run at this fraction of the host's threshold, which leaves ample room for the luck of the deal.
 _REPORTED_FROM = 0.25
@@ -61,8 +66,8 @@ def extract_main_text(
     Pages without a host share no template. Rows with a null or repeated id are read like any other, and further
     columns are ignored.
     """
-    parts = _parsed(_dealt(pages, id_column, url_column, html_column, part_bytes))
-    parts = parts.repartition(compute_partitions(pages), *_PART)
+    dealt, n_bytes = _dealt(pages, id_column, url_column, html_column, part_bytes)
+    parts = _parsed(dealt).repartition(compute_partitions(pages) + n_bytes // (_PARTS_PER_TASK * part_bytes), *_PART)
 
     def keep_articles(part: pa.Table, template: pa.Table) -> pa.Table:
         return _articles(part.combine_chunks().to_batches()[0], template, min_tokens)
@@ -93,18 +98,21 @@ def repeated_runs(tokens: np.ndarray, offsets: np.ndarray, copies: np.ndarray, l
     return once_per_page[firsts][is_shared], np.add.reduceat(copies[pages[once_per_page]], firsts)[is_shared]
 
 
-def _dealt(pages: DataFrame, id_column: str, url_column: str, html_column: str, part_bytes: int) -> DataFrame:
-    """The pages with their `host` and `part`. Only a host of several parts has `n_parts` and `host_pages`."""
+def _dealt(
+    pages: DataFrame, id_column: str, url_column: str, html_column: str, part_bytes: int
+) -> tuple[DataFrame, int]:
+    """The pages with their `host` and `part`, and their bytes. Only a split host has `n_parts` and `host_pages`."""
     rows = spread(pages).select(
         id_of(id_column).alias("page_id"),
         named(url_column).cast("string").alias("url"),
         F.regexp_extract(F.lower(text_of(url_column)), _HOST, 1).alias("host"),
         text_of(html_column).alias("html"),
     )
-    n_parts = F.ceil(F.sum(F.octet_length("html") + 100) / part_bytes)
-    hosts = rows.groupBy("host").agg(n_parts.alias("n_parts"), F.count("*").alias("host_pages"))
+    sizes = {"bytes": f"sum(octet_length(html) + {_ROW_BYTES})", "host_pages": "count(*)"}
+    hosts = materialize(aggregate(rows, ["host"], sizes))
+    split = hosts.selectExpr("host", f"ceil(bytes / {part_bytes}) AS n_parts", "host_pages").where("n_parts > 1")
     part = random_below(F.coalesce("n_parts", F.lit(1)), 0, "page_id", "url", "html")
-    return attach(rows, hosts.where("n_parts > 1"), ["host"]).withColumn("part", part)
+    return attach(rows, split, ["host"]).withColumn("part", part), single_row(hosts, ["nvl(sum(bytes), 0)"])[0]
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
