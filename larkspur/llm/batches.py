@@ -34,6 +34,8 @@ def map_task(rows: DataFrame, task: Callable[[Batches], Iterable[Sequence]], sch
             if n_rows:
                 filled = (pa.nulls(n_rows) if column is None else column for column in columns)
                 yield pa.record_batch(list(map(_as_array, filled, layout.types)), schema=layout)
+        # The worker lives on, and the next task may need the memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -36,8 +36,8 @@ _CLEANED = "doc_id long, n_bytes long, removed_starts array<int>, removed_ends a
 
 # A task deals its fragments to at most this many others, in blocks of this many, so that parcels stay large enough
 # to compress. More shards than that are reached in several hops.
-_FAN_OUT = 1024
-_BLOCK_FRAGMENTS = 200_000
+_FAN_OUT = 512
+_BLOCK_FRAGMENTS = 120_000
 
 _BATCHES_PER_SHARD = 6
 _MOST_HOT_ANCHORS = 1 << 20
@@ -63,7 +63,7 @@ class RepeatIndex:
         min_bytes: int = 50,
         *,
         growth: float = 1.0,
-        shard_bytes: int = 6 << 20,
+        shard_bytes: int = 4 << 20,
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> Self:
