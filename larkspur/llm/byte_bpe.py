@@ -85,10 +85,11 @@ def encode(
     Whole texts are encoded, without special tokens and without a shuffle. A null or empty text has no tokens. Rows
     with a null or repeated id are encoded like any other, and further columns are ignored.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((vocabulary, Pretokenizer.build()))
+    # Only the fields are broadcast: unlike a task, a broadcast does not carry the classes that it mentions.
+    tables = docs.sparkSession.sparkContext.broadcast((vars(vocabulary), vars(Pretokenizer.build())))
 
     def task(batches: Batches) -> Iterator[list]:
-        known, pretokenizer = tables.value
+        known, pretokenizer = Vocabulary(**tables.value[0]), Pretokenizer(**tables.value[1])
         cache = _PieceCache(known)
         token_lengths = pc.binary_length(known.tokens).fill_null(0).to_numpy()
         for batch in slices(batches, "text"):
