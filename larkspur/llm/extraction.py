@@ -4,17 +4,21 @@ The token streams of a host's pages are laid end to end and their suffixes sorte
 pages share are the template; blocks that they cover are boilerplate, and the unique runs are the text. Markup adds
 what repetition cannot show, such as reader comments, or anything on a host with a single page (see `html_blocks`).
 
-A large host is dealt at random to parts of bounded size. Each part has its own suffix array, and their counts are
-added up, so that all pages of a host are judged by one template. Pages are shuffled once.
+A large host is dealt at random to parts of bounded size. The suffix array of each part nominates runs, and every part
+then counts the nominees, so the template is exactly the same however the host was split. Pages are shuffled once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from larkspur.functions.hashing import random_below
 from larkspur.functions.quoting import named
@@ -40,10 +44,13 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PART = ("host", "part")
 _CARRIED = "page_id long, url string, host string, part long, n_parts long, host_pages long"
 _BLOCKS = "texts string, paths string, zones binary, link_chars array<int>"
+_RUN_COUNTS = "site string, n_pieces long, site_pages long, run long, n_pages long"
+_ARTICLES = "page_id long, url string, text string, n_template_chars long"
 _ROW_BYTES = 100
 _PARTS_PER_TASK = 4
 
-# A part reports a run at this fraction of the host's threshold, which leaves ample room for the luck of the deal.
+# A part reports a run from this fraction of the threshold on. What all parts leave unreported is thus less than that
+# fraction, and a run of the template is sure to be reported with the rest.
 _REPORTED_FROM = 0.25
 
 
@@ -68,16 +75,14 @@ def extract_main_text(
     """
     dealt, n_bytes = _dealt(pages, id_column, url_column, html_column, part_bytes)
     parts = _parsed(dealt).repartition(compute_partitions(pages) + n_bytes // (_PARTS_PER_TASK * part_bytes), *_PART)
+    templates = _templates(parts, _nominees(parts, min_tokens, min_share), min_tokens, min_share)
+    return _with_runs(parts, templates, partial(_articles, min_tokens=min_tokens), _ARTICLES)
 
-    def keep_articles(part: pa.Table, template: pa.Table) -> pa.Table:
-        return _articles(part.combine_chunks().to_batches()[0], template, min_tokens)
 
-    together = parts.groupBy(*_PART).cogroup(_templates(parts, min_tokens, min_share).groupBy("site", "piece"))
-    return together.applyInArrow(keep_articles, "page_id long, url string, text string, n_template_chars long")
-
-
-def repeated_runs(tokens: np.ndarray, offsets: np.ndarray, copies: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """For each run of `length` tokens that several pages have: one place of it, and the sum of those pages' `copies`.
+def repeated_runs(
+    tokens: np.ndarray, offsets: np.ndarray, copies: np.ndarray, length: int, least_pages: float = 2
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of `length` tokens on `least_pages` pages or more, `copies` counted: one place, and that number.
 
     Suffixes are sorted by prefix doubling, no deeper than `length`, since a longer repeat is a chain of such runs.
     """
@@ -88,14 +93,14 @@ def repeated_runs(tokens: np.ndarray, offsets: np.ndarray, copies: np.ndarray, l
     ranks = over_windows(ranked(tokens), length, lambda first, second: ranked(first * len(tokens) + second))
     pages = np.repeat(np.arange(len(copies)), np.diff(offsets))[: len(ranks)]
     fits_its_page = np.arange(len(ranks)) + length <= offsets[pages + 1]
-    starts = np.flatnonzero(fits_its_page & (np.bincount(ranks)[ranks] > 1))
+    starts = np.flatnonzero(fits_its_page & (np.bincount(ranks, copies[pages])[ranks] >= least_pages))
     suffix_array = starts[np.argsort(ranks[starts], kind="stable")]
 
     # Equal runs are neighbours in the suffix array, and among them so are those of one page.
     once_per_page = suffix_array[run_starts(ranks[suffix_array], pages[suffix_array])]
     firsts = np.flatnonzero(run_starts(ranks[once_per_page]))
-    is_shared = np.diff(firsts, append=len(once_per_page)) > 1
-    return once_per_page[firsts][is_shared], np.add.reduceat(copies[pages[once_per_page]], firsts)[is_shared]
+    n_pages = np.add.reduceat(copies[pages[once_per_page]], firsts)
+    return once_per_page[firsts][n_pages >= least_pages], n_pages[n_pages >= least_pages]
 
 
 def _dealt(
@@ -140,36 +145,93 @@ def _token_stream(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
     return tokens, block_offsets, block_offsets[offsets_of(texts.value_lengths().to_numpy())]
 
 
-def _templates(parts: DataFrame, min_tokens: int, min_share: float) -> DataFrame:
-    """For each part, as `site` and `piece`: the hash of every `run` of its host's template, and its page `share`."""
+def _nominees(parts: DataFrame, min_tokens: int, min_share: float) -> DataFrame:
+    """Per host, as `site`: the hash of every `run` that can belong to its template, by the parts' suffix arrays."""
 
     def task(batches: Batches) -> Iterator[list]:
         for part in groups(batches, _PART):
             host, n_parts, host_pages = (part[name][0].as_py() for name in ("host", "n_parts", "host_pages"))
-            codes = part["texts"].dictionary_encode().indices.to_numpy()
-            _, distinct, copies = np.unique(codes, return_index=True, return_counts=True)
-            if not host or len(distinct) < 2:
+            codes = pc.binary_join_element_wise(part["texts"], part["paths"], "\n").dictionary_encode().indices
+            _, distinct, copies = np.unique(codes.to_numpy(), return_index=True, return_counts=True)
+            # A run on one page of a part may have its second page in another part.
+            least_distinct = 1 if n_parts else 2
+            if not host or len(distinct) < least_distinct:
                 continue
             tokens, _, offsets = _token_stream(part.take(distinct))
-            places, n_pages = repeated_runs(tokens, offsets, copies, min_tokens)
-            is_common = n_pages >= _REPORTED_FROM * min_share * len(part)
-            labels = ([label] * is_common.sum() for label in (host, n_parts or 1, host_pages or len(part)))
-            yield [*labels, window_hashes(tokens, min_tokens).view(np.int64)[places[is_common]], n_pages[is_common]]
+            least_pages = max(_REPORTED_FROM * min_share * len(part), least_distinct)
+            places, n_pages = repeated_runs(tokens, offsets, copies, min_tokens, least_pages)
+            labels = ([label] * len(places) for label in (host, n_parts or 1, host_pages or len(part)))
+            yield [*labels, window_hashes(tokens, min_tokens).view(np.int64)[places], n_pages]
+
+    reported = _host_shares(map_task(parts.sortWithinPartitions(*_PART), task, _RUN_COUNTS))
+    return reported.where(F.col("share") >= (1 - _REPORTED_FROM) * min_share)
+
+
+def _templates(parts: DataFrame, nominees: DataFrame, min_tokens: int, min_share: float) -> DataFrame:
+    """The nominees that stand on two different pages and on `min_share` of all, with their exact `share`."""
+    schema = f"{_RUN_COUNTS}, least_digest long, greatest_digest long"
+    counts = _with_runs(parts, nominees, partial(_page_counts, min_tokens=min_tokens), schema)
+    pages_differ = (F.min("least_digest") < F.max("greatest_digest")).alias("pages_differ")
+    return _host_shares(counts, pages_differ).where(F.col("pages_differ") & (F.col("share") >= min_share))
 
-    schema = "site string, n_pieces long, site_pages long, run long, n_pages long"
-    counts = map_task(parts.sortWithinPartitions(*_PART), task, schema).groupBy("site", "n_pieces", "run")
-    template = counts.agg((F.sum("n_pages") / F.max("site_pages")).alias("share")).where(F.col("share") >= min_share)
-    return template.selectExpr("site", "explode(sequence(0L, n_pieces - 1)) AS piece", "run", "share")
+
+def _host_shares(counts: DataFrame, *further: Column) -> DataFrame:
+    share = (F.sum("n_pages") / F.col("site_pages")).alias("share")
+    return counts.groupBy("site", "n_pieces", "site_pages", "run").agg(share, *further)
+
+
+def _with_runs(
+    parts: DataFrame, runs: DataFrame, step: Callable[[pa.RecordBatch, pa.Table], pa.Table | None], schema: str
+) -> DataFrame:
+    """What `step` makes of each part that has pages, and the runs of its host."""
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def task(part: pa.Table, host_runs: pa.Table) -> pa.Table:
+        found = step(part.combine_chunks().to_batches()[0], host_runs) if len(part) else None
+        return nothing if found is None else found
+
+    per_part = runs.withColumn("piece", F.expr("explode(sequence(0L, n_pieces - 1))"))
+    return parts.groupBy(*_PART).cogroup(per_part.groupBy("site", "piece")).applyInArrow(task, schema)
+
+
+def _occurrences(tokens: np.ndarray, offsets: np.ndarray, runs: pa.Table, length: int) -> tuple[np.ndarray, ...]:
+    """Wherever one of the runs stands within a page: the place, the run's row and the page."""
+    found = pc.index_in(window_hashes(tokens, length).view(np.int64), runs["run"].combine_chunks())
+    rows = found.fill_null(-1).to_numpy().astype(np.int64)
+    places = np.flatnonzero(rows >= 0)
+    pages = np.searchsorted(offsets, places, "right") - 1
+    fits_its_page = places + length <= offsets[pages + 1]
+    return places[fits_its_page], rows[places[fits_its_page]], pages[fits_its_page]
+
+
+def _page_counts(part: pa.RecordBatch, nominees: pa.Table, min_tokens: int) -> pa.Table | None:
+    """For each nominee that the part has: the number of its pages, and the range of the digests of their texts."""
+    if not len(nominees):
+        return None
+    tokens, _, offsets = _token_stream(part)
+    _, rows, pages = _occurrences(tokens, offsets, nominees, min_tokens)
+    pairs = np.sort(rows * len(part) + pages)
+    rows, pages = np.divmod(pairs[run_starts(pairs)], len(part))
+    firsts = np.flatnonzero(run_starts(rows))
+    texts = part["texts"].cast(pa.binary()).to_pylist()
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64).view(np.int64)[pages]
+    labels = {name: nominees[name].take(rows[firsts]) for name in ("site", "n_pieces", "site_pages", "run")}
+    counts = {
+        "n_pages": np.diff(firsts, append=len(rows)),
+        "least_digest": np.minimum.reduceat(digests, firsts),
+        "greatest_digest": np.maximum.reduceat(digests, firsts),
+    }
+    return pa.table(labels | counts)
 
 
 def _block_shares(part: pa.RecordBatch, template: pa.Table, min_tokens: int) -> np.ndarray:
     """Per block, the share of pages that repeat even its least repeated word; 0 unless the template covers it all."""
     if not len(template):
         return np.zeros(pc.sum(pc.binary_length(part["zones"])).as_py())
-    tokens, offsets, _ = _token_stream(part)
-    found = pc.index_in(window_hashes(tokens, min_tokens).view(np.int64), template["run"].combine_chunks())
+    tokens, offsets, page_offsets = _token_stream(part)
+    places, rows, _ = _occurrences(tokens, page_offsets, template, min_tokens)
     of_runs = np.zeros(len(tokens) + min_tokens - 1)
-    of_runs[min_tokens - 1 : len(tokens)] = template["share"].take(found).fill_null(0).to_numpy()
+    of_runs[places + min_tokens - 1] = template["share"].to_numpy()[rows]
     of_tokens = over_windows(of_runs, min_tokens, np.maximum)
     of_tokens[offsets[:-1]] = of_tokens[offsets[1:] - 1] = 1
     return np.minimum.reduceat(of_tokens, offsets[:-1])

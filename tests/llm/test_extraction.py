@@ -72,6 +72,23 @@ def test_a_template_that_no_markup_gives_away_goes_and_copied_articles_stay(spar
     assert_rows(found.select("page_id", "text"), [*expected, (99, greeting)])
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 3000, 150])
+def test_the_template_is_exact_at_its_threshold_however_the_host_is_split(spark, part_bytes):
+    on_a_tenth, on_fewer, copied = prose(-1, 12), prose(-2, 12), prose(-3, 30)
+    lines = [on_a_tenth] * 6 + [on_fewer] * 5 + [prose(500 + i, 12) for i in range(37)]
+    bodies = [f"<p>{prose(100 + i, 30)}</p><div>{line}</div>" for i, line in enumerate(lines)] + [f"<p>{copied}"] * 12
+    rows = [(i, f"https://site.example/{i}", body) for i, body in enumerate(bodies)]
+    found = extract_main_text(pages_table(spark, rows), part_bytes=part_bytes)
+    assert_rows(found.select("page_id", "n_template_chars"), [(i, len(on_a_tenth) * (i < 6)) for i in range(60)])
+
+
+def test_one_huge_page_leaves_parts_of_its_host_empty(spark):
+    menu, stories = prose(-1, 12), [prose(0, 20_000), *(prose(100 + i, 40) for i in range(30))]
+    rows = [(i, f"https://site.example/{i}", f"<div>{menu}</div><p>{story}") for i, story in enumerate(stories)]
+    found = extract_main_text(pages_table(spark, rows), part_bytes=5000)
+    assert_rows(found.select("page_id", "text"), list(enumerate(stories)))
+
+
 def test_odd_rows(spark):
     long_text, url = prose(1, 50_000), "http://a.example/"
     rows = [(1, url, None), (2, url, ""), (3, None, "<p>no url"), (None, "%%", "x"), *[(4, url, f"<p>{long_text}")] * 9]
