@@ -11,12 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.documents import bytes_of, id_of, text_of
+from larkspur.llm.documents import bytes_of, id_of, text_of, with_decisions
 from larkspur.plans.bounded import single_row
 from larkspur.plans.layout import spread
 from larkspur.plans.lookup import attach
 from larkspur.plans.ordering import number_rows, running_totals
 from larkspur.plans.workspace import materialize
+from larkspur.sources.tables import write_table
 
 _BINS = 1024
 _ORDER = ("value", "text_crc32", "doc_id", "row")
@@ -66,6 +67,27 @@ def assign_shards(
     return slotted.select("doc_id", "size", "text_crc32", "shard", (F.col("place") - 1).alias("slot"))
 
 
+def write_shards(
+    docs: DataFrame, assignment: DataFrame, output: str, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Store the documents at `output` in a folder per shard of `assign_shards`, each file in slot order.
+
+    Returns the stored table: all columns, and `shard` in place of any column of that name. A large shard is written by
+    several tasks. Rows that agree in id and text, null ones included, cannot be told apart and all go to the first of
+    their shards. Rows that the assignment lacks are stored under a null shard.
+    """
+    keys = _keys(id_column, text_column)
+    places = assignment.groupBy(*keys).agg(F.min(F.struct("shard", "slot")).alias("place")).select(*keys, "place.*")
+    placed = with_decisions(docs, places, keys, "left").hint("rebalance", "shard").sortWithinPartitions("shard", "slot")
+    columns = (F.col("document")[name].alias(name) for name in docs.columns if name.lower() != "shard")
+    return write_table(placed.select(*columns, "shard"), output, ["shard"])
+
+
+def _keys(id_column: str, text_column: str) -> dict[str, Column]:
+    text = bytes_of(text_column)
+    return {"doc_id": id_of(id_column), "size": F.length(text).cast("long") + 1, "text_crc32": F.crc32(text)}
+
+
 def _points(docs: DataFrame, axes: Mapping[str, Column], id_column: str, text_column: str) -> DataFrame:
     def coordinate(dimension: Column, kind: str) -> Column:
         if kind.startswith(("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")):
@@ -75,9 +97,7 @@ def _points(docs: DataFrame, axes: Mapping[str, Column], id_column: str, text_co
 
     kinds = [kind for _, kind in docs.select(*axes.values()).dtypes]
     points = spread(docs).select(
-        id_of(id_column).alias("doc_id"),
-        (F.length(bytes_of(text_column)).cast("long") + 1).alias("size"),
-        F.crc32(bytes_of(text_column)).alias("text_crc32"),
+        *(key.alias(name) for name, key in _keys(id_column, text_column).items()),
         F.monotonically_increasing_id().alias("row"),
         *(coordinate(dimension, kind).alias(x) for (x, dimension), kind in zip(axes.items(), kinds)),
     )

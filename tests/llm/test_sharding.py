@@ -2,11 +2,12 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from larkspur.llm import queries
-from larkspur.llm.sharding import assign_shards, text_dimensions
+from larkspur.llm.sharding import assign_shards, text_dimensions, write_shards
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored_rows
 from tests.support import assert_rows
 
@@ -41,8 +42,23 @@ def test_odd_rows_and_dimensions(spark):
     assert set(shard_bytes(assign_shards(documents(spark, ODD_ROWS), dimensions, n_shards=2), ODD_ROWS)) == {0, 1}
 
 
-def test_no_documents_and_no_target(spark):
-    assert assign_shards(documents(spark, []), text_dimensions(), n_shards=8).isEmpty()
+def test_written_shards_hold_every_row_once_and_in_slot_order(spark, tmp_path):
+    rows = [(i, prose(i, 40 * i)) for i in range(40)] + ODD_ROWS
+    docs = documents(spark, rows)
+    assignment = assign_shards(docs, text_dimensions(), n_shards=2)
+    stored = write_shards(documents(spark, [*rows, (77, "came later")]), assignment, str(tmp_path))
+    assert sorted(stored.columns) == sorted(docs.columns)
+    assert_rows(stored.where("shard IS NOT NULL").select("doc_id", "text"), rows)
+    assert_rows(stored.where("shard IS NULL").select("doc_id"), [(77,)])
+    places = assignment.orderBy("slot").collect()
+    for shard in range(2):
+        (file,) = tmp_path.glob(f"*/shard={shard}/*.parquet")
+        assert pq.ParquetFile(file).read()["doc_id"].to_pylist() == [row.doc_id for row in places if row.shard == shard]
+
+
+def test_no_documents_and_no_target(spark, tmp_path):
+    assignment = assign_shards(documents(spark, []), text_dimensions(), n_shards=8)
+    assert assignment.isEmpty() and write_shards(documents(spark, []), assignment, str(tmp_path)).isEmpty()
     with pytest.raises(ValueError):
         assign_shards(documents(spark, []), text_dimensions())
 
