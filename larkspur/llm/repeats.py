@@ -10,6 +10,7 @@ anchor that is common in ever different surroundings is found beforehand, and it
 """
 
 import math
+import posixpath
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import chain
@@ -18,7 +19,7 @@ from typing import Self
 import numpy as np
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.hashing import random_share
@@ -26,13 +27,20 @@ from larkspur.llm.batches import Batches, as_lists, from_bytes, map_task, offset
 from larkspur.llm.documents import bytes_of, id_of
 from larkspur.llm.fragments import SETTLED, Fragments, Windows, cut, in_blocks
 from larkspur.llm.suffix_levels import Spans, SuffixLevels
-from larkspur.plans.bounded import single_row
+from larkspur.plans.bounded import inline_table, single_row
 from larkspur.plans.layout import core_count, spread
 from larkspur.plans.workspace import store
+from larkspur.sources.folders import next_version
+from larkspur.sources.tables import read_table, write_table
 
 _PARCELS = "task int, numbers binary, text binary"
 _FINDINGS = "doc_id long, place long, length int, task int, suffixes binary"
 _CLEANED = "doc_id long, n_bytes long, removed_starts array<int>, removed_ends array<int>, remaining binary"
+_LEVEL = "task int, suffixes binary"
+_MANIFEST = (
+    "min_bytes int, n_shards int, shard_fragments long, hot_anchors array<long>, "
+    "levels array<struct<n_additions: long, name: string>>"
+)
 
 # A task deals its fragments to at most this many others, in blocks of this many, so that parcels stay large enough
 # to compress. More shards than that are reached in several hops.
@@ -48,13 +56,17 @@ _CENSUS_HITS = 64
 
 @dataclass(frozen=True)
 class RepeatIndex:
-    """The sharding of an index, and its stored `levels` with the number of additions that each holds."""
+    """The sharding of an index, and its stored `levels` with the number of additions that each holds.
+
+    New levels lie in the session's checkpoint folder. `saved_in` lists the lasting folders of the oldest ones.
+    """
 
     windows: Windows
     n_shards: int
     shard_fragments: int
     hot_anchors: np.ndarray
     levels: tuple[tuple[int, DataFrame], ...] = ()
+    saved_in: tuple[str, ...] = ()
 
     @classmethod
     def plan(
@@ -77,6 +89,29 @@ class RepeatIndex:
         shard_fragments = math.ceil(2 * shard_bytes / windows.anchor_places)
         return cls(windows, n_shards, shard_fragments, _hot_anchors(texts, windows, shard_fragments / 4 / growth))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The index as of the last `save` to `path` that finished."""
+        min_bytes, n_shards, shard_fragments, hot_anchors, listed = read_table(spark, f"{path}/manifest").first()
+        folders = tuple(f"{path}/levels/{level.name}" for level in listed)
+        levels = tuple(zip((level.n_additions for level in listed), map(spark.read.schema(_LEVEL).parquet, folders)))
+        return cls(Windows(min_bytes), n_shards, shard_fragments, np.array(hot_anchors, np.int64), levels, folders)
+
+    def save(self, spark: SparkSession, path: str) -> Self:
+        """Keep the index at `path` for later sessions, and return it as it lies there.
+
+        Only the levels that `path` lacks are written. Their list is written last, so a failed save harms nothing.
+        """
+        parent = f"{path}/levels"
+        folders = [folder for folder in self.saved_in if posixpath.dirname(folder) == parent]
+        for _, level in self.levels[len(folders) :]:
+            folders.append(next_version(spark, parent))
+            level.write.parquet(folders[-1], compression="zstd")
+        listed = [(n_additions, posixpath.basename(folder)) for (n_additions, _), folder in zip(self.levels, folders)]
+        manifest = (self.windows.length, self.n_shards, self.shard_fragments, self.hot_anchors.tolist(), listed)
+        write_table(inline_table(spark, [manifest], _MANIFEST), f"{path}/manifest")
+        return self.load(spark, path)
+
     def clean(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """The result of `remove_repeats` for these documents, where the indexed ones count as well."""
         texts = _with_origins(_texts(docs, id_column, text_column))
@@ -90,7 +125,8 @@ class RepeatIndex:
         texts = _with_origins(_texts(docs, id_column, text_column))
         findings = self._scan(texts, n_kept)
         level = findings.where("suffixes IS NOT NULL").select("task", "suffixes")
-        return _without_spans(texts, findings), replace(self, levels=(*self.levels[:n_kept], (n_additions, level)))
+        grown = replace(self, levels=(*self.levels[:n_kept], (n_additions, level)), saved_in=self.saved_in[:n_kept])
+        return _without_spans(texts, findings), grown
 
     def _scan(self, texts: DataFrame, merge_from: int | None) -> DataFrame:
         """The repeated spans and, if asked, each shard's new suffixes merged with its levels from `merge_from` on."""

@@ -71,6 +71,20 @@ def test_a_growing_index_merges_equal_levels_and_agrees_with_one_run(spark):
     assert_rows(found, without_repeats(rows))
 
 
+def test_a_saved_index_resumes_and_writes_each_level_once(spark, tmp_path):
+    rows, path, found = sorted(entangled_rows(120)), str(tmp_path), []
+    RepeatIndex.plan(documents(spark, rows[:30]), growth=4).save(spark, path)
+    for start in range(0, 90, 30):
+        cleaned, index = RepeatIndex.load(spark, path).add(documents(spark, rows[start : start + 30]))
+        found += rows_of(cleaned)
+        index.save(spark, path)
+    assert len(list((tmp_path / "levels").iterdir())) == 3
+    # Made up for the test: what a save leaves behind if it fails at its last step.
+    (tmp_path / "manifest" / "v00009").mkdir()
+    found += rows_of(RepeatIndex.load(spark, path).clean(documents(spark, rows[90:])))
+    assert_rows(found, without_repeats(rows))
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
