@@ -16,6 +16,9 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The mart's plans have more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and hash table of a task takes a whole page, of up to 64 MB by default. The mart has dozens per task.
+    # A task can hold 8,192 pages, so raise this where a single task may use more than 32 GB.
+    "spark.buffer.pageSize": "4m",
     # Streaming state grows with the number of keys, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
