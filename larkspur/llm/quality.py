@@ -7,7 +7,7 @@ determinant estimate that junk cannot drag along, and documents far from it by M
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.quoting import named
@@ -58,10 +58,27 @@ def assess_quality(
     or source is a group like any other. Rows with a null or repeated id are judged like any other, and further columns
     are ignored. Copies of a text count once towards their group's norm, so that they cannot become it.
     """
-    groups = [f"group_{i}" for i in range(len(rules.group_columns))]
+    return _verdicts(docs, rules, id_column, text_column).drop(*_group_keys(rules))
+
+
+def keep_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The rows that `assess_quality` keeps, with all their columns."""
+    keys = row_keys(id_column, text_column) | _group_keys(rules)
+    rejected = _verdicts(docs, rules, id_column, text_column).where("NOT kept").select(*keys).distinct()
+    return with_decisions(docs, rejected, keys, "anti").select("document.*")
+
+
+def _group_keys(rules: QualityRules) -> dict[str, Column]:
+    return {f"group_{i}": named(column).cast("string") for i, column in enumerate(rules.group_columns)}
+
+
+def _verdicts(docs: DataFrame, rules: QualityRules, id_column: str, text_column: str) -> DataFrame:
+    """The result of `assess_quality` and the keys of each row's group, on which its verdict depends."""
+    groups = list(_group_keys(rules))
     counted = spread(docs).select(
-        *(key.alias(name) for name, key in row_keys(id_column, text_column).items()),
-        *(named(column).cast("string").alias(group) for column, group in zip(rules.group_columns, groups)),
+        *(key.alias(name) for name, key in (row_keys(id_column, text_column) | _group_keys(rules)).items()),
         F.inline(F.array(text_statistics(text_of(text_column)))),
     )
     too_short = F.col("n_words") < max(rules.least_words, 1)
@@ -73,16 +90,7 @@ def assess_quality(
     distance = F.sqrt(trust * squared_distance(len(FEATURES)))
     judged = attach(measured, _norms(measured, groups, rules), groups).withColumn("distance", distance)
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= rules.most_distance, F.lit(True))
-    return judged.withColumn("kept", kept).drop(*groups, "vector", *ESTIMATE)
-
-
-def keep_quality(
-    docs: DataFrame, rules: QualityRules = QualityRules(), id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """The rows that `assess_quality` keeps, with all their columns."""
-    keys = row_keys(id_column, text_column)
-    rejected = assess_quality(docs, rules, id_column, text_column).where("NOT kept").select(*keys).distinct()
-    return with_decisions(docs, rejected, keys, "anti").select("document.*")
+    return judged.withColumn("kept", kept).drop("vector", *ESTIMATE)
 
 
 def _norms(measured: DataFrame, groups: list[str], rules: QualityRules) -> DataFrame:

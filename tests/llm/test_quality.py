@@ -1,7 +1,7 @@
 import numpy as np
 
 from larkspur.llm import queries
-from larkspur.llm.quality import assess_quality
+from larkspur.llm.quality import assess_quality, keep_quality
 from larkspur.llm.robust_covariance import fit_mcd
 from larkspur.plans.bounded import inline_table
 from tests.llm.by_hand import text_counts
@@ -41,6 +41,16 @@ def test_each_source_has_its_own_norm_which_copies_cannot_capture(spark):
     assert_rows(rejected.select("doc_id", "base_failed"), [(row[0], False) for row in junk])
 
 
+def test_one_text_can_stay_in_one_source_and_go_from_another(spark):
+    rows = [(i, prose(i), "en", "books") for i in range(150)]
+    rows += [(i, prose(i).upper(), "en", "telegrams") for i in range(200, 260)]
+    rows += [(None, prose(400).upper(), "en", source) for source in ("telegrams", "books")]
+    docs = documents(spark, rows)
+    kept = keep_quality(docs)
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text", "lang", "source"), rows[:-1])
+
+
 def test_odd_rows_are_too_few_for_a_norm_and_meet_only_the_base_rules(spark):
     at_the_limit = f"a b c d e {prose(1, 40)} a b c d e"
     texts = ["a a a a a a", "x\n \nx\n \nx\r\n\n", "a b c d e f a b c d e f #*$%&|<>"]
