@@ -1,6 +1,7 @@
 """The two ends of a stream: a folder of arriving files, and a Parquet table that takes each batch exactly once."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,8 @@ class StreamTable:
     """The table at `path` that a stream's `changes` go into. With `keys`, a row replaces the one of the same key.
 
     A batch writes only its own rows, into a folder named by its number, so replaying it after a failure changes
-    nothing. Every `snapshot_every` batches a keyed table is also written in full, which bounds what a reader merges.
+    nothing. Every `snapshot_every` batches are merged into a snapshot, as many snapshots into a larger one, and so
+    on. How often a row is rewritten and how many folders a reader merges thus grow with the logarithm of the batches.
     """
 
     changes: DataFrame
@@ -39,6 +41,10 @@ class StreamTable:
     keys: Sequence[str] = ()
     snapshot_every: int = 20
 
+    def __post_init__(self):
+        if self.snapshot_every < 2:
+            raise ValueError("a snapshot merges at least two batches")
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Take in what has arrived and stop, or keep looking for new files at an `interval` such as '1 minute'."""
         writer = self.changes.writeStream.outputMode("update" if self.keys else "append").foreachBatch(self.store)
@@ -48,30 +54,46 @@ class StreamTable:
     def store(self, batch: DataFrame, number: int) -> None:
         """Write one batch. A replay becomes a newer version of the same batch."""
         write_table(batch, f"{self.path}/batches/{number:012d}")
-        if self.keys and (number + 1) % self.snapshot_every == 0:
-            write_table(self.read(), f"{self.path}/snapshots/{number:012d}")
+        n_merged = 1
+        while (number + 1) % (n_merged * self.snapshot_every) == 0:
+            n_merged *= self.snapshot_every
+        if n_merged > 1:
+            first = number + 1 - n_merged
+            write_table(self._merged(self._folders(first)), f"{self.path}/snapshots/{first:012d}-{number:012d}")
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
+        return self._merged(self._folders(0))
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
         spark, schema = self.changes.sparkSession, self.changes.schema
-        number, snapshot = max(self._finished("snapshots", after=-1).items(), default=(-1, None))
-        batches = self._finished("batches", after=number)
 
-        def load(*folders: str) -> DataFrame:
-            return spark.read.schema(schema).parquet(*folders) if folders else inline_table(spark, [], schema)
+        def load(*paths: str) -> DataFrame:
+            return spark.read.schema(schema).parquet(*paths) if paths else inline_table(spark, [], schema)
 
-        if not self.keys or not batches:
-            return load(snapshot) if snapshot else load(*batches.values())
-        versions = union_tagged({number: load(folder) for number, folder in batches.items()}, "_batch")
+        if not self.keys or len(folders) < 2:
+            return load(*folders)
+        oldest, *later = map(load, folders)
+        versions = union_tagged(dict(enumerate(later)), "_batch")
         changed = latest_per_group(versions, self.keys, ["_batch"]).drop("_batch")
-        if snapshot is None:
-            return changed
-        return union_all([changed, join_null_safe(load(snapshot), versions.select(*self.keys), self.keys, "anti")])
-
-    def _finished(self, kind: str, after: int) -> dict[int, str]:
-        spark, parent = self.changes.sparkSession, f"{self.path}/{kind}"
-        later = (name for name in child_names(spark, parent) if name.isdigit() and int(name) > after)
-        return {int(name): folder for name in later if (folder := latest_version(spark, f"{parent}/{name}"))}
+        return union_all([changed, join_null_safe(oldest, versions.select(*self.keys), self.keys, "anti")])
+
+    def _folders(self, first: int) -> list[str]:
+        """The finished folders that hold each batch from `first` on once, in order. Only these are probed."""
+        folders = []
+        for start, last, output in sorted(self._outputs(), key=lambda held: (held[0], -held[1])):
+            if start >= first and (folder := latest_version(self.changes.sparkSession, output)):
+                folders.append(folder)
+                first = last + 1
+        return folders
+
+    def _outputs(self) -> Iterator[tuple[int, int, str]]:
+        """The first and last batch and the path of every output. A snapshot named by one number starts at 0."""
+        for kind in ("snapshots", "batches"):
+            for name in child_names(self.changes.sparkSession, f"{self.path}/{kind}"):
+                if numbers := re.fullmatch(r"(?:([0-9]+)-)?([0-9]+)", name):
+                    last = int(numbers[2])
+                    yield last if kind == "batches" else int(numbers[1] or 0), last, f"{self.path}/{kind}/{name}"
 
 
 def catch_up(*tables: StreamTable) -> None:

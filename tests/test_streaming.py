@@ -61,6 +61,20 @@ def test_totals_count_each_payment_once_across_a_crash_and_a_snapshot(spark, tmp
     assert (tmp_path / "repayment_totals" / "snapshots").is_dir()
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_snapshots_merge_geometrically_and_a_failed_one_is_passed_over(spark, tmp_path, keys):
+    schema, batches = "key int, batch int", [[(None, number), (number % 5, number)] for number in range(7)]
+    table = StreamTable(inline_table(spark, [], schema), str(tmp_path), keys, snapshot_every=2)
+    for number in [0, 1, 2, 3, 3, 4, 5, 6]:
+        table.store(inline_table(spark, batches[number], schema), number)
+    spans = sorted(tuple(map(int, folder.name.split("-"))) for folder in (tmp_path / "snapshots").iterdir())
+    assert spans == [(0, 1), (0, 3), (4, 5)]
+    (tmp_path / "snapshots" / "0-6" / "v00001").mkdir(parents=True)
+    rows = [row for batch in batches for row in batch]
+    assert_rows(table.read(), list(dict(rows).items()) if keys else rows)
+    assert keys or len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+
+
 def test_a_very_late_reading_updates_its_hour_and_a_repeat_does_not(spark, tmp_path):
     hour, minute = datetime(2024, 3, 10, 2), timedelta(minutes=1)
     inbox = Inbox(spark, tmp_path, "series_id bigint, ts timestamp_ntz, received_at timestamp_ntz, demand double")
