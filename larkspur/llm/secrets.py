@@ -5,6 +5,7 @@ candidate, and Zstandard measures how many bytes it adds to its surroundings onc
 dictionary of identifiers. Names, paths and prose repeat what the compressor has seen and add little; keys do not.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -39,6 +40,9 @@ _SENSITIVE = (
 _SENSITIVE_CONTEXT = re.compile(_SENSITIVE, re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\.[A-Za-z0-9_-]{16,})*=*")
 _KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s+([A-Za-z0-9+/=]{16,}(?:\r?\n[A-Za-z0-9+/=]+)*)")
+_JOINED_WORDS = re.compile(r"(?:[_/-]?[A-Za-z][a-z]++)++")
+_LONGEST_WORD = 23
+_SMALLEST_ALPHABET = 16
 _WORTH_A_LOOK = "|".join([_SENSITIVE, _ACCESS_KEY.pattern, _HEX.pattern])
 
 # Words that programs and settings commonly build their names from.
@@ -80,10 +84,13 @@ class SecretScan:
 
     A candidate is reported if it adds at least `least_novelty` compressed bytes per character to the `surroundings`
     characters on either side of it, and a sensitive word stands within `reach` characters before it on its line.
+    A long key cannot add that much, as even random Base64 holds only 0.75 bytes per character. So beyond `short_key`
+    characters the threshold falls towards what a fixed-width code for the candidate's own alphabet would add.
     `identifiers` may be extended by the names that a code base is known to use.
     """
 
     least_novelty: float = 0.8
+    short_key: int = 30
     reach: int = 32
     surroundings: int = 1024
     identifiers: Sequence[str] = IDENTIFIERS
@@ -105,16 +112,21 @@ class SecretScan:
         for start, end in self._candidates(text):
             if not all(reported[start:end]):
                 novelty = self._marginal_bytes(text, start, end, compressor) / (end - start)
-                if novelty >= self.least_novelty:
+                if novelty >= self._threshold(text[start:end]):
                     reported[start:end] = b"\1" * (end - start)
                     yield Span("novel", start, end, novelty)
 
+    def _threshold(self, candidate: str) -> float:
+        fixed_width = min(math.log2(max(len(set(candidate)), _SMALLEST_ALPHABET)) / 8, self.least_novelty)
+        return fixed_width + (self.least_novelty - fixed_width) * min(self.short_key / len(candidate), 1) ** 2
+
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         yield from (block.span(1) for block in _KEY_BLOCK.finditer(text))
         for match in _CANDIDATE.finditer(text):
             lead = text[max(0, match.start() - self.reach) : match.start()].rpartition("\n")[2]
             cue = _SENSITIVE_CONTEXT.search(lead + match[0][:16])
-            is_plain_word = match[0].isalpha() and (match[0].isupper() or match[0][1:].islower())
+            is_one_case = match[0].isupper() or match[0][1:].islower()
+            is_plain_word = len(match[0]) <= _LONGEST_WORD and match[0].isalpha() and is_one_case
             if cue and cue.start() <= len(lead) and not is_plain_word:
                 yield match.span()
 
@@ -125,9 +137,11 @@ class SecretScan:
         before = text[max(0, start - reach) : start].replace(candidate, "")[-self.surroundings :]
         after = text[end : end + reach].replace(candidate, "")[: self.surroundings]
         context = f"{_LETTER_SAMPLE}\n{after}\n{before}".encode()
-        # Capitals are rare in most surroundings, which would make every constant's name look novel.
-        spelled = candidate.lower() if candidate.isupper() else candidate
-        return len(compressor.compress(context + spelled.encode())) - len(compressor.compress(context))
+        # Capitals are rare in most surroundings, which would make the names of constants and classes look novel.
+        may_be_a_name = candidate.isupper() or _JOINED_WORDS.fullmatch(candidate)
+        spellings = {candidate, candidate.lower() if may_be_a_name else candidate}
+        shortest = min(len(compressor.compress(context + spelled.encode())) for spelled in spellings)
+        return shortest - len(compressor.compress(context))
 
     def _primed_compressor(self) -> zstandard.ZstdCompressor:
         words = self.identifiers
