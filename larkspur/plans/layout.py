@@ -15,8 +15,9 @@ _MOST_VALUES = 16_000_000
 
 
 def partition_count(rows: DataFrame) -> int:
-    """The number of partitions of a scan or a materialized result."""
-    return rows.rdd.getNumPartitions()
+    """The number of partitions of a scan or a materialized result, up to the last with rows. Only that one is read."""
+    last = rows.select(F.spark_partition_id()).tail(1)
+    return last[0][0] + 1 if last else 1
 
 
 def core_count(rows: DataFrame) -> int:

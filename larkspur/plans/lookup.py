@@ -5,7 +5,6 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
@@ -13,7 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 from larkspur.functions.quoting import named, quote
 from larkspur.plans.bounded import collect_bounded, single_row
 from larkspur.plans.workspace import materialize
-from larkspur.settings import BROADCAST_BYTES, GROUP_ROWS, HEAVY_KEYS
+from larkspur.settings import BROADCAST_BYTES, GROUP_ROWS, HEAVY_BYTES, HEAVY_KEYS, Limit
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -46,37 +45,40 @@ def take_census(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") ->
     # All light groups are pooled in one row, which sorts first.
     pooled = sizes.groupBy(is_heavy.alias("_heavy"), *(F.when(is_heavy, named(key)).alias(key) for key in keys))
     largest = pooled.agg(F.sum("_size").alias("_size")).orderBy("_heavy", F.desc("_size"))
-    found = largest.limit(HEAVY_KEYS.of(rows) + 2).toArrow()
-    heavy = pa.table({key: found[key].filter(found["_heavy"]).combine_chunks() for key in keys})
-    listed = rows.sparkSession.createDataFrame(heavy, StructType([largest.schema[key] for key in keys]))
-    return Census(F.broadcast(listed), len(heavy), found["_size"][0].as_py() if len(found) > len(heavy) else 0)
+    listed = materialize(largest.limit(HEAVY_KEYS.of(rows) + 2))
+    found = listed.select("_heavy", "_size").collect()
+    light_sizes = [group["_size"] for group in found if not group["_heavy"]]
+    heavy = listed.where("_heavy").select(*map(quote, keys))
+    return Census(F.broadcast(heavy), len(found) - len(light_sizes), light_sizes[0] if light_sizes else 0)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the measured size of the rows is within `BROADCAST_BYTES`."""
+def fits_broadcast(rows: DataFrame, limit: Limit = BROADCAST_BYTES) -> bool:
+    """Whether the measured bytes of the rows are within the limit."""
     row_bytes = " + ".join([str(16 + 8 * len(rows.columns)), *filter(None, map(_extra_bytes, rows.schema))])
     if rows.isLocal():
         # Spark evaluates a projection of a literal table while planning, without a job.
-        return sum(size for (size,) in rows.selectExpr(row_bytes).collect()) <= BROADCAST_BYTES.of(rows)
-    return (single_row(rows, [f"sum(bigint({row_bytes}))"])[0] or 0) <= BROADCAST_BYTES.of(rows)
+        return sum(size for (size,) in rows.selectExpr(row_bytes).collect()) <= limit.of(rows)
+    return (single_row(rows, [f"sum(bigint({row_bytes}))"])[0] or 0) <= limit.of(rows)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `lookup` that has one row per key. Null keys match each other.
 
     A lookup that is measured to be small is broadcast. Otherwise only its rows for the heaviest keys are, and
-    the remaining rows, among which no key stands out, meet in a shuffle join.
+    the remaining rows, among which no key stands out, meet in a shuffle join. If even those few rows are too bulky,
+    all meet in the shuffle join, whose oversized partitions adaptive execution splits.
     """
     lookup = lookup if lookup.isLocal() else materialize(lookup)
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     heavy, n_heavy, _ = take_census(rows, keys)
     shuffled = lookup.hint("merge")
-    if not n_heavy:
+    heavy_lookup = join_null_safe(lookup, heavy, keys, "semi")
+    if not n_heavy or not fits_broadcast(heavy_lookup, HEAVY_BYTES):
         return join_null_safe(rows, shuffled, keys, how)
-    heavy_lookup = F.broadcast(join_null_safe(lookup, heavy, keys, "semi"))
     light_part = join_null_safe(join_null_safe(rows, heavy, keys, "anti"), shuffled, keys, how)
-    return light_part.unionByName(join_null_safe(join_null_safe(rows, heavy, keys, "semi"), heavy_lookup, keys, how))
+    heavy_part = join_null_safe(join_null_safe(rows, heavy, keys, "semi"), F.broadcast(heavy_lookup), keys, how)
+    return light_part.unionByName(heavy_part)
 
 
 def _with_constants(rows: DataFrame, aggregate: DataFrame, how: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.arithmetic import as_column
 from larkspur.functions.hashing import random_share, seeded_hash
-from larkspur.plans.layout import partition_count
 
 # How many partial sums one task, or the final merge, adds up.
 _FAN_IN = 32
@@ -88,7 +87,7 @@ def sum_over_batches(
 
     inputs = rows.select(*(as_column(column).alias(f"c{i}") for i, column in enumerate(columns)))
     sums = inputs.mapInArrow(per_partition, "sums binary")
-    partitions = partition_count(sums)
+    partitions = sums.rdd.getNumPartitions()
     while partitions > _FAN_IN:
         partitions = -(-partitions // _FAN_IN)
         tagged = sums.withColumn("source", F.spark_partition_id())

@@ -30,8 +30,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts:
     blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
     n_blocks = partition_count(blocks)
     piece = [*keys, "_block"]
-    within = window_totals(blocks.repartitionById(max(n_blocks, 1), "_block"), piece, order, amounts)
-    if n_blocks <= 1:
+    within = window_totals(blocks.repartitionById(n_blocks, "_block"), piece, order, amounts)
+    if n_blocks == 1:
         return within.drop("_block")
 
     corrections = {}

@@ -26,5 +26,8 @@ BROADCAST_BYTES = Limit("spark.larkspur.broadcastBytes", 32 * 1024 * 1024)
 # At most this many oversized groups are listed by key. Beyond it, every group is treated as oversized.
 HEAVY_KEYS = Limit("spark.larkspur.heavyKeys", 10_000)
 
+# Of a larger lookup table, the rows for the listed keys are broadcast only if they are within this many bytes.
+HEAVY_BYTES = Limit("spark.larkspur.heavyBytes", 128 * 1024 * 1024)
+
 # Operators that turn values into columns or model entries refuse more distinct values than this.
 CATEGORIES = Limit("spark.larkspur.categories", 5_000)

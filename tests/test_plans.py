@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from larkspur.plans.bounded import collect_bounded, inline_table
 from larkspur.plans.groups import Groups
-from larkspur.plans.layout import repeat_rows
+from larkspur.plans.layout import partition_count, repeat_rows
 from larkspur.plans.lookup import attach, fits_broadcast, take_census
 from larkspur.plans.matrices import map_batches, sum_over_batches
 from larkspur.plans.ordering import running_totals
 from larkspur.plans.quantiles import order_statistics
 from larkspur.plans.workspace import fresh_folder, shared_folder
 from larkspur.session import configured
-from larkspur.settings import BROADCAST_BYTES, HEAVY_KEYS
+from larkspur.settings import BROADCAST_BYTES, HEAVY_BYTES, HEAVY_KEYS
 from tests.support import assert_rows, plan_of
 
 KEYS = ["hot"] * 150 + [None] * 60 + [f"k{i % 30}" for i in range(90)]
@@ -81,6 +81,20 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_allow(spark, skewed):
         assert "Broadcast" not in plan_of(attach(skewed, wide, ["key"]))
 
 
+@pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (5000, False)])
+def test_heavy_keys_are_broadcast_only_if_their_bytes_allow(spark, skewed, cluster_plans, size, is_broadcast):
+    lookup = inline_table(spark, [("hot", "x" * size), ("k3", "y" * 5000)], "key string, text string")
+    with configured(spark, {HEAVY_BYTES.key: "1000"}):
+        joined = attach(skewed, lookup, ["key"], "inner")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+        assert_rows(joined.drop("text"), [row for row in ROWS if row[0] in ("hot", "k3")])
+
+
+@pytest.mark.parametrize(("n_kept", "expected"), [(100, 10), (35, 4), (0, 1)])
+def test_partitions_are_counted_up_to_the_last_with_rows(spark, n_kept, expected):
+    assert partition_count(spark.range(100, numPartitions=10).where(F.col("id") < n_kept)) == expected
+
+
 def test_order_statistics_match_pandas(skewed, any_size):
     groups = pd.DataFrame(ROWS).dropna().groupby(0)[2]
     expected = [(key, x.nunique(), *x.quantile([0.25, 0.5, 0.75]), int(x.mode().min())) for key, x in groups]
