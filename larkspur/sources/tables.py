@@ -1,6 +1,6 @@
 """Parquet tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,9 @@ from larkspur.functions.quoting import quote
 from larkspur.plans.lookup import join_null_safe
 from larkspur.sources.folders import child_names, latest_version, next_version, resolve
 
+# Writer options for thousands of numeric columns, where a dictionary for each costs more time and memory than it saves.
+WIDE_TABLE = {"parquet.enable.dictionary": "false", "parquet.size.statistics.enabled": "false", "compression": "zstd"}
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` of a data folder, where it lies as `NAME.parquet`."""
@@ -19,11 +22,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(resolve(spark, path))
 
 
-def write_table(rows: DataFrame, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, output: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Replace the table at `output` and return the stored rows, which are cheap to read again."""
     spark = rows.sparkSession
     folder = next_version(spark, output)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**options or {}).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
