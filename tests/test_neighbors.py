@@ -1,10 +1,14 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from larkspur.learning.cells import meet_in_cells
 from larkspur.learning.knn import knn_errors, knn_imputations, knn_predict
-from larkspur.learning.neighbors import Euclidean, nearest_neighbors
+from larkspur.learning.neighbors import Euclidean, _nearest, nearest_neighbors
 from larkspur.plans.bounded import inline_table
 from tests.support import assert_rows
 
@@ -33,6 +37,28 @@ def test_the_search_over_many_cells_equals_brute_force(spark, missing_share):
     assert_rows(found.select("q", "p", "rank", "distance"), expected)
 
 
+def test_a_search_for_many_neighbours_holds_little_more_than_its_result():
+    points = np.random.default_rng(0).normal(size=(12_000, 5))
+    tracemalloc.start()
+    try:
+        found = _nearest(points, points, np.full(len(points), np.inf), 100, Euclidean())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(found[0]) == 100 * len(points)
+    assert peak < 5 * sum(part.nbytes for part in found)
+
+
+def test_the_visits_of_a_call_can_be_bounded_on_their_own(spark):
+    visits, residents = (spark.range(8000).selectExpr(f"id AS {name}", "0 AS cell") for name in ("query", "point"))
+
+    def sizes(guests, hosts):
+        return pa.table({"guests": [len(guests)], "hosts": [len(hosts)]})
+
+    calls = meet_in_cells(visits, residents, sizes, "guests bigint, hosts bigint", 10_000, 200).toPandas()
+    assert calls.guests.sum() == 8000 and calls.guests.max() < 300 and set(calls.hosts) == {8000}
+
+
 def test_exact_matches_take_all_the_weight_and_ties_go_to_the_first_label(spark):
     known = inline_table(
         spark, [(1, 0.0, "b", 1.0), (2, 0.0, "a", 3.0), (3, 1.0, "c", 8.0)], "id int, x double, c string, y double"
