@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from larkspur.errors import NoRowsError
 from larkspur.learning import decomposition
+from larkspur.learning.boosting import Boosting, cross_validate
 from larkspur.learning.cluster_scores import Clusterings, adjusted_rand
 from larkspur.learning.clustering import cluster, kmeans_per_space
 from larkspur.learning.embedding import neighbor_embedding
@@ -115,3 +116,24 @@ def test_degenerate_clusterings(spark):
     assert_rows(clusterings.silhouette(), [("one", 2, 1, None), ("alone", 2, 2, 0.0)])
     assert_rows(adjusted_rand(table, ["name"], "cluster", "cluster"), [("one", 2, 1.0), ("alone", 2, 1.0)])
     assert adjusted_rand(table.limit(1), [], "cluster", "cluster").first().adjusted_rand is None
+
+
+def test_folds_that_each_fill_all_cores_are_fitted_one_after_another(spark):
+    running, most = [], []
+
+    class Watched(Boosting):
+        def classifier(self, **further):
+            return self
+
+        def fit(self, rows):
+            running.append(rows)
+            most.append(len(running))
+            model = super().classifier().fit(rows)
+            running.pop()
+            return model
+
+    rows = spark.range(600).selectExpr("id", "id % 2 AS x", "double(id % 2) AS label", "int(id % 3) AS fold")
+    table = training_table(rows, "id", ["x"], "label", "fold").repartition(2 * spark.sparkContext.defaultParallelism)
+    scores = cross_validate(table, Watched(trees=1), 3).scores
+    assert most == [1, 1, 1]
+    assert scores.where("round(score) = label").count() == 600
