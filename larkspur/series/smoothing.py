@@ -15,7 +15,7 @@ from larkspur.functions.temporal import to_micros
 from larkspur.operators.aggregation import aggregate
 from larkspur.operators.sets import union_all
 from larkspur.plans.groups import Groups
-from larkspur.plans.layout import compute_partitions, repeat_rows
+from larkspur.plans.layout import core_count, repeat_rows
 from larkspur.plans.lookup import attach
 from larkspur.plans.matrices import ragged_to_arrow, ragged_to_numpy
 from larkspur.plans.workspace import materialize
@@ -39,6 +39,9 @@ _IS_SOUND = "size(run.state) > 0 AND NOT isnan(get(run.squared_error, 0))"
 _SETTLED_WEIGHT = 0.01
 _MOST_SEARCHES = 4
 
+# A task steps its stretches side by side, so it should hold many, once every core has some.
+_STRETCHES_PER_TASK = 128
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -208,11 +211,15 @@ def _relay(runs: DataFrame, run: Column, forms: Sequence[Form], length: int) ->
     """
     fits, keys = [SERIES, "model"], [SERIES, "model", "stretch"]
     runs = runs.withColumn("agreed", F.col("run.weights"))
-    stretches = runs.drop("handed", "run").repartition(compute_partitions(runs), *keys)
+    stretches, cores = runs.drop("handed", "run"), core_count(runs)
+    partitions = cores * (1 + runs.count() // (cores * _STRETCHES_PER_TASK))
+    task = F.expr(f"int(pmod(bigint(hash({SERIES})) + stretch, {partitions}))")
     tolerance = f"{literal(1e-11)} * array_max(transform(ended, x -> abs(x)))"
     settled = f"forall(zip_with(handed, ended, (a, b) -> a <=> b OR abs(a - b) <= {tolerance}), close -> close)"
     while True:
-        runs = materialize(stretches.join(_better_starts(runs, forms, length), keys).withColumn("run", run))
+        # Dealt after the join, which may broadcast the stretches and leave them all in the one task of their starts.
+        started = stretches.join(_better_starts(runs, forms, length), keys).repartitionById(partitions, task)
+        runs = materialize(started.withColumn("run", run))
         ends = runs.selectExpr(*fits, "stretch + 1 AS stretch", "run.state AS ended")
         if runs.select(*keys, "handed").join(ends, keys).where(f"NOT coalesce({settled}, false)").isEmpty():
             return runs

@@ -5,6 +5,7 @@ from unittest.mock import patch
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from larkspur.learning.regression import Ridge
 from larkspur.operators.custom import mean_of
@@ -12,6 +13,7 @@ from larkspur.plans.bounded import inline_table
 from larkspur.plans.workspace import materialize
 from larkspur.series import folds, jobs, stationarity, validation
 from larkspur.series.backtest import forecast_errors
+from larkspur.series.estimation import estimate_over_stretches
 from larkspur.series.panel import Panel
 from larkspur.series.recurrence import ADDITIVE, MULTIPLICATIVE, Form
 from larkspur.series.seasonality import seasonal_decompose
@@ -216,6 +218,18 @@ def test_a_series_that_changes_regime_is_estimated_alike_whole_and_in_stretches(
     assert weights_and_error() == pytest.approx(whole, rel=0.005, abs=0.001)
 
 
+def test_the_stretches_of_one_long_series_are_searched_on_every_core(spark, cluster_plans, monkeypatch):
+    tasks = []
+
+    def search(stretches, forms):
+        tasks.append(stretches.select(F.spark_partition_id()).distinct().count())
+        return estimate_over_stretches(stretches, forms)
+
+    monkeypatch.setattr("larkspur.series.smoothing.estimate_over_stretches", search)
+    assert smooth(panel_of(spark, np.full(640, 7.0)), {"m": Smoothing()}).count() == 640
+    assert set(tasks) == {min(16, spark.sparkContext.defaultParallelism)}
+
+
 def test_empty_hours_repeat_the_mean_before_them(spark, any_size):
     readings = [(1, START + timedelta(minutes=m), x) for m, x in [(1, 1.0), (59, 3.0), (59, 3.0), (6000, 7.0)]]
     hours = Panel.hourly(inline_table(spark, readings, "series_id int, ts timestamp_ntz, x double"), "x")
